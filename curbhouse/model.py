@@ -1,0 +1,235 @@
+"""The data model, declared once.
+
+Spark schemas, CSV headers, record rules and quality checks are all derived from the tables here.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from enum import StrEnum, auto
+
+from pyspark.sql import types as T
+
+
+class Kind(StrEnum):
+    """What a column holds, which decides its Spark type and how it is read from text."""
+
+    ID = auto()
+    INTEGER = auto()
+    PRICE = auto()
+    DATE = auto()
+    TIME = auto()
+    TEXT = auto()
+
+    @property
+    def data_type(self) -> T.DataType:
+        return _DATA_TYPES[self]
+
+
+# A time of day is stored as text, so that a bad one can be kept and reported as it was written.
+_DATA_TYPES = {
+    Kind.ID: T.LongType(),
+    Kind.INTEGER: T.IntegerType(),
+    Kind.PRICE: T.DecimalType(6, 2),
+    Kind.DATE: T.DateType(),
+    Kind.TIME: T.StringType(),
+    Kind.TEXT: T.StringType(),
+}
+
+
+@dataclass(frozen=True)
+class Field:
+    """A column and its rules.
+
+    ``default`` fills the column when a file omits it altogether; it never replaces a null.
+    ``parent`` names the table whose key the column refers to.
+    """
+
+    name: str
+    kind: Kind
+    required: bool = False
+    max_length: int | None = None
+    default: int | None = None
+    parent: str | None = None
+
+
+@dataclass(frozen=True)
+class Table:
+    """A model table. ``alias`` is its short name, accepted in SQL and as a CSV file name."""
+
+    name: str
+    alias: str
+    key: tuple[str, ...]
+    fields: tuple[Field, ...]
+
+    @property
+    def columns(self) -> list[str]:
+        return [field.name for field in self.fields]
+
+    @property
+    def required_columns(self) -> list[str]:
+        return [field.name for field in self.fields if field.required]
+
+    @property
+    def key_label(self) -> str:
+        """The key as reports name it."""
+        return ",".join(self.key)
+
+    @property
+    def schema(self) -> T.StructType:
+        """The Spark schema. All columns are nullable, since faulty rows must be readable too."""
+        return T.StructType([T.StructField(f.name, f.kind.data_type) for f in self.fields])
+
+
+@dataclass(frozen=True)
+class ForeignKey:
+    """A column of ``child`` whose non-null values should be keys of ``parent``."""
+
+    child: Table
+    column: str
+    parent: Table
+
+
+TRUCKS = Table(
+    name="trucks",
+    alias="truck",
+    key=("truck_id",),
+    fields=(
+        Field("truck_id", Kind.ID),
+        Field("restaurant_name", Kind.TEXT, required=True, max_length=40),
+        Field("food_type", Kind.TEXT, required=True, max_length=40),
+        Field("owner_id", Kind.ID, parent="employees"),
+    ),
+)
+
+EMPLOYEES = Table(
+    name="employees",
+    alias="employee",
+    key=("employee_id",),
+    fields=(
+        Field("employee_id", Kind.ID),
+        Field("emp_fn", Kind.TEXT, required=True, max_length=40),
+        Field("emp_ln", Kind.TEXT, required=True, max_length=40),
+        Field("emp_dob", Kind.DATE),
+        Field("emp_start_date", Kind.DATE),
+        Field("emp_salary", Kind.INTEGER),
+        Field("role", Kind.TEXT, max_length=40),
+        Field("truck_id", Kind.ID, parent="trucks"),
+        Field("boss_id", Kind.ID, parent="employees"),
+    ),
+)
+
+CUSTOMERS = Table(
+    name="truck_customers",
+    alias="customer",
+    key=("customer_id",),
+    fields=(
+        Field("customer_id", Kind.ID),
+        Field("customer_fn", Kind.TEXT, required=True, max_length=40),
+        Field("customer_ln", Kind.TEXT, required=True, max_length=40),
+        Field("loyalty_number", Kind.TEXT, max_length=20),
+        Field("truck_id", Kind.ID, parent="trucks"),
+    ),
+)
+
+MENU_ITEMS = Table(
+    name="menu_items",
+    alias="menu_item",
+    key=("menu_item_id",),
+    fields=(
+        Field("menu_item_id", Kind.ID),
+        Field("menu_item_name", Kind.TEXT, required=True, max_length=60),
+        Field("price", Kind.PRICE, required=True),
+        Field("calories", Kind.INTEGER),
+        Field("truck_id", Kind.ID, parent="trucks"),
+    ),
+)
+
+ORDERS = Table(
+    name="truck_orders",
+    alias="order",
+    key=("order_id",),
+    fields=(
+        Field("order_id", Kind.ID),
+        Field("order_date", Kind.DATE, required=True),
+        Field("order_time", Kind.TIME, required=True),
+        Field("order_type", Kind.TEXT, max_length=40),
+        Field("points", Kind.INTEGER),
+        Field("customer_id", Kind.ID, parent="truck_customers"),
+    ),
+)
+
+LINES = Table(
+    name="order_lines",
+    alias="order_has_menu_item",
+    key=("order_id", "menu_item_id"),
+    fields=(
+        Field("order_id", Kind.ID, required=True, parent="truck_orders"),
+        Field("menu_item_id", Kind.ID, required=True, parent="menu_items"),
+        Field("quantity", Kind.INTEGER, required=True, default=1),
+    ),
+)
+
+LOTS = Table(
+    name="inventory_lots",
+    alias="inventory",
+    key=("item_id",),
+    fields=(
+        Field("item_id", Kind.ID),
+        Field("item_name", Kind.TEXT, required=True, max_length=60),
+        Field("date_purchased", Kind.DATE),
+        Field("expiration_date", Kind.DATE),
+        Field("truck_id", Kind.ID, parent="trucks"),
+        Field("menu_item_id", Kind.ID, parent="menu_items"),
+    ),
+)
+
+TABLES = (TRUCKS, EMPLOYEES, CUSTOMERS, MENU_ITEMS, ORDERS, LINES, LOTS)
+TABLES_BY_NAME = {table.name: table for table in TABLES}
+
+FOREIGN_KEYS = tuple(
+    ForeignKey(table, field.name, TABLES_BY_NAME[field.parent])
+    for table in TABLES
+    for field in table.fields
+    if field.parent
+)
+BOSS_KEY = ForeignKey(EMPLOYEES, "boss_id", EMPLOYEES)
+OWNER_KEY = ForeignKey(TRUCKS, "owner_id", EMPLOYEES)
+
+# A truck's recorded owner is only a copy of what the staff table says, so it gates nothing.
+GATED_FOREIGN_KEYS = tuple(key for key in FOREIGN_KEYS if key != OWNER_KEY)
+
+# A till message carries the whole new state of one order; its lines arrive in a second table.
+FEED_SCHEMA = T.StructType(
+    [
+        T.StructField("message_id", T.LongType()),
+        T.StructField("sent_at", T.TimestampNTZType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("voided", T.BooleanType()),
+        *ORDERS.schema.fields,
+    ]
+)
+FEED_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("message_id", T.LongType()),
+        T.StructField("menu_item_id", T.LongType()),
+        T.StructField("quantity", T.IntegerType()),
+    ]
+)
+
+# One record of a delivered CSV file. A drop is one operator's export of all seven tables.
+CSV_RECORDS_SCHEMA = T.StructType(
+    [
+        T.StructField("drop_id", T.LongType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("csv_text", T.StringType()),
+    ]
+)
+
+SOURCE_SCHEMAS = {
+    **{table.name: table.schema for table in TABLES},
+    "order_feed": FEED_SCHEMA,
+    "order_feed_lines": FEED_LINES_SCHEMA,
+    "csv_records": CSV_RECORDS_SCHEMA,
+}

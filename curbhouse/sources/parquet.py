@@ -1,0 +1,23 @@
+"""Source folders, which hold each table as a Parquet file or folder named ``<table>.parquet``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from curbhouse.model import SOURCE_SCHEMAS
+from curbhouse.warehouse import Warehouse
+
+
+def table_path(folder: str, name: str) -> str:
+    """Where a source folder keeps a table."""
+    return f"{folder}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One source table, with its declared schema so that no file is opened to infer it."""
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The seven model tables of a source folder, as they are."""
+    return Warehouse(lambda table: read_table(spark, folder, table.name))

@@ -1,0 +1,45 @@
+"""Intermediate results, kept where they survive the loss of an executor."""
+
+from __future__ import annotations
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from curbhouse.sources.files import SharedPath
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_own_folders: dict[tuple[str, str], str] = {}
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path that nothing has used yet. What is written there lasts until the application ends."""
+    place = (spark.sparkContext.applicationId, shared_folder(spark))
+    if place not in _own_folders:
+        folder = SharedPath(spark, shared_folder(spark)) / f"curbhouse-{uuid4().hex}"
+        folder.create_temporary_folder()
+        _own_folders[place] = str(folder)
+    return f"{_own_folders[place]}/{label}-{uuid4().hex}"
+
+
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``frame`` once and continue from the written result.
+
+    This cuts the lineage, and gives the optimizer the true size for its choice of joins.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, "rows")
+    frame.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session can do without."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return f"file://{tempfile.gettempdir()}"
+    raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
