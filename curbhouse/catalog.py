@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 Query = Callable[..., DataFrame]
 
-AREAS = ("operators", "sources", "quality", "plans", "streaming")
+AREAS = ("operators", "sources", "quality", "plans", "streaming", "models", "synthetic")
 
 
 def all_queries() -> dict[str, Query]:

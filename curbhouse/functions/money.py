@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from curbhouse.functions.numbers import whole_division
 
 # The loyalty program gives ten points per currency unit.
 CENTS_PER_POINT = 10
@@ -21,4 +22,4 @@ def from_cents(cents: Column) -> Column:
 
 def loyalty_points(cents: Column) -> Column:
     """The points that an order total earns, truncated toward zero."""
-    return F.call_function("div", cents, F.lit(CENTS_PER_POINT))
+    return whole_division(cents, CENTS_PER_POINT)

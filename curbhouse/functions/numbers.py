@@ -11,6 +11,11 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def whole_division(dividend: Column, divisor: Column | int) -> Column:
+    """The quotient truncated toward zero, exact for all 64-bit integers."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """A share as a percentage with one decimal, rounded in double precision with halves to even.
 
@@ -22,7 +27,7 @@ def percent(part: Column, whole: Column) -> Column:
 def percent_text(part: Column, whole: Column) -> Column:
     """A share of two counts as text such as ``6.2%``, rounded exactly with halves to even."""
     whole = F.nullifzero(whole)
-    tenths = F.call_function("div", part * 1000, whole)
+    tenths = whole_division(part * 1000, whole)
     twice_the_rest = part * 1000 % whole * 2
     goes_up = (twice_the_rest > whole) | ((twice_the_rest == whole) & (tenths % 2 == 1))
     nearest = (tenths + goes_up.cast("long")).cast("decimal(18,0)")

@@ -21,7 +21,7 @@ from curbhouse.operators import (
     staff,
     stock,
 )
-from curbhouse.sources.parquet import read_warehouse
+from curbhouse.sources.folders import read_warehouse
 
 
 def revenue_by_truck(spark: SparkSession, source: str) -> DataFrame:

@@ -16,6 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbhouse.errors import StageFailed
 from curbhouse.frames.basics import union_all
 from curbhouse.functions.records import named
 from curbhouse.plans import views
@@ -35,10 +36,6 @@ VIEW_COUNTS = "view_counts"
 CANDIDATE_PREFIX = "candidate_"
 
 
-class StageFailed(RuntimeError):
-    """A stage could not finish. No later stage has run, and the warehouse is as it was."""
-
-
 @dataclass(frozen=True)
 class Outcome:
     """Whether the run was published, and one ``summary`` row per stage and table or view."""

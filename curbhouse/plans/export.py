@@ -24,7 +24,7 @@ def export_csv(warehouse: Warehouse, store: Store) -> Release:
         draft.replace_with(table.name, table.schema, partial(write_csv, warehouse[table], table))
 
     run_concurrently(store.spark, export, TABLES)
-    return draft.publish()
+    return draft.publish(format="csv")
 
 
 def measure_export(store: Store) -> DataFrame:

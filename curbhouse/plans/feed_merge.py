@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbhouse.functions.numbers import whole_division
 from curbhouse.functions.records import named
 from curbhouse.model import FEED_SCHEMA, LINES, ORDERS
 from curbhouse.operators.feed import VERSION_COLUMNS, Feed, latest_per_order, not_yet_applied
@@ -100,7 +101,7 @@ def _merged_parts(
 
 
 def _part(draft: Draft) -> Column:
-    id_range = F.call_function("div", F.col("order_id"), F.lit(draft.notes["ids_per_part"]))
+    id_range = whole_division(F.col("order_id"), draft.notes["ids_per_part"])
     return F.coalesce(F.pmod(id_range, F.lit(MAX_PARTS)), F.lit(MAX_PARTS))
 
 

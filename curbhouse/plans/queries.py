@@ -27,7 +27,7 @@ from curbhouse.plans import (
     reports,
     views,
 )
-from curbhouse.sources.parquet import read_table, read_warehouse
+from curbhouse.sources.folders import read_table, read_warehouse
 from curbhouse.sources.scratch import materialize
 from curbhouse.sources.store import Store
 

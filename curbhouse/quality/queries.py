@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbhouse.model import TABLES
 from curbhouse.quality import checks, deliveries, keys, profile
 from curbhouse.quality.checks import OPERATOR_ROW_RANGES, RowRanges, Suite
-from curbhouse.sources.parquet import read_table, read_warehouse
+from curbhouse.sources.folders import read_table, read_warehouse
 
 
 def dq_report(

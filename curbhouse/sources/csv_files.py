@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbhouse.errors import UnusableSource
 from curbhouse.functions.csv_text import typed_value
 from curbhouse.model import TABLES, Field, Kind, Table
 from curbhouse.session import run_concurrently
@@ -26,10 +27,6 @@ _DIALECT = {
 MAX_RECORDS_PER_FILE = 2_000_000
 
 
-class UnusableCsv(ValueError):
-    """A table's CSV files are missing or lack a declared column."""
-
-
 def write_csv(rows: DataFrame, table: Table, path: str) -> None:
     """Write a new folder of CSV files: declared column order, ISO dates, null as an empty field."""
     rows.select(table.columns).write.options(
@@ -48,7 +45,7 @@ def read_csv_text(spark: SparkSession, table: Table, path: str) -> DataFrame:
     ).csv(path)
     absent = [field for field in table.fields if field.name not in text.columns]
     if missing := [field.name for field in absent if field.default is None]:
-        raise UnusableCsv(f"{path} lacks the columns {', '.join(missing)}")
+        raise UnusableSource(f"{path} lacks the columns {', '.join(missing)}")
     defaults = {field.name: F.lit(str(field.default)) for field in absent}
     return text.withColumns(defaults).select(table.columns)
 
@@ -67,7 +64,7 @@ def locate_csv(spark: SparkSession, folder: str, table: Table) -> str:
     for name in (table.name, f"{table.name}.csv", table.alias, f"{table.alias}.csv"):
         if SharedPath(spark, f"{folder}/{name}").exists():
             return f"{folder}/{name}"
-    raise UnusableCsv(f"{folder} holds no CSV data for {table.name}")
+    raise UnusableSource(f"{folder} holds no table {table.name}")
 
 
 def read_csv_warehouse(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbhouse.model import CUSTOMERS, ORDERS
 from curbhouse.sources import deliveries
-from curbhouse.sources.parquet import read_table
+from curbhouse.sources.folders import read_table
 from curbhouse.sources.store import Store
 
 REFUSED_FILES = "refused_files"

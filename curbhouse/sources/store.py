@@ -21,6 +21,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from curbhouse.errors import NothingPublished, PublishConflict
 from curbhouse.frames.basics import empty_frame
 from curbhouse.model import TABLES
 from curbhouse.session import run_concurrently
@@ -31,14 +32,6 @@ from curbhouse.warehouse import Warehouse
 _PART = "part"
 
 
-class NothingPublished(LookupError):
-    """A store, or a table in it, was read before anything was published there."""
-
-
-class PublishConflict(RuntimeError):
-    """Another writer published to the store after this draft was begun."""
-
-
 @dataclass
 class Release:
     """One consistent state of a store's tables.

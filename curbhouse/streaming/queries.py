@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbhouse.sources.parquet import read_table, read_warehouse
+from curbhouse.sources.folders import read_table, read_warehouse
 from curbhouse.sources.store import Store
 from curbhouse.streaming import ingest, monitor, orders, sales, visits
 from curbhouse.streaming.runner import Pace, read_stream

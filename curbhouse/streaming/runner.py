@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from curbhouse.model import SOURCE_SCHEMAS
 from curbhouse.session import overridden_settings
 from curbhouse.sources.files import SharedPath
-from curbhouse.sources.parquet import table_path
+from curbhouse.sources.folders import table_path
 from curbhouse.sources.store import Draft, Store
 
 STATE_STORE_SETTINGS = {

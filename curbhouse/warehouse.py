@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from curbhouse import model
+from curbhouse.errors import JobError
 from curbhouse.model import Table
 
 
@@ -16,7 +17,8 @@ class Warehouse:
 
     ``scope`` names extra columns, present in every table, that divide the warehouse into
     independent parts whose ids mean nothing to each other, such as ``drop_id`` for deliveries.
-    Quality checks and SQL views honour the scope; the report operators expect none.
+    Quality checks and SQL views honour the scope. The named accessors below refuse a scoped
+    warehouse, since their users join on ids alone.
     """
 
     def __init__(self, open_table: Callable[[Table], DataFrame], scope: Sequence[str] = ()):
@@ -47,32 +49,37 @@ class Warehouse:
 
     @property
     def spark(self) -> SparkSession:
-        return self.trucks.sparkSession
+        return self[model.TRUCKS].sparkSession
 
     @property
     def trucks(self) -> DataFrame:
-        return self[model.TRUCKS]
+        return self._unscoped(model.TRUCKS)
 
     @property
     def employees(self) -> DataFrame:
-        return self[model.EMPLOYEES]
+        return self._unscoped(model.EMPLOYEES)
 
     @property
     def customers(self) -> DataFrame:
-        return self[model.CUSTOMERS]
+        return self._unscoped(model.CUSTOMERS)
 
     @property
     def menu_items(self) -> DataFrame:
-        return self[model.MENU_ITEMS]
+        return self._unscoped(model.MENU_ITEMS)
 
     @property
     def orders(self) -> DataFrame:
-        return self[model.ORDERS]
+        return self._unscoped(model.ORDERS)
 
     @property
     def lines(self) -> DataFrame:
-        return self[model.LINES]
+        return self._unscoped(model.LINES)
 
     @property
     def lots(self) -> DataFrame:
-        return self[model.LOTS]
+        return self._unscoped(model.LOTS)
+
+    def _unscoped(self, table: Table) -> DataFrame:
+        if self.scope:
+            raise JobError(f"Ids here hold only within a {', '.join(self.scope)}; use the views")
+        return self[table]

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from curbhouse import Warehouse
 from curbhouse.model import SOURCE_SCHEMAS
-from curbhouse.sources.parquet import table_path
+from curbhouse.sources.folders import table_path
+from curbhouse.sources.store import Draft
 
 _FROM_TEXT = {
     T.DateType: date.fromisoformat,
@@ -101,3 +105,11 @@ def final_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stopping_before_publication() -> Iterator[None]:
+    """Let a job write everything and then die, just before it would publish."""
+    with patch.object(Draft, "publish", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            yield
