@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from curbhouse.catalog import Query, all_queries
 from curbhouse.errors import JobError
-from curbhouse.model import TABLES_BY_NAME
 from curbhouse.plans import drops, end_to_end, export, refresh, reports, views
 from curbhouse.quality.checks import OPERATOR_ROW_RANGES, RowRanges, Suite, failures, run_checks
+from curbhouse.schema import TABLES_BY_NAME
+from curbhouse.scratch import materialize
 from curbhouse.session import build_session
 from curbhouse.sources.folders import read_table, read_warehouse
-from curbhouse.sources.scratch import materialize
 from curbhouse.sources.store import Store
 from curbhouse.synthetic.fleet import starter_menus, starter_trucks
 from curbhouse.synthetic.generator import DEFAULT_SEED, Generator, Volumes

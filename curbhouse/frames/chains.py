@@ -1,96 +1,86 @@
-"""Following chains of pointers, such as employee to boss, to any depth."""
+"""Following chains of pointers, such as employee to boss, to any depth.
+
+Every node keeps a pointer to the node a fixed number of steps ahead, its *reach*. Following the
+pointers of the nodes reached multiplies that number (pointer jumping), so a chain takes a number of
+passes that is logarithmic in its length. Each pass is written down, which keeps plans short and
+means that a lost executor costs at most one pass.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbhouse.frames.basics import union_all
 from curbhouse.functions.records import named
-from curbhouse.sources.scratch import materialize
+from curbhouse.scratch import materialize
 
 # Each pass follows the current pointers this many more times, so their reach grows fourfold.
 JUMPS_PER_PASS = 3
 
 
-def follow_chains(links: DataFrame) -> DataFrame:
-    """Find where every node's chain leads, in a number of passes logarithmic in its length.
+@dataclass(frozen=True)
+class Chains:
+    """Where each node gets to in ``reach`` steps, or earlier at the end of its chain."""
+
+    pointers: DataFrame
+    reach: int
+
+    @classmethod
+    def follow(cls, links: DataFrame) -> Chains:
+        """Follow all chains until those that have an end have arrived there.
+
+        ``links`` has one row per ``node``. Its ``next`` is another node, or null at the end of a
+        chain. Its ``label`` is any non-null value, and must be unique among nodes that may loop.
+        """
+        at_end, steps = F.isnull("next"), F.isnotnull("next").cast("long")
+        first_step = named(reached=F.coalesce("next", "node"), steps=steps, ended=at_end)
+        chains = cls(materialize(links.select("node", "label", *first_step)), reach=1)
+        while chains._may_have_longer_ones():
+            chains = chains._advance()
+        return chains
+
+    def ends(self) -> DataFrame:
+        """Each ``node`` whose chain ends: the last node's ``end_label`` and the ``steps`` to it."""
+        arrived = self.pointers.where("ended")
+        return arrived.select("node", F.col("label").alias("end_label"), "steps")
+
+    def endless(self) -> DataFrame:
+        """Each other ``node``. If it lies on a loop, ``loop_label`` is the least label there.
+
+        Once the reach is no less than the number of these nodes, they all point into a loop, and
+        its members have been all the way round. Jumping only rotates a loop, so the nodes that are
+        still reached are exactly its members.
+        """
+        chains = Chains(self.pointers.where("NOT ended"), self.reach)
+        count = chains.pointers.count()
+        while chains.reach < count:
+            chains = chains._advance()
+        members = chains.pointers.select(*named(node=F.col("reached"), on_loop=True)).distinct()
+        return chains.pointers.join(members, "node", "left").select(
+            "node", F.when(F.col("on_loop"), F.col("label")).alias("loop_label")
+        )
 
-    ``links`` has one row per ``node``. Its ``next`` is another node, or null at the end of a
-    chain. Its ``label`` is any non-null value, and must be unique among nodes that may loop.
+    def _may_have_longer_ones(self) -> bool:
+        """A chain that is longer than the reach has a node that only just arrived at its end."""
+        return not self.ends().where(F.col("steps") == self.reach - 1).isEmpty()
 
-    The result has one row per ``node``. If the chain ends, ``end_label`` is the label of its last
-    node and ``steps`` the distance to it; otherwise both are null. For a node that lies on a loop,
-    ``loop_label`` is the least label on that loop; for all others it is null.
-    """
-    at_end = F.col("next").isNull()
-    latest = materialize(
-        links.select(
-            "node",
-            "label",
-            *named(reached=F.coalesce("next", "node"), steps=(~at_end).cast("long"), ended=at_end),
+    def _advance(self) -> Chains:
+        """While a node travels, its label is the least one passed; on arrival, that of the end."""
+        lookup = self.pointers.select(
+            F.col("node").alias("reached"),
+            F.struct("reached", "steps", "label", "ended").alias("onward"),
+        )
+        ended, label = F.col("onward.ended"), F.col("onward.label")
+        moved = named(
+            label=F.when(ended, label).otherwise(F.least("label", label)),
+            reached=F.col("onward.reached"),
+            steps=F.col("steps") + F.col("onward.steps"),
+            ended=ended,
         )
-    )
-    ended: list[DataFrame] = []
-    progress = None
-    while True:
-        ended.append(latest.where("ended"))
-        travelling = latest.where("NOT ended")
-        earlier_progress, progress = progress, _progress(travelling)
-        if not progress.nodes or progress == earlier_progress:
-            break
-        latest = materialize(_jump(travelling, union_all([*ended[:-1], latest])))
-
-    finished = union_all(ended).select("node", F.col("label").alias("end_label"), "steps")
-    return union_all([finished, _label_loops(travelling)])
-
-
-def _jump(travelling: DataFrame, everyone: DataFrame) -> DataFrame:
-    """Move each pointer on by the pointers of the nodes it reaches.
-
-    While a node travels, its label is the least one passed; on arrival it takes that of the end.
-    """
-    pointers = everyone.select(
-        F.col("node").alias("reached"),
-        F.struct("reached", "steps", "label", "ended").alias("onward"),
-    )
-    onward = F.col("onward")
-    moved = named(
-        label=F.when(onward["ended"], onward["label"]).otherwise(F.least("label", onward["label"])),
-        reached=onward["reached"],
-        steps=F.col("steps") + onward["steps"],
-        ended=onward["ended"],
-    )
-    for _ in range(JUMPS_PER_PASS):
-        travelling = travelling.join(pointers, "reached").select("node", *moved)
-    return travelling
-
-
-def _progress(travelling: DataFrame) -> Row:
-    """Three counts that all stand still exactly when another pass has nothing left to find.
-
-    ``nodes`` falls while any chain has yet to reach its end. ``targets`` falls until all pointers
-    have landed on loops. ``labels`` falls until each loop has been travelled in full.
-    """
-    mentions = union_all(
-        [
-            travelling.select("node", "label"),
-            travelling.select(F.col("reached").alias("node"), F.lit(1).alias("pointers")),
-        ]
-    )
-    targets = (
-        mentions.groupBy("node")
-        .agg(F.sum("pointers").alias("pointers"), F.min("label").alias("label"))
-        .where(F.col("pointers") > 0)
-    )
-    return targets.agg(
-        *named(nodes=F.sum("pointers"), targets=F.count("*"), labels=F.count_distinct("label"))
-    ).first()
-
-
-def _label_loops(travelling: DataFrame) -> DataFrame:
-    """Jumping only rotates a loop, so the nodes that are still reached are exactly its members."""
-    members = travelling.select(F.col("reached").alias("node"), F.lit(True).alias("on_loop"))
-    return travelling.join(members.distinct(), "node", "left").select(
-        "node", F.when(F.col("on_loop"), F.col("label")).alias("loop_label")
-    )
+        travelling = self.pointers.where("NOT ended")
+        for _ in range(JUMPS_PER_PASS):
+            travelling = travelling.join(lookup, "reached").select("node", *moved)
+        pointers = travelling.unionByName(self.pointers.where("ended"))
+        return Chains(materialize(pointers), self.reach * (JUMPS_PER_PASS + 1))

@@ -3,6 +3,10 @@
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis"
 (ICDE 2020). The graph shrinks by a constant factor per pass in expectation, whatever its shape, so
 long chains need logarithmically many passes and only the first ones are expensive.
+
+Under a new random order, a hub only loses half of its neighbours per pass. But one pass moves all
+its links to the neighbour that comes first, so a second pass in the same order absorbs the rest.
+Hence every order is used twice.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbhouse.functions.records import as_rows, record
-from curbhouse.sources.scratch import materialize
+from curbhouse.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     edges = materialize(_tidy(edges))
     while not edges.isEmpty():
-        merges.append(materialize(_pick_representatives(edges, seed=len(merges))))
+        merges.append(materialize(_pick_representatives(edges, pass_no=len(merges))))
         edges = materialize(_tidy(_rename(_rename(edges, "a", merges[-1]), "b", merges[-1])))
 
     # Going backwards composes the small, late merges first and touches the largest only once.
@@ -42,10 +46,13 @@ def _tidy(edges: DataFrame) -> DataFrame:
     )
 
 
-def _pick_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    """Send each node to whichever of itself and its neighbours comes first in a random order."""
-    a, b = F.col("a"), F.col("b")
-    rank_a, rank_b = F.xxhash64(F.lit(seed), a), F.xxhash64(F.lit(seed), b)
+def _pick_representatives(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Send each node to whichever of itself and its neighbours comes first in this pass's order.
+
+    The first order is that of the ids, which settles all groups that are linked to their lowest.
+    """
+    a, b, seed = F.col("a"), F.col("b"), (pass_no + 1) // 2
+    rank_a, rank_b = (F.xxhash64(F.lit(seed), node) if seed else node for node in (a, b))
     return (
         edges.select(
             as_rows([record(node=a), record(node=b)]),

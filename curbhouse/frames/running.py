@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbhouse.functions.records import named
-from curbhouse.sources.scratch import materialize
+from curbhouse.scratch import materialize
 
 _SLICE = "_slice"
 _PIECE = "_piece"

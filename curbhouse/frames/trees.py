@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbhouse.frames.basics import union_all
-from curbhouse.frames.chains import follow_chains
+from curbhouse.frames.chains import Chains
 from curbhouse.frames.running import with_preceding
 from curbhouse.functions.records import as_rows, named, record
 
@@ -53,7 +53,8 @@ def subtree_ranges(forest: DataFrame) -> DataFrame:
         )
     )
     return (
-        follow_chains(walk)
+        Chains.follow(walk)
+        .ends()
         .groupBy(F.col("node.id").alias("node"), F.col("end_label").alias("tree"))
         .agg(F.min("steps").alias("start"), F.max("steps").alias("stop"))
     )

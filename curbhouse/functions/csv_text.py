@@ -10,12 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from curbhouse.functions.dates import is_time_of_day
-from curbhouse.model import Kind
+from curbhouse.schema import Kind
 
 # Possessive quantifiers never backtrack, so time is linear and the stack flat on any record.
-_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'(?>{_QUOTED_FIELD}|[^",\r\n]*+)'
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?>"{_INSIDE_QUOTES}"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_CONTENT = rf'"?+((?<="){_INSIDE_QUOTES}|[^,]*+)"?+,'
 
 # What a value must look like to be cast: ASCII digits, with nothing around them.
 _INTEGER = r"\A-?[0-9]++\z"
@@ -27,25 +28,24 @@ _SYNTAX = {
 }
 
 
-def split_record(record: Column) -> Column:
-    """The fields of a record as written, quotes included; null if the record is malformed.
+def is_well_formed(record: Column) -> Column:
+    """Whether every field of a record keeps to the rules of quoting.
 
     A field either holds no comma, quote or line break, or is wholly enclosed in quotes with the
     inner ones doubled.
     """
-    is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(is_plain, F.split(record, ",")).when(record.rlike(_RECORD), fields)
+    return _is_plain(record) | record.rlike(_RECORD)
+
+
+def split_record(record: Column) -> Column:
+    """The fields of a record without their enclosing quotes; null if it is malformed."""
+    contents = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT))
+    return F.when(_is_plain(record), F.split(record, ",")).when(record.rlike(_RECORD), contents)
 
 
 def field_value(field: Column) -> Column:
     """The text that a field from :func:`split_record` stands for; null if it is empty."""
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), F.lit(None))
-        .when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def typed_value(text: Column, kind: Kind) -> Column:
@@ -59,3 +59,8 @@ def is_unreadable(text: Column, kind: Kind) -> Column:
     """Whether ``text`` holds something that is not a value of ``kind``."""
     readable = is_time_of_day(text) if kind is Kind.TIME else typed_value(text, kind).isNotNull()
     return text.isNotNull() & ~readable
+
+
+def _is_plain(record: Column) -> Column:
+    """Most records need no regular expression."""
+    return ~(record.contains('"') | record.contains("\n") | record.contains("\r"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -31,6 +31,11 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
 
 
+def look_up(key: Column | str, values: Mapping[str, object], data_type: str) -> Column:
+    """The entry for ``key`` in a small fixed mapping to values of ``data_type``; else null."""
+    return F.try_element_at(constant(dict(values), f"map<string, {data_type}>"), key)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one of the conditions holds."""
     return reduce(operator.or_, conditions, F.lit(False))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from curbhouse.functions.numbers import total
 from curbhouse.functions.records import named
 from curbhouse.operators import facts
-from curbhouse.sources.scratch import materialize
+from curbhouse.scratch import materialize
 from curbhouse.warehouse import Warehouse
 
 HORIZON_DAYS = 28

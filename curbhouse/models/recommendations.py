@@ -20,7 +20,7 @@ from curbhouse.frames.running import with_row_number
 from curbhouse.functions.numbers import total
 from curbhouse.functions.records import as_rows, named, record
 from curbhouse.operators import facts
-from curbhouse.sources.scratch import materialize
+from curbhouse.scratch import materialize
 from curbhouse.warehouse import Warehouse
 
 # In choosing a circle, being the home truck counts as much as this many items tried there.

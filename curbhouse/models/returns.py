@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from curbhouse.functions.records import as_rows, record
 from curbhouse.models import PARAMETER_DECIMALS
 from curbhouse.operators import facts
-from curbhouse.sources.scratch import materialize
+from curbhouse.scratch import materialize
 from curbhouse.warehouse import Warehouse
 
 RETURN_DAYS = 90

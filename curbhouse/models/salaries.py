@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from curbhouse.frames.basics import median_per_group
 from curbhouse.functions.text import match_key
 from curbhouse.models import PARAMETER_DECIMALS
-from curbhouse.sources.scratch import materialize
+from curbhouse.scratch import materialize
 from curbhouse.warehouse import Warehouse
 
 # Pay that is off by more than this share of the expected pay is an anomaly.

@@ -13,7 +13,7 @@ from curbhouse.functions.money import from_cents
 from curbhouse.functions.records import named
 from curbhouse.models import PARAMETER_DECIMALS
 from curbhouse.operators.customers import customer_activity
-from curbhouse.sources.scratch import materialize
+from curbhouse.scratch import materialize
 from curbhouse.warehouse import Warehouse
 
 # Grid steps per standard deviation. The fine grid is for customers who crowd into a few cells.

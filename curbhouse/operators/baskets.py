@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from curbhouse.frames.basics import join_summary, top_per_group, union_all
 from curbhouse.functions.records import named
 from curbhouse.functions.text import id_list
-from curbhouse.sources.scratch import materialize
+from curbhouse.scratch import materialize
 from curbhouse.warehouse import Warehouse
 
 # Baskets with more items than this are wide. The value affects speed only.

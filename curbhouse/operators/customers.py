@@ -15,7 +15,7 @@ from curbhouse.functions.numbers import total
 from curbhouse.functions.records import named
 from curbhouse.functions.text import equals_ignoring_case, matches_ignoring_case
 from curbhouse.operators import facts
-from curbhouse.sources.scratch import materialize
+from curbhouse.scratch import materialize
 from curbhouse.warehouse import Warehouse
 
 _NAMES = ("customer_fn", "customer_ln")

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbhouse.functions.records import named, record
-from curbhouse.model import ORDERS
 from curbhouse.operators import facts
+from curbhouse.schema import ORDERS
 from curbhouse.warehouse import Warehouse
 
 # Of two messages about an order, the one that is greater in these columns is the newer.

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbhouse.frames.basics import join_summary
-from curbhouse.frames.chains import follow_chains
+from curbhouse.frames.basics import join_summary, union_all
+from curbhouse.frames.chains import Chains
 from curbhouse.frames.trees import subtree_ranges, totals_above
 from curbhouse.functions.numbers import total
 from curbhouse.functions.records import as_rows, named, record
-from curbhouse.sources.scratch import materialize
+from curbhouse.scratch import materialize
 from curbhouse.warehouse import Warehouse
 
 # Salaries are 32-bit integers, so these lie outside them all.
@@ -24,16 +24,14 @@ def reporting_chains(warehouse: Warehouse) -> DataFrame:
     It is ``rooted`` if it ends at someone without a boss and ``broken`` if it ends at someone whose
     boss is unknown. Otherwise the employee is ``in_loop`` or ``below_loop``, and has no top.
     """
-    staff = with_known_boss(warehouse.employees)
-    top = record(employee_id=F.col("employee_id"), rooted=F.isnull("boss_id"))
-    links = staff.select(*named(node=F.col("employee_id"), next=F.col("known_boss_id"), label=top))
+    chains = boss_chains(warehouse.employees)
     status = (
         F.when(F.col("end_label.rooted"), "rooted")
         .when(F.isnotnull("end_label"), "broken")
         .when(F.isnotnull("loop_label"), "in_loop")
         .otherwise("below_loop")
     )
-    return follow_chains(links).select(
+    return union_all([chains.ends(), chains.endless()]).select(
         *named(
             employee_id=F.col("node"),
             chain_status=status,
@@ -43,6 +41,13 @@ def reporting_chains(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def boss_chains(employees: DataFrame) -> Chains:
+    """The chains from employee to boss, each labelled with its top and whether it is ``rooted``."""
+    top = record(employee_id=F.col("employee_id"), rooted=F.isnull("boss_id"))
+    links = named(node=F.col("employee_id"), next=F.col("known_boss_id"), label=top)
+    return Chains.follow(_with_known_boss(employees).select(*links))
+
+
 def team_rollup(warehouse: Warehouse) -> DataFrame:
     """For every boss: headcount and payroll at all levels below, and how many of those earn more.
 
@@ -75,18 +80,16 @@ def team_rollup(warehouse: Warehouse) -> DataFrame:
         )
     )
     in_own_range = F.col("on_loop").cast("int")
-    return bosses.join(teams, "employee_id").select(
-        "employee_id",
-        "direct_reports",
-        *named(
-            team_size=F.col("heads") - in_own_range,
-            team_payroll=F.col("pay") - in_own_range * F.zeroifnull(salary),
-        ),
-        "paid_more_count",
-    ).where(F.col("team_size") > 0)
+    return (
+        bosses.join(teams, "employee_id")
+        .withColumn("team_size", F.col("heads") - in_own_range)
+        .withColumn("team_payroll", F.col("pay") - in_own_range * F.zeroifnull(salary))
+        .where(F.col("team_size") > 0)
+        .select("employee_id", "direct_reports", "team_size", "team_payroll", "paid_more_count")
+    )
 
 
-def with_known_boss(employees: DataFrame) -> DataFrame:
+def _with_known_boss(employees: DataFrame) -> DataFrame:
     """Add ``known_boss_id``: the boss if they are among these employees, else null."""
     known = employees.select(
         *named(boss_id=F.col("employee_id"), known_boss_id=F.col("employee_id"))
@@ -101,12 +104,12 @@ def _bosses_with_ranges(employees: DataFrame) -> DataFrame:
         F.count_if(employee != F.col("boss_id")).alias("direct_reports")
     )
     bosses = materialize(
-        with_known_boss(employees.join(reports, employee == F.col("named"))).select(
+        _with_known_boss(employees.join(reports, employee == F.col("named"))).select(
             "employee_id", "emp_salary", "direct_reports", "known_boss_id"
         )
     )
     links = bosses.select(*named(node=employee, next=F.col("known_boss_id"), label=employee))
-    loops = follow_chains(links).where(F.isnotnull("loop_label")).select("node", "loop_label")
+    loops = Chains.follow(links).endless()
 
     # Cutting each loop above its lowest id turns it into a tree with that member as the root.
     is_cut = F.col("node").eqNullSafe(F.col("loop_label"))

@@ -10,7 +10,7 @@ from curbhouse.frames.components import connected_components
 from curbhouse.functions.records import named
 from curbhouse.functions.text import match_key
 from curbhouse.operators import facts
-from curbhouse.sources.scratch import materialize
+from curbhouse.scratch import materialize
 from curbhouse.warehouse import Warehouse
 
 # Two accounts are linked if they agree in all the columns of one of these, none being null.

@@ -14,7 +14,7 @@ from curbhouse.functions.money import from_cents, to_cents
 from curbhouse.functions.records import named
 from curbhouse.functions.text import id_list
 from curbhouse.operators import facts
-from curbhouse.sources.scratch import materialize
+from curbhouse.scratch import materialize
 from curbhouse.warehouse import Warehouse
 
 # An item is in the first class whose limit the revenue ahead of it stays below, in percent.

@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from curbhouse.frames.basics import union_all
 from curbhouse.functions.records import named
-from curbhouse.model import BOSS_KEY, TABLES
 from curbhouse.plans import views
-from curbhouse.quality.checks import OPERATOR_SUITE, Suite, failures, run_checks
-from curbhouse.quality.keys import key_violations
+from curbhouse.quality.checks import OPERATOR_SUITE, Suite, complete_checks, failures
+from curbhouse.quality.keys import KeyCensus, is_primary_key
 from curbhouse.quality.profile import count_rows
-from curbhouse.session import run_concurrently
+from curbhouse.schema import BOSS_KEY, TABLES, Table
+from curbhouse.scratch import materialize
+from curbhouse.session import SMALL_GENERATED_METHODS, overridden_settings, run_concurrently
 from curbhouse.sources import deliveries
 from curbhouse.sources.deliveries import DROP_SCOPE, FILE_KEY, WHOLE_RECORD
-from curbhouse.sources.scratch import materialize
 from curbhouse.sources.store import Draft, Release, Store
 from curbhouse.warehouse import Warehouse
 
@@ -41,7 +41,7 @@ UNSTORABLE = ("malformed", "bad_integer", "bad_price", "bad_date")
 def conform(records: DataFrame, store: Store) -> Release:
     """Replace the stored tables with all valid records; set the others aside with their faults."""
     staged = _stage(records)
-    is_valid = F.size("faults") == 0
+    is_valid = F.isnull("faults")
     draft = store.draft()
     draft.replace_warehouse(_typed_tables(staged.where(is_valid)))
     rejects = staged.where(~is_valid).select(*FILE_KEY, "line_no", "csv_text", "faults")
@@ -58,8 +58,9 @@ def rejection_reasons(release: Release) -> DataFrame:
 def load(records: DataFrame, store: Store, as_of: date | None = None) -> Release:
     """Replace the stored tables with the drops that are not refused, and define the views."""
     staged = _stage(records)
+    keys = KeyCensus(_typed_tables(staged), foreign_keys=[BOSS_KEY]).summary()
     draft = store.draft()
-    draft.replace(REFUSALS, _refusals(records, staged))
+    draft.replace(REFUSALS, _refusals(records, staged, keys))
     accepted = staged.join(draft.read(REFUSALS), "drop_id", "left_anti")
     draft.replace_warehouse(_typed_tables(accepted))
     draft.replace(LOADED_ROWS, count_rows(draft.warehouse()))
@@ -80,10 +81,16 @@ def publish_passing(
     judged = materialize(records.select("drop_id").distinct())
     staged = _stage(records)
 
-    refusals = _revise(draft, REFUSALS, judged, _refusals(records, staged))
-    loaded = judged.join(refusals, "drop_id", "left_anti")
-    candidates = _typed_tables(staged.join(refusals, "drop_id", "left_anti"))
-    failed = _revise(draft, FAILED_CHECKS, judged, failures(run_checks(candidates, suite, loaded)))
+    # The keys are counted once, for the load's constraints and for the gate.
+    foreign_keys = list(dict.fromkeys([BOSS_KEY, *suite.foreign_keys]))
+    keys = materialize(KeyCensus(_typed_tables(staged), TABLES, foreign_keys).summary(judged))
+    refusals = _revise(draft, REFUSALS, judged, _refusals(records, staged, keys))
+
+    loaded, candidates, their_keys = (
+        rows.join(refusals, "drop_id", "left_anti") for rows in (judged, staged, keys)
+    )
+    report = complete_checks(_typed_tables(candidates), suite, their_keys)
+    failed = _revise(draft, FAILED_CHECKS, judged, failures(report))
     _revise(draft, OUTCOMES, judged, _outcomes(judged, loaded, failed))
 
     passing = _typed_tables(staged.join(_published(draft), "drop_id", "left_semi"))
@@ -110,48 +117,47 @@ def publication_report(release: Release) -> DataFrame:
 
 
 def _stage(records: DataFrame) -> DataFrame:
-    """Parse every data record once: its faults, and its values in a struct named as its table."""
-    values = {
-        table.name: F.when(F.col("table_name") == table.name, deliveries.typed_record(table))
-        for table in TABLES
-    }
-    text_if_faulty = F.when(F.size("faults") > 0, F.col("csv_text"))
-    parsed = deliveries.inspect_records(records).select(
-        *FILE_KEY, "line_no", "faults", *named(csv_text=text_if_faulty, **values)
-    )
-    return materialize(parsed, partition_by="table_name")
+    """Parse every data record once. Its text is kept only if it has faults."""
+    text_if_faulty = F.when(F.isnotnull("faults"), F.col("csv_text"))
+    parsed = deliveries.inspect_records(records)
+    with overridden_settings(records.sparkSession, SMALL_GENERATED_METHODS):
+        return materialize(parsed.withColumn("csv_text", text_if_faulty), partition_by="table_name")
 
 
 def _typed_tables(staged: DataFrame) -> Warehouse:
-    return Warehouse(
-        lambda table: staged.where(F.col("table_name") == table.name).select(
-            "drop_id", f"{table.name}.*"
-        ),
-        DROP_SCOPE,
-    )
+    def typed(table: Table) -> DataFrame:
+        own = staged.where(F.col("table_name") == table.name)
+        return own.select(*DROP_SCOPE, *deliveries.table_columns(table))
+
+    return Warehouse(typed, DROP_SCOPE)
 
 
-def _refusals(records: DataFrame, staged: DataFrame) -> DataFrame:
+def _refusals(records: DataFrame, staged: DataFrame, keys: DataFrame) -> DataFrame:
     """Why drops cannot be loaded: one row per drop, table, column and ``reason``."""
     delivered = F.col("delivered")
     lacking = F.when(delivered, F.col("missing_columns")).otherwise(F.lit([WHOLE_RECORD]))
     of_files = deliveries.refused_files(records).select(
         *FILE_KEY,
         F.explode(lacking).alias("column_name"),
-        F.when(delivered, "missing_column").otherwise("missing_file").alias("reason"),
+        *named(reason=F.when(delivered, "missing_column").otherwise("missing_file"), occurrences=1),
     )
-    of_records = staged.select(*FILE_KEY, F.inline("faults")).where(
+    of_records = staged.select(*FILE_KEY, F.inline("faults"), *named(occurrences=1)).where(
         F.col("reason").isin(*UNSTORABLE) | F.col("in_key")
     )
-    of_keys = (
-        key_violations(_typed_tables(staged), foreign_keys=[BOSS_KEY])
-        .withColumnRenamed("violation", "reason")
-        .where(F.col("reason") != "null_key")
+    is_own = is_primary_key()
+    of_keys = keys.where(is_own | (F.col("column_name") == BOSS_KEY.column)).select(
+        *FILE_KEY,
+        "column_name",
+        *named(
+            reason=F.when(is_own, "duplicate_key").otherwise("unknown_parent"),
+            occurrences=F.when(is_own, F.col("repeated_keys")).otherwise(F.col("missing_parents")),
+        ),
     )
     return (
         union_all([of_files, of_records, of_keys])
+        .where(F.col("occurrences") > 0)
         .groupBy(*FILE_KEY, "column_name", "reason")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.sum("occurrences").alias("occurrences"))
     )
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbhouse.functions.numbers import total
-from curbhouse.model import TABLES, Field, Table
 from curbhouse.quality.profile import measure_columns
+from curbhouse.schema import TABLES, Field, Table
 from curbhouse.session import run_concurrently
 from curbhouse.sources.csv_files import read_csv_text, read_csv_warehouse, write_csv
 from curbhouse.sources.store import Release, Store

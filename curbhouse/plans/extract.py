@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbhouse.functions.draws import Draws
 from curbhouse.functions.records import named
-from curbhouse.model import CUSTOMERS, LINES, ORDERS
+from curbhouse.schema import CUSTOMERS, LINES, ORDERS
 from curbhouse.sources.store import Release, Store
 from curbhouse.warehouse import Warehouse
 

@@ -15,10 +15,10 @@ from pyspark.sql.types import StructType
 
 from curbhouse.functions.numbers import whole_division
 from curbhouse.functions.records import named
-from curbhouse.model import FEED_SCHEMA, LINES, ORDERS
 from curbhouse.operators.feed import VERSION_COLUMNS, Feed, latest_per_order, not_yet_applied
+from curbhouse.schema import FEED_SCHEMA, LINES, ORDERS
+from curbhouse.scratch import materialize
 from curbhouse.session import run_concurrently
-from curbhouse.sources.scratch import materialize
 from curbhouse.sources.store import Draft, Release, Store, part_names
 from curbhouse.warehouse import Warehouse
 

@@ -20,7 +20,7 @@ from curbhouse.frames.basics import union_all
 from curbhouse.functions.dates import month_start
 from curbhouse.functions.numbers import total
 from curbhouse.functions.records import named
-from curbhouse.model import LINES, LOTS, ORDERS, Table
+from curbhouse.schema import LINES, LOTS, ORDERS, Table
 from curbhouse.session import run_concurrently
 from curbhouse.sources.store import Release, Store
 from curbhouse.warehouse import Warehouse

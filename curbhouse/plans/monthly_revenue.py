@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from curbhouse.functions.dates import month_start
 from curbhouse.functions.money import from_cents
 from curbhouse.functions.records import named
-from curbhouse.model import LINES, ORDERS
 from curbhouse.operators import facts
 from curbhouse.operators.feed import (
     Feed,
@@ -23,8 +22,9 @@ from curbhouse.operators.feed import (
     with_credit,
 )
 from curbhouse.operators.revenue import monthly_revenue
+from curbhouse.schema import LINES, ORDERS
+from curbhouse.scratch import materialize
 from curbhouse.sources.keyed import KeyedTable
-from curbhouse.sources.scratch import materialize
 from curbhouse.sources.store import Release, Store, part_names
 from curbhouse.warehouse import Warehouse
 

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbhouse.frames.basics import join_summary
-from curbhouse.frames.chains import follow_chains
 from curbhouse.functions.numbers import total
-from curbhouse.functions.records import any_null, as_rows, named, record
-from curbhouse.model import (
+from curbhouse.functions.records import any_null, as_rows, record
+from curbhouse.operators.hierarchy import boss_chains
+from curbhouse.quality.profile import count_rows, measure_tables
+from curbhouse.schema import (
     BOSS_KEY,
     CUSTOMERS,
     EMPLOYEES,
@@ -28,10 +29,8 @@ from curbhouse.model import (
     ForeignKey,
     Table,
 )
-from curbhouse.operators.hierarchy import with_known_boss
-from curbhouse.quality.profile import count_rows, measure_tables
+from curbhouse.scratch import materialize
 from curbhouse.session import run_concurrently
-from curbhouse.sources.scratch import materialize
 from curbhouse.sources.store import Release, Store
 from curbhouse.warehouse import Warehouse
 
@@ -107,15 +106,10 @@ def _judge_parent(rows: DataFrame, key: ForeignKey, parents: DataFrame) -> DataF
 
 def _judge_boss_chains(employees: DataFrame) -> DataFrame:
     """Whoever's chain ends at a boss who does not remain goes too. A loop has no end and stays."""
-    top = record(employee_id=F.col("employee_id"), has_lost_boss=F.isnotnull("boss_id"))
-    links = with_known_boss(_kept(employees)).select(
-        *named(node=F.col("employee_id"), next=F.col("known_boss_id"), label=top)
-    )
-    fates = follow_chains(links).select(
-        F.col("node").alias("employee_id"), "end_label.has_lost_boss"
-    )
+    ends = boss_chains(_kept(employees)).ends()
+    fates = ends.select(F.col("node").alias("employee_id"), "end_label.rooted")
     flagged = employees.join(fates, "employee_id", "left")
-    return _condemn(flagged, "orphan", F.col("has_lost_boss")).drop("has_lost_boss")
+    return _condemn(flagged, "orphan", ~F.col("rooted")).drop("rooted")
 
 
 def _condemn(rows: DataFrame, reason: str, applies: Column) -> DataFrame:

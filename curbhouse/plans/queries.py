@@ -27,8 +27,8 @@ from curbhouse.plans import (
     reports,
     views,
 )
+from curbhouse.scratch import materialize
 from curbhouse.sources.folders import read_table, read_warehouse
-from curbhouse.sources.scratch import materialize
 from curbhouse.sources.store import Store
 
 ORDER_TYPES_BY_TRUCK_SQL = """

@@ -7,11 +7,11 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbhouse.model import TABLES, Table
 from curbhouse.plans import views
-from curbhouse.quality.keys import key_violations
+from curbhouse.quality.keys import KeyCensus
 from curbhouse.quality.profile import count_rows, measure_tables
-from curbhouse.sources.scratch import materialize
+from curbhouse.schema import TABLES, Table
+from curbhouse.scratch import materialize
 from curbhouse.sources.store import Draft, Release, Store
 from curbhouse.warehouse import Warehouse
 
@@ -36,7 +36,7 @@ def full_refresh(snapshot: Warehouse, store: Store) -> Release:
 
 def refresh_with_key_enforcement(snapshot: Warehouse, store: Store) -> DataFrame:
     """Refresh only if every primary and foreign key holds. Returns the violations."""
-    violations = materialize(key_violations(snapshot))
+    violations = materialize(KeyCensus(snapshot).violations())
     if violations.isEmpty():
         full_refresh(snapshot, store)
     else:

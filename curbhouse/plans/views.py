@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from curbhouse.frames.basics import union_all
 from curbhouse.functions.numbers import total
 from curbhouse.functions.records import named
-from curbhouse.model import TABLES
 from curbhouse.operators.stock import EXPIRY_WARNING_DAYS
+from curbhouse.schema import TABLES
 from curbhouse.warehouse import Warehouse
 
 POPULARITY = "vw_top_menu_items_by_truck"

@@ -1,6 +1,7 @@
 """The quality gate: row counts, required columns, foreign keys and primary keys.
 
-Every check runs, whatever the others find, and each table needs one aggregation for all of them.
+Every check runs, whatever the others find. Row counts and keys come from one key census. Nulls are
+sought by a filter, so Parquet's statistics spare reading a column that has none.
 """
 
 from __future__ import annotations
@@ -12,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbhouse.frames.basics import union_all
-from curbhouse.functions.numbers import total
-from curbhouse.functions.records import as_rows, constant, record
-from curbhouse.model import GATED_FOREIGN_KEYS, TABLES, ForeignKey, Table
-from curbhouse.quality.keys import KeyCensus
+from curbhouse.functions.records import any_null, look_up, named
+from curbhouse.quality.keys import KeyCensus, is_primary_key
+from curbhouse.schema import GATED_FOREIGN_KEYS, TABLES, ForeignKey, Table
 from curbhouse.warehouse import Warehouse
 
 RowRanges = Mapping[str, tuple[int, int | None]]
@@ -51,14 +51,31 @@ def run_checks(warehouse: Warehouse, suite: Suite, scopes: DataFrame | None = No
     A scoped warehouse gets these rows for each of its parts. List the parts in ``scopes`` so that
     their empty tables are reported too.
     """
-    measured = union_all(_measure(warehouse, table, suite, scopes) for table in suite.tables)
+    keys = KeyCensus(warehouse, suite.tables, suite.foreign_keys).summary(scopes)
+    return complete_checks(warehouse, suite, keys)
+
+
+def complete_checks(warehouse: Warehouse, suite: Suite, keys: DataFrame) -> DataFrame:
+    """:func:`run_checks` for a caller who has the warehouse's key summary at hand already."""
     check, rows, violations = F.col("check_name"), F.col("total_rows"), F.col("violations")
-    out_of_range = row_count_fault(rows, suite.row_ranges).isNotNull().cast("long")
-    return measured.withColumn("violations", F.coalesce(violations, out_of_range)).withColumns(
-        {
-            "violation_rate": F.when(check != "row_count", F.try_divide(violations, rows)),
-            "status": status(violations > 0, skipped=(check == "not_null") & (rows == 0)),
-        }
+    is_out_of_range = row_count_fault(rows, suite.row_ranges).isNotNull()
+    counted = (
+        F.when(check == "row_count", is_out_of_range.cast("long"))
+        .when(check == "not_null", F.zeroifnull("nulls"))
+        .when(check == "primary_key", rows - F.col("distinct_keys"))
+        .otherwise(F.col("orphan_rows"))
+    )
+    scope, subject = warehouse.scope, ["table_name", "column_name"]
+    return (
+        _one_row_per_check(keys, suite)
+        .join(_count_nulls(warehouse, suite.tables), [*scope, *subject], "left")
+        .select(*scope, check, *subject, rows, counted.alias("violations"))
+        .withColumns(
+            {
+                "violation_rate": F.when(check != "row_count", F.try_divide(violations, rows)),
+                "status": status(violations > 0, skipped=(check == "not_null") & (rows == 0)),
+            }
+        )
     )
 
 
@@ -74,8 +91,7 @@ def status(failed: Column, skipped: Column | bool = False) -> Column:
 
 def row_count_fault(rows: Column, row_ranges: RowRanges) -> Column:
     """Why a row count is wrong for the row's ``table_name``, or null. Empty is always wrong."""
-    ranges = constant(dict(row_ranges), "map<string, array<long>>")
-    bounds = F.try_element_at(ranges, F.col("table_name"))
+    bounds = look_up("table_name", row_ranges, "array<long>")
     return (
         F.when(rows == 0, "empty")
         .when(rows < bounds[0], "too_few")
@@ -83,35 +99,39 @@ def row_count_fault(rows: Column, row_ranges: RowRanges) -> Column:
     )
 
 
-def _measure(
-    warehouse: Warehouse, table: Table, suite: Suite, scopes: DataFrame | None
-) -> DataFrame:
-    """The checks of one table's own rows, and of the foreign keys that point at it."""
-    nulls = {f"null_{name}": F.isnull(name).cast("int") for name in table.required_columns}
-    census = KeyCensus(warehouse, table, suite.foreign_keys, **nulls)
-    rows = total(census.holders)
-
-    # A null id identifies nothing and counts as a duplicate; within a pair it is a plain value.
-    counts_as_key = census.is_known if len(table.key) == 1 else census.holders.isNotNull()
-    checks = [
-        _check("row_count", table, "*", rows, None),
-        _check("primary_key", table, table.key_label, rows, rows - F.count_if(counts_as_key)),
-    ]
-    for name in table.required_columns:
-        checks.append(_check("not_null", table, name, rows, total(f"null_{name}")))
-    for key in census.incoming:
-        child_rows = total(census.referrers(key))
-        checks.append(_check("foreign_key", key.child, key.column, child_rows, census.orphans(key)))
-
-    counted = census.rows if scopes is None else union_all([census.rows, scopes])
-    return counted.groupBy(*warehouse.scope).agg(as_rows(checks))
-
-
-def _check(name: str, table: Table, column: str, rows: Column, violations: Column | None) -> Column:
-    return record(
-        check_name=name,
-        table_name=table.name,
-        column_name=column,
-        total_rows=rows,
-        violations=violations,
+def _one_row_per_check(keys: DataFrame, suite: Suite) -> DataFrame:
+    """A foreign key is one check. A primary key knows its table's size, which all others need."""
+
+    def check(name: str, column: str) -> dict[str, str]:
+        return {"check_name": name, "column_name": column}
+
+    checks = {
+        table.name: [
+            check("row_count", "*"),
+            check("primary_key", table.key_label),
+            *(check("not_null", name) for name in table.required_columns),
+        ]
+        for table in suite.tables
+    }
+    for key in suite.foreign_keys:
+        checks[f"{key.child.name}.{key.column}"] = [check("foreign_key", key.column)]
+
+    label = F.concat_ws(".", "table_name", F.when(~is_primary_key(), F.col("key_columns")))
+    listed = look_up(label, checks, "array<struct<check_name: string, column_name: string>>")
+    return keys.withColumnRenamed("column_name", "key_columns").select("*", F.inline(listed))
+
+
+def _count_nulls(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
+    """The ``nulls`` of those required columns that have any."""
+
+    def null_cells(table: Table) -> DataFrame:
+        names = F.array(*(F.when(F.isnull(name), name) for name in table.required_columns))
+        incomplete = warehouse[table].where(any_null(table.required_columns))
+        return incomplete.select(*warehouse.scope, *named(table_name=table.name, names=names))
+
+    return (
+        union_all(map(null_cells, tables))
+        .withColumn("column_name", F.explode("names"))
+        .groupBy(*warehouse.scope, "table_name", "column_name")
+        .agg(F.count("*").alias("nulls"))
     )

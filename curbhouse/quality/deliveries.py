@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 from curbhouse.frames.basics import union_all
 from curbhouse.functions.csv_text import typed_value
 from curbhouse.functions.numbers import percent_text, total
-from curbhouse.functions.records import named
+from curbhouse.functions.records import look_up, named
 from curbhouse.functions.text import empty_as_null
-from curbhouse.model import TABLES, Kind
 from curbhouse.quality.checks import RowRanges, row_count_fault, status
+from curbhouse.schema import LINES, TABLES, Kind
 from curbhouse.sources import deliveries
-from curbhouse.sources.deliveries import FILE_KEY
+from curbhouse.sources.deliveries import FILE_KEY, slots_of
 
 
 def header_check(records: DataFrame) -> DataFrame:
     """How each file's header differs from the declared columns, the gravest difference first."""
-    header, declared = F.col("header"), deliveries.column_rules()["name"]
-    missing = F.col("absent")["name"]
+    header, missing, declared = F.col("header"), F.col("absent"), deliveries.declared_columns()
     verdict = (
         F.when(~F.col("delivered"), "no_file")
         .when(F.size(missing) > 0, "missing_columns")
@@ -51,25 +50,24 @@ def row_counts(records: DataFrame, row_ranges: RowRanges) -> DataFrame:
 
 def null_rates(records: DataFrame) -> DataFrame:
     """The nulls in each required column, among each file's well-formed records."""
-    widest = max(len(table.fields) for table in TABLES)
-    nulls = {f"nulls_{at}": F.get("cells", at).isNull().cast("int") for at in range(widest)}
-    counted = _well_formed(records).select(*FILE_KEY, *named(total_rows=1, **nulls))
-    rows, violations = F.col("total_rows"), F.col("violations")
+    required = {t.name: {name: slots_of(t)[name] for name in t.required_columns} for t in TABLES}
+    slots = sorted({slot for columns in required.values() for slot in columns.values()})
+    counted = deliveries.well_formed_records(records).select(
+        *FILE_KEY, *named(total_rows=1, **{slot: F.isnull(slot).cast("int") for slot in slots})
+    )
+    required_columns = look_up("table_name", required, "map<string, string>")
+    rows = F.col("total_rows")
+    violations = F.try_element_at(F.map_from_arrays(F.lit(slots), F.array(*slots)), "slot")
     return (
         _sum_per_file(counted, records)
-        .select("*", F.posexplode(deliveries.column_rules()).alias("at", "rule"))
-        .where(F.col("rule.required"))
-        .withColumn("violations", F.get(F.array(*nulls), "at"))
-        .select(
-            *FILE_KEY,
-            F.col("rule.name").alias("column_name"),
-            rows,
-            violations,
-            *named(
-                violation_rate=F.try_divide(violations, rows),
-                rate_text=percent_text(violations, rows),
-                status=status(violations > 0, skipped=rows == 0),
-            ),
+        .select("*", F.explode(required_columns).alias("column_name", "slot"))
+        .select(*FILE_KEY, "column_name", rows, violations.alias("violations"))
+        .withColumns(
+            {
+                "violation_rate": F.try_divide("violations", rows),
+                "rate_text": percent_text(F.col("violations"), rows),
+                "status": status(F.col("violations") > 0, skipped=rows == 0),
+            }
         )
     )
 
@@ -79,11 +77,11 @@ def key_uniqueness(records: DataFrame) -> DataFrame:
 
     An unreadable id is null. A null id counts as a duplicate, but within a pair it is a value.
     """
-    # Every table declares its one or two key columns first.
-    is_pair = F.col("table_name").isin([table.name for table in TABLES if len(table.key) == 2])
-    first, second = (typed_value(F.get("cells", at), Kind.ID) for at in range(2))
+    # Every table declares its key first, so all keys lie in the slots of the order lines' pair.
+    first, second = (typed_value(F.col(slots_of(LINES)[name]), Kind.ID) for name in LINES.key)
+    is_pair = F.col("table_name") == LINES.name
     keys = (
-        _well_formed(records)
+        deliveries.well_formed_records(records)
         .groupBy(*FILE_KEY, *named(first=first, second=F.when(is_pair, second)))
         .agg(F.count("*").alias("total_rows"))
         .withColumn("distinct_keys", (is_pair | F.isnotnull("first")).cast("int"))
@@ -95,10 +93,6 @@ def key_uniqueness(records: DataFrame) -> DataFrame:
     )
 
 
-def _well_formed(records: DataFrame) -> DataFrame:
-    return deliveries.bind_records(records).where(F.isnotnull("cells"))
-
-
 def _sum_per_file(counters: DataFrame, records: DataFrame) -> DataFrame:
     """Sum all counters by file, with zeros for the expected files that have no rows."""
     sums = [total(name).alias(name) for name in counters.columns if name not in FILE_KEY]

@@ -1,143 +1,170 @@
 """Primary and foreign keys, audited without a join.
 
-A table's own keys and all the values that refer to them are counted in one aggregation, the key
-census. Every question about duplicates and orphans can be read from it, and a hot key shrinks to
-one row per task before the shuffle.
+The keys that rows hold and the values that refer to them are counted together, in one scan of each
+table and one shuffle: the key census. Every question about duplicates and orphans can be read from
+it, and a hot key shrinks to one row per task before the shuffle.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbhouse.frames.basics import union_all
 from curbhouse.functions.numbers import total
-from curbhouse.functions.records import any_null, as_rows, named, record
-from curbhouse.model import FOREIGN_KEYS, GATED_FOREIGN_KEYS, TABLES, ForeignKey, Table
+from curbhouse.functions.records import any_null, as_rows, constant, named, record
+from curbhouse.schema import FOREIGN_KEYS, GATED_FOREIGN_KEYS, TABLES, ForeignKey, Table
 from curbhouse.warehouse import Warehouse
 
+_DESCRIPTIONS_TYPE = (
+    "array<struct<table_name: string, column_name: string, parent_table: string, width: int>>"
+)
+
+
+class _Key(NamedTuple):
+    """The primary key of ``table``, or a foreign key of it that points at ``parent``."""
+
+    table: Table
+    columns: tuple[str, ...]
+    parent: Table | None = None
+
+    def describe(self) -> dict[str, object]:
+        return {
+            "table_name": self.table.name,
+            "column_name": ",".join(self.columns),
+            "parent_table": self.parent.name if self.parent else None,
+            "width": len(self.columns),
+        }
+
 
 class KeyCensus:
-    """One row per key value of ``table``, counting the rows that hold it and that refer to it.
+    """The values of the primary keys of ``tables``, and of the foreign keys that point at them.
 
-    ``counters`` are further values of the table's own rows to be summed per key.
+    Results name a key by ``table_name``, ``column_name`` and, if foreign, ``parent_table``.
     """
 
     def __init__(
         self,
         warehouse: Warehouse,
-        table: Table,
-        foreign_keys: Sequence[ForeignKey],
-        **counters: Column,
+        tables: Sequence[Table] = TABLES,
+        foreign_keys: Sequence[ForeignKey] = FOREIGN_KEYS,
     ):
-        self.incoming = [key for key in foreign_keys if key.parent == table]
-        self.holders = F.col("holders")
-        self.is_null = any_null(table.key)
-        self.is_known = ~self.is_null & self.holders.isNotNull()
-        self.is_unknown = ~self.is_null & self.holders.isNull()
-
-        identity = [*warehouse.scope, *table.key]
-        own = warehouse[table].select(*identity, *named(holders=1, **counters))
-        referring = [
-            warehouse[key.child].select(
-                *warehouse.scope,
-                F.col(key.column).alias(table.key[0]),
-                F.lit(1).alias(_counter_name(key)),
-            )
-            for key in self.incoming
+        self._warehouse = warehouse
+        self._parts = [f"part_{n}" for n in range(max(len(table.key) for table in tables))]
+        # A family is a primary key and then its foreign keys. Only their numbers are shuffled.
+        self._families = [
+            [_Key(table, table.key)]
+            + [_Key(key.child, (key.column,), table) for key in foreign_keys if key.parent == table]
+            for table in tables
         ]
-        sums = ["holders", *counters, *map(_counter_name, self.incoming)]
-        self.rows = (
-            union_all([own, *referring])
-            .groupBy(identity)
-            .agg(*(F.sum(name).alias(name) for name in sums))
+        descriptions = [[key.describe() for key in family] for family in self._families]
+        self._descriptions = constant(descriptions, f"array<{_DESCRIPTIONS_TYPE}>")
+        self._key = F.get(F.get(self._descriptions, "family_no"), "key_no")
+
+    def summary(self, scopes: DataFrame | None = None) -> DataFrame:
+        """One row of figures per key, with zeros for an empty table.
+
+        A scoped warehouse gets these rows for each of its parts. List the parts in ``scopes`` so
+        that their empty tables are reported too.
+        """
+        rows, holders, is_whole = F.col("rows"), F.col("holders"), ~any_null(self._parts)
+        figures = {
+            "total_rows": total(rows),
+            "null_rows": total(F.when(~is_whole, rows)),
+            # A null id identifies nothing, but within a pair it is a value like any other.
+            "distinct_keys": F.count_if((rows > 0) & (is_whole | (self._key["width"] > 1))),
+            "repeated_keys": F.count_if(is_whole & (rows > 1)),
+            "orphan_rows": total(F.when(is_whole & (holders == 0), rows)),
+            "missing_parents": F.count_if(is_whole & (holders == 0) & (rows > 0)),
+            "unused_parents": F.count_if(is_whole & (holders > 0) & (rows == 0)),
+        }
+        scope, values = self._warehouse.scope, self._values()
+        if not scope:
+            scopes = values.sparkSession.range(1, numPartitions=1)
+        if scopes is not None:
+            values = union_all([values, self._every_key(scopes)])
+        return (
+            values.groupBy(*scope, "family_no", "key_no")
+            .agg(*named(key=self._key, **figures))
+            .select(*scope, "key.table_name", "key.column_name", "key.parent_table", *figures)
         )
 
-    def referrers(self, key: ForeignKey) -> Column:
-        """The rows that name this value through ``key``; null if there are none."""
-        return F.col(_counter_name(key))
-
-    def orphans(self, key: ForeignKey) -> Column:
-        """Aggregate: the child rows of ``key`` whose parent is unknown."""
-        return total(F.when(self.is_unknown, self.referrers(key)))
-
+    def violations(self) -> DataFrame:
+        """Every value that a database with these keys would refuse, and the rows that have it.
+
+        ``violation`` is ``duplicate_key``, ``null_key`` (once per table) or ``unknown_parent``.
+        """
+        rows, has_null, is_primary = F.col("rows"), any_null(self._parts), F.col("key_no") == 0
+        own_parts = F.slice(F.array(*self._parts), 1, self._key["width"]).cast("array<string>")
+        finding = named(
+            violation=F.when(has_null, F.when(is_primary, "null_key"))
+            .when(is_primary & (rows > 1), "duplicate_key")
+            .when(F.col("holders") == 0, "unknown_parent"),
+            table_name=self._key["table_name"],
+            column_name=self._key["column_name"],
+            key_value=F.when(~has_null, F.array_join(own_parts, ",")),
+        )
+        return (
+            self._values()
+            .where(rows > 0)
+            .groupBy(*self._warehouse.scope, *finding)
+            .agg(F.sum(rows).alias("row_count"))
+            .where(F.isnotnull("violation"))
+        )
 
-def key_violations(
-    warehouse: Warehouse,
-    tables: Sequence[Table] = TABLES,
-    foreign_keys: Sequence[ForeignKey] = FOREIGN_KEYS,
-) -> DataFrame:
-    """Every value that a database with these constraints would refuse, and the rows holding it.
+    def _values(self) -> DataFrame:
+        """One row per key and value in its family.
+
+        ``rows`` of the key's own table have the value, and ``holders`` have it as their primary
+        key. Either may be 0.
+        """
+        mentions: dict[Table, list[Column]] = defaultdict(list)
+        for family_no, family in enumerate(self._families):
+            for key_no, key in enumerate(family):
+                value = dict(zip_longest(self._parts, map(F.col, key.columns), fillvalue=0))
+                mentions[key.table].append(record(family_no=family_no, key_no=key_no, **value))
+
+        scope, sizes = self._warehouse.scope, [len(family) for family in self._families]
+        counts = F.array(*(F.count_if(F.col("key_no") == n) for n in range(max(sizes))))
+        return (
+            union_all(self._warehouse[t].select(*scope, as_rows(mentions[t])) for t in mentions)
+            .groupBy(*scope, "family_no", *self._parts)
+            .agg(counts.alias("counts"))
+            .select("*", F.posexplode("counts").alias("key_no", "rows"))
+            .where(F.col("key_no") < F.get(F.lit(sizes), "family_no"))
+            .withColumn("holders", F.get("counts", 0))
+        )
 
-    ``violation`` is ``duplicate_key``, ``null_key`` (once per table) or ``unknown_parent``.
-    """
-    return (
-        union_all(_violations(warehouse, table, foreign_keys) for table in tables)
-        .groupBy(*warehouse.scope, "violation", "table_name", "column_name", "key_value")
-        .agg(F.sum("row_count").alias("row_count"))
-    )
+    def _every_key(self, scopes: DataFrame) -> DataFrame:
+        numbers = [
+            {"family_no": family_no, "key_no": key_no}
+            for family_no, family in enumerate(self._families)
+            for key_no in range(len(family))
+        ]
+        listed = constant(numbers, "array<struct<family_no: int, key_no: int>>")
+        return scopes.select(*self._warehouse.scope, F.inline(listed))
 
 
 def foreign_key_report(
     warehouse: Warehouse, foreign_keys: Sequence[ForeignKey] = GATED_FOREIGN_KEYS
 ) -> DataFrame:
     """Each foreign key from both sides: orphaned rows, missing parents and unused parents."""
-    parents = dict.fromkeys(key.parent for key in foreign_keys)
-    return union_all(_usage(warehouse, parent, foreign_keys) for parent in parents).withColumn(
-        "status", F.when(F.col("violations") > 0, "fail").otherwise("pass")
+    parents = list(dict.fromkeys(key.parent for key in foreign_keys))
+    return (
+        KeyCensus(warehouse, parents, foreign_keys)
+        .summary()
+        .where(~is_primary_key())
+        .drop("distinct_keys", "repeated_keys")
+        .withColumnRenamed("orphan_rows", "violations")
+        .withColumn("status", F.when(F.col("violations") > 0, "fail").otherwise("pass"))
     )
 
 
-def _counter_name(key: ForeignKey) -> str:
-    return f"from_{key.child.name}_{key.column}"
-
-
-def _violations(
-    warehouse: Warehouse, table: Table, foreign_keys: Sequence[ForeignKey]
-) -> DataFrame:
-    census = KeyCensus(warehouse, table, foreign_keys)
-    key_value = F.when(~census.is_null, F.concat_ws(",", *table.key))
-
-    def finding(violation: str, place: Table, column: str, rows: Column) -> Column:
-        return record(
-            violation=violation,
-            table_name=place.name,
-            column_name=column,
-            key_value=key_value,
-            row_count=rows,
-        )
-
-    unknown_parents = [
-        finding("unknown_parent", key.child, key.column, census.referrers(key))
-        for key in census.incoming
-    ]
-    findings = (
-        F.when(census.is_null, F.array(finding("null_key", table, table.key_label, census.holders)))
-        .when(
-            census.holders > 1,
-            F.array(finding("duplicate_key", table, table.key_label, census.holders)),
-        )
-        .when(census.is_unknown, F.array(*unknown_parents))
-    )
-    return census.rows.select(*warehouse.scope, F.inline(findings)).where(F.col("row_count") > 0)
-
-
-def _usage(warehouse: Warehouse, parent: Table, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
-    census = KeyCensus(warehouse, parent, foreign_keys)
-
-    def usage(key: ForeignKey) -> Column:
-        referrers = census.referrers(key)
-        return record(
-            table_name=key.child.name,
-            column_name=key.column,
-            parent_table=parent.name,
-            total_rows=total(referrers),
-            null_rows=total(F.when(census.is_null, referrers)),
-            violations=census.orphans(key),
-            missing_parents=F.count_if(census.is_unknown & referrers.isNotNull()),
-            unused_parents=F.count_if(census.is_known & referrers.isNull()),
-        )
-
-    return census.rows.groupBy(*warehouse.scope).agg(as_rows(map(usage, census.incoming)))
+def is_primary_key() -> Column:
+    """Whether a row of a key summary is about a primary key."""
+    return F.isnull("parent_table")

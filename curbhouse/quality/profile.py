@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curbhouse.frames.basics import union_all
 from curbhouse.functions.records import as_rows, named, record
-from curbhouse.model import TABLES, Field, Kind, Table
+from curbhouse.schema import TABLES, Field, Kind, Table
 from curbhouse.warehouse import Warehouse
 
 # HyperLogLog sketches with 2**16 buckets have a standard error of about 0.4%.

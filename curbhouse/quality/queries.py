@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbhouse.model import TABLES
 from curbhouse.quality import checks, deliveries, keys, profile
 from curbhouse.quality.checks import OPERATOR_ROW_RANGES, RowRanges, Suite
+from curbhouse.schema import TABLES
 from curbhouse.sources.folders import read_table, read_warehouse
 
 

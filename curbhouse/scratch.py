@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbhouse.sources.files import SharedPath
+from curbhouse.paths import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

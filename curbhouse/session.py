@@ -13,8 +13,12 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The JVM never compiles a method of more than 8000 bytes, so Spark should split longer ones.
+SMALL_GENERATED_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # These only affect speed. No result depends on a session setting, the time zone included.
 RECOMMENDED_SETTINGS = {
+    **SMALL_GENERATED_METHODS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

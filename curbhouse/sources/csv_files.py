@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from curbhouse.errors import UnusableSource
 from curbhouse.functions.csv_text import typed_value
-from curbhouse.model import TABLES, Field, Kind, Table
+from curbhouse.paths import SharedPath
+from curbhouse.schema import TABLES, Field, Kind, Table
 from curbhouse.session import run_concurrently
-from curbhouse.sources.files import SharedPath
 from curbhouse.sources.store import Store
 from curbhouse.warehouse import Warehouse
 

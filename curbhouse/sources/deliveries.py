@@ -3,18 +3,29 @@
 Franchise operators deliver drops of seven files, and every file may order its columns in its own
 way. All files are read in a single pass: each header is reduced to the positions of the declared
 columns and joined to its records. No file is ever gathered in one task, however large it is.
+
+So that one pass can serve seven tables, their columns share *slots* by kind: ``id_0`` holds the
+first id column of whichever table a record belongs to, ``date_1`` its second date, and so on. Each
+slot is parsed by one plain expression, which keeps the whole pass in generated code.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbhouse.functions.csv_text import field_value, is_unreadable, split_record, typed_value
-from curbhouse.functions.records import constant, named, record
-from curbhouse.model import LINES, TABLES, Kind, Table
+from curbhouse.functions.csv_text import (
+    field_value,
+    is_unreadable,
+    is_well_formed,
+    split_record,
+    typed_value,
+)
+from curbhouse.functions.records import look_up, named, record
+from curbhouse.schema import LINES, TABLES, Field, Kind, Table
 
 DROP_SCOPE = ("drop_id",)
 FILE_KEY = ["drop_id", "table_name"]
@@ -31,29 +42,20 @@ UNREADABLE_REASONS = {
     Kind.TIME: "bad_time",
 }
 
-_RULES_TYPE = (
-    "map<string, array<struct<name: string, kind: string, in_key: boolean, required: boolean,"
-    " max_length: int, default: string>>>"
-)
 
+def slots_of(table: Table) -> dict[str, str]:
+    """The slot of each of a table's columns, by column name."""
+    taken: Counter[Kind] = Counter()
+    slots = {}
+    for field in table.fields:
+        slots[field.name] = f"{field.kind}_{taken[field.kind]}"
+        taken[field.kind] += 1
+    return slots
 
-def column_rules() -> Column:
-    """The declared columns of the row's ``table_name``, in order, each with its rules."""
-    rules = {
-        table.name: [
-            {
-                "name": field.name,
-                "kind": field.kind,
-                "in_key": field.name in table.key,
-                "required": field.required,
-                "max_length": field.max_length,
-                "default": field.default,
-            }
-            for field in table.fields
-        ]
-        for table in TABLES
-    }
-    return F.try_element_at(constant(rules, _RULES_TYPE), F.col("table_name"))
+
+def declared_columns() -> Column:
+    """The column names of the row's ``table_name``, in order."""
+    return look_up("table_name", {table.name: table.columns for table in TABLES}, "array<string>")
 
 
 def data_records(records: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
@@ -64,15 +66,22 @@ def data_records(records: DataFrame, tables: Sequence[Table] = TABLES) -> DataFr
 
 
 def expected_files(records: DataFrame) -> DataFrame:
-    """The seven files that each drop should hold, delivered or not."""
-    names = F.lit([table.name for table in TABLES])
-    return records.select("drop_id").distinct().withColumn("table_name", F.explode(names))
+    """The seven files that each drop should hold, and whether each was ``delivered``."""
+    names, name = [table.name for table in TABLES], F.col("table_name")
+    return (
+        records.select(FILE_KEY)
+        .distinct()
+        .groupBy("drop_id")
+        .agg(F.array(*(F.bool_or(name == expected) for expected in names)).alias("found"))
+        .select("drop_id", F.explode(F.map_from_arrays(F.lit(names), "found")))
+        .toDF(*FILE_KEY, "delivered")
+    )
 
 
 def headers(records: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
-    """Each file's ``header`` as an array of names, null if it is empty or malformed."""
+    """Each file's ``header`` as an array of names, which is empty if the header is not usable."""
     text = F.col("csv_text")
-    names = F.when(text != "", F.transform(split_record(text), field_value))
+    names = F.coalesce(F.when(text != "", split_record(text)), F.array())
     return (
         _files_of(records, tables)
         .where(F.col("line_no") == HEADER_LINE)
@@ -81,79 +90,65 @@ def headers(records: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
 
 
 def file_listing(records: DataFrame) -> DataFrame:
-    """Every expected file: whether it was ``delivered``, its ``header``, and what that lacks.
-
-    ``header`` is empty unless it is usable. ``absent`` holds the rules of the declared columns
-    that it does not name.
-    """
-    delivered = records.select(FILE_KEY).distinct().withColumn("delivered", F.lit(True))
-    header = F.col("header")
+    """:func:`expected_files` with their ``header`` and the declared columns ``absent`` from it."""
     return (
         expected_files(records)
-        .join(delivered, FILE_KEY, "left")
         .join(headers(records), FILE_KEY, "left")
-        .select(
-            *FILE_KEY,
-            *named(delivered=F.isnotnull("delivered"), header=F.coalesce(header, F.array())),
-        )
-        .withColumn(
-            "absent",
-            F.filter(column_rules(), lambda rule: F.array_position(header, rule["name"]) == 0),
-        )
+        .withColumn("header", F.coalesce("header", F.array()))
+        .withColumn("absent", F.array_except(declared_columns(), "header"))
     )
 
 
 def refused_files(records: DataFrame) -> DataFrame:
-    """The files that cannot be loaded, with their ``missing_columns`` as an array.
-
-    A column that has a default is not missed.
-    """
-    needed = F.filter("absent", lambda rule: rule["default"].isNull())
+    """The files that cannot be loaded, with their ``missing_columns`` as an array."""
     return (
         file_listing(records)
-        .select(*FILE_KEY, "delivered", needed["name"].alias("missing_columns"))
+        .select(*FILE_KEY, "delivered", _missing_columns().alias("missing_columns"))
         .where(F.size("missing_columns") > 0)
     )
 
 
 def bind_records(records: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
-    """The data records, each with its values as ``cells`` in the table's declared column order.
+    """The data records, each with whether it is ``well_formed`` and with its text in slots.
 
-    ``cells`` is null for a malformed record. A cell is null if its field is empty or lacking; a
-    column that the header omits takes its default instead, if it has one. ``positions`` tells
-    where the header names each column, and ``loadable`` whether it names all that are needed.
+    A slot is null if its field is empty or lacking; a column that the header omits takes its
+    default instead, if it has one. ``positions`` tells where the header names each slot's column,
+    and ``loadable`` whether it names all that are needed.
     """
-    rules, header, fields = column_rules(), F.col("header"), F.col("fields")
-
-    def last_position(rule: Column) -> Column:
-        return F.size(header) - F.nullifzero(F.array_position(F.reverse(header), rule["name"]))
-
-    def position(index: Column) -> Column:
-        return F.get("positions", index)
-
-    def cell(rule: Column, index: Column) -> Column:
-        at = position(index)
-        return F.when(at.isNull(), rule["default"]).otherwise(F.get(fields, at))
-
-    def is_lacking(rule: Column, index: Column) -> Column:
-        return position(index).isNull() & rule["default"].isNull()
-
+    occupants, header = _occupants(tables), F.col("header")
+
+    def last_position(slot: str) -> Column:
+        from_the_end = F.array_position(F.reverse(header), _column_name(occupants[slot]))
+        return F.when(from_the_end > 0, F.size(header) - from_the_end).cast("int")
+
+    def text(slot: str) -> Column:
+        position = F.col("positions")[slot]
+        written = field_value(F.get("fields", position))
+        defaults = {t.name: f.default for t, f in occupants[slot].items() if f.default is not None}
+        if not defaults:
+            return written
+        default = look_up("table_name", defaults, "string")
+        return F.when(position.isNull(), default).otherwise(written)
+
+    positions = record(**{slot: last_position(slot) for slot in occupants})
     layouts = headers(records, tables).select(
-        *FILE_KEY, F.transform(rules, last_position).alias("positions")
+        *FILE_KEY, *named(positions=positions, loadable=F.size(_missing_columns()) == 0)
     )
-    cells = F.when(fields.isNotNull(), F.transform(F.transform(rules, cell), field_value))
     return (
         data_records(records, tables)
         .join(layouts, FILE_KEY, "left")
-        .withColumn("fields", _evaluated_once(split_record(F.col("csv_text"))))
-        .select(
-            *records.columns,
-            "positions",
-            *named(loadable=F.size(F.filter(rules, is_lacking)) == 0, cells=_evaluated_once(cells)),
-        )
+        .withColumn("fields", split_record(F.col("csv_text")))
+        .withColumns({"well_formed": F.isnotnull("fields")} | {s: text(s) for s in occupants})
+        .drop("fields")
     )
 
 
+def well_formed_records(records: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
+    """:func:`bind_records` without the malformed records."""
+    # A filter on the flag would be pushed down with the whole split, which would then run twice.
+    return bind_records(records, tables).where(is_well_formed(F.col("csv_text")))
+
+
 def text_rows(records: DataFrame, table: Table) -> DataFrame:
     """The well-formed records of a table's loadable files, as text with empty fields null."""
     return _loadable_rows(records, table).drop("positions")
@@ -164,11 +159,10 @@ def typed_rows(records: DataFrame, table: Table) -> DataFrame:
 
     An unreadable number or date becomes null and is counted in ``unreadable_fields``.
     """
-    values = [typed_value(F.col(f.name), f.kind).alias(f.name) for f in table.fields]
     filled = sum(F.isnotnull(column).cast("int") for column in table.columns)
     return (
         text_rows(records, table)
-        .select("drop_id", "line_no", *values, filled.alias("written"))
+        .select("drop_id", "line_no", *_typed_columns(table), filled.alias("written"))
         .withColumn("unreadable_fields", F.col("written") - filled)
         .drop("written")
     )
@@ -182,43 +176,84 @@ def lines_with_quantity_source(records: DataFrame) -> DataFrame:
     """
     quantity = F.col("quantity")
     source = (
-        F.when(F.get("positions", LINES.columns.index("quantity")).isNull(), "default")
+        F.when(F.col("positions")[slots_of(LINES)["quantity"]].isNull(), "default")
         .when(quantity.isNull(), "missing")
         .when(is_unreadable(quantity, Kind.INTEGER), "unreadable")
         .otherwise("given")
     )
-    values = [typed_value(F.col(f.name), f.kind).alias(f.name) for f in LINES.fields]
     return _loadable_rows(records, LINES).select(
-        "drop_id", "line_no", *values, source.alias("quantity_source")
+        "drop_id", "line_no", *_typed_columns(LINES), source.alias("quantity_source")
     )
 
 
 def inspect_records(records: DataFrame) -> DataFrame:
-    """:func:`bind_records` with each record's ``faults``, which are empty for a valid one.
+    """The data records with typed values in their slots, and ``faults``, null for a valid record.
 
     A fault has a ``column_name``, a ``reason``, and ``in_key``, true for a key column.
     """
+    occupants = _occupants(TABLES)
+    kinds = {slot: field.kind for slot, fields in occupants.items() for field in fields.values()}
+    values = {f"{slot}_value": typed_value(F.col(slot), kind) for slot, kind in kinds.items()}
+    reasons = {
+        f"{slot}_reason": _reason(F.col(slot), F.col(f"{slot}_value"), kind, occupants[slot])
+        for slot, kind in kinds.items()
+    }
+
+    def fault(slot: str) -> Column:
+        keyed = [table.name for table, field in occupants[slot].items() if field.name in table.key]
+        return record(
+            column_name=_column_name(occupants[slot]),
+            reason=F.col(f"{slot}_reason"),
+            in_key=F.col("table_name").isin(keyed),
+        )
 
-    def fault(cell: Column, rule: Column) -> Column:
-        reason = F.when(cell.isNull(), F.when(rule["in_key"] | rule["required"], "missing"))
-        for kind, name in UNREADABLE_REASONS.items():
-            reason = reason.when(rule["kind"] == kind.value, F.when(is_unreadable(cell, kind), name))
-        reason = reason.when(F.length(cell) > rule["max_length"], "too_long")
-        return record(column_name=rule["name"], reason=reason, in_key=rule["in_key"])
+    malformed = record(column_name=WHOLE_RECORD, reason="malformed", in_key=False)
+    found = F.filter(F.array(*map(fault, kinds)), lambda entry: entry["reason"].isNotNull())
+    faults = F.when(~F.col("well_formed"), F.array(malformed)).when(
+        F.coalesce(*reasons).isNotNull(), found
+    )
+    typed = {slot: F.col(f"{slot}_value") for slot in kinds}
+    return (
+        bind_records(records)
+        .withColumns(values)
+        .withColumns(reasons)
+        .select(*records.columns, *named(**typed, faults=faults))
+    )
 
-    malformed = F.array(record(column_name=WHOLE_RECORD, reason="malformed", in_key=False))
-    found = F.filter(F.zip_with("cells", column_rules(), fault), lambda f: f["reason"].isNotNull())
-    return bind_records(records).withColumn("faults", _evaluated_once(F.coalesce(found, malformed)))
 
+def table_columns(table: Table) -> list[Column]:
+    """The slots of a table's records under that table's column names."""
+    return [F.col(slot).alias(name) for name, slot in slots_of(table).items()]
 
-def typed_record(table: Table) -> Column:
-    """The ``cells`` of a bound record as a struct of the table's types; unreadable ones null."""
-    return F.struct(
-        *(
-            typed_value(F.get("cells", index), field.kind).alias(field.name)
-            for index, field in enumerate(table.fields)
-        )
-    )
+
+def _occupants(tables: Sequence[Table]) -> dict[str, dict[Table, Field]]:
+    """For each slot, the column that each table keeps there."""
+    occupants: dict[str, dict[Table, Field]] = {}
+    for table in tables:
+        for field, slot in zip(table.fields, slots_of(table).values(), strict=True):
+            occupants.setdefault(slot, {})[table] = field
+    return occupants
+
+
+def _column_name(fields: dict[Table, Field]) -> Column:
+    return look_up("table_name", {table.name: f.name for table, f in fields.items()}, "string")
+
+
+def _reason(text: Column, value: Column, kind: Kind, fields: dict[Table, Field]) -> Column:
+    """Which rule the text in a slot breaks, if any."""
+    needed = [table.name for table, f in fields.items() if f.required or f.name in table.key]
+    if_null = F.when(text.isNull(), F.when(F.col("table_name").isin(needed), "missing"))
+    if kind is Kind.TEXT:
+        limit = look_up("table_name", {t.name: f.max_length for t, f in fields.items()}, "int")
+        return if_null.when(F.length(text) > limit, "too_long")
+    is_bad = is_unreadable(text, kind) if kind is Kind.TIME else value.isNull()
+    return if_null.when(is_bad, UNREADABLE_REASONS[kind])
+
+
+def _missing_columns() -> Column:
+    """What the row's ``header`` lacks. A column that has a default is not missed."""
+    needed = {table.name: [f.name for f in table.fields if f.default is None] for table in TABLES}
+    return F.array_except(look_up("table_name", needed, "array<string>"), "header")
 
 
 def _files_of(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -226,18 +261,12 @@ def _files_of(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 
 def _loadable_rows(records: DataFrame, table: Table) -> DataFrame:
-    cells = [F.get("cells", index).alias(name) for index, name in enumerate(table.columns)]
     return (
-        bind_records(records, [table])
-        .where(F.col("loadable") & F.isnotnull("cells"))
-        .select("drop_id", "line_no", "positions", *cells)
+        well_formed_records(records, [table])
+        .where("loadable")
+        .select("drop_id", "line_no", "positions", *table_columns(table))
     )
 
 
-def _evaluated_once(value: Column) -> Column:
-    """Yield ``value`` from a one-row generator, which the optimizer does not inline.
-
-    As a plain column, it would be copied into every filter and lambda that uses it, and a record
-    would be split again for each of its fields.
-    """
-    return F.explode(F.array(value))
+def _typed_columns(table: Table) -> list[Column]:
+    return [typed_value(F.col(field.name), field.kind).alias(field.name) for field in table.fields]

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbhouse.model import SOURCE_SCHEMAS, TABLES
+from curbhouse.paths import SharedPath
+from curbhouse.schema import SOURCE_SCHEMAS, TABLES
 from curbhouse.sources.csv_files import read_csv_warehouse
-from curbhouse.sources.files import SharedPath
 from curbhouse.sources.store import Store
 from curbhouse.warehouse import Warehouse
 

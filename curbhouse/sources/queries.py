@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbhouse.model import CUSTOMERS, ORDERS
+from curbhouse.schema import CUSTOMERS, ORDERS
 from curbhouse.sources import deliveries
 from curbhouse.sources.folders import read_table
 from curbhouse.sources.store import Store

@@ -23,10 +23,10 @@ from pyspark.sql.types import StructType
 
 from curbhouse.errors import NothingPublished, PublishConflict
 from curbhouse.frames.basics import empty_frame
-from curbhouse.model import TABLES
+from curbhouse.paths import SharedPath
+from curbhouse.schema import TABLES
+from curbhouse.scratch import scratch_path
 from curbhouse.session import run_concurrently
-from curbhouse.sources.files import SharedPath
-from curbhouse.sources.scratch import scratch_path
 from curbhouse.warehouse import Warehouse
 
 _PART = "part"

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbhouse.frames.basics import empty_frame
 from curbhouse.functions.dates import is_time_of_day
-from curbhouse.model import FEED_SCHEMA
 from curbhouse.operators.feed import is_voided
+from curbhouse.schema import FEED_SCHEMA
 from curbhouse.sources.store import Store
 from curbhouse.streaming.runner import Pace, start
 

@@ -10,8 +10,8 @@ from curbhouse.frames.basics import union_all
 from curbhouse.functions.dates import hour_start
 from curbhouse.functions.numbers import total
 from curbhouse.functions.records import any_null, any_of, named
-from curbhouse.model import ORDERS
 from curbhouse.quality.checks import status
+from curbhouse.schema import ORDERS
 from curbhouse.sources.keyed import KeyedTable
 from curbhouse.sources.store import Draft, Store
 from curbhouse.streaming.runner import Pace, keep_current, settle

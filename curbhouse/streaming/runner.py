@@ -9,9 +9,9 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbhouse.model import SOURCE_SCHEMAS
+from curbhouse.paths import SharedPath
+from curbhouse.schema import SOURCE_SCHEMAS
 from curbhouse.session import overridden_settings
-from curbhouse.sources.files import SharedPath
 from curbhouse.sources.folders import table_path
 from curbhouse.sources.store import Draft, Store
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbhouse.frames.running import with_preceding
 from curbhouse.functions.draws import Draws
 from curbhouse.functions.records import constant, named
-from curbhouse.model import MENU_ITEMS
+from curbhouse.schema import MENU_ITEMS
 from curbhouse.synthetic.vocabulary import MENUS, PLACES, VEHICLES
 
 _MENUS_TYPE = "array<array<struct<menu_item_name: string, price: decimal(6,2), calories: int>>>"

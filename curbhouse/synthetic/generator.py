@@ -22,9 +22,9 @@ from curbhouse.functions.money import loyalty_points, to_cents
 from curbhouse.functions.numbers import total, whole_division
 from curbhouse.functions.records import named
 from curbhouse.functions.text import empty_as_null, loyalty_number
-from curbhouse.model import CUSTOMERS, EMPLOYEES, LINES, LOTS, MENU_ITEMS, ORDERS, TRUCKS
 from curbhouse.operators.staff import OWNER_ROLE, assign_owners
-from curbhouse.sources.scratch import materialize
+from curbhouse.schema import CUSTOMERS, EMPLOYEES, LINES, LOTS, MENU_ITEMS, ORDERS, TRUCKS
+from curbhouse.scratch import materialize
 from curbhouse.synthetic import vocabulary
 from curbhouse.warehouse import Warehouse
 

@@ -7,9 +7,9 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbhouse import model
+from curbhouse import schema
 from curbhouse.errors import JobError
-from curbhouse.model import Table
+from curbhouse.schema import Table
 
 
 class Warehouse:
@@ -49,35 +49,35 @@ class Warehouse:
 
     @property
     def spark(self) -> SparkSession:
-        return self[model.TRUCKS].sparkSession
+        return self[schema.TRUCKS].sparkSession
 
     @property
     def trucks(self) -> DataFrame:
-        return self._unscoped(model.TRUCKS)
+        return self._unscoped(schema.TRUCKS)
 
     @property
     def employees(self) -> DataFrame:
-        return self._unscoped(model.EMPLOYEES)
+        return self._unscoped(schema.EMPLOYEES)
 
     @property
     def customers(self) -> DataFrame:
-        return self._unscoped(model.CUSTOMERS)
+        return self._unscoped(schema.CUSTOMERS)
 
     @property
     def menu_items(self) -> DataFrame:
-        return self._unscoped(model.MENU_ITEMS)
+        return self._unscoped(schema.MENU_ITEMS)
 
     @property
     def orders(self) -> DataFrame:
-        return self._unscoped(model.ORDERS)
+        return self._unscoped(schema.ORDERS)
 
     @property
     def lines(self) -> DataFrame:
-        return self._unscoped(model.LINES)
+        return self._unscoped(schema.LINES)
 
     @property
     def lots(self) -> DataFrame:
-        return self._unscoped(model.LOTS)
+        return self._unscoped(schema.LOTS)
 
     def _unscoped(self, table: Table) -> DataFrame:
         if self.scope:

@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from random import Random
 
 from curbhouse.defaults import DONUT_TRUCK, FLAGSHIP_TRUCK
-from curbhouse.model import TABLES, Table
+from curbhouse.schema import TABLES, Table
 
 HUGE_ID = 2**63 - 1
 UNKNOWN_ID = 777_777_777_777

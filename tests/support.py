@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from curbhouse import Warehouse
-from curbhouse.model import SOURCE_SCHEMAS
+from curbhouse.schema import SOURCE_SCHEMAS
 from curbhouse.sources.folders import table_path
 from curbhouse.sources.store import Draft
 

@@ -7,7 +7,7 @@ import csv
 import pytest
 
 from curbhouse.cli import main
-from curbhouse.model import TABLES
+from curbhouse.schema import TABLES
 from tests.awkward import drop_records, sound_tables
 from tests.support import assert_rows, source_folder
 

@@ -6,9 +6,9 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from curbhouse.model import TABLES, Kind
 from curbhouse.operators.queries import approx_customer_reach, approx_order_value_quantiles
 from curbhouse.quality.queries import column_profile
+from curbhouse.schema import TABLES, Kind
 from tests.support import duck
 
 

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbhouse.catalog import plain_sql
-from curbhouse.model import LINES, ORDERS
 from curbhouse.operators.feed import Feed
 from curbhouse.plans import feed_merge, monthly_revenue, queries
 from curbhouse.plans.monthly_revenue import MONTHLY_REVENUE
+from curbhouse.schema import LINES, ORDERS
 from curbhouse.sources.folders import read_table, read_warehouse
 from tests.support import (
     assert_matches_sql,

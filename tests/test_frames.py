@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from curbhouse.frames.basics import median_per_group
-from curbhouse.frames.chains import follow_chains
+from curbhouse.frames.basics import median_per_group, union_all
+from curbhouse.frames.chains import Chains
 from curbhouse.frames.components import connected_components
 from curbhouse.frames.running import with_preceding, with_rank
 from curbhouse.operators.hierarchy import team_rollup
@@ -82,7 +82,8 @@ def test_chains_of_any_depth_and_loops_of_any_length(spark):
         else:
             expected.append((node, None, None, min(path) if next_of[path[-1]] == node else None))
     links = frame(spark, "node long, next long", list(next_of.items()))
-    assert_rows(follow_chains(links.withColumn("label", F.col("node"))), expected)
+    chains = Chains.follow(links.withColumn("label", F.col("node")))
+    assert_rows(union_all([chains.ends(), chains.endless()]), expected)
 
 
 def test_team_totals_in_deep_and_looping_hierarchies(spark):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from curbhouse.functions import csv_text, dates, numbers
 from curbhouse.functions.draws import Draws
-from curbhouse.model import Kind
+from curbhouse.schema import Kind
 from tests.support import assert_rows, frame
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from curbhouse.catalog import plain_sql
 from curbhouse.defaults import AS_OF
 from curbhouse.errors import StageFailed
-from curbhouse.model import EMPLOYEES, GATED_FOREIGN_KEYS, LINES, LOTS, ORDERS, TABLES
 from curbhouse.operators import queries as questions
 from curbhouse.plans import (
     drops,
@@ -28,6 +27,7 @@ from curbhouse.plans import (
     views,
 )
 from curbhouse.quality.checks import ANY_SIZE_SUITE, failures, run_checks
+from curbhouse.schema import EMPLOYEES, GATED_FOREIGN_KEYS, LINES, LOTS, ORDERS, TABLES
 from curbhouse.sources import queries as reads
 from curbhouse.sources.folders import read_table, read_warehouse
 from tests.awkward import awkward_tables, drop_records, sound_tables

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbhouse.defaults import AS_OF, FORECAST_CUTOFF, RECOMMENDATION_CUTOFF, RETURN_CUTOFF
-from curbhouse.model import ORDERS
 from curbhouse.models import queries
 from curbhouse.models.demand import demand_forecast
 from curbhouse.models.recommendations import item_recommendations
@@ -18,6 +17,7 @@ from curbhouse.models.returns import customer_return_chances
 from curbhouse.models.salaries import expected_salaries
 from curbhouse.models.segments import customer_segments
 from curbhouse.operators.queries import customer_value
+from curbhouse.schema import ORDERS
 from curbhouse.sources.folders import read_warehouse
 from tests.support import assert_rows, duck, warehouse_of
 

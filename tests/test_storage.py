@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbhouse.errors import NothingPublished, PublishConflict, UnusableSource
-from curbhouse.model import CUSTOMERS, LINES, MENU_ITEMS, TABLES
 from curbhouse.plans.export import export_csv
+from curbhouse.schema import CUSTOMERS, LINES, MENU_ITEMS, TABLES
+from curbhouse.scratch import materialize, shared_folder
 from curbhouse.sources.csv_files import read_csv
 from curbhouse.sources.folders import read_warehouse
 from curbhouse.sources.keyed import KeyedTable
-from curbhouse.sources.scratch import materialize, shared_folder
 from tests.support import assert_rows, frame
 
 

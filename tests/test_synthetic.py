@@ -8,9 +8,9 @@ import duckdb
 import pytest
 
 from curbhouse.defaults import AS_OF
-from curbhouse.model import TABLES
 from curbhouse.quality.checks import ANY_SIZE_SUITE, OPERATOR_SUITE, failures, run_checks
 from curbhouse.quality.keys import key_violations
+from curbhouse.schema import TABLES
 from curbhouse.sources.folders import read_warehouse
 from curbhouse.synthetic import queries
 from curbhouse.synthetic.fleet import starter_menus, starter_trucks
