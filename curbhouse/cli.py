@@ -20,11 +20,12 @@ from curbhouse.catalog import Query, all_queries
 from curbhouse.errors import JobError
 from curbhouse.plans import drops, end_to_end, export, refresh, reports, views
 from curbhouse.quality.checks import OPERATOR_ROW_RANGES, RowRanges, Suite, failures, run_checks
+from curbhouse.quality.differences import differences
 from curbhouse.schema import TABLES_BY_NAME
 from curbhouse.scratch import materialize
 from curbhouse.session import build_session
-from curbhouse.sources.folders import read_table, read_warehouse
-from curbhouse.sources.store import Store
+from curbhouse.sources.folders import read_records, read_warehouse
+from curbhouse.sources.store import Release, Store
 from curbhouse.synthetic.fleet import starter_menus, starter_trucks
 from curbhouse.synthetic.generator import DEFAULT_SEED, Generator, Volumes
 from curbhouse.warehouse import Warehouse
@@ -57,6 +58,8 @@ def _run(spark: SparkSession, arguments: Arguments) -> bool:
     target = Store(spark, arguments.target)
     outcome = end_to_end.run(source, target, arguments.as_of, _suite(arguments, {}))
     _show(outcome.summary)
+    if outcome.published:
+        _enter_in_catalog((target / end_to_end.WAREHOUSE).current(), arguments)
     return outcome.published
 
 
@@ -75,6 +78,7 @@ def _load(spark: SparkSession, arguments: Arguments) -> bool:
         _show(violations)
         return False
     views.define_views(spark, arguments.as_of)
+    _enter_in_catalog(store.current(), arguments)
     _show(refresh.refresh_report(snapshot, store.current()))
     _show(reports.revenue_ranking(spark.table(views.REVENUE)))
     return True
@@ -91,11 +95,20 @@ def _check(spark: SparkSession, arguments: Arguments) -> bool:
     return not failed
 
 
+def _diff(spark: SparkSession, arguments: Arguments) -> bool:
+    """List the keys whose rows differ between the source and another warehouse, if any do."""
+    old, new = (read_warehouse(spark, folder) for folder in (arguments.source, arguments.other))
+    found = materialize(differences(old, new))
+    _deliver(found, arguments.output)
+    return found.isEmpty()
+
+
 def _publish_drops(spark: SparkSession, arguments: Arguments) -> bool:
     """Publish the delivered drops that load and pass the gate, and list those held back."""
-    records = read_table(spark, arguments.source, "csv_records")
+    records = read_records(spark, arguments.source)
     store = Store(spark, arguments.target)
     release = drops.publish_passing(records, store, _suite(arguments, OPERATOR_ROW_RANGES))
+    _enter_in_catalog(release, arguments)
     held_back = drops.publication_report(release).where(F.col("exit_code") != 0)
     _show(held_back.orderBy("drop_id"))
     return held_back.isEmpty()
@@ -138,6 +151,11 @@ def _invent(spark: SparkSession, arguments: Arguments) -> Warehouse:
     return Generator(trucks, menu_items, arguments.as_of, volumes, arguments.seed).warehouse()
 
 
+def _enter_in_catalog(release: Release, arguments: Arguments) -> None:
+    if arguments.database:
+        views.enter_in_catalog(release, arguments.database)
+
+
 def _suite(arguments: Arguments, default_ranges: RowRanges) -> Suite:
     return Suite({**default_ranges, **dict(arguments.rows)})
 
@@ -179,7 +197,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="curbhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Command, *, needs_source: bool | None, needs_target: bool = False):
+    def add(
+        command: Command, *, needs_source: bool | None, needs_target: bool = False
+    ) -> argparse.ArgumentParser:
         name = command.__name__.strip("_").replace("_", "-")
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
@@ -195,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     generate = add(_generate, needs_source=False, needs_target=True)
     load = add(_load, needs_source=True, needs_target=True)
     check = add(_check, needs_source=True)
+    diff = add(_diff, needs_source=True)
     publish_drops = add(_publish_drops, needs_source=True, needs_target=True)
     sql = add(_sql, needs_source=True)
     query = add(_query, needs_source=True)
@@ -210,10 +231,13 @@ def _parser() -> argparse.ArgumentParser:
         )
     for options in (run, generate):
         _add_generator_options(options)
-    for options in (sql, query):
+    for options in (run, load, publish_drops):
+        options.add_argument("--database", help="also enter the tables and views in this database")
+    for options in (diff, sql, query):
         options.add_argument("--output", help="write all rows to this new Parquet folder")
 
     check.add_argument("--any-size", action="store_true", help="only require a row in each table")
+    diff.add_argument("other", help="the warehouse to compare with, given like the source")
     sql.add_argument("text", help="the query; write the table `order` in backticks")
     _add_query_options(query)
     return parser

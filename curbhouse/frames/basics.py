@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -49,6 +49,20 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def among(wanted: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows whose value in ``column`` also occurs in ``wanted``."""
+    return lambda rows: rows.join(wanted.select(column), column, "left_semi")
+
+
+def among_ids(wanted: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """:func:`among` for ids that rise with time. ``wanted`` should be cheap to read.
+
+    Their range reaches the scan as a plain filter, so a few recent ids read only recent files.
+    """
+    lowest, highest = wanted.agg(F.min(column), F.max(column)).first()
+    return lambda rows: among(wanted, column)(rows.where(F.col(column).between(lowest, highest)))
+
+
 def median_per_group(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
     """Per group: its ``rows``, and the ``total`` and exact ``median`` of the non-null values.
 

@@ -37,6 +37,12 @@ def is_well_formed(record: Column) -> Column:
     return _is_plain(record) | record.rlike(_RECORD)
 
 
+def has_unpaired_quote(line: Column) -> Column:
+    """Whether a line holds an odd number of quotes, so that a quoted field begins or ends there."""
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return quotes % 2 == 1
+
+
 def split_record(record: Column) -> Column:
     """The fields of a record without their enclosing quotes; null if it is malformed."""
     contents = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT))

@@ -82,11 +82,13 @@ def _ranked_lists(tried: DataFrame, members: DataFrame, menu_items: DataFrame) -
         record(audience=_OWN_CIRCLE, circle=F.col("circle")),
         record(audience=_EVERYONE, circle=0),
     ]
-    votes = [
-        tried.join(members, "customer_id").select("customer_id", "menu_item_id", as_rows(audiences)),
-        menu_items.select("menu_item_id", *named(audience=_EVERYONE, circle=0)),
-    ]
-    fans = union_all(votes).groupBy(*_LIST, "menu_item_id").agg(F.count("customer_id").alias("fans"))
+    votes = tried.join(members, "customer_id").select("menu_item_id", as_rows(audiences))
+    whole_menu = menu_items.select("menu_item_id", *named(audience=_EVERYONE, circle=0, fans=0))
+    fans = (
+        union_all([votes.withColumn("fans", F.lit(1)), whole_menu])
+        .groupBy(*_LIST, "menu_item_id")
+        .agg(F.sum("fans").alias("fans"))
+    )
     return with_row_number(fans, _LIST, [F.desc("fans"), "menu_item_id"], "rank")
 
 

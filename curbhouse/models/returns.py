@@ -25,7 +25,9 @@ YEAR_DAYS = 365
 
 FEATURES = ("days_since_order", "days_known", "past_orders", "year_orders", "quarter_orders")
 
+# The partitioning follows the data and not the cluster, so that every cluster fits the same model.
 _EXAMPLES_PER_PARTITION = 250_000
+_MIN_PARTITIONS = 8
 
 
 def customer_return_chances(warehouse: Warehouse, cutoff: date) -> DataFrame:
@@ -78,8 +80,9 @@ def _fit(examples: DataFrame) -> Column:
         return F.lit(log((returned + 1) / (lapsed + 1)))
 
     features = [F.log1p(name) for name in FEATURES]
+    partitions = max(ceil((returned + lapsed) / _EXAMPLES_PER_PARTITION), _MIN_PARTITIONS)
     training = (
-        examples.repartition(ceil((returned + lapsed) / _EXAMPLES_PER_PARTITION), "customer_id")
+        examples.repartition(partitions, "customer_id")
         .sortWithinPartitions("customer_id", "day")
         .select(array_to_vector(F.array(*features)), came_back.cast("double"))
         .toDF("features", "label")

@@ -47,14 +47,11 @@ def _fit_scale(staff: DataFrame) -> Column:
     clipped = F.least(F.greatest(ratio, F.lit(1 - ANOMALY_SHARE)), F.lit(1 + ANOMALY_SHARE))
     years = [F.unix_date(name) / DAYS_PER_YEAR for name in DATE_FEATURES]
     variables = [clipped, *years]
-    means, covariances = (
-        staff.where(ratio.isNotNull())
-        .agg(
-            F.array(F.coalesce(F.avg(clipped), F.lit(1.0)), *(F.zeroifnull(F.avg(x)) for x in years)),
-            F.array(*(F.zeroifnull(F.covar_pop(x, other)) for x in years for other in variables)),
-        )
-        .first()
-    )
+    moments = [
+        F.array(F.coalesce(F.avg(clipped), F.lit(1.0)), *(F.zeroifnull(F.avg(x)) for x in years)),
+        F.array(*(F.zeroifnull(F.covar_pop(x, other)) for x in years for other in variables)),
+    ]
+    means, covariances = staff.where(ratio.isNotNull()).agg(*moments).first()
     equations = np.reshape(covariances, (len(years), len(variables)))
     slopes, *_ = np.linalg.lstsq(equations[:, 1:], equations[:, 0], rcond=1e-6)
     usual_ratio, *usual_years = np.round(means, PARAMETER_DECIMALS).tolist()

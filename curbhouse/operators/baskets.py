@@ -80,8 +80,8 @@ def frequent_item_sets(
             item_ids=id_list(F.array(*items)), set_size=len(items), order_count=F.col("count")
         )
         found.append(sets.select(*described))
-        extendable = sets.groupBy(stem).count().where(F.col("count") > 1)
-        if extendable.isEmpty():
+        # A frequent set with one more item would have that many frequent subsets of this size.
+        if len(sets.take(len(items) + 1)) <= len(items):
             return union_all(found)
         members = materialize(occurrences.join(sets, items, "left_semi"))
 
@@ -91,12 +91,14 @@ class _Baskets:
 
     def __init__(self, warehouse: Warehouse, ordinary_items: int):
         self._ordinary_items = ordinary_items
-        self._members = materialize(
-            warehouse.lines.where(F.isnotnull("order_id"))
-            .join(warehouse.menu_items, "menu_item_id", "left_semi")
-            .select("order_id", F.col("menu_item_id").alias("item"))
+        ordered = (
+            warehouse.lines.select("order_id", F.col("menu_item_id").alias("item"))
+            .where(F.isnotnull("order_id") & F.isnotnull("item"))
             .distinct()
         )
+        known = warehouse.menu_items.select(F.col("menu_item_id").alias("item"))
+        support = ordered.groupBy("item").count().join(known, "item", "left_semi")
+        self._members = materialize(join_summary(ordered, support, "item"))
         sizes = self._members.groupBy("order_id").agg(F.count("*").alias("size"))
         is_wide = F.col("size") > ordinary_items
         self.count, wide_count = sizes.agg(F.count("*"), F.count_if(is_wide)).first()
@@ -105,8 +107,7 @@ class _Baskets:
 
     def of_frequent_items(self, threshold: int) -> DataFrame:
         """The rows of those items that are in at least ``threshold`` baskets."""
-        frequent = self.support.where(F.col("count") >= threshold)
-        return join_summary(self._members, frequent, "item", "left_semi")
+        return self._members.where(F.col("count") >= threshold).drop("count")
 
     def pairs(self, members: DataFrame, stem: list[str], threshold: int) -> DataFrame:
         """Occurrences of an ``item`` with a higher ``partner`` in the same basket and ``stem``.
@@ -120,9 +121,8 @@ class _Baskets:
         ordinary = members.join(self._wide, "order_id", "left_anti")
         wide = members.join(self._wide, "order_id")
         widest_first = [F.desc("size"), "order_id"]
-        held_back = materialize(
-            top_per_group(wide, [*stem, "item"], widest_first, threshold - 1).select(*basket, "item")
-        )
+        widest = top_per_group(wide, [*stem, "item"], widest_first, threshold - 1)
+        held_back = materialize(widest.select(*basket, "item"))
         wide = wide.drop("size")
         proposers = wide.join(held_back, [*basket, "item"], "left_anti")
         proposed = _pair_up(ordinary, ordinary, basket).unionByName(

@@ -13,7 +13,7 @@ from curbhouse.functions.dates import month_number, month_start
 from curbhouse.functions.money import from_cents
 from curbhouse.functions.numbers import total
 from curbhouse.functions.records import named
-from curbhouse.functions.text import equals_ignoring_case, matches_ignoring_case
+from curbhouse.functions.text import matches_ignoring_case
 from curbhouse.operators import facts
 from curbhouse.scratch import materialize
 from curbhouse.warehouse import Warehouse
@@ -42,8 +42,7 @@ def pattern_only_customers(warehouse: Warehouse, truck_name: str, pattern: str)
 
     Both the name and the regular expression ignore the case of A to Z.
     """
-    trucks = warehouse.trucks.where(equals_ignoring_case(F.col("restaurant_name"), truck_name))
-    items = warehouse.menu_items.join(trucks, "truck_id", "left_semi").select(
+    items = facts.menu_of(warehouse, truck_name).select(
         "menu_item_id", matches_ignoring_case(F.col("menu_item_name"), pattern).alias("matches")
     )
     all_match = F.bool_and("matches").alias("matches")
@@ -51,18 +50,14 @@ def pattern_only_customers(warehouse: Warehouse, truck_name: str, pattern: str)
         warehouse.lines.join(items, "menu_item_id")
         .groupBy("order_id")
         .agg(all_match)
-        .join(warehouse.orders, "order_id")
+        .join(facts.once_per_id(warehouse.orders, "order_id", "customer_id"), "order_id")
         .groupBy("customer_id")
         .agg(all_match)
         .where("matches")
     )
-    return (
-        warehouse.customers.join(devotees, "customer_id", "left_semi")
-        .select(
-            "customer_id", *named(first_name=F.col("customer_fn"), last_name=F.col("customer_ln"))
-        )
-        .distinct()
-    )
+    names = named(first_name=F.col("customer_fn"), last_name=F.col("customer_ln"))
+    accounts = facts.once_per_id(warehouse.customers, "customer_id", *names)
+    return accounts.join(devotees, "customer_id", "left_semi")
 
 
 def customer_activity(warehouse: Warehouse, as_of: date) -> DataFrame:

@@ -3,18 +3,23 @@
 One drink is on a large share of all lines, and the walk-in account places a large share of all
 orders. Where possible, rows are summed by such a key before they are joined on it. Otherwise both
 sides reach the join straight from a shuffle, which lets adaptive execution split the hot
-partition. Nothing is hinted for broadcast, since every table grows with the business.
+partition. Repeated rows are removed before a join and never after it: Spark would do that in the
+join's own tasks, and so leave the join unsplit.
+
+Nothing is hinted for broadcast, since every table grows with the business.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbhouse.functions.money import to_cents
 from curbhouse.functions.records import named
+from curbhouse.functions.text import equals_ignoring_case
 from curbhouse.warehouse import Warehouse
 
 
@@ -41,6 +46,16 @@ def with_truck_name(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.trucks.select("truck_id", "restaurant_name").join(rows, "truck_id")
 
 
+def trucks_named(warehouse: Warehouse, truck_name: str) -> DataFrame:
+    """All trucks of that name, ignoring the case of A to Z."""
+    return warehouse.trucks.where(equals_ignoring_case(F.col("restaurant_name"), truck_name))
+
+
+def menu_of(warehouse: Warehouse, truck_name: str) -> DataFrame:
+    """The items of all trucks of that name."""
+    return warehouse.menu_items.join(trucks_named(warehouse, truck_name), "truck_id", "left_semi")
+
+
 def is_enrolled() -> Column:
     """Whether a customer is in the loyalty program. Even a blank number counts."""
     return F.isnotnull("loyalty_number").alias("enrolled")
@@ -51,6 +66,11 @@ def dated_orders(warehouse: Warehouse) -> DataFrame:
     return warehouse.orders.where(F.isnotnull("order_date"))
 
 
+def order_ids_between(warehouse: Warehouse, first: date | Column, last: date | Column) -> DataFrame:
+    """The distinct ids of the orders dated in a range, both ends included."""
+    return once_per_id(warehouse.orders.where(F.col("order_date").between(first, last)), "order_id")
+
+
 def priced_lines(lines: DataFrame, menu_items: DataFrame, *item_columns: str) -> DataFrame:
     """The distinct lines of known items, with ``cents`` being current price times quantity."""
     prices = menu_items.select(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbhouse.frames.basics import among_ids
 from curbhouse.functions.records import named, record
 from curbhouse.operators import facts
 from curbhouse.schema import ORDERS
@@ -63,7 +64,7 @@ def with_credit(winners: DataFrame, feed_lines: DataFrame, warehouse: Warehouse)
     known customer of a known truck.
     """
     live = winners.where(~F.col("is_voided")).select("order_id", "message_id", "customer_id")
-    lines = feed_lines.join(live, "message_id", "left_semi")
+    lines = feed_lines.distinct().transform(among_ids(live, "message_id"))
     priced = live.join(facts.line_totals(lines, warehouse.menu_items, "message_id"), "message_id")
     credits = facts.known_trucks_only(facts.with_home_truck(priced, warehouse), warehouse).select(
         "order_id", "truck_id", F.zeroifnull("cents").alias("cents")

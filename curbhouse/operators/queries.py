@@ -146,6 +146,13 @@ def pattern_only_customers(
     return customers.pattern_only_customers(read_warehouse(spark, source), truck_name, pattern)
 
 
+def pattern_only_orders(
+    spark: SparkSession, source: str, truck_name: str = DONUT_TRUCK, pattern: str = DONUT_PATTERN
+) -> DataFrame:
+    """Single orders that hold nothing but one kind of item from a truck, such as donuts."""
+    return orders.pattern_only_orders(read_warehouse(spark, source), truck_name, pattern)
+
+
 def customer_value(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """How recently, how often and how much each customer buys, ranked by spend."""
     return customers.customer_value(read_warehouse(spark, source), as_of)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from curbhouse.frames.basics import median_per_group
 from curbhouse.functions.records import named
-from curbhouse.functions.text import equals_ignoring_case
 from curbhouse.operators import facts
 from curbhouse.warehouse import Warehouse
 
@@ -16,10 +15,9 @@ OWNER_ROLE = "Owner"
 
 def head_boss(warehouse: Warehouse, truck_name: str) -> DataFrame:
     """The employees without a boss on every truck of that name, ignoring the case of A to Z."""
-    trucks = warehouse.trucks.where(equals_ignoring_case(F.col("restaurant_name"), truck_name))
     return (
         warehouse.employees.where(F.isnull("boss_id"))
-        .join(trucks, "truck_id", "left_semi")
+        .join(facts.trucks_named(warehouse, truck_name), "truck_id", "left_semi")
         .select("employee_id", *named(first_name=F.col("emp_fn"), last_name=F.col("emp_ln")))
     )
 

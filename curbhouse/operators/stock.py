@@ -40,13 +40,13 @@ def expiring_stock_demand(warehouse: Warehouse, as_of: date) -> DataFrame:
         "menu_item_id",
         F.datediff("expiration_date", F.lit(as_of)).alias("days_left"),
     )
-    queue = with_row_number(
-        facts.known_trucks_only(lots, warehouse), ["truck_id"], ["days_left", "item_id"], "use_order"
-    )
+    lots = facts.known_trucks_only(lots, warehouse)
+    queue = with_row_number(lots, ["truck_id"], ["days_left", "item_id"], "use_order")
 
     first_day = as_of - timedelta(RECENT_SALES_DAYS - 1)
-    recent_orders = warehouse.orders.where(F.col("order_date").between(first_day, as_of))
-    sold = facts.units_by_item(warehouse.lines.join(recent_orders, "order_id", "left_semi"))
+    recent_orders = facts.order_ids_between(warehouse, first_day, as_of)
+    recent_lines = join_summary(warehouse.lines.distinct(), recent_orders, "order_id", "left_semi")
+    sold = recent_lines.groupBy("menu_item_id").agg(F.sum("quantity").alias("units"))
     demand = warehouse.menu_items.join(sold, "menu_item_id", "left").select(
         "menu_item_id", F.zeroifnull("units").alias("recent_units")
     )

@@ -29,6 +29,7 @@ from curbhouse.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+EXPORT, WAREHOUSE, AUDIT = "export", "warehouse", "audit"
 CHECKS = "checks"
 VIEW_COUNTS = "view_counts"
 
@@ -46,8 +47,8 @@ class Outcome:
 
 def run(source: Warehouse, target: Store, as_of: date, suite: Suite = ANY_SIZE_SUITE) -> Outcome:
     """Take ``source`` through all stages. A failed gate is an outcome; other failures raise."""
-    spark, exports = target.spark, target / "export"
-    tables, audit = (target / "warehouse").draft(), (target / "audit").draft()
+    spark, exports = target.spark, target / EXPORT
+    tables, audit = (target / WAREHOUSE).draft(), (target / AUDIT).draft()
 
     with _stage("export"):
         export_csv(source, exports)

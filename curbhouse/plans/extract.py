@@ -18,10 +18,11 @@ def sample_customers(warehouse: Warehouse, fraction: float, seed: int) -> Wareho
     The draw depends on the customer id alone, so orders are thinned out before any shuffle.
     """
     is_drawn = Draws(seed, "extract", "customer_id").chance("drawn", fraction)
-    customers = warehouse.customers.where(is_drawn)
-    orders = warehouse.orders.where(is_drawn).join(customers, "customer_id", "left_semi")
-    lines = warehouse.lines.join(orders, "order_id", "left_semi")
-    return warehouse.replacing({CUSTOMERS: customers, ORDERS: orders, LINES: lines}).distinct()
+    whole = warehouse.distinct()
+    customers = whole.customers.where(is_drawn)
+    orders = whole.orders.where(is_drawn).join(customers, "customer_id", "left_semi")
+    lines = whole.lines.join(orders, "order_id", "left_semi")
+    return whole.replacing({CUSTOMERS: customers, ORDERS: orders, LINES: lines})
 
 
 def write_extract(warehouse: Warehouse, store: Store, fraction: float, seed: int = 0) -> Release:

@@ -49,16 +49,16 @@ def store_orders(warehouse: Warehouse, store: Store, ids_per_part: int | None =
 def merge_feed(feed: Feed, store: Store) -> Release:
     """Apply each order's newest message, and set aside the messages that name no order."""
     draft = store.draft()
-    changes = materialize(not_yet_applied(latest_per_order(feed.messages), draft.read(APPLIED)))
+    offered = materialize(latest_per_order(feed.messages))
+    changes = not_yet_applied(offered, draft.read(APPLIED, part_names(offered, _part(draft))))
     touched = part_names(changes, _part(draft))
     if touched:
         _rewrite(draft, _merged_parts(draft, touched, changes, feed.lines), touched)
 
-    nameless = feed.messages.where(F.isnull("order_id")).join(
-        draft.read(QUARANTINED), "message_id", "left_anti"
-    )
+    nameless = feed.messages.where(F.isnull("order_id")).distinct()
+    nameless = nameless.join(draft.read(QUARANTINED), "message_id", "left_anti")
     if not nameless.isEmpty():
-        draft.append(QUARANTINED, nameless.distinct())
+        draft.append(QUARANTINED, nameless)
     return draft.publish()
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbhouse.frames.basics import among_ids
 from curbhouse.functions.dates import month_start
 from curbhouse.functions.money import from_cents
 from curbhouse.functions.records import named
@@ -52,8 +53,9 @@ def build(warehouse: Warehouse, store: Store) -> Release:
 def apply_feed(warehouse: Warehouse, feed: Feed, store: Store) -> Release:
     """Bring the table up to date. ``warehouse`` must be the one that it was built from."""
     draft = store.draft()
-    fed = FED_ORDERS.read(draft)
-    winners = materialize(not_yet_applied(latest_per_order(feed.messages), fed))
+    offered = materialize(latest_per_order(feed.messages))
+    fed = FED_ORDERS.read(draft, among_ids(offered, "order_id"))
+    winners = not_yet_applied(offered, fed)
     added = materialize(_with_month(with_credit(winners, feed.lines, warehouse)))
     withdrawn = fed.join(winners, "order_id", "left_semi").unionByName(
         _warehouse_credits(warehouse, winners.join(fed, "order_id", "left_anti")),
@@ -90,9 +92,8 @@ def compare(before: Release, after: Release) -> DataFrame:
 
 def _warehouse_credits(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     """What the given orders contributed when the table was built."""
-    affected = warehouse.replacing(
-        {table: warehouse[table].join(orders, "order_id", "left_semi") for table in (ORDERS, LINES)}
-    )
+    whole, theirs = warehouse.distinct(), among_ids(orders, "order_id")
+    affected = warehouse.replacing({table: theirs(whole[table]) for table in (ORDERS, LINES)})
     sales = facts.sales(affected, affected.orders, "customer_id", "order_date")
     credited = facts.known_trucks_only(facts.with_home_truck(sales, warehouse), warehouse)
     return _with_month(credited).withColumn("cents", F.zeroifnull("cents"))

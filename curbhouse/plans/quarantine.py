@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbhouse.frames.basics import join_summary
 from curbhouse.functions.numbers import total
 from curbhouse.functions.records import any_null, as_rows, record
 from curbhouse.operators.hierarchy import boss_chains
@@ -91,10 +90,16 @@ def _judge_own_faults(rows: DataFrame, table: Table) -> DataFrame:
         .agg(F.count("*").alias("copies"))
         .withColumn("reason", F.when(is_incomplete, "null"))
     )
-    rivals = F.count_if(F.isnull("reason") & (F.col("copies") > 0)).alias("rivals")
-    contested = distinct.groupBy(*table.key).agg(rivals).where(F.col("rivals") > 1)
-    flagged = join_summary(distinct, contested, list(table.key), "left")
-    return _condemn(flagged, "key_conflict", F.isnotnull("rivals")).drop("rivals")
+    # Few keys are contested. Written down, their true size lets Spark join without a shuffle.
+    content = F.struct(*(name for name in table.columns if name not in table.key))
+    contested = materialize(
+        rows.where(~is_incomplete)
+        .groupBy(*table.key)
+        .agg((F.min(content) != F.max(content)).alias("contested"))
+        .where("contested")
+    )
+    flagged = distinct.join(contested, list(table.key), "left")
+    return _condemn(flagged, "key_conflict", F.col("contested")).drop("contested")
 
 
 def _judge_parent(rows: DataFrame, key: ForeignKey, parents: DataFrame) -> DataFrame:

@@ -27,8 +27,9 @@ from curbhouse.plans import (
     reports,
     views,
 )
+from curbhouse.quality.differences import differences
 from curbhouse.scratch import materialize
-from curbhouse.sources.folders import read_table, read_warehouse
+from curbhouse.sources.folders import read_records, read_table, read_warehouse
 from curbhouse.sources.store import Store
 
 ORDER_TYPES_BY_TRUCK_SQL = """
@@ -57,6 +58,13 @@ def csv_export(spark: SparkSession, source: str, target: str | None = None) -> D
     return export.measure_export(store)
 
 
+def load_reconciliation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Export the tables, load them back, and list every row that did not come back as it was."""
+    warehouse, store = read_warehouse(spark, source), Store.at(spark, target)
+    export.export_csv(warehouse, store)
+    return differences(warehouse, read_warehouse(spark, store.root))
+
+
 def tables_full_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the seven stored tables, and count what they now hold."""
     snapshot = read_warehouse(spark, source)
@@ -71,7 +79,7 @@ def load_key_violations(spark: SparkSession, source: str, target: str | None = N
 
 def schema_conform(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the valid delivered records, and list every rule that the others break."""
-    records = read_table(spark, source, "csv_records")
+    records = read_records(spark, source)
     return drops.rejection_reasons(drops.conform(records, Store.at(spark, target)))
 
 
@@ -79,7 +87,7 @@ def csv_load_and_transform(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Rebuild the warehouse from the delivered drops that load, and report their revenue."""
-    drops.load(read_table(spark, source, "csv_records"), Store.at(spark, target), as_of)
+    drops.load(read_records(spark, source), Store.at(spark, target), as_of)
     return spark.table(views.REVENUE)
 
 
@@ -87,7 +95,7 @@ def gated_drop_publish(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Publish the delivered drops that load and pass the gate, and report on every drop."""
-    records = read_table(spark, source, "csv_records")
+    records = read_records(spark, source)
     release = drops.publish_passing(records, Store.at(spark, target), as_of=as_of)
     return drops.publication_report(release)
 
@@ -116,14 +124,34 @@ def adhoc_sql(
     return spark.sql(text)
 
 
+def vw_top_menu_items_by_truck(spark: SparkSession, source: str) -> DataFrame:
+    """The SQL view of how much each item has sold, read by name."""
+    return adhoc_sql(spark, source, f"TABLE {views.POPULARITY}")
+
+
+def vw_inventory_expiring_30d(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+    """The SQL view of each truck's lots that expire within 30 days, read by name."""
+    return adhoc_sql(spark, source, f"TABLE {views.EXPIRING}", as_of)
+
+
+def vw_revenue_by_truck(spark: SparkSession, source: str) -> DataFrame:
+    """The SQL view of each home truck's orders and revenue, read by name."""
+    return adhoc_sql(spark, source, f"TABLE {views.REVENUE}")
+
+
+def vw_employees_paid_more_than_boss(spark: SparkSession, source: str) -> DataFrame:
+    """The SQL view of how many employees out-earn their boss, read by name."""
+    return adhoc_sql(spark, source, f"TABLE {views.PAY_ANOMALIES}")
+
+
 def revenue_ranking(spark: SparkSession, source: str) -> DataFrame:
     """The revenue view as a league table."""
-    return reports.revenue_ranking(adhoc_sql(spark, source, f"TABLE {views.REVENUE}"))
+    return reports.revenue_ranking(vw_revenue_by_truck(spark, source))
 
 
 def expiring_ranking(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """The expiring-stock view, the most urgent truck first."""
-    return reports.expiring_ranking(adhoc_sql(spark, source, f"TABLE {views.EXPIRING}", as_of))
+    return reports.expiring_ranking(vw_inventory_expiring_30d(spark, source, as_of))
 
 
 def analysis_reports(

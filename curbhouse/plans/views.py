@@ -1,7 +1,8 @@
 """The warehouse in SQL: seven tables and four analytic views, by name.
 
 The views are kept as SQL text, which Spark resolves on every read. They therefore show whatever
-tables were attached last, without being defined again.
+tables were attached last, without being defined again. :func:`expose` defines the names for one
+session, and :func:`enter_in_catalog` for everyone who shares its catalog.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from curbhouse.frames.basics import union_all
 from curbhouse.functions.numbers import total
 from curbhouse.functions.records import named
 from curbhouse.operators.stock import EXPIRY_WARNING_DAYS
+from curbhouse.paths import SharedPath
 from curbhouse.schema import TABLES
+from curbhouse.sources.store import Release
 from curbhouse.warehouse import Warehouse
 
 POPULARITY = "vw_top_menu_items_by_truck"
@@ -95,20 +98,14 @@ def attach_tables(warehouse: Warehouse, prefix: str = "") -> None:
     """Give each table its name and its alias in this session. Write ``order`` in backticks."""
     for table in TABLES:
         for name in (table.name, table.alias):
-            warehouse[table].createOrReplaceTempView(f"`{prefix}{name}`")
+            warehouse[table].createOrReplaceTempView(_quoted(prefix + name))
 
 
 def define_views(
     spark: SparkSession, as_of: date | None = None, scope: Sequence[str] = (), prefix: str = ""
 ) -> None:
     """Replace the four views over the attached tables. Without ``as_of`` they follow the clock."""
-    for name, template in VIEWS.items():
-        query = template.format(
-            prefix=prefix,
-            scope="".join(f"{column}," for column in scope),
-            as_of=f"DATE '{as_of.isoformat()}'" if as_of else "current_date()",
-            warning_days=EXPIRY_WARNING_DAYS,
-        )
+    for name, query in _view_queries(as_of, scope, prefix).items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {prefix}{name} AS {query}")
 
 
@@ -118,6 +115,20 @@ def expose(warehouse: Warehouse, as_of: date | None = None, prefix: str = "") ->
     define_views(warehouse.spark, as_of, warehouse.scope, prefix)
 
 
+def enter_in_catalog(release: Release, database: str, as_of: date | None = None) -> None:
+    """Point lasting views in ``database`` at a release's tables, and define the four over them.
+
+    No data is copied. The names switch one after the other, as a catalog has no transactions.
+    """
+    spark, prefix = release.store.spark, f"{_quoted(database)}."
+    queries = {table.name: _stored_rows(release, table.name) for table in TABLES}
+    queries |= {table.alias: f"TABLE {prefix}{table.name}" for table in TABLES}
+    queries |= _view_queries(as_of, release.warehouse().scope, prefix)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    for name, query in queries.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {prefix}{_quoted(name)} AS {query}")
+
+
 def describe_views(spark: SparkSession, prefix: str = "") -> DataFrame:
     """Each view as it reads now: its columns, its ``row_count`` and the sum of its last column."""
 
@@ -134,3 +145,26 @@ def describe_views(spark: SparkSession, prefix: str = "") -> DataFrame:
         )
 
     return union_all(map(describe, VIEWS))
+
+
+def _view_queries(as_of: date | None, scope: Sequence[str], prefix: str) -> dict[str, str]:
+    blanks = {
+        "prefix": prefix,
+        "scope": "".join(f"{column}," for column in scope),
+        "as_of": f"DATE '{as_of.isoformat()}'" if as_of else "current_date()",
+        "warning_days": EXPIRY_WARNING_DAYS,
+    }
+    return {name: template.format(**blanks) for name, template in VIEWS.items()}
+
+
+def _stored_rows(release: Release, name: str) -> str:
+    """A query over the folders of a published table, or one without rows if it has none."""
+    if paths := release.paths(name):
+        folders = (SharedPath(release.store.spark, path) for path in paths)
+        return " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(str(f))}" for f in folders)
+    nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in release.read(name).dtypes)
+    return f"SELECT {', '.join(nulls)} WHERE false"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

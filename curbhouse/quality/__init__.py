@@ -1 +1 @@
-"""Data quality: the gate, key and foreign-key audits, checks of deliveries, and profiles."""
+"""Data quality: the gate, key audits, value rules, delivery checks, profiles and differences."""

@@ -80,12 +80,14 @@ def key_uniqueness(records: DataFrame) -> DataFrame:
     # Every table declares its key first, so all keys lie in the slots of the order lines' pair.
     first, second = (typed_value(F.col(slots_of(LINES)[name]), Kind.ID) for name in LINES.key)
     is_pair = F.col("table_name") == LINES.name
+    # Grouped by the very columns that they were joined on, a file's records would share one task.
     keys = (
         deliveries.well_formed_records(records)
-        .groupBy(*FILE_KEY, *named(first=first, second=F.when(is_pair, second)))
+        .groupBy(*named(file=F.struct(*FILE_KEY), first=first, second=F.when(is_pair, second)))
         .agg(F.count("*").alias("total_rows"))
+        .select("file.*", "first", "total_rows")
         .withColumn("distinct_keys", (is_pair | F.isnotnull("first")).cast("int"))
-        .drop("first", "second")
+        .drop("first")
     )
     violations = F.col("total_rows") - F.col("distinct_keys")
     return _sum_per_file(keys, records).select(

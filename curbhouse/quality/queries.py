@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbhouse.quality import checks, deliveries, keys, profile
+from curbhouse.quality import checks, deliveries, keys, profile, rules
 from curbhouse.quality.checks import OPERATOR_ROW_RANGES, RowRanges, Suite
 from curbhouse.schema import TABLES
-from curbhouse.sources.folders import read_table, read_warehouse
+from curbhouse.sources.folders import read_records, read_warehouse
 
 
 def dq_report(
@@ -33,6 +33,16 @@ def dq_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     return keys.foreign_key_report(read_warehouse(spark, source))
 
 
+def dq_value_rules(spark: SparkSession, source: str) -> DataFrame:
+    """Values that are too long, are no time of day, or make no sense, such as a free dish."""
+    return rules.check_values(read_warehouse(spark, source))
+
+
+def dq_consistency_rules(spark: SparkSession, source: str) -> DataFrame:
+    """Where tables contradict each other: stale owners, misplaced lots, orders without lines."""
+    return rules.check_consistency(read_warehouse(spark, source))
+
+
 def column_profile(spark: SparkSession, source: str) -> DataFrame:
     """What every column holds, as a basis for quality rules."""
     return profile.column_profile(read_warehouse(spark, source))
@@ -40,24 +50,24 @@ def column_profile(spark: SparkSession, source: str) -> DataFrame:
 
 def csv_header_check(spark: SparkSession, source: str) -> DataFrame:
     """Delivered files that are missing, or whose header has drifted."""
-    return deliveries.header_check(read_table(spark, source, "csv_records"))
+    return deliveries.header_check(read_records(spark, source))
 
 
 def dq_row_counts(
     spark: SparkSession, source: str, row_ranges: RowRanges = OPERATOR_ROW_RANGES
 ) -> DataFrame:
     """Delivered files that are empty, cut off or larger than expected."""
-    return deliveries.row_counts(read_table(spark, source, "csv_records"), row_ranges)
+    return deliveries.row_counts(read_records(spark, source), row_ranges)
 
 
 def dq_null_rates(spark: SparkSession, source: str) -> DataFrame:
     """Which deliveries leave required columns empty, and how often."""
-    return deliveries.null_rates(read_table(spark, source, "csv_records"))
+    return deliveries.null_rates(read_records(spark, source))
 
 
 def dq_key_uniqueness(spark: SparkSession, source: str) -> DataFrame:
     """Which delivered files repeat a primary key."""
-    return deliveries.key_uniqueness(read_table(spark, source, "csv_records"))
+    return deliveries.key_uniqueness(read_records(spark, source))
 
 
 def _key_checks(spark: SparkSession, source: str, key_columns: int) -> DataFrame:

@@ -19,8 +19,6 @@ SMALL_GENERATED_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # These only affect speed. No result depends on a session setting, the time zone included.
 RECOMMENDED_SETTINGS = {
     **SMALL_GENERATED_METHODS,
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
@@ -28,9 +26,16 @@ MAX_CONCURRENT_JOBS = 8
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The master and the resources are left to ``spark-submit``."""
-    chosen = {"spark.ui.enabled": "false", **RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("curbhouse").config(map=chosen).getOrCreate()
+    """Start or join a session. The master and the resources are left to ``spark-submit``.
+
+    A recommended setting is applied only if neither the caller nor the cluster has made a choice.
+    """
+    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName("curbhouse").config(map=chosen).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

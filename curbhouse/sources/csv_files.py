@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbhouse.errors import UnusableSource
-from curbhouse.functions.csv_text import typed_value
+from curbhouse.functions.csv_text import has_unpaired_quote, typed_value
 from curbhouse.paths import SharedPath
 from curbhouse.schema import TABLES, Field, Kind, Table
 from curbhouse.session import run_concurrently
@@ -40,8 +40,10 @@ def read_csv_text(spark: SparkSession, table: Table, path: str) -> DataFrame:
     Columns bind by exact header name, and extra ones are ignored. An absent column takes its
     default if it has one. All files of a folder must have the same header.
     """
+    # Looking first costs far less than parsing, and lets Spark split files that need no multiLine.
+    spans_lines = not spark.read.text(path).where(has_unpaired_quote(F.col("value"))).isEmpty()
     text = spark.read.options(
-        **_DIALECT, multiLine=True, enforceSchema=False, unescapedQuoteHandling="RAISE_ERROR"
+        **_DIALECT, multiLine=spans_lines, enforceSchema=False, unescapedQuoteHandling="RAISE_ERROR"
     ).csv(path)
     absent = [field for field in table.fields if field.name not in text.columns]
     if missing := [field.name for field in absent if field.default is None]:

@@ -1,0 +1,105 @@
+"""Drops as they land on disk, ``<folder>/<drop_id>/<table>.csv``, as one row per record.
+
+Spark's CSV reader either cannot see a line break inside quotes, or gives a whole file to one task.
+Here files are read as plain lines, which splits them among tasks. A line lies inside a quoted field
+if an odd number of quotes come before it in its file, and only such lines are joined up again.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from curbhouse.errors import UnusableSource
+from curbhouse.frames.basics import join_summary, union_all
+from curbhouse.frames.running import with_preceding
+from curbhouse.functions.csv_text import has_unpaired_quote, is_well_formed
+from curbhouse.functions.records import look_up, named, record
+from curbhouse.schema import TABLES
+from curbhouse.scratch import materialize
+from curbhouse.sources.deliveries import FILE_KEY
+
+# A quote that stays open for longer than this is taken for a stray one.
+MAX_RECORD_BYTES = 16 << 20
+
+
+def read_drop_files(
+    spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """The records of all drops, with ``line_no`` being the line on which each begins.
+
+    A file may go by its table's name or alias. Lines that a stray quote seems to tie together are
+    kept as records of their own, so that sound lines after a broken one are not lost.
+    """
+    lines = materialize(_number_lines(_read_lines(spark, folder)))
+    tie = [*FILE_KEY, "opened_at"]
+    tied = lines.where(F.isnotnull("opened_at"))
+    sizes = tied.groupBy(tie).agg(F.sum(F.octet_length("csv_text") + 1).alias("size"))
+    tied, fits = join_summary(tied, sizes, tie), F.col("size") <= max_record_bytes
+    records = union_all(
+        [lines.where(F.isnull("opened_at")), tied.where(~fits), _join_lines(tied.where(fits), tie)]
+    )
+    text = _without_carriage_return(F.col("csv_text"))
+    return materialize(records.select(*FILE_KEY, "line_no", text.alias("csv_text")))
+
+
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the model tables' files, with a ``position`` that rises through its file."""
+    try:
+        lines = spark.read.text(f"{folder}/[0-9]*", lineSep="\n", pathGlobFilter="*.csv")
+    except AnalysisException as error:
+        raise UnusableSource(f"{folder} holds no drops") from error
+    names = {f"{name}.csv": table.name for table in TABLES for name in (table.name, table.alias)}
+    path = F.col("_metadata.file_path")
+    return lines.select(
+        *named(
+            drop_id=F.regexp_extract(path, "/([0-9]+)/[^/]+$", 1).try_cast("long"),
+            table_name=look_up("_metadata.file_name", names, "string"),
+            position=record(
+                file=F.col("_metadata.file_name"),
+                split=F.col("_metadata.file_block_start"),
+                row=F.monotonically_increasing_id(),
+            ),
+            csv_text=F.col("value"),
+        )
+    ).dropna(subset=FILE_KEY)
+
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, and to the lines that an open quote touches, where it ``opened_at``."""
+    toggles = has_unpaired_quote(F.col("csv_text"))
+    toggles_at = F.when(toggles, F.col("position"))
+    counted = with_preceding(
+        lines,
+        FILE_KEY,
+        ["position"],
+        sums={"earlier_lines": F.lit(1), "earlier_toggles": toggles.cast("int")},
+        maxima={"last_toggle": toggles_at},
+    )
+    is_inside = F.col("earlier_toggles") % 2 == 1
+    return counted.select(
+        *FILE_KEY,
+        "csv_text",
+        *named(
+            line_no=(F.col("earlier_lines") + 1).cast("int"),
+            opened_at=F.when(is_inside, F.col("last_toggle")).otherwise(toggles_at),
+        ),
+    )
+
+
+def _join_lines(tied: DataFrame, tie: list[str]) -> DataFrame:
+    """One record from each run of tied lines, if that gives a well-formed one."""
+    lines = F.col("lines")
+    text = F.array_join(lines["csv_text"], "\n")
+    joined = F.array(record(line_no=lines[0]["line_no"], csv_text=text))
+    records = F.when(is_well_formed(_without_carriage_return(text)), joined).otherwise(lines)
+    return (
+        tied.groupBy(tie)
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "csv_text"))).alias("lines"))
+        .select(*FILE_KEY, F.inline(records))
+    )
+
+
+def _without_carriage_return(text: Column) -> Column:
+    return F.regexp_replace(text, r"\r\z", "")

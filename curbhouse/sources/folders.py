@@ -1,7 +1,8 @@
 """Opening a source folder, which holds each table as a Parquet file or folder ``<table>.parquet``.
 
 The seven model tables can also come from a folder of CSV data or from a store that a job has
-published, so that one job's target can be the next one's source.
+published, so that one job's target can be the next one's source. Delivered records can also come
+from a folder in which the drops have landed as files.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbhouse.paths import SharedPath
 from curbhouse.schema import SOURCE_SCHEMAS, TABLES
 from curbhouse.sources.csv_files import read_csv_warehouse
+from curbhouse.sources.drop_files import read_drop_files
 from curbhouse.sources.store import Store
 from curbhouse.warehouse import Warehouse
 
@@ -25,6 +27,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered CSV records, from their Parquet table or else from the drops' own files."""
+    if SharedPath(spark, table_path(folder, "csv_records")).exists():
+        return read_table(spark, folder, "csv_records")
+    return read_drop_files(spark, folder)
+
+
 def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The seven model tables as they are, from Parquet, a published store or CSV data."""
     if any(SharedPath(spark, table_path(folder, table.name)).exists() for table in TABLES):

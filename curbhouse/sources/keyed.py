@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +21,7 @@ class KeyedTable:
     """A table with one row per ``key``, of which an upsert writes only the changed rows.
 
     A read takes the newest row of each key. Once ``max_parts`` upserts have piled up, the next one
-    folds them into one, so a key never has more than that many rows.
+    folds the recent ones into its own, so a key never has more than that many rows.
     """
 
     name: str
@@ -28,43 +29,55 @@ class KeyedTable:
     columns: str
     max_parts: int = 32
 
-    def read(self, release: Release, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` in all its columns.
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
 
-        Those columns must never change for a key.
+    def read(
+        self, release: Release, only: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows.
+
+        ``only`` filters them before their versions are compared, which saves shuffling the rest.
+        It must look only at columns that never change for a key.
         """
         parts = release.folders.get(self.name)
         if not parts:
-            return empty_frame(release.store.spark, StructType.fromDDL(self.columns))
-        rows = release.read(self.name)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return _present(self._newest(rows) if len(parts) > 1 else rows)
+            return empty_frame(release.store.spark, self.schema)
+        rows = only(release.read(self.name)) if only else release.read(self.name)
+        current = self._newest(rows) if len(parts) > 1 else rows
+        return current.where(~F.col(_REMOVED)).drop(_RELEASE, _REMOVED)
 
     def upsert(self, draft: Draft, rows: DataFrame, removed: Column | bool = False) -> None:
         """Insert or replace ``rows``, at most one per key. Where ``removed`` holds, delete."""
-        changes = self._stamped(draft, rows, removed)
-        if len(draft.folders.get(self.name, ())) < self.max_parts:
-            draft.append(self.name, changes)
-        else:
-            folded = _present(self._newest(draft.read(self.name).unionByName(changes)))
-            draft.replace(self.name, self._stamped(draft, folded, removed=False))
+        stamp = F.lit(draft.number).cast("long")
+        changes = rows.select(
+            *(F.col(field.name).cast(field.dataType) for field in self.schema),
+            stamp.alias(_RELEASE),
+            F.lit(removed).alias(_REMOVED),
+        )
+        if folded := self._parts_to_fold(draft):
+            versions = draft.read(self.name, folded).unionByName(changes)
+            changes = self._newest(versions).withColumn(_RELEASE, stamp)
+            if len(folded) == len(draft.folders[self.name]):
+                changes = changes.where(~F.col(_REMOVED))
+        draft.append(self.name, changes, instead_of=folded)
 
     def clear(self, draft: Draft) -> None:
         """Remove all rows."""
-        draft.clear(self.name, StructType.fromDDL(self.columns))
-
-    def _stamped(self, draft: Draft, rows: DataFrame, removed: Column | bool) -> DataFrame:
-        return rows.select(
-            *(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.columns)),
-            F.lit(draft.number).cast("long").alias(_RELEASE),
-            F.lit(removed).alias(_REMOVED),
-        )
+        draft.clear(self.name, self.schema)
+
+    def _parts_to_fold(self, draft: Draft) -> list[str]:
+        """An old part is not rewritten while it is larger than all later ones together."""
+        parts = draft.folders.get(self.name, {})
+        if len(parts) < self.max_parts:
+            return []
+        sizes = [draft.store.path(folder).size() for folder in parts.values()]
+        spared = 0
+        while spared < len(sizes) - 1 and sizes[spared] > sum(sizes[spared + 1 :]):
+            spared += 1
+        return list(parts)[spared:]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_RELEASE)))
         return rows.withColumn(_RELEASE, age).where(F.col(_RELEASE) == 1)
-
-
-def _present(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(_REMOVED)).drop(_RELEASE, _REMOVED)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbhouse.schema import CUSTOMERS, ORDERS
 from curbhouse.sources import deliveries
-from curbhouse.sources.folders import read_table
+from curbhouse.sources.folders import read_records
 from curbhouse.sources.store import Store
 
 REFUSED_FILES = "refused_files"
@@ -15,7 +15,7 @@ REFUSED_FILES = "refused_files"
 
 def csv_typed_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Delivered order files as typed rows. Those that lack a column are reported in ``target``."""
-    records = read_table(spark, source, "csv_records")
+    records = read_records(spark, source)
     is_order_file = F.col("table_name") == ORDERS.name
     refused = deliveries.refused_files(records.where(is_order_file)).where(is_order_file)
     report = Store.at(spark, target).draft()
@@ -26,9 +26,9 @@ def csv_typed_load(spark: SparkSession, source: str, target: str | None = None)
 
 def csv_empty_as_null(spark: SparkSession, source: str) -> DataFrame:
     """Delivered customer files as text, exactly as written but for empty fields being null."""
-    return deliveries.text_rows(read_table(spark, source, "csv_records"), CUSTOMERS)
+    return deliveries.text_rows(read_records(spark, source), CUSTOMERS)
 
 
 def column_default(spark: SparkSession, source: str) -> DataFrame:
     """Delivered order lines, with quantity 1 where a file has no such column."""
-    return deliveries.lines_with_quantity_source(read_table(spark, source, "csv_records"))
+    return deliveries.lines_with_quantity_source(read_records(spark, source))

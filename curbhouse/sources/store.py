@@ -101,10 +101,10 @@ class Draft(Release):
         self.schemas[name] = schema.jsonValue()
         self.folders[name] = {}
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, as a part named after this release's number."""
+    def append(self, name: str, rows: DataFrame, instead_of: Collection[str] = ()) -> None:
+        """Add rows to a table, as a part named after this release, perhaps in place of others."""
         folder = self._write(name, rows.schema, rows.write.parquet)
-        self.folders.setdefault(name, {})[str(self.number)] = folder
+        self.folders[name] = self._parts_except(name, instead_of) | {str(self.number): folder}
 
     def replace_parts(
         self, name: str, rows: DataFrame, part: Column, outdated: Collection[str] | None = None
@@ -115,11 +115,7 @@ class Draft(Release):
         """
         writer = _partitioned(rows.withColumn(_PART, part), _PART)
         folder = self._write(name, rows.schema, writer.parquet)
-        parts = {
-            kept: location
-            for kept, location in self.folders.get(name, {}).items()
-            if outdated is not None and kept not in outdated
-        }
+        parts = {} if outdated is None else self._parts_except(name, outdated)
         for entry in self.store.path(folder).names():
             if entry.startswith(f"{_PART}="):
                 parts[entry.removeprefix(f"{_PART}=")] = f"{folder}/{entry}"
@@ -134,6 +130,10 @@ class Draft(Release):
             raise PublishConflict(f"Release {self.number} of {self.store.root} exists already")
         return Release(self.store, self.number, **content)
 
+    def _parts_except(self, name: str, outdated: Collection[str]) -> dict[str, str]:
+        parts = self.folders.get(name, {})
+        return {part: folder for part, folder in parts.items() if part not in outdated}
+
     def _write(self, name: str, schema: StructType, write: Callable[[str], None]) -> str:
         folder = f"{self.own_folder}/{name}"
         write(f"{self.store.root}/{folder}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbhouse.frames.basics import union_all
+from curbhouse.frames.basics import among, union_all
 from curbhouse.functions.dates import hour_start
 from curbhouse.functions.numbers import total
 from curbhouse.functions.records import any_null, any_of, named
@@ -38,7 +38,7 @@ def keep_feed_quality(
             .join(customers, "customer_id", "left_anti")
             .select("received_hour", F.col("total_rows").alias("orphan_rows"))
         )
-        earlier = FEED_QUALITY.read(draft, matching=counts.select("received_hour")).drop("status")
+        earlier = FEED_QUALITY.read(draft, among(counts, "received_hour")).drop("status")
         hours = _sum_by(union_all([earlier, counts.drop("customer_id"), orphans]), "received_hour")
         verdict = status(any_of(F.col(fault) > 0 for fault in FAULTS))
         FEED_QUALITY.upsert(draft, hours.withColumn("status", verdict))

@@ -1,7 +1,8 @@
 """The streaming jobs, ready to run on a source folder.
 
 Each works off the files that have arrived since its last run on ``target``, stops, and returns
-its stored table. Without a target, it starts afresh in the scratch folder.
+its stored table. Without a target, it starts afresh in the scratch folder. With an ``interval``,
+such as ``"1 minute"``, it keeps looking for new files until it is stopped.
 """
 
 from __future__ import annotations
@@ -14,76 +15,83 @@ from curbhouse.streaming import ingest, monitor, orders, sales, visits
 from curbhouse.streaming.runner import Pace, read_stream
 
 
-def stream_feed_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_feed_ingest(
+    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Land new till messages, and show where each message has gone."""
-    store, pace, messages = _prepare(spark, source, target, "order_feed")
-    ingest.ingest_feed(messages, store, pace).awaitTermination()
+    store, pace = Store.at(spark, target), Pace.for_backlog(spark, source, "order_feed", interval)
+    ingest.ingest_feed(read_stream(spark, source, "order_feed"), store, pace).awaitTermination()
     return ingest.ingested_messages(store).select(
         "message_id", "order_id", "destination", "reject_reason", "is_late"
     )
 
 
-def stream_order_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_order_upsert(
+    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The current state of every order in the till feed."""
-    store, pace, messages = _prepare(spark, source, target, "order_feed")
+    store, pace = Store.at(spark, target), Pace.for_backlog(spark, source, "order_feed", interval)
+    messages = read_stream(spark, source, "order_feed")
     orders.keep_current_orders(messages, store, pace).awaitTermination()
     return orders.CURRENT_ORDERS.read(store.latest())
 
 
-def stream_hourly_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_hourly_orders(
+    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Orders and points per hour and order type, however late they were uploaded."""
-    store, pace, headers = _prepare(spark, source, target, "truck_orders")
+    store, pace = Store.at(spark, target), Pace.for_backlog(spark, source, "truck_orders", interval)
+    headers = read_stream(spark, source, "truck_orders")
     orders.keep_hourly_orders(headers, store, pace).awaitTermination()
     return orders.HOURLY_ORDERS.read(store.latest())
 
 
 def stream_order_line_match(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Which orders are complete, and which still wait for their header or their lines."""
-    store, pace, headers, lines = _prepare(spark, source, target, "truck_orders", "order_lines")
+    store, pace = Store.at(spark, target), Pace.for_backlog(spark, source, "order_lines", interval)
+    headers, lines = (read_stream(spark, source, name) for name in ("truck_orders", "order_lines"))
     orders.keep_order_matches(headers, lines, store, pace).awaitTermination()
     return orders.ORDER_MATCHES.read(store.latest())
 
 
 def stream_revenue_by_truck(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Each truck's revenue from the till feed, net of corrections and cancellations."""
-    store, pace, messages = _prepare(spark, source, target, "order_feed")
+    store, pace = Store.at(spark, target), Pace.for_backlog(spark, source, "order_feed", interval)
+    messages = read_stream(spark, source, "order_feed")
     lines, warehouse = read_table(spark, source, "order_feed_lines"), read_warehouse(spark, source)
     sales.keep_truck_revenue(messages, lines, warehouse, store, pace).awaitTermination()
     return sales.truck_revenue(store.latest())
 
 
-def stream_top_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_top_items(
+    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each truck's three best-selling items so far."""
-    store, pace, lines = _prepare(spark, source, target, "order_lines")
+    store, pace = Store.at(spark, target), Pace.for_backlog(spark, source, "order_lines", interval)
+    lines = read_stream(spark, source, "order_lines")
     sales.keep_leaderboard(lines, read_warehouse(spark, source), store, pace).awaitTermination()
     return sales.LEADERBOARD.read(store.latest())
 
 
 def stream_customer_visits(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Customers' visits: runs of orders with no more than half an hour between them."""
-    store, pace, headers = _prepare(spark, source, target, "truck_orders")
-    visits.keep_visits(headers, store, pace).awaitTermination()
+    store, pace = Store.at(spark, target), Pace.for_backlog(spark, source, "truck_orders", interval)
+    visits.keep_visits(read_stream(spark, source, "truck_orders"), store, pace).awaitTermination()
     return visits.VISITS.read(store.latest())
 
 
 def stream_quality_monitor(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The health of the till feed, hour by hour."""
-    store, pace, messages = _prepare(spark, source, target, "order_feed")
+    store, pace = Store.at(spark, target), Pace.for_backlog(spark, source, "order_feed", interval)
+    messages = read_stream(spark, source, "order_feed")
     customers = read_warehouse(spark, source).customers
     monitor.keep_feed_quality(messages, customers, store, pace).awaitTermination()
     return monitor.FEED_QUALITY.read(store.latest())
-
-
-def _prepare(
-    spark: SparkSession, source: str, target: str | None, *names: str
-) -> tuple[Store, Pace, *tuple[DataFrame, ...]]:
-    streams = (read_stream(spark, source, name) for name in names)
-    return Store.at(spark, target), Pace.catching_up_on(spark, source, *names), *streams

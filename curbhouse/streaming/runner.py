@@ -39,11 +39,13 @@ class Pace:
     state_partitions: int | None = None
 
     @classmethod
-    def catching_up_on(cls, spark: SparkSession, folder: str, *names: str) -> Pace:
-        """One state partition per core, or more if the backlog in these tables calls for it."""
-        backlog = sum(SharedPath(spark, table_path(folder, name)).size() for name in names)
+    def for_backlog(
+        cls, spark: SparkSession, folder: str, name: str, interval: str | None = None
+    ) -> Pace:
+        """One state partition per core, or more if the backlog in a source table calls for it."""
+        backlog = SharedPath(spark, table_path(folder, name)).size()
         needed = ceil(backlog / SOURCE_BYTES_PER_STATE_PARTITION)
-        return cls(state_partitions=max(spark.sparkContext.defaultParallelism, needed))
+        return cls(interval, max(spark.sparkContext.defaultParallelism, needed))
 
 
 def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:

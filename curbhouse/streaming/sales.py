@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbhouse.frames.basics import top_per_group
+from curbhouse.frames.basics import among, among_ids, top_per_group
 from curbhouse.functions.money import from_cents
 from curbhouse.operators import facts
 from curbhouse.operators.feed import latest_per_order, revenue_changes, sum_revenue, with_credit
@@ -43,10 +43,10 @@ def keep_truck_revenue(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         winners = settle(draft, "changed_orders", batch)
-        withdrawn = ORDER_CREDITS.read(draft, matching=winners.select("order_id"))
+        withdrawn = ORDER_CREDITS.read(draft, among_ids(winners, "order_id"))
         added = settle(draft, "changed_credits", with_credit(winners, feed_lines, warehouse))
         changes = revenue_changes(added, withdrawn, ["truck_id"])
-        earlier = TRUCK_REVENUE.read(draft, matching=changes.select("truck_id"))
+        earlier = TRUCK_REVENUE.read(draft, among(changes, "truck_id"))
         totals = facts.with_truck_name(sum_revenue(earlier, changes, ["truck_id"]), warehouse)
         TRUCK_REVENUE.upsert(draft, totals, removed=F.col("order_count") == 0)
         ORDER_CREDITS.upsert(draft, added)
@@ -73,7 +73,7 @@ def keep_leaderboard(
         listed = warehouse.menu_items.select("menu_item_id", "truck_id")
         changed = settle(draft, "changed_totals", batch).join(listed, "menu_item_id")
         ITEM_TOTALS.upsert(draft, changed)
-        menus = ITEM_TOTALS.read(draft, matching=changed.select("truck_id"))
+        menus = ITEM_TOTALS.read(draft, among(changed, "truck_id"))
         leaders = top_per_group(menus, ["truck_id"], [F.desc("qty"), "menu_item_id"], places)
         LEADERBOARD.upsert(draft, facts.known_trucks_only(leaders, warehouse))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbhouse.frames.basics import union_all
+from curbhouse.frames.basics import among, union_all
 from curbhouse.functions.dates import clock_seconds, clock_timestamp
 from curbhouse.functions.numbers import total
 from curbhouse.functions.records import named
@@ -40,7 +40,7 @@ def keep_visits(orders: DataFrame, store: Store, pace: Pace) -> StreamingQuery:
 
 def _add_orders(draft: Draft, orders: DataFrame) -> None:
     fragments = settle(draft, "new_fragments", _fragments(orders))
-    stored = VISITS.read(draft, matching=fragments.select("customer_id"))
+    stored = VISITS.read(draft, among(fragments, "customer_id"))
     pieces = union_all([stored, fragments.withColumn("is_new", F.lit(True))])
     VISITS.upsert(draft, _changed_visits(pieces), removed=F.col("is_absorbed"))
 

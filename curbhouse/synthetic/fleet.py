@@ -18,7 +18,8 @@ def starter_trucks(spark: SparkSession, count: int, seed: int) -> DataFrame:
     """Trucks with ids from 1, whose food types take turns. They have no owners yet."""
     draws = Draws(seed, "truck", "truck_id")
     food_type = F.get(F.lit(list(MENUS)), _menu_number())
-    name = F.concat_ws(" ", draws.choice("place", PLACES), food_type, draws.choice("kind", VEHICLES))
+    place, vehicle = draws.choice("place", PLACES), draws.choice("kind", VEHICLES)
+    name = F.concat_ws(" ", place, food_type, vehicle)
     no_owner = F.lit(None).cast("long")
     return (
         spark.range(1, count + 1)

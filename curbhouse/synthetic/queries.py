@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbhouse.defaults import AS_OF
+from curbhouse.plans import end_to_end
 from curbhouse.plans.export import export_csv
 from curbhouse.quality.profile import count_rows
 from curbhouse.sources.csv_files import read_csv_text, read_csv_warehouse
@@ -23,6 +24,14 @@ def synthetic_dataset_build(
     return count_rows(read_csv_warehouse(spark, store.root, read_csv_text))
 
 
+def generated_data_run(
+    spark: SparkSession, source: str, target: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Rehearse the nightly run on generated data, which should pass the gate and be published."""
+    generated = _generator(spark, source, seed).warehouse()
+    return end_to_end.run(generated, Store.at(spark, target), AS_OF).summary
+
+
 def gen_trucks(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The source's trucks as a generated data set has them: named, and with a generated owner."""
     return _generator(spark, source, seed).trucks

@@ -73,7 +73,8 @@ def duck(source: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SOURCE_SCHEMAS:
         path = Path(table_path(source, name))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 

@@ -1,8 +1,9 @@
-"""Every query that plain SQL can state is held to that statement."""
+"""Every query that plain SQL can state is held to that statement, and none may plan a slow step."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from curbhouse.catalog import all_queries, plain_sql
 from tests.support import assert_matches_sql, source_folder
@@ -10,6 +11,22 @@ from tests.support import assert_matches_sql, source_folder
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
 
+# Joins of all rows with all, and rows that pass through Python.
+SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Collects every frame that is written, which includes the intermediate results."""
+    frames, begin_write = [], DataFrameWriter.__init__
+
+    def remember(writer, frame):
+        frames.append(frame)
+        begin_write(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", remember)
+    return frames
+
 
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory):
@@ -23,9 +40,13 @@ def test_on_awkward_rows(spark, awkward, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, data_root, name):
+def test_on_sample_data(spark, data_root, written, name):
     query, source = QUERIES[name], str(data_root / "sf0.001")
-    assert_matches_sql(query(spark, source), source, plain_sql(query))
+    result = query(spark, source)
+    assert_matches_sql(result, source, plain_sql(query))
+    for rows in [*written, result]:
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert not [step for step in SLOW_STEPS if step in plan]
 
 
 @pytest.mark.parametrize("name", QUERIES)

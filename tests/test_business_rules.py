@@ -185,7 +185,11 @@ def test_anyone_without_a_boss_heads_a_truck_but_only_an_owner_owns_it(spark):
     warehouse = warehouse_of(
         spark,
         trucks=[(1, "North", "Pies", 9), (2, "South", "Bakery", 9)],
-        employees=[employee(1, None, role="Owner"), employee(2, None), employee(3, 3, role="Owner")],
+        employees=[
+            employee(1, None, role="Owner"),
+            employee(2, None),
+            employee(3, 3, role="Owner"),
+        ],
     )
     assert_rows(staff.head_boss(warehouse, "NORTH").select("employee_id"), [(1,), (2,)])
     owned = staff.assign_owners(warehouse.trucks, warehouse.employees)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import csv
+import re
+from pathlib import Path
 
 import pytest
 
+from curbhouse.catalog import all_queries
 from curbhouse.cli import main
 from curbhouse.schema import TABLES
 from tests.awkward import drop_records, sound_tables
@@ -19,6 +22,13 @@ def sound(tmp_path):
     return source_folder(tmp_path / "sound", **sound_tables())
 
 
+def write_csv_files(folder):
+    folder.mkdir(parents=True, exist_ok=True)
+    for table in TABLES:
+        with (folder / f"{table.alias}.csv").open("w", newline="") as file:
+            csv.writer(file).writerows([table.columns, *sound_tables()[table.name]])
+
+
 def test_a_run_without_a_source_generates_and_publishes_data_that_sql_can_read(store, capsys):
     assert main(["run", "--target", store.root, "--trucks", "6", "--orders", "1234"]) == 0
     capsys.readouterr()
@@ -34,15 +44,14 @@ def test_a_run_whose_gate_fails_exits_with_1(store, sound):
 
 def test_the_check_passes_fails_or_finds_no_warehouse(sound, tmp_path, capsys):
     assert main(["check", "--source", sound]) == 0
-    assert main(["check", "--source", sound, "--rows", "trucks=1:3", "--rows", "employees=1:2"]) == 1
+    too_narrow = ["--rows", "trucks=1:3", "--rows", "employees=1:2"]
+    assert main(["check", "--source", sound, *too_narrow]) == 1
     assert "2 of 37 checks failed" in capsys.readouterr().out
     assert main(["check", "--source", str(tmp_path / "nowhere")]) == 1
 
 
 def test_loading_single_csv_files_that_go_by_the_short_table_names(store, tmp_path):
-    for table in TABLES:
-        with (tmp_path / f"{table.alias}.csv").open("w", newline="") as file:
-            csv.writer(file).writerows([table.columns, *sound_tables()[table.name]])
+    write_csv_files(tmp_path)
     assert main(["load", "--source", str(tmp_path), "--target", store.root]) == 0
     assert_rows(store.current().warehouse().trucks, sound_tables()["trucks"])
 
@@ -66,6 +75,30 @@ def test_publishing_exits_with_1_if_a_drop_is_held_back(store, tmp_path, capsys)
     assert store.current().read("trucks").count() == 4
 
 
+def test_drops_that_landed_as_files_are_published_to_a_database(spark, store, tmp_path):
+    command = ["publish-drops", "--source", str(tmp_path / "landing"), "--target", store.root]
+    for drop_id in (1, 2):
+        write_csv_files(tmp_path / "landing" / str(drop_id))
+        assert main([*command, "--database", "franchise"]) == 0
+    revenue = spark.table("franchise.vw_revenue_by_truck")
+    assert_rows(revenue.groupBy("drop_id").sum("order_count"), [(1, 90), (2, 90)])
+
+
+def test_a_diff_exits_with_1_only_if_rows_differ(sound, tmp_path, capsys):
+    write_csv_files(tmp_path)
+    assert main(["diff", "--source", sound, str(tmp_path)]) == 0
+    with (tmp_path / "truck.csv").open("a") as file:
+        file.write("5,New,Pies,\r\n")
+    assert main(["diff", "--source", sound, str(tmp_path)]) == 1
+    assert "added" in capsys.readouterr().out
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    documented = dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", listing, re.MULTILINE))
+    assert documented == {name: query.__doc__ for name, query in all_queries().items()}
+
+
 def test_a_named_query_takes_typed_parameters(spark, sound, tmp_path):
     command = ["query", "inventory_expiring_30d", "--source", sound]
     for as_of, expected in [("2025-11-20", [(85,)]), ("2025-11-19", [])]:

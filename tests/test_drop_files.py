@@ -1,0 +1,53 @@
+"""Reading drops from their files. The broken CSV text here is made up for the tests."""
+
+from __future__ import annotations
+
+import pytest
+
+from curbhouse.errors import UnusableSource
+from curbhouse.session import overridden_settings
+from curbhouse.sources.drop_files import read_drop_files
+from curbhouse.sources.queries import csv_empty_as_null
+from tests.awkward import TEXTS, drop_records
+from tests.support import assert_rows
+
+
+def land(folder, path, text):
+    (folder / path).parent.mkdir(exist_ok=True)
+    (folder / path).write_bytes(text.encode())
+    return str(folder)
+
+
+@pytest.mark.usefixtures("without_broadcast")
+def test_any_text_survives_files_that_are_split_among_tasks(spark, tmp_path):
+    pairs = [(first, last) for first in TEXTS for last in TEXTS]
+    customers = [(n, first, last, None, 1) for n, (first, last) in enumerate(pairs)]
+    texts = [text for *_, text in drop_records(0, {"truck_customers": customers})]
+    land(tmp_path, "7/truck_customers.csv", "\n".join(texts))
+    source = land(tmp_path, "8/customer.csv", "\ufeff" + "\r\n".join(texts) + "\r\n")
+    with overridden_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        rows = csv_empty_as_null(spark, source).drop("line_no")
+    written = [[str(cell) if cell not in (None, "") else None for cell in row] for row in customers]
+    assert_rows(rows, [(drop_id, *row) for drop_id in (7, 8) for row in written])
+
+
+def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path):
+    lines = ["head", '1,"two', "", 'lines"', '2,in"side', "3,fine", '4,"open', '5,"again', "6,last"]
+    records = read_drop_files(spark, land(tmp_path, "1/trucks.csv", "\n".join(lines)))
+    expected = [(1, "head"), (2, '1,"two\n\nlines"'), *list(enumerate(lines, start=1))[4:]]
+    assert_rows(records.select("line_no", "csv_text"), expected)
+
+
+def test_lines_beyond_the_record_size_are_kept_apart(spark, tmp_path):
+    lines = ['1,"open', "x" * 100, 'shut"']
+    source = land(tmp_path, "1/trucks.csv", "\n".join(lines))
+    records = read_drop_files(spark, source, max_record_bytes=100)
+    assert_rows(records.select("line_no", "csv_text"), enumerate(lines, start=1))
+
+
+def test_other_files_and_folders_are_ignored(spark, tmp_path):
+    with pytest.raises(UnusableSource):
+        read_drop_files(spark, str(tmp_path))
+    for path in ("1/truck.csv", "1/notes.csv", "1/trucks.txt", "1st/truck.csv", "old/truck.csv"):
+        land(tmp_path, path, "head")
+    assert_rows(read_drop_files(spark, str(tmp_path)), [(1, "trucks", 1, "head")])

@@ -61,8 +61,10 @@ def test_column_profile(spark, source):
     assert len(found) == 38
     for table in TABLES:
         for field in table.fields:
-            is_text = field.kind in (Kind.TEXT, Kind.TIME)
-            extremes = "NULL, NULL, max(length(x))" if is_text else "min(x)::TEXT, max(x)::TEXT, NULL"
+            if field.kind in (Kind.TEXT, Kind.TIME):
+                extremes = "NULL, NULL, max(length(x))"
+            else:
+                extremes = "min(x)::TEXT, max(x)::TEXT, NULL"
             ((distinct, *exact),) = connection.sql(f"""
                 SELECT count(DISTINCT x), count(*), count(*) - count(x), {extremes}
                 FROM (SELECT {field.name} AS x FROM {table.name})

@@ -44,7 +44,8 @@ def three_months(spark):
 @pytest.fixture
 def january_order_moves_to_february(spark):
     message = (1, "2026-01-01", "2026-01-01", None, 10, "2025-02-09", "12:00:00", None, 0, 1)
-    return Feed(frame(spark, "order_feed", [message]), frame(spark, "order_feed_lines", [(1, 1, 4)]))
+    lines = frame(spark, "order_feed_lines", [(1, 1, 4)])
+    return Feed(frame(spark, "order_feed", [message]), lines)
 
 
 def test_merging_in_pieces(spark, store, awkward, pieces):

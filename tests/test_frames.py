@@ -62,8 +62,8 @@ def test_sliced_ranks_equal_a_plain_window(skewed_rows):
 
 
 def test_medians_are_exact(spark):
-    random = Random(3)
-    groups = {n: [random.choice([None, 1, 2, 2, 5, 9]) for _ in range(n % 9 + 1)] for n in range(99)}
+    random, values = Random(3), [None, 1, 2, 2, 5, 9]
+    groups = {n: [random.choice(values) for _ in range(n % 9 + 1)] for n in range(99)}
     rows = frame(spark, "grp int, value int", [(n, v) for n in groups for v in groups[n]])
     filled = {n: [value for value in groups[n] if value] for n in groups}
     assert_rows(

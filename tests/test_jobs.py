@@ -111,6 +111,15 @@ def test_tables_answer_to_their_aliases(spark, sound):
     assert_rows(joined, [(90,)])
 
 
+def test_catalog_views_answer_in_another_session_and_follow_the_release(spark, store, sound):
+    elsewhere = spark.newSession()
+    question = "SELECT sum(order_count), (SELECT count(*) FROM fleet.`order`) FROM fleet."
+    views.enter_in_catalog(refresh.create_tables(store), "fleet")
+    assert_rows(elsewhere.sql(question + views.REVENUE), [(None, 0)])
+    views.enter_in_catalog(refresh.full_refresh(sound, store), "fleet")
+    assert_rows(elsewhere.sql(question + views.REVENUE), [(90, 90)])
+
+
 def test_reports_say_so_when_nobody_out_earns_their_boss(store, sound, caplog):
     equal_pay = sound.replacing({EMPLOYEES: sound.employees.withColumn("emp_salary", F.lit(1))})
     with caplog.at_level(logging.INFO, "curbhouse"):

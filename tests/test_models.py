@@ -58,13 +58,15 @@ def test_the_forecast_beats_the_recent_mean(spark, data_root):
 def test_the_forecast_reports_true_actuals_and_baselines(spark, awkward):
     expected = duck(awkward).sql("""
         SELECT truck_id, day::DATE, count(DISTINCT order_id) FILTER (order_date = day),
-               count(DISTINCT order_id) FILTER (order_date BETWEEN '2025-11-06' AND '2025-12-03') / 28
+               count(DISTINCT order_id)
+                   FILTER (order_date BETWEEN '2025-11-06' AND '2025-12-03') / 28
         FROM truck_orders JOIN truck_customers USING (customer_id) JOIN trucks USING (truck_id),
              generate_series(DATE '2025-12-04', DATE '2025-12-31', INTERVAL 1 DAY) days(day)
         GROUP BY truck_id, day
         HAVING min(order_date) <= '2025-12-03'
     """)
-    assert_rows(queries.demand_forecast(spark, awkward).drop("forecast_orders"), expected.fetchall())
+    found = queries.demand_forecast(spark, awkward)
+    assert_rows(found.drop("forecast_orders"), expected.fetchall())
 
 
 def test_return_chances_are_calibrated_and_rank_better_than_recency(spark, sample):

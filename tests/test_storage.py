@@ -13,6 +13,7 @@ from curbhouse.errors import NothingPublished, PublishConflict, UnusableSource
 from curbhouse.plans.export import export_csv
 from curbhouse.schema import CUSTOMERS, LINES, MENU_ITEMS, TABLES
 from curbhouse.scratch import materialize, shared_folder
+from curbhouse.session import overridden_settings
 from curbhouse.sources.csv_files import read_csv
 from curbhouse.sources.folders import read_warehouse
 from curbhouse.sources.keyed import KeyedTable
@@ -77,6 +78,19 @@ def test_a_keyed_table_follows_its_upserts_across_compactions(spark, store):
         assert len(release.paths("t")) <= 2
 
 
+def test_folding_spares_a_large_old_part_and_remembers_what_was_removed_from_it(spark, store):
+    table = KeyedTable("t", key=("id",), columns="id long, value long", max_parts=3)
+    draft = store.draft()
+    table.upsert(draft, spark.range(20_000).withColumn("value", F.xxhash64("id")))
+    (large,) = draft.publish().paths("t")
+    for key in range(4):
+        draft = store.draft()
+        table.upsert(draft, frame(spark, table.columns, [(key, 7)]), removed=key % 2 == 0)
+        release = draft.publish()
+    assert large in release.paths("t") and len(release.paths("t")) <= 3
+    assert_rows(table.read(release, lambda rows: rows.where("id < 4")), [(1, 7), (3, 7)])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file://") in file
@@ -117,6 +131,16 @@ def test_csv_columns_bind_by_name(spark, tmp_path):
     assert_rows(rows, [(1, 'say "hi", \\', " ", None, 7)])
 
 
+def test_a_csv_file_is_split_among_tasks_unless_a_value_spans_lines(spark, tmp_path):
+    text = "order_id,menu_item_id,quantity,note\n" + '1,2,3,"a, b"\n' * 2000
+    with overridden_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        plain = read_csv(spark, LINES, csv_file(tmp_path, text, "plain.csv"))
+        spanning = read_csv(spark, LINES, csv_file(tmp_path, f'{text}1,2,3,"a\nb"\n', "long.csv"))
+        assert plain.select(F.spark_partition_id()).distinct().count() > 4
+        assert_rows(plain, [(1, 2, 3)] * 2000)
+        assert_rows(spanning, [(1, 2, 3)] * 2001)
+
+
 def test_a_default_fills_an_absent_column_but_not_an_empty_field(spark, tmp_path):
     absent = csv_file(tmp_path, "order_id,menu_item_id\n1,2\n", "absent.csv")
     empty = csv_file(tmp_path, "order_id,menu_item_id,quantity\n1,2,\n", "empty.csv")

@@ -123,6 +123,7 @@ def test_three_in_four_customers_hold_their_own_loyalty_number(generated):
 
 def test_lots_lie_on_their_dishes_truck_and_keep_for_3_to_60_days(generated):
     assert generated("""
-        SELECT count(*), min(expiration_date - date_purchased), max(expiration_date - date_purchased)
+        SELECT count(*), min(expiration_date - date_purchased),
+               max(expiration_date - date_purchased)
         FROM inventory_lots JOIN menu_items USING (menu_item_id, truck_id)
     """) == [(4500, 3, 60)]
