@@ -2,13 +2,15 @@
 
 One truck has too few orders to show a season, but the fleet has plenty. So the fleet is forecast
 first, from its recent level and how the same weeks developed in earlier years. Each truck then gets
-its recent share of that, spread over the week by its own pattern as far as it has one.
+its recent share of that, spread over the week by its own pattern as far as it has one. Freak days,
+such as a festival or a bulk upload under one date, teach the model nothing.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,13 @@ from curbhouse.warehouse import Warehouse
 HORIZON_DAYS = 28
 # 52 weeks, so that a year back is the same weekday.
 YEAR_DAYS = 364
+HISTORY_DAYS = 5 * YEAR_DAYS
 SHARE_HALF_LIFE_DAYS = 60
 
+# A freak day exceeds this multiple of the median open day of its four weeks, plus the margin.
+FREAK_FACTOR = 3
+FREAK_MARGIN_ORDERS = 20
+
 # How many orders of evidence it takes to move halfway from the general pattern to an observed one.
 WEEKDAY_PRIOR_ORDERS = 500
 SEASON_PRIOR_ORDERS = 500
@@ -61,20 +68,25 @@ def demand_forecast(warehouse: Warehouse, cutoff: date) -> DataFrame:
 
 
 def _forecast(history: DataFrame, cutoff: date) -> DataFrame:
+    fleet_days, freak_ages = _fleet_orders_by_age(history)
+    fleet_week = float(7 * fleet_days[:HORIZON_DAYS].mean() * _seasonal_change(fleet_days))
+
     orders, age = F.col("orders"), F.col("age")
+    is_telling = (age < HISTORY_DAYS) & ~age.isin(freak_ages)
+    on_weekday = [is_telling & (F.weekday("order_date") == day) for day in range(7)]
     # Whole-number weights add up exactly, in any order.
     weight = F.ceil(1000 * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS))
     evidence = named(
-        orders=total(orders),
+        orders=_orders_if(is_telling),
         recent=_orders_if(age < HORIZON_DAYS),
-        weighted=total(orders * weight),
-        by_weekday=F.array(*(_orders_if(F.weekday("order_date") == day) for day in range(7))),
+        weighted=total(F.when(is_telling, orders * weight)),
+        by_weekday=F.array(*map(_orders_if, on_weekday)),
     )
     fleet = history.agg(*evidence).first()
-    fleet_week = 7 * fleet.recent / HORIZON_DAYS * _seasonal_change(history)
     fleet_pattern = F.lit([count / max(fleet.orders, 1) for count in fleet.by_weekday])
 
     weekday = F.weekday("forecast_day")
+    truck_share = F.col("weighted") / max(fleet.weighted, 1)
     weekday_share = (
         F.get("by_weekday", weekday) + WEEKDAY_PRIOR_ORDERS * F.get(fleet_pattern, weekday)
     ) / (orders + WEEKDAY_PRIOR_ORDERS)
@@ -88,24 +100,30 @@ def _forecast(history: DataFrame, cutoff: date) -> DataFrame:
             "forecast_day",
             *named(
                 baseline_orders=F.col("recent") / HORIZON_DAYS,
-                forecast_orders=F.col("weighted") / fleet.weighted * fleet_week * weekday_share,
+                forecast_orders=fleet_week * truck_share * weekday_share,
             ),
         )
     )
 
 
-def _seasonal_change(history: DataFrame) -> float:
+def _fleet_orders_by_age(history: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """The fleet's orders on each past day, with freak days set to the median; and those days."""
+    recent = history.where(F.col("age") < HISTORY_DAYS)
+    orders = np.zeros(HISTORY_DAYS)
+    for age, count in recent.groupBy("age").agg(F.sum("orders")).collect():
+        orders[age] = count
+    open_days = np.ma.masked_equal(orders.reshape(-1, HORIZON_DAYS), 0)
+    medians = np.ma.median(open_days, axis=1).filled(0).repeat(HORIZON_DAYS)
+    is_freak = orders > FREAK_FACTOR * medians + FREAK_MARGIN_ORDERS
+    return np.where(is_freak, medians, orders), np.flatnonzero(is_freak).tolist()
+
+
+def _seasonal_change(fleet_days: np.ndarray) -> float:
     """By what factor the coming weeks differed from the weeks before them in earlier years."""
-    days_to_horizon = F.col("age") + HORIZON_DAYS
-    period = F.floor(days_to_horizon % YEAR_DAYS / HORIZON_DAYS)
-    after, before = (
-        history.groupBy(F.floor(days_to_horizon / YEAR_DAYS))
-        .agg(*named(after=_orders_if(period == 0), before=_orders_if(period == 1)))
-        .where((F.col("after") > 0) & (F.col("before") > 0))
-        .agg(total("after"), total("before"))
-        .first()
-    )
-    return (after + SEASON_PRIOR_ORDERS) / (before + SEASON_PRIOR_ORDERS)
+    periods = fleet_days.reshape(-1, YEAR_DAYS // HORIZON_DAYS, HORIZON_DAYS).sum(axis=2)
+    after, before = periods[:-1, -1], periods[1:, 0]
+    was_open = (after > 0) & (before > 0)
+    return (after @ was_open + SEASON_PRIOR_ORDERS) / (before @ was_open + SEASON_PRIOR_ORDERS)
 
 
 def _orders_if(condition: Column) -> Column:

@@ -65,7 +65,7 @@ def customer_activity(warehouse: Warehouse, as_of: date) -> DataFrame:
     past_orders = warehouse.orders.where(F.col("order_date") <= as_of)
     activity = (
         facts.once_per_id(past_orders, "order_id", "customer_id", "order_date")
-        .join(facts.line_totals(warehouse.lines, warehouse.menu_items), "order_id", "left")
+        .join(facts.line_totals(warehouse.distinct_lines, warehouse.menu_items), "order_id", "left")
         .groupBy("customer_id")
         .agg(*named(orders=F.count("*"), latest=F.max("order_date"), cents=total("cents")))
     )

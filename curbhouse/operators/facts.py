@@ -72,15 +72,12 @@ def order_ids_between(warehouse: Warehouse, first: date | Column, last: date | C
 
 
 def priced_lines(lines: DataFrame, menu_items: DataFrame, *item_columns: str) -> DataFrame:
-    """The distinct lines of known items, with ``cents`` being current price times quantity."""
+    """The lines of known items, with ``cents`` being current price times quantity."""
     prices = menu_items.select(
         "menu_item_id", to_cents(F.col("price")).alias("cents"), *item_columns
     )
-    return (
-        lines.distinct()
-        .join(prices, "menu_item_id")
-        .withColumn("cents", F.col("cents") * F.col("quantity"))
-    )
+    amount = F.col("cents") * F.col("quantity")
+    return lines.join(prices, "menu_item_id").withColumn("cents", amount)
 
 
 def line_totals(lines: DataFrame, menu_items: DataFrame, key: str = "order_id") -> DataFrame:
@@ -90,13 +87,13 @@ def line_totals(lines: DataFrame, menu_items: DataFrame, key: str = "order_id")
 
 def sales(warehouse: Warehouse, orders: DataFrame, *columns: Column | str) -> DataFrame:
     """Those of ``orders`` that have a line with a known item: id, ``columns`` and ``cents``."""
-    totals = line_totals(warehouse.lines, warehouse.menu_items)
+    totals = line_totals(warehouse.distinct_lines, warehouse.menu_items)
     return once_per_id(orders, "order_id", *columns).join(totals, "order_id")
 
 
 def units_by_item(lines: DataFrame) -> DataFrame:
-    """The summed quantity of each item's distinct lines, as ``units``."""
-    return lines.distinct().groupBy("menu_item_id").agg(F.sum("quantity").alias("units"))
+    """The summed quantity of each item's lines, as ``units``."""
+    return lines.groupBy("menu_item_id").agg(F.sum("quantity").alias("units"))
 
 
 def with_home_truck(rows: DataFrame, warehouse: Warehouse) -> DataFrame:

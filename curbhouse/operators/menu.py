@@ -26,7 +26,8 @@ _SKETCH_BITS = 14
 
 def menu_popularity(warehouse: Warehouse) -> DataFrame:
     """The total quantity of every item that was ever ordered, with its truck. Unsorted."""
-    items = warehouse.menu_items.join(facts.units_by_item(warehouse.lines), "menu_item_id").select(
+    sold = facts.units_by_item(warehouse.distinct_lines)
+    items = warehouse.menu_items.join(sold, "menu_item_id").select(
         "truck_id", "menu_item_id", "menu_item_name", F.col("units").alias("total_quantity_ordered")
     )
     return facts.with_truck_name(items, warehouse)
@@ -79,7 +80,7 @@ def menu_revenue_classes(warehouse: Warehouse) -> DataFrame:
     revenue = F.zeroifnull(to_cents(F.col("price")) * F.col("units"))
     items = materialize(
         facts.known_trucks_only(warehouse.menu_items, warehouse)
-        .join(facts.units_by_item(warehouse.lines), "menu_item_id", "left")
+        .join(facts.units_by_item(warehouse.distinct_lines), "menu_item_id", "left")
         .select("menu_item_id", "truck_id", revenue.alias("cents"))
     )
     cents, ahead, whole = F.col("cents"), F.col("ahead"), F.col("whole")
@@ -111,8 +112,7 @@ def best_sellers(warehouse: Warehouse, one_in: int = 1000) -> DataFrame:
     ``lines_estimate`` has no error at all.
     """
     counts = (
-        warehouse.lines.where(F.isnotnull("menu_item_id"))
-        .distinct()
+        warehouse.distinct_lines.where(F.isnotnull("menu_item_id"))
         .groupBy("menu_item_id")
         .agg(F.count("*").alias("lines_estimate"))
     )

@@ -149,7 +149,7 @@ def revenue_attribution_gap(warehouse: Warehouse) -> DataFrame:
         record(truck_id=item_truck, home=0, menu=cents, shared=shared),
     ]
     per_truck = (
-        facts.priced_lines(warehouse.lines, warehouse.menu_items, "truck_id")
+        facts.priced_lines(warehouse.distinct_lines, warehouse.menu_items, "truck_id")
         .join(order_homes, "order_id", "left")
         .select(as_rows(credits))
         .groupBy("truck_id")

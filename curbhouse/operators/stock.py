@@ -45,8 +45,8 @@ def expiring_stock_demand(warehouse: Warehouse, as_of: date) -> DataFrame:
 
     first_day = as_of - timedelta(RECENT_SALES_DAYS - 1)
     recent_orders = facts.order_ids_between(warehouse, first_day, as_of)
-    recent_lines = join_summary(warehouse.lines.distinct(), recent_orders, "order_id", "left_semi")
-    sold = recent_lines.groupBy("menu_item_id").agg(F.sum("quantity").alias("units"))
+    recent_lines = join_summary(warehouse.distinct_lines, recent_orders, "order_id", "left_semi")
+    sold = facts.units_by_item(recent_lines)
     demand = warehouse.menu_items.join(sold, "menu_item_id", "left").select(
         "menu_item_id", F.zeroifnull("units").alias("recent_units")
     )
@@ -107,10 +107,8 @@ def sold_without_fresh_stock(warehouse: Warehouse) -> DataFrame:
     day, so the best-selling dish costs no more than any other.
     """
     order_days = facts.once_for_lookup(facts.dated_orders(warehouse), "order_id", "order_date")
-    sales = (
-        warehouse.lines.distinct()
-        .join(order_days, "order_id")
-        .select("menu_item_id", *named(day=F.col("order_date"), lines=1))
+    sales = warehouse.distinct_lines.join(order_days, "order_id").select(
+        "menu_item_id", *named(day=F.col("order_date"), lines=1)
     )
     changes = [
         record(day=F.col("date_purchased"), bought=1, fresh=1),

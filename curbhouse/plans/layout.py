@@ -88,6 +88,11 @@ def open_table(release: Release, table: Table) -> DataFrame:
     return spark.table(name)
 
 
+def laid_out(warehouse: Warehouse, release: Release) -> Warehouse:
+    """The warehouse with its large tables read from the layout, for any operator to use."""
+    return warehouse.replacing({t: open_table(release, t).select(t.columns) for t in LAYOUTS})
+
+
 def read_range(release: Release, table: Table, first_day: date, last_day: date) -> DataFrame:
     """The orders or lots of a date range, both ends included, reading no other months."""
     return open_table(release, table).where(

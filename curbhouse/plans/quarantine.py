@@ -65,7 +65,7 @@ def quarantine(warehouse: Warehouse, store: Store) -> Release:
         {table.name: _kept(judged[table]).select(table.columns) for table in TABLES}
         | {quarantine_name(table): _removed(judged[table], table) for table in TABLES}
     )
-    return draft.publish()
+    return draft.publish(is_distinct=True)
 
 
 def quarantine_report(warehouse: Warehouse, release: Release) -> DataFrame:

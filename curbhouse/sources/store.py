@@ -63,8 +63,9 @@ class Release:
         return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
 
     def warehouse(self) -> Warehouse:
-        """The seven model tables, with the ``scope`` that was noted when they were published."""
-        return Warehouse(lambda table: self.read(table.name), self.notes.get("scope", ()))
+        """The seven model tables, with what was noted about them when they were published."""
+        scope, is_distinct = self.notes.get("scope", ()), self.notes.get("is_distinct", False)
+        return Warehouse(lambda table: self.read(table.name), scope, is_distinct)
 
 
 @dataclass
@@ -91,7 +92,7 @@ class Draft(Release):
 
     def replace_warehouse(self, warehouse: Warehouse) -> None:
         """Replace the seven model tables, keeping their scope and declared columns."""
-        self.notes["scope"] = warehouse.scope
+        self.notes.update(scope=warehouse.scope, is_distinct=warehouse.is_distinct)
         self.replace_all(
             {t.name: warehouse[t].select(*warehouse.scope, *t.columns) for t in TABLES}
         )

@@ -19,11 +19,20 @@ class Warehouse:
     independent parts whose ids mean nothing to each other, such as ``drop_id`` for deliveries.
     Quality checks and SQL views honour the scope. The named accessors below refuse a scoped
     warehouse, since their users join on ids alone.
+
+    ``is_distinct`` vouches that no table has a row twice. Loads publish this with their tables, so
+    that repeats are removed once and not again by every query.
     """
 
-    def __init__(self, open_table: Callable[[Table], DataFrame], scope: Sequence[str] = ()):
+    def __init__(
+        self,
+        open_table: Callable[[Table], DataFrame],
+        scope: Sequence[str] = (),
+        is_distinct: bool = False,
+    ):
         self._open_table = cache(open_table)
         self.scope = tuple(scope)
+        self.is_distinct = is_distinct
 
     @classmethod
     def of(cls, frames: Mapping[Table, DataFrame]) -> Warehouse:
@@ -39,7 +48,9 @@ class Warehouse:
 
     def distinct(self) -> Warehouse:
         """The same tables with repeated rows once."""
-        return self.map(lambda rows: rows.distinct())
+        if self.is_distinct:
+            return self
+        return Warehouse(lambda table: self[table].distinct(), self.scope, is_distinct=True)
 
     def replacing(self, frames: Mapping[Table, DataFrame]) -> Warehouse:
         """The same warehouse with some of its tables swapped for other frames."""
@@ -75,6 +86,11 @@ class Warehouse:
     def lines(self) -> DataFrame:
         return self._unscoped(schema.LINES)
 
+    @property
+    def distinct_lines(self) -> DataFrame:
+        """The lines without repeats. Those that share a key but differ in quantity all stay."""
+        return self.distinct().lines
+
     @property
     def lots(self) -> DataFrame:
         return self._unscoped(schema.LOTS)

@@ -55,6 +55,8 @@ def test_on_empty_tables(spark, empty, name):
     result = query(spark, empty)
     if name in STATED:
         assert_matches_sql(result, empty, plain_sql(query))
+    elif name == "generated_data_run":
+        assert_matches_sql(result, empty, plain_sql(QUERIES["end_to_end_run"]))
     else:
         numbers = [cell for row in result.collect() for cell in row if not isinstance(cell, str)]
         assert not any(numbers)

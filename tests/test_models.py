@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import islice
 
 import numpy as np
@@ -55,6 +56,18 @@ def test_the_forecast_beats_the_recent_mean(spark, data_root):
     assert error < 0.95 * ((days.baseline_orders - days.actual_orders) ** 2).sum()
 
 
+@pytest.mark.parametrize("day", [date(2001, 1, 1), date(2024, 12, 16), date(2025, 11, 24)])
+def test_a_bulk_upload_under_one_date_does_not_sway_the_forecast(spark, sample, day):
+    warehouse = read_warehouse(spark, sample)
+    bulk = warehouse.orders.withColumns({"order_id": -F.col("order_id"), "order_date": F.lit(day)})
+    flooded = warehouse.replacing({ORDERS: warehouse.orders.unionByName(bulk)})
+    usual, swayed = (
+        demand_forecast(data, FORECAST_CUTOFF).toPandas().groupby("forecast_day").forecast_orders
+        for data in (warehouse, flooded)
+    )
+    assert np.allclose(swayed.sum(), usual.sum(), rtol=0.05)
+
+
 def test_the_forecast_reports_true_actuals_and_baselines(spark, awkward):
     expected = duck(awkward).sql("""
         SELECT truck_id, day::DATE, count(DISTINCT order_id) FILTER (order_date = day),

@@ -9,8 +9,8 @@ import pytest
 
 from curbhouse.catalog import all_queries, plain_sql
 from curbhouse.frames.basics import among_ids
-from curbhouse.operators import orders
-from curbhouse.plans import extract
+from curbhouse.operators import orders, revenue
+from curbhouse.plans import extract, layout, refresh
 from curbhouse.session import overridden_settings
 from curbhouse.sources.folders import read_warehouse
 from tests.support import add_files, assert_matches_sql, final_plan, frame
@@ -170,3 +170,16 @@ def test_a_few_ids_are_looked_up_by_their_range(spark, awkward):
     lines = read_warehouse(spark, awkward).lines.transform(among_ids(wanted, "order_id"))
     assert "GreaterThanOrEqual(order_id,5), LessThanOrEqual(order_id,9)" in final_plan(lines)
     assert {line.order_id for line in lines.collect()} == {5, 9}
+
+
+def test_stored_tables_spare_queries_their_largest_shuffles(spark, store, awkward):
+    source = read_warehouse(spark, awkward)
+    published = refresh.full_refresh(source, store / "published").warehouse()
+    bucketed = layout.laid_out(source, layout.store_tables(source, store / "bucketed", buckets=8))
+    shuffles = []
+    for warehouse in (source, published, bucketed):
+        result = revenue.revenue_by_truck(warehouse)
+        assert_matches_sql(result, awkward, plain_sql(QUERIES["revenue_by_truck"]))
+        plan = final_plan(result).partition("Initial Plan")[0]
+        shuffles.append(plan.count("Exchange hashpartitioning(order_id"))
+    assert shuffles == [3, 2, 0]

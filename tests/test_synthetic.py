@@ -9,7 +9,7 @@ import pytest
 
 from curbhouse.defaults import AS_OF
 from curbhouse.quality.checks import ANY_SIZE_SUITE, OPERATOR_SUITE, failures, run_checks
-from curbhouse.quality.keys import key_violations
+from curbhouse.quality.keys import KeyCensus
 from curbhouse.schema import TABLES
 from curbhouse.sources.folders import read_warehouse
 from curbhouse.synthetic import queries
@@ -47,7 +47,7 @@ def test_a_data_set_around_dirty_trucks_and_menus_is_consistent_as_read_back(spa
     assert (counts["trucks"], counts["employees"], counts["truck_orders"]) == (9, 225, 225)
     written = read_warehouse(spark, store.root)
     assert_rows(failures(run_checks(written, ANY_SIZE_SUITE)), [])
-    assert_rows(key_violations(written), [])
+    assert_rows(KeyCensus(written).violations(), [])
     for query, table in [
         (queries.gen_trucks, written.trucks),
         (queries.gen_employees, written.employees),
