@@ -21,10 +21,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.buffer.pageSize": "1m",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         }

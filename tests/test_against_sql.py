@@ -1,7 +1,15 @@
-"""Every query that plain SQL can state is held to that statement, and none may plan a slow step."""
+"""Every query that plain SQL can state is held to that statement, and plans no slow step.
+
+On tables this small, nearly all time goes into planning, which uses one core. So the cases run side
+by side, each in a session of its own, and a test only waits for its case.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -10,53 +18,68 @@ from tests.support import assert_matches_sql, source_folder
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
+CASES = [(data, name) for data in ("awkward", "sample") for name in STATED]
+CASES += [("empty", name) for name in QUERIES]
+CONCURRENT_CASES = 6
 
 # Joins of all rows with all, and rows that pass through Python.
 SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
-@pytest.fixture
-def written(monkeypatch):
-    """Collects every frame that is written, which includes the intermediate results."""
-    frames, begin_write = [], DataFrameWriter.__init__
+def check_rows(result, source, name):
+    if name in STATED:
+        assert_matches_sql(result, source, plain_sql(QUERIES[name]))
+    elif name == "generated_data_run":
+        assert_matches_sql(result, source, plain_sql(QUERIES["end_to_end_run"]))
+    else:
+        numbers = [cell for row in result.collect() for cell in row if not isinstance(cell, str)]
+        assert not any(numbers)
 
-    def remember(writer, frame):
-        frames.append(frame)
-        begin_write(writer, frame)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", remember)
-    return frames
+def check_plans(frames):
+    for frame in frames:
+        plan = frame._jdf.queryExecution().sparkPlan().toString()
+        assert not [step for step in SLOW_STEPS if step in plan]
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return source_folder(tmp_path_factory.mktemp("empty"))
+def sources(awkward, data_root, tmp_path_factory):
+    empty = source_folder(tmp_path_factory.mktemp("empty"))
+    return {"awkward": awkward, "sample": str(data_root / "sf0.001"), "empty": empty}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, awkward), awkward, plain_sql(query))
+@pytest.fixture(scope="module")
+def written():
+    """The frames that each session has written, which includes its intermediate results."""
+    frames, begin_write = defaultdict(list), DataFrameWriter.__init__
 
+    def remember(writer, frame):
+        frames[frame.sparkSession].append(frame)
+        begin_write(writer, frame)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, data_root, written, name):
-    query, source = QUERIES[name], str(data_root / "sf0.001")
-    result = query(spark, source)
-    assert_matches_sql(result, source, plain_sql(query))
-    for rows in [*written, result]:
-        plan = rows._jdf.queryExecution().sparkPlan().toString()
-        assert not [step for step in SLOW_STEPS if step in plan]
+    with patch.object(DataFrameWriter, "__init__", remember):
+        yield frames
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty, name):
-    query = QUERIES[name]
-    result = query(spark, empty)
-    if name in STATED:
-        assert_matches_sql(result, empty, plain_sql(query))
-    elif name == "generated_data_run":
-        assert_matches_sql(result, empty, plain_sql(QUERIES["end_to_end_run"]))
-    else:
-        numbers = [cell for row in result.collect() for cell in row if not isinstance(cell, str)]
-        assert not any(numbers)
+@pytest.fixture(scope="module")
+def running(request, spark, sources, written):
+    """A future for each of the cases that were selected."""
+
+    def run(data, name):
+        session = spark.newSession()
+        result = QUERIES[name](session, sources[data])
+        check_rows(result, sources[data], name)
+        frames = written.pop(session, [])
+        if data == "sample":
+            check_plans([*frames, result])
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params["case"] for item in selected]
+    pool = ThreadPoolExecutor(CONCURRENT_CASES)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(running, case):
+    running[case].result()
