@@ -13,12 +13,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbhouse.catalog import Query, all_queries
 from curbhouse.errors import JobError
 from curbhouse.plans import drops, end_to_end, export, refresh, reports, views
+from curbhouse.plans.queries import adhoc_sql
 from curbhouse.quality.checks import OPERATOR_ROW_RANGES, RowRanges, Suite, failures, run_checks
 from curbhouse.quality.differences import differences
 from curbhouse.schema import TABLES_BY_NAME
@@ -45,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("curbhouse").setLevel(logging.INFO)
     try:
         return 0 if arguments.command(build_session(), arguments) else 1
-    except JobError as error:
+    except (JobError, AnalysisException) as error:
         logger.error("%s", error)
         return 1
 
@@ -116,8 +118,7 @@ def _publish_drops(spark: SparkSession, arguments: Arguments) -> bool:
 
 def _sql(spark: SparkSession, arguments: Arguments) -> bool:
     """Answer a SQL query over the seven tables and four views."""
-    views.expose(read_warehouse(spark, arguments.source).distinct(), arguments.as_of)
-    _deliver(spark.sql(arguments.text), arguments.output)
+    _deliver(adhoc_sql(spark, arguments.source, arguments.text, arguments.as_of), arguments.output)
     return True
 
 

@@ -50,7 +50,7 @@ class Chains:
         """Each other ``node``. If it lies on a loop, ``loop_label`` is the least label there.
 
         Once the reach is no less than the number of these nodes, they all point into a loop, and
-        its members have been all the way round. Jumping only rotates a loop, so the nodes that are
+        its members have travelled it in full. Jumping only rotates a loop, so the nodes that are
         still reached are exactly its members.
         """
         chains = Chains(self.pointers.where("NOT ended"), self.reach)

@@ -20,9 +20,16 @@ from pyspark.sql import functions as F
 from curbhouse.functions.money import to_cents
 from curbhouse.functions.records import named
 from curbhouse.functions.text import equals_ignoring_case
+from curbhouse.schema import CUSTOMERS, LINES, LOTS, ORDERS
 from curbhouse.warehouse import Warehouse
 
 
+def without_repeats(warehouse: Warehouse) -> Warehouse:
+    """The tables for SQL to read. Those with one row per id are spared the shuffle."""
+    distinct = warehouse.distinct()
+    return warehouse.replacing({t: distinct[t] for t in (CUSTOMERS, ORDERS, LINES, LOTS)})
+
+
 def once_per_id(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     """One row per id from a table with repeated rows, partitioned for a one-to-one join on it."""
     return rows.select(key, *columns).dropDuplicates([key])

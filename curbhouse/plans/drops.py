@@ -37,6 +37,12 @@ OUTCOMES = "outcomes"
 # Faults that make a record impossible to store. A null key does too; the rest is for the gate.
 UNSTORABLE = ("malformed", "bad_integer", "bad_price", "bad_date")
 
+# With an open file for each table, a task need not sort its records by table before writing them.
+_STAGING_SETTINGS = {
+    **SMALL_GENERATED_METHODS,
+    "spark.sql.maxConcurrentOutputFileWriters": str(len(TABLES) + 1),
+}
+
 
 def conform(records: DataFrame, store: Store) -> Release:
     """Replace the stored tables with all valid records; set the others aside with their faults."""
@@ -120,7 +126,7 @@ def _stage(records: DataFrame) -> DataFrame:
     """Parse every data record once. Its text is kept only if it has faults."""
     text_if_faulty = F.when(F.isnotnull("faults"), F.col("csv_text"))
     parsed = deliveries.inspect_records(records)
-    with overridden_settings(records.sparkSession, SMALL_GENERATED_METHODS):
+    with overridden_settings(records.sparkSession, _STAGING_SETTINGS):
         return materialize(parsed.withColumn("csv_text", text_if_faulty), partition_by="table_name")
 
 

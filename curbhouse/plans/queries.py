@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbhouse.defaults import AS_OF, SPRING_FIRST_DAY, SPRING_LAST_DAY
+from curbhouse.operators.facts import without_repeats
 from curbhouse.operators.feed import Feed
 from curbhouse.plans import (
     drops,
@@ -120,7 +121,7 @@ def adhoc_sql(
     spark: SparkSession, source: str, text: str = ORDER_TYPES_BY_TRUCK_SQL, as_of: date = AS_OF
 ) -> DataFrame:
     """Answer any SQL query over the tables and views; by default, order types by truck."""
-    views.expose(read_warehouse(spark, source).distinct(), as_of)
+    views.expose(without_repeats(read_warehouse(spark, source)), as_of)
     return spark.sql(text)
 
 

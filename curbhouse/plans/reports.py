@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from curbhouse.frames.basics import union_all
 from curbhouse.frames.running import with_rank
 from curbhouse.functions.records import named
+from curbhouse.operators.facts import without_repeats
 from curbhouse.operators.loyalty import loyalty_enrollment
 from curbhouse.operators.menu import top_items_per_truck
 from curbhouse.plans import views
@@ -44,7 +45,7 @@ def write_reports(
     else:
         logger.info("All quality checks passed")
 
-    views.expose(warehouse.distinct(), as_of)
+    views.expose(without_repeats(warehouse), as_of)
     draft.replace_all(
         {
             "revenue": revenue_ranking(spark.table(views.REVENUE)),

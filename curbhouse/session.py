@@ -32,12 +32,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """
     chosen = {"spark.ui.enabled": "false", **(settings or {})}
     spark = SparkSession.builder.appName("curbhouse").config(map=chosen).getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
+    for name, value in (RECOMMENDED_SETTINGS | _settings_for_one_machine(spark)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def overridden_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a block, then put the earlier ones back."""
@@ -65,3 +70,13 @@ def run_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def _settings_for_one_machine(spark: SparkSession) -> dict[str, str]:
+    """Spark's defaults would cut small tables into too few splits and too many partitions."""
+    if not is_local(spark):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "256k",
+    }

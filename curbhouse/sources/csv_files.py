@@ -15,10 +15,11 @@ from curbhouse.session import run_concurrently
 from curbhouse.sources.store import Store
 from curbhouse.warehouse import Warehouse
 
-# RFC 4180: quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
+# RFC 4180: quotes are doubled, backslash and NUL are ordinary characters, and nothing is trimmed.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

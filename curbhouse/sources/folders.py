@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbhouse.errors import UnusableSource
 from curbhouse.paths import SharedPath
 from curbhouse.schema import SOURCE_SCHEMAS, TABLES
 from curbhouse.sources.csv_files import read_csv_warehouse
@@ -22,21 +23,28 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a source folder holds a table as Parquet."""
+    return SharedPath(spark, table_path(folder, name)).exists()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table, with its declared schema so that no file is opened to infer it."""
+    if not has_table(spark, folder, name):
+        raise UnusableSource(f"{folder} holds no table {name}")
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered CSV records, from their Parquet table or else from the drops' own files."""
-    if SharedPath(spark, table_path(folder, "csv_records")).exists():
+    if has_table(spark, folder, "csv_records"):
         return read_table(spark, folder, "csv_records")
     return read_drop_files(spark, folder)
 
 
 def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The seven model tables as they are, from Parquet, a published store or CSV data."""
-    if any(SharedPath(spark, table_path(folder, table.name)).exists() for table in TABLES):
+    if any(has_table(spark, folder, table.name) for table in TABLES):
         return Warehouse(lambda table: read_table(spark, folder, table.name))
     release = Store(spark, folder).latest()
     if release.number and release.notes.get("format") != "csv":

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Mapping
+from copy import deepcopy
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -67,6 +68,11 @@ class Release:
         scope, is_distinct = self.notes.get("scope", ()), self.notes.get("is_distinct", False)
         return Warehouse(lambda table: self.read(table.name), scope, is_distinct)
 
+    def next_draft(self) -> Draft:
+        """Begin the release that follows this one."""
+        content = deepcopy((self.schemas, self.folders, self.notes))
+        return Draft(self.store, self.number + 1, *content)
+
 
 @dataclass
 class Draft(Release):
@@ -177,8 +183,7 @@ class Store:
 
     def draft(self) -> Draft:
         """Begin the next release."""
-        base = self.latest()
-        return Draft(self, base.number + 1, base.schemas, base.folders, base.notes)
+        return self.latest().next_draft()
 
     def unused_folders(self) -> list[str]:
         """The data folders of superseded releases and of drafts that were never published."""

@@ -80,12 +80,14 @@ def keep_current(
     The batch number is published with the tables, so a batch that Spark replays after a stop is
     recognized and not applied again.
     """
+    latest = store.latest()
 
     def publish(batch: DataFrame, number: int) -> None:
-        draft = store.draft()
-        if number > draft.notes.get("batch", -1):
+        nonlocal latest
+        if number > latest.notes.get("batch", -1):
+            draft = latest.next_draft()
             apply(draft, batch)
-            draft.publish(batch=number)
+            latest = draft.publish(batch=number)
         else:
             # Spark saves a batch's state only once all its rows have been read.
             batch.write.format("noop").mode("append").save()

@@ -12,7 +12,7 @@ from curbhouse.catalog import all_queries
 from curbhouse.cli import main
 from curbhouse.schema import TABLES
 from tests.awkward import drop_records, sound_tables
-from tests.support import assert_rows, source_folder
+from tests.support import add_files, assert_rows, source_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -48,6 +48,7 @@ def test_the_check_passes_fails_or_finds_no_warehouse(sound, tmp_path, capsys):
     assert main(["check", "--source", sound, *too_narrow]) == 1
     assert "2 of 37 checks failed" in capsys.readouterr().out
     assert main(["check", "--source", str(tmp_path / "nowhere")]) == 1
+    assert main(["check", "--source", add_files(tmp_path / "partial", trucks=[])]) == 1
 
 
 def test_loading_single_csv_files_that_go_by_the_short_table_names(store, tmp_path):

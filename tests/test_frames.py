@@ -86,6 +86,13 @@ def test_chains_of_any_depth_and_loops_of_any_length(spark):
     assert_rows(union_all([chains.ends(), chains.endless()]), expected)
 
 
+@pytest.mark.parametrize("length", [1, 2, 4, 5, 16, 17])
+def test_a_chain_is_followed_to_its_end_however_it_falls_between_passes(spark, length):
+    rows = [(n, n - 1 if n else None, n) for n in range(length)]
+    chains = Chains.follow(frame(spark, "node long, next long, label long", rows))
+    assert_rows(chains.ends(), [(n, 0, n) for n in range(length)])
+
+
 def test_team_totals_in_deep_and_looping_hierarchies(spark):
     random = Random(5)
     boss_of = tangled_pointers(random)

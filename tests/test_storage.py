@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,7 +15,7 @@ from curbhouse.plans.export import export_csv
 from curbhouse.schema import CUSTOMERS, LINES, MENU_ITEMS, TABLES
 from curbhouse.scratch import materialize, shared_folder
 from curbhouse.session import overridden_settings
-from curbhouse.sources.csv_files import read_csv
+from curbhouse.sources.csv_files import read_csv, write_csv
 from curbhouse.sources.folders import read_warehouse
 from curbhouse.sources.keyed import KeyedTable
 from tests.support import assert_rows, frame
@@ -122,6 +123,15 @@ def test_an_export_reads_back_unchanged_in_spark_and_in_python(spark, store, awk
         assert_rows(records, [["" if c is None else str(c) for c in row] for row in rows])
 
 
+@pytest.mark.parametrize("line_breaks", ["", "\r\n"])
+def test_every_short_text_survives_a_csv_round_trip(spark, tmp_path, line_breaks):
+    alphabet = 'a ,"\\#\t\x00\x1a\x85\u2028\ufeff' + line_breaks
+    texts = ["".join(chars) for size in (1, 2, 3) for chars in product(alphabet, repeat=size)]
+    rows = [(None, text, text, text, None) for text in texts]
+    write_csv(frame(spark, CUSTOMERS.name, rows), CUSTOMERS, str(tmp_path / "csv"))
+    assert_rows(read_csv(spark, CUSTOMERS, str(tmp_path / "csv")), rows)
+
+
 def test_csv_columns_bind_by_name(spark, tmp_path):
     text = (
         "truck_id,note,loyalty_number,customer_ln,customer_fn,customer_id\r\n"

@@ -59,6 +59,16 @@ def test_a_data_set_around_dirty_trucks_and_menus_is_consistent_as_read_back(spa
         assert_rows(query(spark, awkward), table)
 
 
+def test_a_rehearsal_around_dirty_trucks_and_menus_is_published_whole(spark, store, awkward):
+    summary = queries.generated_data_run(spark, awkward, store.root).collect()
+    assert len(summary) == 25 and all(row.published and row.status == "ok" for row in summary)
+    published = read_warehouse(spark, f"{store.root}/warehouse")
+    stored = {table.name: published[table].count() for table in TABLES}
+    for stage in ("export", "load"):
+        assert {row.object_name: row.amount for row in summary if row.stage == stage} == stored
+    assert_rows(published.orders, queries.gen_orders(spark, awkward))
+
+
 def test_rows_depend_on_the_seed_but_not_on_the_partitioning(spark, request):
     lines = invented(spark, 30).lines.collect()
     assert set(invented(spark, 30, seed=7).lines.collect()) != set(lines)
