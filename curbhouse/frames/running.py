@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from curbhouse.functions.records import named
 from curbhouse.scratch import materialize
 
+_ALL = "_all"
 _SLICE = "_slice"
 _PIECE = "_piece"
 _CARRIED = "_carried"
@@ -35,6 +36,10 @@ def with_preceding(
     null for the first row. Rows that tie in ``order`` follow each other in no particular order.
     With an empty ``group``, all rows form one.
     """
+    if not group:
+        together = rows.withColumn(_ALL, F.lit(0))
+        return with_preceding(together, [_ALL], order, sums=sums, maxima=maxima).drop(_ALL)
+
     sums, maxima = sums or {}, maxima or {}
     aggregates = {name: (F.sum, values) for name, values in sums.items()}
     aggregates |= {name: (F.max, values) for name, values in maxima.items()}
@@ -45,7 +50,8 @@ def with_preceding(
     )
     piece = F.struct(*group, _SLICE).alias(_PIECE)
 
-    # This window sees one row per slice, so it is bounded by the number of shuffle partitions.
+    # This window sees one row per slice of a group, and only the first group of a slice can follow
+    # another slice. So the number of shuffle partitions bounds a window, and the broadcast too.
     earlier_slices = _before(Window.partitionBy(*group).orderBy(_SLICE))
     carried_values = [
         combine(name).over(earlier_slices).alias(name) for name, (combine, _) in aggregates.items()
@@ -65,7 +71,7 @@ def with_preceding(
     carried_in = F.col(_CARRIED)
     return (
         sliced.select(*rows.columns, piece, *named(**within_slice))
-        .join(carried, _PIECE, "left")
+        .join(F.broadcast(carried), _PIECE, "left")
         .select(
             *rows.columns,
             *((F.zeroifnull(name) + F.zeroifnull(carried_in[name])).alias(name) for name in sums),

@@ -192,6 +192,6 @@ def _revise(draft: Draft, name: str, judged: DataFrame, findings: DataFrame) ->
 
 
 def _publish_and_expose(draft: Draft, as_of: date | None) -> Release:
-    release = draft.publish(scope=DROP_SCOPE)
+    release = draft.publish(scope=DROP_SCOPE, is_distinct=True)
     views.expose(release.warehouse(), as_of)
     return release

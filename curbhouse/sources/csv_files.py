@@ -12,6 +12,8 @@ from curbhouse.functions.csv_text import has_unpaired_quote, typed_value
 from curbhouse.paths import SharedPath
 from curbhouse.schema import TABLES, Field, Kind, Table
 from curbhouse.session import run_concurrently
+from curbhouse.sources.deliveries import bind_records, table_columns
+from curbhouse.sources.record_files import read_table_files
 from curbhouse.sources.store import Store
 from curbhouse.warehouse import Warehouse
 
@@ -24,8 +26,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file with line breaks in its values cannot be split among tasks, so no file may grow large.
+# Spark cannot split a file with line breaks in its values. So exports keep their files small,
+# and larger ones from elsewhere are cut into records first.
 MAX_RECORDS_PER_FILE = 2_000_000
+MAX_UNSPLIT_BYTES = 512 << 20
 
 
 def write_csv(rows: DataFrame, table: Table, path: str) -> None:
@@ -41,14 +45,20 @@ def read_csv_text(spark: SparkSession, table: Table, path: str) -> DataFrame:
     Columns bind by exact header name, and extra ones are ignored. An absent column takes its
     default if it has one. All files of a folder must have the same header.
     """
-    # Looking first costs far less than parsing, and lets Spark split files that need no multiLine.
-    spans_lines = not spark.read.text(path).where(has_unpaired_quote(F.col("value"))).isEmpty()
+    # Looking first costs far less than parsing, and tells how the files can be shared among tasks.
+    spans_lines, largest_file = (
+        spark.read.text(path)
+        .agg(F.bool_or(has_unpaired_quote(F.col("value"))), F.max("_metadata.file_size"))
+        .first()
+    )
     text = spark.read.options(
         **_DIALECT, multiLine=spans_lines, enforceSchema=False, unescapedQuoteHandling="RAISE_ERROR"
     ).csv(path)
     absent = [field for field in table.fields if field.name not in text.columns]
     if missing := [field.name for field in absent if field.default is None]:
         raise UnusableSource(f"{path} lacks the columns {', '.join(missing)}")
+    if spans_lines and largest_file > MAX_UNSPLIT_BYTES:
+        return _read_by_records(spark, table, path)
     defaults = {field.name: F.lit(str(field.default)) for field in absent}
     return text.withColumns(defaults).select(table.columns)
 
@@ -82,6 +92,13 @@ def read_csv_warehouse(
     return Warehouse.of(dict(zip(TABLES, frames, strict=True)))
 
 
+def _read_by_records(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    records = bind_records(read_table_files(spark, table, path), [table])
+    complaint = F.concat(F.lit(f"Unreadable record in {path}, on line "), "line_no")
+    is_readable = F.assert_true(F.col("well_formed") & F.col("loadable"), complaint).isNull()
+    return records.where(is_readable).select(table_columns(table))
+
+
 def _typed_or_error(table: Table, field: Field) -> Column:
     text = F.col(field.name)
     if field.kind in (Kind.TEXT, Kind.TIME):

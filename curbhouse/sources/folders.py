@@ -13,7 +13,7 @@ from curbhouse.errors import UnusableSource
 from curbhouse.paths import SharedPath
 from curbhouse.schema import SOURCE_SCHEMAS, TABLES
 from curbhouse.sources.csv_files import read_csv_warehouse
-from curbhouse.sources.drop_files import read_drop_files
+from curbhouse.sources.record_files import read_drop_files
 from curbhouse.sources.store import Store
 from curbhouse.warehouse import Warehouse
 

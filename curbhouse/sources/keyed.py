@@ -21,12 +21,14 @@ class KeyedTable:
     """A table with one row per ``key``, of which an upsert writes only the changed rows.
 
     A read takes the newest row of each key. Once ``max_parts`` upserts have piled up, the next one
-    folds the recent ones into its own, so a key never has more than that many rows.
+    folds the recent ones into its own, so a key never has more than that many rows. Files are
+    sorted by ``sorted_by``, if given, so that a read of a range in that column skips most of them.
     """
 
     name: str
     key: tuple[str, ...]
     columns: str
+    sorted_by: str | None = None
     max_parts: int = 32
 
     @property
@@ -39,7 +41,7 @@ class KeyedTable:
         """The current rows.
 
         ``only`` filters them before their versions are compared, which saves shuffling the rest.
-        It must look only at columns that never change for a key.
+        If it keeps a version of a key, it must keep all newer ones.
         """
         parts = release.folders.get(self.name)
         if not parts:
@@ -61,6 +63,8 @@ class KeyedTable:
             changes = self._newest(versions).withColumn(_RELEASE, stamp)
             if len(folded) == len(draft.folders[self.name]):
                 changes = changes.where(~F.col(_REMOVED))
+        if self.sorted_by:
+            changes = changes.sortWithinPartitions(self.sorted_by)
         draft.append(self.name, changes, instead_of=folded)
 
     def clear(self, draft: Draft) -> None:

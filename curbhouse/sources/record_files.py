@@ -1,4 +1,4 @@
-"""Drops as they land on disk, ``<folder>/<drop_id>/<table>.csv``, as one row per record.
+"""CSV files of any size as one row per record, the form that deliveries are read from.
 
 Spark's CSV reader either cannot see a line break inside quotes, or gives a whole file to one task.
 Here files are read as plain lines, which splits them among tasks. A line lies inside a quoted field
@@ -16,7 +16,7 @@ from curbhouse.frames.basics import join_summary, union_all
 from curbhouse.frames.running import with_preceding
 from curbhouse.functions.csv_text import has_unpaired_quote, is_well_formed
 from curbhouse.functions.records import look_up, named, record
-from curbhouse.schema import TABLES
+from curbhouse.schema import TABLES, Table
 from curbhouse.scratch import materialize
 from curbhouse.sources.deliveries import FILE_KEY
 
@@ -27,12 +27,31 @@ MAX_RECORD_BYTES = 16 << 20
 def read_drop_files(
     spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
-    """The records of all drops, with ``line_no`` being the line on which each begins.
+    """The records of all files ``<folder>/<drop_id>/<table>.csv``, by table name or alias."""
+    try:
+        lines = spark.read.text(f"{folder}/[0-9]*", lineSep="\n", pathGlobFilter="*.csv")
+    except AnalysisException as error:
+        raise UnusableSource(f"{folder} holds no drops") from error
+    names = {f"{name}.csv": table.name for table in TABLES for name in (table.name, table.alias)}
+    drop_id = F.regexp_extract("_metadata.file_path", "/([0-9]+)/[^/]+$", 1).try_cast("long")
+    table_name = look_up("_metadata.file_name", names, "string")
+    return _as_records(_placed(lines, drop_id, table_name), max_record_bytes)
+
+
+def read_table_files(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    """The records of one table's file or folder of files. Each file counts as a drop."""
+    lines = spark.read.text(path, lineSep="\n")
+    file_id = F.xxhash64("_metadata.file_path")
+    return _as_records(_placed(lines, file_id, F.lit(table.name)), MAX_RECORD_BYTES)
+
 
-    A file may go by its table's name or alias. Lines that a stray quote seems to tie together are
-    kept as records of their own, so that sound lines after a broken one are not lost.
+def _as_records(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Records, with ``line_no`` being the line on which each begins.
+
+    Lines that a stray quote seems to tie together are kept as records of their own, so that sound
+    lines after a broken one are not lost.
     """
-    lines = materialize(_number_lines(_read_lines(spark, folder)))
+    lines = materialize(_number_lines(lines))
     tie = [*FILE_KEY, "opened_at"]
     tied = lines.where(F.isnotnull("opened_at"))
     sizes = tied.groupBy(tie).agg(F.sum(F.octet_length("csv_text") + 1).alias("size"))
@@ -44,25 +63,15 @@ def read_drop_files(
     return materialize(records.select(*FILE_KEY, "line_no", text.alias("csv_text")))
 
 
-def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the model tables' files, with a ``position`` that rises through its file."""
-    try:
-        lines = spark.read.text(f"{folder}/[0-9]*", lineSep="\n", pathGlobFilter="*.csv")
-    except AnalysisException as error:
-        raise UnusableSource(f"{folder} holds no drops") from error
-    names = {f"{name}.csv": table.name for table in TABLES for name in (table.name, table.alias)}
-    path = F.col("_metadata.file_path")
+def _placed(lines: DataFrame, drop_id: Column, table_name: Column) -> DataFrame:
+    """The lines of the files that have both names, with a ``position`` that rises through each."""
+    position = record(
+        file=F.col("_metadata.file_name"),
+        split=F.col("_metadata.file_block_start"),
+        row=F.monotonically_increasing_id(),
+    )
     return lines.select(
-        *named(
-            drop_id=F.regexp_extract(path, "/([0-9]+)/[^/]+$", 1).try_cast("long"),
-            table_name=look_up("_metadata.file_name", names, "string"),
-            position=record(
-                file=F.col("_metadata.file_name"),
-                split=F.col("_metadata.file_block_start"),
-                row=F.monotonically_increasing_id(),
-            ),
-            csv_text=F.col("value"),
-        )
+        *named(drop_id=drop_id, table_name=table_name, position=position, csv_text=F.col("value"))
     ).dropna(subset=FILE_KEY)
 
 

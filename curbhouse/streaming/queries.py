@@ -83,7 +83,7 @@ def stream_customer_visits(
     """Customers' visits: runs of orders with no more than half an hour between them."""
     store, pace = Store.at(spark, target), Pace.for_backlog(spark, source, "truck_orders", interval)
     visits.keep_visits(read_stream(spark, source, "truck_orders"), store, pace).awaitTermination()
-    return visits.VISITS.read(store.latest())
+    return visits.customer_visits(store.latest())
 
 
 def stream_quality_monitor(

@@ -8,27 +8,31 @@ with that customer's stored visits, so a late order can still extend a visit or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbhouse.frames.basics import among, union_all
 from curbhouse.functions.dates import clock_seconds, clock_timestamp
 from curbhouse.functions.numbers import total
-from curbhouse.functions.records import named
+from curbhouse.functions.records import any_of, named
 from curbhouse.sources.keyed import KeyedTable
-from curbhouse.sources.store import Draft, Store
+from curbhouse.sources.store import Draft, Release, Store
 from curbhouse.streaming.orders import timed_orders
 from curbhouse.streaming.runner import Pace, keep_current, settle
 
 # An order at most this long after the previous one belongs to the same visit.
 MAX_PAUSE_SECONDS = 30 * 60
 
+_MAX_DAY_RANGES = 8
+
+# The days are stored too because Spark can skip Parquet rows by a date but not by these timestamps.
 VISITS = KeyedTable(
     "visits",
     key=("customer_id", "first_order_at"),
     columns="customer_id long, first_order_at timestamp_ntz, last_order_at timestamp_ntz,"
-    " order_count long, total_points long",
+    " order_count long, total_points long, first_day date, last_day date",
+    sorted_by="first_day",
 )
 
 
@@ -38,11 +42,41 @@ def keep_visits(orders: DataFrame, store: Store, pace: Pace) -> StreamingQuery:
     return keep_current(arrivals, store, _add_orders, pace)
 
 
+def customer_visits(release: Release) -> DataFrame:
+    """The stored visits."""
+    return VISITS.read(release).drop("first_day", "last_day")
+
+
 def _add_orders(draft: Draft, orders: DataFrame) -> None:
-    fragments = settle(draft, "new_fragments", _fragments(orders))
-    stored = VISITS.read(draft, among(fragments, "customer_id"))
-    pieces = union_all([stored, fragments.withColumn("is_new", F.lit(True))])
-    VISITS.upsert(draft, _changed_visits(pieces), removed=F.col("is_absorbed"))
+    fragments = settle(draft, "new_fragments", _with_days(_fragments(orders)))
+
+    def affected(visits: DataFrame) -> DataFrame:
+        return visits.where(_is_near(fragments)).transform(among(fragments, "customer_id"))
+
+    pieces = union_all([VISITS.read(draft, affected), fragments.withColumn("is_new", F.lit(True))])
+    VISITS.upsert(draft, _with_days(_changed_visits(pieces)), removed=F.col("is_absorbed"))
+
+
+def _with_days(visits: DataFrame) -> DataFrame:
+    days = {f"{end}_day": F.col(f"{end}_order_at").cast("date") for end in ("first", "last")}
+    return visits.withColumns(days)
+
+
+def _is_near(fragments: DataFrame) -> Column:
+    """Whether a visit comes within a day of the fragments. As visits only grow, it then stays so.
+
+    Each year gets its own range of days, so that a till with a reset clock does not stretch one
+    range over the whole history. If there are too many years, the oldest share one.
+    """
+    days = [F.min(F.unix_date("first_day")) - 1, F.max(F.unix_date("last_day")) + 1]
+    ranges = sorted(row[1:] for row in fragments.groupBy(F.year("first_day")).agg(*days).collect())
+    if oldest := ranges[: 1 - _MAX_DAY_RANGES]:
+        ranges = [(oldest[0][0], oldest[-1][1]), *ranges[len(oldest) :]]
+    return any_of(
+        (F.col("last_day") >= F.date_from_unix_date(F.lit(first)))
+        & (F.col("first_day") <= F.date_from_unix_date(F.lit(last)))
+        for first, last in ranges
+    )
 
 
 def _fragments(orders: DataFrame) -> DataFrame:

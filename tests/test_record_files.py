@@ -6,8 +6,8 @@ import pytest
 
 from curbhouse.errors import UnusableSource
 from curbhouse.session import overridden_settings
-from curbhouse.sources.drop_files import read_drop_files
 from curbhouse.sources.queries import csv_empty_as_null
+from curbhouse.sources.record_files import read_drop_files
 from tests.awkward import TEXTS, drop_records
 from tests.support import assert_rows
 

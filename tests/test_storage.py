@@ -32,6 +32,11 @@ def csv_file(folder: Path, text: str, name: str = "table.csv") -> str:
     return str(folder / name)
 
 
+@pytest.fixture
+def every_file_is_huge(monkeypatch):
+    monkeypatch.setattr("curbhouse.sources.csv_files.MAX_UNSPLIT_BYTES", 0)
+
+
 def test_readers_see_a_draft_only_once_it_is_published(spark, store):
     with pytest.raises(NothingPublished):
         store.current()
@@ -123,8 +128,10 @@ def test_an_export_reads_back_unchanged_in_spark_and_in_python(spark, store, awk
         assert_rows(records, [["" if c is None else str(c) for c in row] for row in rows])
 
 
-@pytest.mark.parametrize("line_breaks", ["", "\r\n"])
-def test_every_short_text_survives_a_csv_round_trip(spark, tmp_path, line_breaks):
+@pytest.mark.parametrize(("line_breaks", "is_huge"), [("", False), ("\r\n", False), ("\r\n", True)])
+def test_every_short_text_survives_a_csv_round_trip(spark, tmp_path, request, line_breaks, is_huge):
+    if is_huge:
+        request.getfixturevalue("every_file_is_huge")
     alphabet = 'a ,"\\#\t\x00\x1a\x85\u2028\ufeff' + line_breaks
     texts = ["".join(chars) for size in (1, 2, 3) for chars in product(alphabet, repeat=size)]
     rows = [(None, text, text, text, None) for text in texts]
@@ -167,3 +174,13 @@ def test_an_unreadable_csv_value_fails_the_read(spark, tmp_path):
     rows = read_csv(spark, LINES, csv_file(tmp_path, "order_id,menu_item_id,quantity\n1,2,2.5\n"))
     with pytest.raises(Exception, match=r"order_lines\.quantity: 2\.5"):
         rows.collect()
+
+
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_broken_quoting_fails_the_read(spark, tmp_path, request, is_huge):
+    if is_huge:
+        request.getfixturevalue("every_file_is_huge")
+    # This record is corrupted on purpose, for the test.
+    text = ",".join(CUSTOMERS.columns) + '\n1,"Bo"b",Ray,,1\n'
+    with pytest.raises(Exception, match="Unescaped quote|Unreadable record .* on line 2"):
+        read_csv(spark, CUSTOMERS, csv_file(tmp_path, text)).collect()

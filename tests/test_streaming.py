@@ -86,13 +86,23 @@ def test_a_late_order_joins_two_visits_across_midnight_in_a_running_stream(spark
     stream = visits.keep_visits(orders, store, Pace(interval="1 second", state_partitions=2))
     try:
         stream.processAllAvailable()
-        assert visits.VISITS.read(store.current()).count() == 2
+        assert visits.customer_visits(store.current()).count() == 2
         add_files(tmp_path, truck_orders=[order_at(3, "2025-05-02", "00:00:00"), apart[0]])
         stream.processAllAvailable()
     finally:
         stream.stop()
     assert_rows(
-        visits.VISITS.read(store.current()),
+        visits.customer_visits(store.current()),
         [(7, datetime(2025, 5, 1, 23, 30), datetime(2025, 5, 2, 0, 30), 3, 3)],
     )
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_visits_are_found_again_in_every_year_of_a_scattered_batch(spark, tmp_path, store):
+    years = range(1990, 2010)
+    eves = [order_at(year, f"{year}-12-31", "23:50:00") for year in years]
+    source = source_folder(tmp_path, truck_orders=eves)
+    queries.stream_customer_visits(spark, source, store.root)
+    add_files(tmp_path, truck_orders=[order_at(-y, f"{y + 1}-01-01", "00:10:00") for y in years])
+    found = queries.stream_customer_visits(spark, source, store.root)
+    assert_rows(found.select("order_count"), [(2,)] * len(years))
