@@ -50,17 +50,18 @@ def join_summary(
 
 
 def among(wanted: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
-    """A filter for the rows whose value in ``column`` also occurs in ``wanted``."""
-    return lambda rows: rows.join(wanted.select(column), column, "left_semi")
+    """A filter for the rows whose value in ``column`` also occurs in ``wanted``, however often."""
+    return lambda rows: join_summary(rows, wanted.select(column).distinct(), column, "left_semi")
 
 
 def among_ids(wanted: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
-    """:func:`among` for ids that rise with time. ``wanted`` should be cheap to read.
+    """:func:`among` for ids that rise with time, each of which ``wanted`` holds once.
 
-    Their range reaches the scan as a plain filter, so a few recent ids read only recent files.
+    Their range is found first and reaches the scan as a plain filter, so a few recent ids read only
+    recent files. ``wanted`` should be cheap to read.
     """
-    lowest, highest = wanted.agg(F.min(column), F.max(column)).first()
-    return lambda rows: among(wanted, column)(rows.where(F.col(column).between(lowest, highest)))
+    in_range = F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first())
+    return lambda rows: rows.where(in_range).join(wanted, column, "left_semi")
 
 
 def median_per_group(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:

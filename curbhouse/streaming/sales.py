@@ -73,7 +73,8 @@ def keep_leaderboard(
         listed = warehouse.menu_items.select("menu_item_id", "truck_id")
         changed = settle(draft, "changed_totals", batch).join(listed, "menu_item_id")
         ITEM_TOTALS.upsert(draft, changed)
-        menus = ITEM_TOTALS.read(draft, among(changed, "truck_id"))
+        # If the filter left them partitioned by truck, each menu would be ranked in a single task.
+        menus = ITEM_TOTALS.read(draft, among(changed, "truck_id")).hint("rebalance")
         leaders = top_per_group(menus, ["truck_id"], [F.desc("qty"), "menu_item_id"], places)
         LEADERBOARD.upsert(draft, facts.known_trucks_only(leaders, warehouse))
 
