@@ -27,7 +27,7 @@ FEATURES = ("days_since_order", "days_known", "past_orders", "year_orders", "qua
 
 # The partitioning follows the data and not the cluster, so that every cluster fits the same model.
 _EXAMPLES_PER_PARTITION = 250_000
-_MIN_PARTITIONS = 8
+_MIN_PARTITIONS = 4
 
 
 def customer_return_chances(warehouse: Warehouse, cutoff: date) -> DataFrame:
