@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from curbhouse.paths import SharedPath
-from curbhouse.session import is_local
+from curbhouse.session import is_local, shuffle_partitions
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,6 +36,22 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_in_buckets(frame: DataFrame, key: str) -> DataFrame:
+    """:func:`materialize` for bulky rows that are then grouped by ``key`` without a shuffle.
+
+    Spark writes buckets only through its catalog. The entry is dropped again at once, which leaves
+    the files and the frame that reads them intact.
+    """
+    spark = frame.sparkSession
+    name = f"curbhouse_scratch_{uuid4().hex}"
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer = frame.write.bucketBy(min(shuffle_partitions(spark), most_buckets), key)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"), compression="zstd")
+    written = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return written
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session can do without."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -43,6 +43,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts this session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overridden_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a block, then put the earlier ones back."""
