@@ -2,13 +2,12 @@
 
 The kernel is that of Lodhi et al., "Text classification using string kernels" (2002): two words are
 alike if they hold the same three letters in the same order, and every letter that is skipped on the
-way makes such a match count less. Its cosine is raised to a power. The kernel between two sentences
-is the sum over their pairs of words.
+way makes such a match count less. Its cosine is raised to a power.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations
@@ -29,7 +28,7 @@ _NEWTON_STEPS = 30
 
 @dataclass
 class Landmarks:
-    """The words against which the kernel is evaluated, in place of all training sentences."""
+    """The words against which the kernel is evaluated, in place of all training examples."""
 
     words: list[str]
 
@@ -51,21 +50,20 @@ class Landmarks:
         return np.concatenate([np.empty((0, len(self.words))), *self.kernel_rows(words)])
 
     def fit(
-        self, sentences: list[list[str]], is_positive: np.ndarray, cost: float
+        self, positives: Mapping[str, float], negatives: Mapping[str, float], cost: float
     ) -> tuple[np.ndarray, float]:
-        """A coefficient for each landmark, and the bias, of a machine that separates sentences.
+        """A coefficient for each landmark, and the bias, of a machine for these weighted words.
 
         By the Nyström method, whitening with the landmarks' own kernel matrix turns kernel values
         into features on which a linear machine is the kernel machine.
         """
         values, vectors = np.linalg.eigh(self.kernel(self.words))
         whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-        lengths = np.fromiter(map(len, sentences), int)
-        features = np.ones((len(sentences), whitening.shape[1] + 1), np.float32)
-        for part in slices(lengths, 2048):
-            by_word = self.kernel([word for sentence in sentences[part] for word in sentence])
-            features[part, 1:] = np.add.reduceat(by_word, offsets_of(lengths[part])[:-1]) @ whitening
-        weights = _linear_machine(features, np.where(is_positive, 1, -1).astype(np.float32), cost)
+        rows = self.kernel_rows([*positives, *negatives])
+        with_bias = [np.insert(row @ whitening, 0, 1, axis=1).astype(np.float32) for row in rows]
+        signs = np.repeat(np.float32([1, -1]), [len(positives), len(negatives)])
+        costs = cost * np.float32([*positives.values(), *negatives.values()])
+        weights = _linear_machine(np.concatenate(with_bias), signs, costs)
         return whitening @ weights[1:], float(weights[0])
 
     @cached_property
@@ -98,21 +96,21 @@ def _unit_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return owners, keys & feature_mask, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
 
 
-def _linear_machine(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
-    """Minimize the squared norm plus ``cost`` times the squared hinge losses, by Newton steps."""
+def _linear_machine(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Minimize the squared norm plus the squared hinge losses times their costs, by Newton steps."""
 
     def objective(weights: np.ndarray) -> float:
-        losses = np.maximum(1 - signs * (features @ weights), 0)
-        return weights @ weights + cost * (losses @ losses)
+        return weights @ weights + costs @ np.maximum(1 - signs * (features @ weights), 0) ** 2
 
     weights = np.zeros(features.shape[1], np.float32)
-    ridge = np.eye(len(weights)) / cost
     for _ in range(_NEWTON_STEPS):
         is_support = signs * (features @ weights) < 1
-        support = features[is_support]
-        target = np.linalg.solve(support.T @ support + ridge, support.T @ signs[is_support])
+        scales = np.sqrt(costs[is_support])
+        support = features[is_support] * scales[:, None]
+        curvature = support.T @ support + np.eye(len(weights))
+        target = np.linalg.solve(curvature, support.T @ (signs[is_support] * scales))
         step = target.astype(np.float32) - weights
-        improved = min((weights + step / 2**halvings for halvings in range(6)), key=objective)
+        improved = min((weights + step / 2**halvings for halvings in range(8)), key=objective)
         if objective(improved) >= objective(weights) * (1 - 1e-4):
             break
         weights = improved

@@ -1,10 +1,13 @@
 """Toxicity scores from a string-kernel support vector machine over sentences.
 
-A document is as toxic as its worst sentence. Labels may belong to single sentences or to whole
-documents, where most sentences of a toxic one are harmless. So training follows Andrews et al.,
-"Support vector machines for multiple-instance learning" (2002): in each pass, Spark finds the worst
-sentence of every labelled text under the current machine. Those of toxic texts are the positive
-examples, those of clean texts join the negative ones, and their worst words are the next landmarks.
+A sentence counts by its worst word, and a document by its worst sentence, so harmless text cannot
+dilute an insult. That is the multiple-instance machine of Andrews et al., "Support vector machines
+for multiple-instance learning" (2002), in which that word is the sentence's witness.
+
+Labels may belong to single sentences or to whole documents. All sentences of a clean text are
+clean. Of a toxic text, only the few with the most telling words are labelled toxic. Spark finds
+those, and in each pass also the clean words that the machine so far takes for the worst. The two
+kinds supply the landmarks.
 
 The kernel sees through inserted and dropped letters. Other characters within a word are ignored,
 and a word that is spelled out as single letters is read as one.
@@ -12,117 +15,108 @@ and a word that is spelled out as single letters is read as one.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbhouse.frames.basics import join_summary, top_per_group
-from curbhouse.llm.arrays import as_strings, changes, list_array, owners_of, ranges
+from curbhouse.frames.basics import top_per_group
+from curbhouse.functions.records import named
+from curbhouse.llm.arrays import as_strings, changes, list_array, owners_of
 from curbhouse.llm.string_kernel import Landmarks
 from curbhouse.llm.training import sample_per_label
 from curbhouse.llm.words import WordMemo, Words
-from curbhouse.llm.workers import ship_library, slices, text_function, text_sizes
+from curbhouse.llm.workers import text_function
 from curbhouse.scratch import materialize
 
-# Longer runs of words or characters are read as several sentences or words.
-MAX_SENTENCE_WORDS = 24
+# A longer run of characters is read as several words.
 MAX_WORD_LENGTH = 64
 MIN_SPELLED_OUT_LETTERS = 4
 
 # A sentence on the machine's margin scores 0.95 or 0.05.
 _SCORE_SLOPE = 3.0
-_SUSPECTS_PER_TEXT = 3
+_SENTENCE_END = r"(?<=[.!?])\s+|\n"
+_TOXIC_SENTENCES_PER_TEXT = 3
+_CLEAN_WORDS_PER_PASS = 3000
 
 
 @dataclass
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its kernel with the landmarks times ``coefficients``."""
+    """A word's margin is ``bias`` plus its kernel with the landmarks times ``coefficients``."""
 
     landmarks: list[str]
     coefficients: np.ndarray
     bias: float
 
     def score(self, texts: pa.Array) -> pa.Array:
-        words, starts, owners = _sentences(texts)
-        sums = np.add.reduceat(self._word_margins(words), starts)
-        worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, owners, sums + self.bias)
+        words = _words(texts)
+        margins = self._remembered_margins(words.distinct).to_numpy()[words.codes]
+        worst, has_words = np.full(len(texts), -np.inf), words.counts > 0
+        worst[has_words] = np.maximum.reduceat(margins, words.offsets[:-1][has_words])
         return pa.array((1 + np.tanh(_SCORE_SLOPE * worst / 2)) / 2)
 
-    def worst_sentence(self, texts: pa.Array) -> pa.Array:
-        """The words of each text's worst sentence, the worst word first."""
-        words, starts, owners = _sentences(texts)
-        margins = self._word_margins(words)
-        ranked = np.lexsort((-np.add.reduceat(margins, starts), owners))
-        worst = ranked[changes(owners[ranked])]
-        lengths = np.zeros(len(texts), int)
-        lengths[owners[worst]] = np.diff(starts, append=len(margins))[worst]
-        places = ranges(starts[worst], lengths[owners[worst]])
-        places = places[np.lexsort((-margins[places], owners_of(lengths)))]
-        return list_array(lengths, words.distinct.take(words.codes[places]))
-
-    def _word_margins(self, words: Words) -> np.ndarray:
-        return self._margin_of_words(words.distinct).to_numpy()[words.codes]
+    def margins(self, words: pa.Array) -> pa.Array:
+        """Rounded, so that the order of additions in a batch never shows."""
+        sums = [rows @ self.coefficients for rows in self._kernel.kernel_rows(as_strings(words))]
+        return pa.array((np.concatenate([np.empty(0), *sums]) + self.bias).round(9))
 
     @cached_property
-    def _margin_of_words(self) -> WordMemo:
-        landmarks, coefficients = Landmarks(self.landmarks), self.coefficients
-
-        def margins(words: pa.Array) -> pa.Array:
-            parts = [rows @ coefficients for rows in landmarks.kernel_rows(as_strings(words))]
-            return pa.array(np.concatenate([np.empty(0), *parts]).round(9))
+    def _kernel(self) -> Landmarks:
+        return Landmarks(self.landmarks)
 
-        return WordMemo(margins)
+    @cached_property
+    def _remembered_margins(self) -> WordMemo:
+        return WordMemo(self.margins)
 
 
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
-    sample_size: int = 3000,
+    sample_size: int = 6000,
     landmarks: int = 512,
     passes: int = 3,
-    cost: float = 10.0,
+    cost: float = 3.0,
 ) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     At most ``sample_size`` texts of each label are used, and copies count once. A document with
-    both labels is toxic. Without texts of both kinds, the model finds nothing toxic.
+    both labels is toxic. If no word tells the two kinds apart, the model finds nothing toxic.
     """
     spark = documents.sparkSession
-    ship_library(spark)
-    verdicts = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic"))
-    chosen = sample_per_label(verdicts.dropna(), "toxic", "doc_id", sample_size)
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    texts = texts.select("toxic", F.ifnull("text", F.lit("")).alias("text")).distinct()
-    sample = materialize(texts.repartition(spark.sparkContext.defaultParallelism))
-
-    suspects = _suspects(sample, landmarks // 2)
-    model = ToxicityModel(list(suspects), np.array(list(suspects.values()), float), 0.0)
-    clean: Counter[tuple[str, ...]] = Counter()
+    sample = _labelled_sample(documents, labels, sample_size)
+    vocabulary = materialize(
+        sample.select("toxic", F.explode(_distinct_words(sample, "text")).alias("word"))
+        .groupBy("word")
+        .agg(*named(in_toxic=F.count_if("toxic"), in_clean=F.count_if(~F.col("toxic"))))
+    )
+    insults = _witnesses(sample, vocabulary)
+    if not insults:
+        return ToxicityModel([], np.empty(0), -1.0)
+
+    commonest = list(insults)[: landmarks // 2]
+    toxic = insults | _disguises({word: insults[word] for word in commonest})
+    model, clean = ToxicityModel(commonest, np.ones(len(commonest)), 0.0), {}
+    lookalikes: list[str] = []
     for _ in range(passes):
-        worst = text_function(spark, model, ToxicityModel.worst_sentence, "array<string>")
-        found = sample.select("toxic", worst("text").alias("words")).collect()
-        toxic = Counter(tuple(row.words) for row in found if row.words and row.toxic)
-        clean += Counter(tuple(row.words) for row in found if row.words and not row.toxic)
-        if not toxic or not clean:
-            return ToxicityModel([], np.empty(0), -1.0)
-        words = sorted({*_worst_words(toxic, landmarks // 2), *_worst_words(clean, landmarks // 2)})
-        is_toxic = np.arange(len(toxic) + len(clean)) < len(toxic)
-        model = ToxicityModel(words, *Landmarks(words).fit(sorted(toxic) + sorted(clean), is_toxic, cost))
+        margin = text_function(spark, model, ToxicityModel.margins, "double")("word")
+        clean_words = vocabulary.where(F.col("in_clean") > 0).withColumn("margin", margin)
+        worst = clean_words.orderBy(F.desc("margin"), "word").head(_CLEAN_WORDS_PER_PASS)
+        clean |= {row.word: np.sqrt(row.in_clean) for row in worst}
+        unused = [row.word for row in worst if row.word not in model.landmarks]
+        lookalikes += unused[: landmarks // 2 // passes]
+        kernel = Landmarks(commonest + lookalikes)
+        model = ToxicityModel(kernel.words, *kernel.fit(toxic, clean, cost))
     return model
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1, and ``predicted``: 1 if that is at least 0.5, else 0.
 
-    Only ``text`` is read, whole, and every row is kept. A null text, or one without words, scores 0.
+    Only ``text`` is read, whole, and every row is kept. A null or blank text scores 0.
     """
     score = _score(documents, model)
     return documents.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
@@ -137,70 +131,87 @@ def _score(documents: DataFrame, model: ToxicityModel) -> Column:
     return text_function(documents.sparkSession, model, ToxicityModel.score, "double")("text")
 
 
-def _suspects(sample: DataFrame, count: int) -> dict[str, float]:
-    """The words to start from, with the evidence that each belongs to toxic texts.
+def _labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    verdicts = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic"))
+    chosen = sample_per_label(verdicts.dropna(), "toxic", "doc_id", size)
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return materialize(texts.select("toxic", "text").distinct())
 
-    Each toxic text names only its few most telling words, so that the many rare words of a group of
-    near copies cannot crowd out the insults.
-    """
 
-    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in map(batch.__getitem__, slices(text_sizes(batch["text"]))):
-                words, _, _ = _sentences(rows["text"])
-                listed = list_array(words.counts, words.distinct.take(words.codes))
-                yield rows.drop_columns("text").append_column("words", listed)
-
-    uses = (
-        sample.select(F.xxhash64("text").alias("text_key"), "toxic", "text")
-        .mapInArrow(list_words, "text_key long, toxic boolean, words array<string>")
-        .select("text_key", "toxic", F.explode(F.array_distinct("words")).alias("word"))
-    )
+def _witnesses(sample: DataFrame, vocabulary: DataFrame) -> dict[str, float]:
+    """The witnesses of the toxic sentences, commonest first, and in how many texts each is one.
+
+    A word is telling if, with some doubt for rare ones, the texts that hold it are nearer to being
+    all toxic than to the usual share. A word that only ever follows one and the same more telling
+    word is no witness; such are the rare words of a group of near copies.
+    """
     share = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    toxic, texts = F.count_if("toxic"), F.count("*")
-    evidence = (toxic + 2 * share) / (texts + 2) - share
-    telling = uses.groupBy("word").agg(evidence.alias("evidence")).where(F.col("evidence") > 0)
-    by_evidence = [F.desc("evidence"), "word"]
-    named = top_per_group(
-        join_summary(uses.where("toxic"), telling, "word"),
-        ["text_key"],
-        by_evidence,
-        _SUSPECTS_PER_TEXT,
+    evidence = (F.col("in_toxic") + 2 * share) / (F.col("in_toxic") + F.col("in_clean") + 2)
+    telling = vocabulary.select("word", evidence.alias("evidence")).where(
+        F.col("evidence") > share + 0.45 * (1 - share)
+    )
+    sentences = sample.where("toxic").select(
+        F.xxhash64("text").alias("text_key"),
+        F.posexplode(F.split("text", _SENTENCE_END)).alias("sentence_no", "sentence"),
+    )
+    words = F.explode(_distinct_words(sentences, "sentence")).alias("word")
+    candidates = (
+        sentences.select("text_key", "sentence_no", words)
+        .join(telling, "word")
+        .groupBy("text_key", "sentence_no")
+        .agg(F.max(F.struct("evidence", "word")).alias("witness"))
+        .select("text_key", "witness.*")
+        .distinct()
     )
-    return dict(named.select("word", "evidence").distinct().orderBy(*by_evidence).head(count))
+    order = [F.desc("evidence"), F.desc("word")]
+    leader = F.first("word").over(Window.partitionBy("text_key").orderBy(*order))
+    witnesses = (
+        top_per_group(candidates, ["text_key"], order, _TOXIC_SENTENCES_PER_TEXT)
+        .withColumn("leader", leader)
+        .groupBy("word")
+        .agg(
+            F.count("*").alias("texts"),
+            ((F.min("place") == 1) | (F.min("leader") != F.max("leader"))).alias("stands_alone"),
+        )
+        .where("stands_alone")
+    )
+    found = witnesses.select("word", "texts").collect()
+    return dict(sorted(found, key=lambda row: (-row.texts, row.word)))
+
+
+def _disguises(insults: dict[str, float]) -> dict[str, float]:
+    """Each insult with a foreign character at each inner place, so that the margin allows for it."""
+    return {
+        f"{word[:place]}*{word[place:]}": min(texts / 8, 2)
+        for word, texts in insults.items()
+        for place in range(1, len(word))
+    }
+
 
+def _distinct_words(rows: DataFrame, column: str) -> Column:
+    def listed(_: None, texts: pa.Array) -> pa.Array:
+        words = _words(texts)
+        return list_array(words.counts, words.distinct.take(words.codes))
 
-def _worst_words(sentences: Counter[tuple[str, ...]], count: int) -> list[str]:
-    """The words that are most often the worst of their sentence."""
-    votes = Counter(sentence[0] for sentence in sentences.elements())
-    return sorted(votes, key=lambda word: (-votes[word], word))[:count]
+    return F.array_distinct(text_function(rows.sparkSession, None, listed, "array<string>")(column))
 
 
-def _sentences(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Lower-case words of only letters, the first word of each sentence, and its text."""
+def _words(texts: pa.Array) -> Words:
+    """Lower-case words of only letters. A spelled-out word takes the place of its first letter."""
     tokens = Words.of(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
     if pc.utf8_length(tokens.distinct).to_numpy().max(initial=0) > MAX_WORD_LENGTH:
-        return _sentences(pc.replace_substring_regex(texts, rf"\S{{{MAX_WORD_LENGTH}}}", r"\0 "))
+        return _words(pc.replace_substring_regex(texts, rf"\S{{{MAX_WORD_LENGTH}}}", r"\0 "))
 
     letters = pc.replace_substring_regex(tokens.distinct, r"[^\pL\pM]+", "")
     is_single = (pc.utf8_length(letters).to_numpy() == 1)[tokens.codes]
-    owners = owners_of(tokens.counts)
-    runs = np.flatnonzero(changes(is_single, owners))
-    ends = np.append(runs, len(owners))[1:]
-    is_spelled = is_single[runs] & (ends - runs >= MIN_SPELLED_OUT_LETTERS)
-    spelled = [
-        "".join(as_strings(letters.take(tokens.codes[start:end])))
-        for start, end in zip(runs[is_spelled], ends[is_spelled])
-    ]
-    codes = tokens.codes.copy()
-    codes[runs[is_spelled]] = len(letters) + np.arange(len(spelled))
+    starts = np.flatnonzero(changes(is_single, owners_of(tokens.counts)))
+    ends = np.append(starts, len(is_single))[1:]
+    is_spelled = is_single[starts] & (ends - starts >= MIN_SPELLED_OUT_LETTERS)
+    codes, spelled = tokens.codes.copy(), []
+    for start, end in zip(starts[is_spelled], ends[is_spelled]):
+        for first in range(start, end, MAX_WORD_LENGTH):
+            codes[first] = len(letters) + len(spelled)
+            run = tokens.codes[first : min(first + MAX_WORD_LENGTH, end)]
+            spelled.append("".join(as_strings(letters.take(run))))
     merged = pa.concat_arrays([letters, pa.array(spelled, letters.type)]).dictionary_encode()
-    words = Words(merged.dictionary, merged.indices.to_numpy()[codes], tokens.offsets)
-
-    is_last = pc.match_substring_regex(tokens.distinct, "[.!?]$").to_numpy(zero_copy_only=False)
-    is_first = changes(owners)
-    is_first[1:] |= is_last[tokens.codes[:-1]]
-    firsts = np.flatnonzero(is_first)
-    pieces = -(-np.diff(firsts, append=len(owners)) // MAX_SENTENCE_WORDS)
-    starts = np.repeat(firsts, pieces) + MAX_SENTENCE_WORDS * ranges(0 * firsts, pieces)
-    return words, starts, owners[starts]
+    return Words(merged.dictionary, merged.indices.to_numpy()[codes], tokens.offsets)
