@@ -1,81 +1,120 @@
 """Joining every word or shingle of a corpus to a table over the corpus, without a row for each.
 
-The texts are stored in blocks of a few megabytes, and the keys are hashed to shards. A block asks
-each shard about its distinct keys in one packed row, the shard answers all blocks, and the block
-puts the answers back by position. So the text is never shuffled, and a key that occurs everywhere
-reaches its shard only once per block.
+The texts are stored in blocks of some megabytes, and the keys are hashed to as many shards. A block
+asks each shard about its distinct keys in one packed row, the shard answers all blocks, and the
+block puts the answers back by position. So the text is never shuffled.
+
+With very many blocks those rows would become tiny, and a key that occurs everywhere would flood its
+shard. So nobody exchanges rows with more than about ``fan_out`` others. Where that does not reach
+all shards, relays in between merge the questions of a group of blocks and ask on their behalf.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 from math import ceil
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbhouse.llm import messages
+from curbhouse.llm.arrays import mix
+from curbhouse.llm.messages import MESSAGES, Keys
 from curbhouse.llm.workers import ship_library, text_sizes
 from curbhouse.scratch import materialize_in_buckets
 
-Message = tuple[np.ndarray, ...]
+Parsed = TypeVar("Parsed")
+
 
-BLOCK_BYTES = 8 << 20
+@dataclass(frozen=True)
+class BlockSizes:
+    """These change no result. A task needs about fifteen times ``text_bytes`` of memory.
 
-_MESSAGES = "block long, shard long, message array<binary>"
+    Each block is a file, so give a very large corpus the largest blocks that its workers can hold.
+    """
+
+    text_bytes: int = 8 << 20
+    fan_out: int = 1024
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Stored ``rows`` with their ``block``, and as many shards as they would fill blocks."""
+    """Stored ``rows`` with their ``block``. Keys are dealt ``steps`` times, ``spread`` ways."""
 
     rows: DataFrame
     row_count: int
-    shards: int
+    spread: int
+    steps: int
 
-    def consult(
+    def look_up(
         self,
-        ask: Callable[[pa.Array, int], dict[int, Message]],
-        answer: Callable[[list[Message]], list[Message]],
-        conclude: Callable[[pa.RecordBatch, int, list[Message]], pa.Table],
-        schema: str | StructType,
+        parse: Callable[[pa.Array], tuple[Parsed, Keys]],
+        resolve: Callable[[Keys], pa.Array],
+        conclude: Callable[[pa.RecordBatch, Parsed, pa.Array], pa.Table],
+        schema: StructType,
     ) -> DataFrame:
-        """The rows that the blocks make of the shards' answers.
+        """The rows that the blocks make of the values of their keys.
 
-        ``ask`` gets a block's texts and the number of shards, and returns a question per shard.
-        ``answer`` gets all questions to one shard and answers each. ``conclude`` gets the block's
-        rows, the number of shards and its answers, in the order of the shards.
+        ``parse`` reads a block's texts and names their distinct keys. ``resolve`` sees each key of
+        the corpus once, with its counts added up, and gives it a value. ``conclude`` gets a block's
+        rows, what was parsed from them, and the values in the order of its keys.
         """
-        shards = self.shards
-
-        def pose(block: pa.Table) -> pa.Table:
-            questions = ask(block["text"].combine_chunks(), shards)
-            senders = [block["block"][0].as_py()] * len(questions)
-            return _message_table(senders, list(questions), list(questions.values()))
+        spread, groups = self.spread, self.spread ** (self.steps - 1)
 
-        def reply(questions: pa.Table) -> pa.Table:
-            answers = answer(_messages(questions))
-            return _message_table(questions["block"], questions["shard"], answers)
+        def ask(block: pa.Table) -> pa.Table:
+            _, keys = parse(block["text"].combine_chunks())
+            sender = block["block"][0].as_py()
+            group = int(mix(np.uint64([sender]))[0]) % groups
+            return messages.questions(keys, sender, group * spread, spread)
 
         def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
             (rows,) = block.combine_chunks().to_batches()
-            return conclude(rows, shards, _messages(answers.sort_by("shard")))
+            parsed, keys = parse(rows["text"])
+            values = messages.values(keys, answers, spread) if len(answers) else resolve(keys)
+            return conclude(rows, parsed, values)
+
+        questions = self.rows.select("block", "text").groupBy("block").applyInArrow(ask, MESSAGES)
+        answers = self._answers(questions, resolve, step=1).groupBy("sender")
+        return self.rows.groupBy("block").cogroup(answers).applyInArrow(receive, schema)
+
+    def _answers(
+        self, questions: DataFrame, resolve: Callable[[Keys], pa.Array], step: int
+    ) -> DataFrame:
+        """A receiver of this step serves one group of blocks, for one range of the hashes.
+
+        Its number has a digit for each step. The last ``step`` digits are the range and the others
+        the group, so each step narrows the range and widens the group.
+        """
+        finer_ranges = self.spread ** (step + 1)
+
+        def reply(asked: pa.Table) -> pa.Table:
+            return messages.answers(asked, resolve)
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            relay = asked["receiver"][0].as_py()
+            first_receiver = relay - relay % finer_ranges
+            return messages.questions(messages.merged(asked), relay, first_receiver, finer_ranges)
+
+        def pass_back(asked: pa.Table, told: pa.Table) -> pa.Table:
+            return messages.answers(asked, lambda keys: messages.values(keys, told, finer_ranges))
 
-        questions = self.rows.select("block", "text").groupBy("block").applyInArrow(pose, _MESSAGES)
-        answers = questions.groupBy("shard").applyInArrow(reply, _MESSAGES)
-        return self.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-            receive, schema
-        )
+        received = questions.groupBy("receiver")
+        if step == self.steps:
+            return received.applyInArrow(reply, MESSAGES)
+        onward = self._answers(received.applyInArrow(pass_on, MESSAGES), resolve, step + 1)
+        return received.cogroup(onward.groupBy("sender")).applyInArrow(pass_back, MESSAGES)
 
 
 def store_in_blocks(
     rows: DataFrame,
-    block_bytes: int = BLOCK_BYTES,
+    sizes: BlockSizes,
     prepare: Callable[[pa.Array], pa.Array] = lambda texts: texts,
 ) -> Blocks:
     """Cut each partition of rows with a non-null ``text`` into blocks, and write them down.
@@ -87,55 +126,16 @@ def store_in_blocks(
         first_block, passed = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             texts = prepare(batch["text"])
-            sizes = text_sizes(texts)
-            blocks = first_block + (passed + np.cumsum(sizes) - sizes) // block_bytes
-            passed += sizes.sum()
+            lengths = text_sizes(texts)
+            blocks = first_block + (passed + np.cumsum(lengths) - lengths) // sizes.text_bytes
+            passed += lengths.sum()
             batch = batch.set_column(batch.schema.get_field_index("text"), "text", texts)
-            yield batch.append_column("size", sizes).append_column("block", blocks)
+            yield batch.append_column("size", lengths).append_column("block", blocks)
 
     ship_library(rows.sparkSession)
     schema = StructType(list(rows.schema)).add("size", "long").add("block", "long")
     stored = materialize_in_buckets(rows.mapInArrow(number, schema.toNullable()), "block")
     row_count, size = stored.agg(F.count("*"), F.sum("size")).first()
-    return Blocks(stored.drop("size"), row_count, ceil((size or 1) / block_bytes))
-
-
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each 64-bit hash. It never falls as the hash rises."""
-    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-
-
-def runs_by_shard(sorted_shards: np.ndarray) -> dict[int, slice]:
-    """Where the keys of each shard lie, among keys that are sorted by shard."""
-    starts = np.flatnonzero(np.diff(sorted_shards, prepend=-1)).tolist()
-    runs = map(slice, starts, [*starts[1:], len(sorted_shards)])
-    return dict(zip(sorted_shards[starts].tolist(), runs))
-
-
-def joined(messages: list[Message]) -> Message:
-    """Several messages as one, array by array."""
-    return tuple(map(np.concatenate, zip(*messages)))
-
-
-def _message_table(blocks: list, shards: list, messages: list[Message]) -> pa.Table:
-    """Bytes of equal significance are put side by side, where they compress far better."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-
-    def pack(values: np.ndarray) -> bytes:
-        planes = values.view(np.uint8).reshape(-1, values.itemsize).T
-        return values.dtype.char.encode() + compress(planes.tobytes())
-
-    packed = [[pack(values) for values in message] for message in messages]
-    types = {"block": pa.int64(), "shard": pa.int64(), "message": pa.list_(pa.binary())}
-    return pa.table([blocks, shards, packed], schema=pa.schema(types))
-
-
-def _messages(table: pa.Table) -> list[Message]:
-    decompress = zstandard.ZstdDecompressor().decompress
-
-    def unpack(packed: bytes) -> np.ndarray:
-        kind = np.dtype(chr(packed[0]))
-        planes = np.frombuffer(decompress(packed[1:]), np.uint8).reshape(kind.itemsize, -1)
-        return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
-
-    return [tuple(map(unpack, message)) for message in table["message"].to_pylist()]
+    shards = ceil((size or 1) / sizes.text_bytes)
+    steps = next(steps for steps in count(1) if sizes.fan_out**steps >= shards)
+    return Blocks(stored.drop("size"), row_count, ceil(shards ** (1 / steps)), steps)

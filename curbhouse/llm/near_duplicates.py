@@ -18,9 +18,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from curbhouse.frames.basics import join_summary
 from curbhouse.functions.records import named
-from curbhouse.llm.blocks import BLOCK_BYTES, Blocks, Message, store_in_blocks
+from curbhouse.llm.blocks import Blocks, BlockSizes, store_in_blocks
 from curbhouse.llm.buckets import SLICE_LOAD, classes_of_buckets
-from curbhouse.llm.shingles import Postings, frequency_answers
+from curbhouse.llm.messages import Keys
+from curbhouse.llm.shingles import Postings
 from curbhouse.llm.weighted_minhash import band_keys, signature
 from curbhouse.scratch import materialize
 from curbhouse.session import overridden_settings
@@ -55,7 +56,7 @@ class MinHashSettings:
     shingle_words: int = 5
     bands: int = 24
     samples_per_band: int = 5
-    block_bytes: int = BLOCK_BYTES
+    block_sizes: BlockSizes = BlockSizes()
     slice_load: int = SLICE_LOAD
 
 
@@ -88,7 +89,7 @@ def _classes_by_digest(documents: DataFrame, settings: MinHashSettings) -> DataF
         .select("*", *named(digest=_digest(), text_id=F.monotonically_increasing_id()))
     )
     with overridden_settings(documents.sparkSession, _RELEASE_SHUFFLES):
-        blocks = store_in_blocks(distinct_texts, settings.block_bytes)
+        blocks = store_in_blocks(distinct_texts, settings.block_sizes)
         sketches = materialize(_sketches(blocks, settings))
         linked = classes_of_buckets(sketches, settings.threshold - _ROUNDING, settings.slice_load)
 
@@ -107,12 +108,13 @@ def _sketches(blocks: Blocks, settings: MinHashSettings) -> DataFrame:
     """The vector and the buckets of each text that has enough in common with others to match."""
     text_count, sample_count = blocks.row_count, settings.bands * settings.samples_per_band
 
-    def ask(texts: pa.Array, shards: int) -> dict[int, Message]:
-        return Postings.of(texts, settings.shingle_words).frequency_questions(shards)
+    def parse(texts: pa.Array) -> tuple[Postings, Keys]:
+        postings = Postings.of(texts, settings.shingle_words)
+        return postings, postings.holders()
 
-    def conclude(rows: pa.RecordBatch, _: int, answers: list[Message]) -> pa.Table:
-        postings, sketches = Postings.of(rows["text"], settings.shingle_words), []
-        for vector in postings.vectors(answers, text_count, settings.threshold - _ROUNDING):
+    def sketch(rows: pa.RecordBatch, postings: Postings, frequencies: pa.Array) -> pa.Table:
+        sketches, least_shared = [], settings.threshold - _ROUNDING
+        for vector in postings.vectors(frequencies.to_numpy(), text_count, least_shared):
             samples = signature(vector.shingles, vector.weights, sample_count)
             sketches.append(
                 {
@@ -126,7 +128,8 @@ def _sketches(blocks: Blocks, settings: MinHashSettings) -> DataFrame:
             )
         return pa.Table.from_pylist(sketches, _SKETCHES)
 
-    return blocks.consult(ask, frequency_answers, conclude, from_arrow_schema(_SKETCHES))
+    schema = from_arrow_schema(_SKETCHES)
+    return blocks.look_up(parse, lambda shingles: pa.array(shingles.counts), sketch, schema)
 
 
 def _digest() -> Column:

@@ -13,6 +13,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from curbhouse.llm.arrays import as_strings, list_array, offsets_of, string_array, string_bytes
 from curbhouse.llm.words import Words
+from curbhouse.llm.workers import slices, text_sizes
 
 MARKER = "▁"
 
@@ -62,8 +63,9 @@ class PieceModel:
 
     def segment(self, chunks: pa.Array) -> pa.ListArray:
         """The ids of each chunk."""
-        ids = self._verbatim_processor.encode(as_strings(chunks), num_threads=1)
-        return pa.array(ids, pa.list_(pa.int32()))
+        encode = self._verbatim_processor.encode
+        ids = (encode(as_strings(chunks[n]), num_threads=1) for n in slices(text_sizes(chunks)))
+        return pa.chunked_array(ids, pa.list_(pa.int32())).combine_chunks()
 
     @cached_property
     def _verbatim_processor(self) -> SentencePieceProcessor:

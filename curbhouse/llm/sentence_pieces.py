@@ -11,25 +11,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from curbhouse.llm.arrays import hash_strings, list_array, offsets_of, string_array, string_bytes
-from curbhouse.llm.blocks import (
-    BLOCK_BYTES,
-    Message,
-    joined,
-    runs_by_shard,
-    shard_of,
-    store_in_blocks,
-)
+from curbhouse.llm.blocks import BlockSizes, store_in_blocks
+from curbhouse.llm.messages import Keys
 from curbhouse.llm.piece_model import PieceModel
-from curbhouse.llm.workers import ship_library, slices, text_sizes
+from curbhouse.llm.words import Words
+from curbhouse.llm.workers import ship_library
 
 
-def encode(documents: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(documents: DataFrame, model_path: str, sizes: BlockSizes = BlockSizes()) -> DataFrame:
     """``doc_id`` and ``ids`` for every row, as the library gives them without begin or end ids.
 
     A null or empty text has no ids. Texts of any length are encoded whole. Repeated rows and null
@@ -37,31 +30,20 @@ def encode(documents: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES
     """
     model = documents.sparkSession.sparkContext.broadcast(PieceModel.load(model_path))
 
-    def ask(texts: pa.Array, shards: int) -> dict[int, Message]:
-        chunks = model.value.chunks(texts).distinct
-        order, runs = _table_order(chunks, shards)
-        return {shard: string_bytes(chunks.take(order[run])) for shard, run in runs.items()}
-
-    def answer(questions: list[Message]) -> list[Message]:
-        asked = string_array(*joined(questions)).dictionary_encode()
-        chunks = asked.dictionary
-        parts = slices(text_sizes(chunks))
-        table = pa.concat_arrays([model.value.segment(chunks[part]) for part in parts])
-        bounds = offsets_of([len(lengths) for lengths, _ in questions])
-        found = (table.take(asked.indices[start:end]) for start, end in zip(bounds, bounds[1:]))
-        return [(ids.value_lengths().to_numpy(), ids.flatten().to_numpy()) for ids in found]
-
-    def conclude(rows: pa.RecordBatch, shards: int, answers: list[Message]) -> pa.Table:
-        words = model.value.chunks(rows["text"])
-        order, _ = _table_order(words.distinct, shards)
-        table = list_array(*joined(answers)) if answers else pa.array([], pa.list_(pa.int32()))
-        ids = words.spell_out(table.take(np.argsort(order)))
-        return pa.table({"doc_id": rows["doc_id"], "ids": ids})
+    def parse(texts: pa.Array) -> tuple[Words, Keys]:
+        chunks = model.value.chunks(texts)
+        return chunks, Keys(chunks.distinct, np.ones(len(chunks.distinct), np.int8))
+
+    def segment(chunks: Keys) -> pa.Array:
+        return model.value.segment(chunks.distinct)
+
+    def join_by_position(rows: pa.RecordBatch, chunks: Words, ids: pa.Array) -> pa.Table:
+        return pa.table({"doc_id": rows["doc_id"], "ids": chunks.spell_out(ids)})
 
     texts = documents.select("doc_id", F.ifnull("text", F.lit("")).alias("text"))
-    blocks = store_in_blocks(texts, block_bytes, lambda texts: model.value.normalize(texts))
+    blocks = store_in_blocks(texts, sizes, lambda texts: model.value.normalize(texts))
     schema = StructType([texts.schema["doc_id"]]).add("ids", ArrayType(IntegerType()))
-    return blocks.consult(ask, answer, conclude, schema.toNullable())
+    return blocks.look_up(parse, segment, join_by_position, schema.toNullable())
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -78,11 +60,3 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
     rows = encoded.drop("text")
     return rows.mapInArrow(add_texts, StructType(list(rows.schema)).add("text", "string"))
-
-
-def _table_order(chunks: pa.Array, shards: int) -> tuple[np.ndarray, dict[int, slice]]:
-    """An order of a block's chunks that does not depend on its rows', and each shard's run in it."""
-    homes = shard_of(hash_strings(chunks), shards)
-    keys = pa.table({"shard": homes, "chunk": chunks})
-    order = pc.sort_indices(keys, [("shard", "ascending"), ("chunk", "ascending")]).to_numpy()
-    return order, runs_by_shard(homes[order])

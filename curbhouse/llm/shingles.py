@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from curbhouse.llm.arrays import changes, hash_strings, mix, offsets_of, owners_of, ranges
-from curbhouse.llm.blocks import Message, joined, runs_by_shard, shard_of
+from curbhouse.llm.messages import Keys
 from curbhouse.llm.words import Words
 
 
@@ -39,7 +39,7 @@ class Postings:
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> Postings:
         """Words are lower-cased and split at white space. A short text is one padded shingle."""
-        words = Words.of(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
+        words = Words.split(pc.utf8_lower(texts))
         padded_counts = np.maximum(words.counts, width)
         starts = offsets_of(padded_counts)
         stream = np.zeros(starts[-1], np.uint64)
@@ -54,20 +54,20 @@ class Postings:
         firsts = np.flatnonzero(changes(hashes, owners))
         return cls(hashes[firsts], owners[firsts], np.diff(firsts, append=len(hashes)))
 
-    def frequency_questions(self, shards: int) -> dict[int, Message]:
-        """For each shard, its shingles and the number of this block's texts that hold each."""
+    def holders(self) -> Keys:
+        """The distinct shingles, each with the number of this block's texts that hold it."""
         firsts = np.flatnonzero(changes(self.shingles))
-        shingles = self.shingles[firsts]
-        holders = np.diff(firsts, append=len(self.shingles)).astype(np.int32)
-        runs = runs_by_shard(shard_of(shingles, shards))
-        return {shard: (shingles[run], holders[run]) for shard, run in runs.items()}
+        counts = np.diff(firsts, append=len(self.shingles)).astype(np.int32)
+        return Keys(pa.array(self.shingles[firsts]), counts)
 
-    def vectors(self, answers: list[Message], text_count: int, least_shared: float) -> Iterator[Vector]:
+    def vectors(
+        self, frequencies: np.ndarray, text_count: int, least_shared: float
+    ) -> Iterator[Vector]:
         """The vectors that have at least ``least_shared`` of their weight in common with others.
 
-        No other text can be that similar to any text, so leaving them out loses nothing.
+        No other vector can be that similar to any, so leaving them out loses nothing. Of the
+        corpus's ``text_count`` texts, ``frequencies`` hold each of the block's distinct shingles.
         """
-        (frequencies,) = joined(answers)
         frequencies = frequencies[np.cumsum(changes(self.shingles)) - 1]
         weights = self.counts * (1 + np.log((1 + text_count) / (1 + frequencies)))
         is_own = frequencies == 1
@@ -82,12 +82,3 @@ class Postings:
             entries = np.setdiff1d(entries, own[1:], assume_unique=True)
             merged = weights[entries].astype(np.float32)
             yield Vector(text, self.shingles[entries], merged, own_shares[text])
-
-
-def frequency_answers(questions: list[Message]) -> list[Message]:
-    """For each block's shingles, the number of texts in all blocks that hold them."""
-    shingles, holders = joined(questions)
-    _, numbers = np.unique(shingles, return_inverse=True)
-    frequencies = np.bincount(numbers, holders).astype(np.int64)[numbers]
-    bounds = offsets_of([len(asked) for asked, _ in questions])
-    return [(part,) for part in np.split(frequencies, bounds[1:-1])]

@@ -198,7 +198,7 @@ def _distinct_words(rows: DataFrame, column: str) -> Column:
 
 def _words(texts: pa.Array) -> Words:
     """Lower-case words of only letters. A spelled-out word takes the place of its first letter."""
-    tokens = Words.of(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
+    tokens = Words.split(pc.utf8_lower(texts))
     if pc.utf8_length(tokens.distinct).to_numpy().max(initial=0) > MAX_WORD_LENGTH:
         return _words(pc.replace_substring_regex(texts, rf"\S{{{MAX_WORD_LENGTH}}}", r"\0 "))
 

@@ -33,6 +33,11 @@ class Words:
         encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
+    @classmethod
+    def split(cls, texts: pa.Array) -> Words:
+        """Split at any white space. Arrow looks past the end of a text that is not trimmed first."""
+        return cls.of(pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts)))
+
     @property
     def counts(self) -> np.ndarray:
         """How many words each text has."""

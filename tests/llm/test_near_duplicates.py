@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from curbhouse.llm.blocks import BlockSizes
 from curbhouse.llm.buckets import classes_of_buckets
 from curbhouse.llm.near_duplicates import MinHashSettings, duplicate_classes, without_duplicates
 from curbhouse.llm.weighted_minhash import signature, similarity
@@ -43,7 +44,7 @@ def tf_idf(texts):
     return [Counter({s: n * idf[s] for s, n in counts[text].items()}) for text in texts]
 
 
-def test_classes_equal_brute_force_across_blocks_and_slices(spark):
+def test_classes_equal_brute_force_across_blocks_relays_and_slices(spark):
     random = Random(2)
     texts = [prose(random, 150) for _ in range(25)]
     texts += [edited(random, text, random.randint(1, 5)) for text in texts[:10] for _ in range(4)]
@@ -52,7 +53,7 @@ def test_classes_equal_brute_force_across_blocks_and_slices(spark):
     texts += [f"{texts[20]} {prose(random, 60)}" for _ in range(8)]
     texts += [texts[0]] * 40 + [texts[1].upper().replace(" ", "\n "), "ha " * 50, "ha " * 45]
 
-    settings = MinHashSettings(block_bytes=8000, slice_load=2000)
+    settings = MinHashSettings(block_sizes=BlockSizes(8000, fan_out=4), slice_load=2000)
     expected = classes_by_brute_force(dict(enumerate(tf_idf(texts))))
     assert 30 < len(set(expected.values())) < len(set(texts)) - 20
     assert_rows(duplicate_classes(documents(spark, enumerate(texts)), settings), expected.items())

@@ -2,9 +2,11 @@ from __future__ import annotations
 
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from curbhouse.llm.blocks import BlockSizes
 from curbhouse.llm.sentence_pieces import decode, encode
 from tests.llm.corpus import ODD_ROWS, documents, prose, unigram_model
 from tests.support import assert_rows, final_plan, frame
@@ -24,12 +26,14 @@ def test_odd_documents_are_encoded_and_decoded_like_the_library(odd_documents, p
     assert_like_the_library(ODD_ROWS, odd_documents, piece_model)
 
 
-def test_ids_find_their_way_back_from_many_shards_to_many_blocks(spark, piece_model):
+@pytest.mark.parametrize("fan_out", [100, 4], ids=["directly", "through two relays"])
+def test_ids_find_their_way_back_from_many_shards_to_many_blocks(spark, piece_model, fan_out):
     random = Random(4)
     texts = [prose(random, random.randrange(60), "south") for _ in range(80)] + [""] * 200
     texts += ["".join(random.choices("ab  ▁\n", k=12)) for _ in range(200)]
     rows = list(enumerate(texts))
-    assert_like_the_library(rows, documents(spark, rows), piece_model, block_bytes=1500)
+    sizes = BlockSizes(1500, fan_out)
+    assert_like_the_library(rows, documents(spark, rows), piece_model, sizes=sizes)
 
 
 def test_a_model_whose_pieces_cross_markers_gets_whole_texts(spark, tmp_path):

@@ -1,19 +1,26 @@
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from curbhouse.llm.arrays import string_array
 from curbhouse.llm.words import WordMemo, Words
 
 
 def test_words_spell_out_their_texts_without_the_empty_ones():
-    words = Words.of(pc.utf8_split_whitespace(pa.array([" a bb a ", "", "bb"])))
+    words = Words.split(pa.array([" a bb a ", "", "bb"]))
     letters = pa.array([list(word) for word in words.distinct.to_pylist()])
     assert words.spell_out(letters).to_pylist() == [list("abba"), [], list("bb")]
 
 
+def test_the_last_word_does_not_depend_on_the_memory_behind_it():
+    texts = string_array(np.array([6]), np.frombuffer(b"ha ha \x80", np.uint8))
+    assert Words.split(texts).distinct.to_pylist() == ["ha"]
+
+
 def test_a_memo_computes_each_word_once():
     computed = []
     memo = WordMemo(lambda words: computed.extend(words.to_pylist()) or pc.utf8_upper(words))
