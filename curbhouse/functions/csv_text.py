@@ -18,6 +18,12 @@ _FIELD = rf'(?>"{_INSIDE_QUOTES}"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = rf'"?+((?<="){_INSIDE_QUOTES}|[^,]*+)"?+,'
 
+# The first, a middle and the last line of a well-formed record that spans several.
+_UP_TO_OPEN_FIELD = rf'(?:{_FIELD},)*+"{_INSIDE_QUOTES}'
+_FIRST_LINE = rf"\A{_UP_TO_OPEN_FIELD}\z"
+_MIDDLE_LINE = rf'\A{_INSIDE_QUOTES}(?:",{_UP_TO_OPEN_FIELD})?\z'
+_LAST_LINE = rf'\A{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?\z'
+
 # What a value must look like to be cast: ASCII digits, with nothing around them.
 _INTEGER = r"\A-?[0-9]++\z"
 _SYNTAX = {
@@ -37,10 +43,23 @@ def is_well_formed(record: Column) -> Column:
     return _is_plain(record) | record.rlike(_RECORD)
 
 
-def has_unpaired_quote(line: Column) -> Column:
-    """Whether a line holds an odd number of quotes, so that a quoted field begins or ends there."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return quotes % 2 == 1
+def has_line_break(text: Column) -> Column:
+    return text.contains("\n") | text.contains("\r")
+
+
+def opens_field(line: Column) -> Column:
+    """Whether a line, as the start of a record, is well-formed but ends inside a quoted field."""
+    return line.contains('"') & line.rlike(_FIRST_LINE)
+
+
+def leaves_field_open(line: Column) -> Column:
+    """Whether a line that begins inside a quoted field is well-formed and ends inside one."""
+    return ~line.contains('"') | line.rlike(_MIDDLE_LINE)
+
+
+def ends_open_record(line: Column) -> Column:
+    """Whether a line that begins inside a quoted field completes a well-formed record."""
+    return line.contains('"') & line.rlike(_LAST_LINE)
 
 
 def split_record(record: Column) -> Column:
@@ -69,4 +88,4 @@ def is_unreadable(text: Column, kind: Kind) -> Column:
 
 def _is_plain(record: Column) -> Column:
     """Most records need no regular expression."""
-    return ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
+    return ~(record.contains('"') | has_line_break(record))

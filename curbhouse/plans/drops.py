@@ -14,13 +14,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbhouse.frames.basics import union_all
+from curbhouse.frames.basics import empty_frame, union_all
 from curbhouse.functions.records import named
 from curbhouse.plans import views
 from curbhouse.quality.checks import OPERATOR_SUITE, Suite, complete_checks, failures
 from curbhouse.quality.keys import KeyCensus, is_primary_key
 from curbhouse.quality.profile import count_rows
-from curbhouse.schema import BOSS_KEY, TABLES, Table
+from curbhouse.schema import BOSS_KEY, CSV_RECORDS_SCHEMA, TABLES, Table
 from curbhouse.scratch import materialize
 from curbhouse.session import SMALL_GENERATED_METHODS, overridden_settings, run_concurrently
 from curbhouse.sources import deliveries
@@ -63,10 +63,11 @@ def rejection_reasons(release: Release) -> DataFrame:
 
 def load(records: DataFrame, store: Store, as_of: date | None = None) -> Release:
     """Replace the stored tables with the drops that are not refused, and define the views."""
-    staged = _stage(records)
+    headers = materialize(deliveries.header_records(records))
+    staged = _stage(records, headers)
     keys = KeyCensus(_typed_tables(staged), foreign_keys=[BOSS_KEY]).summary()
     draft = store.draft()
-    draft.replace(REFUSALS, _refusals(records, staged, keys))
+    draft.replace(REFUSALS, _refusals(headers, staged, keys))
     accepted = staged.join(draft.read(REFUSALS), "drop_id", "left_anti")
     draft.replace_warehouse(_typed_tables(accepted))
     draft.replace(LOADED_ROWS, count_rows(draft.warehouse()))
@@ -82,15 +83,15 @@ def publish_passing(
     deliver a mended drop under its old id.
     """
     draft = store.draft()
-    if OUTCOMES in draft.folders:
-        records = records.join(_published(draft), "drop_id", "left_anti")
-    judged = materialize(records.select("drop_id").distinct())
-    staged = _stage(records)
+    records = records.join(published_drops(draft), "drop_id", "left_anti")
+    headers = materialize(deliveries.header_records(records))
+    judged = materialize(headers.select("drop_id").distinct())
+    staged = _stage(records, headers)
 
     # The keys are counted once, for the load's constraints and for the gate.
     foreign_keys = list(dict.fromkeys([BOSS_KEY, *suite.foreign_keys]))
     keys = materialize(KeyCensus(_typed_tables(staged), TABLES, foreign_keys).summary(judged))
-    refusals = _revise(draft, REFUSALS, judged, _refusals(records, staged, keys))
+    refusals = _revise(draft, REFUSALS, judged, _refusals(headers, staged, keys))
 
     loaded, candidates, their_keys = (
         rows.join(refusals, "drop_id", "left_anti") for rows in (judged, staged, keys)
@@ -99,11 +100,18 @@ def publish_passing(
     failed = _revise(draft, FAILED_CHECKS, judged, failures(report))
     _revise(draft, OUTCOMES, judged, _outcomes(judged, loaded, failed))
 
-    passing = _typed_tables(staged.join(_published(draft), "drop_id", "left_semi"))
+    passing = _typed_tables(staged.join(published_drops(draft), "drop_id", "left_semi"))
     run_concurrently(store.spark, lambda table: draft.append(table.name, passing[table]), TABLES)
     return _publish_and_expose(draft, as_of)
 
 
+def published_drops(release: Release) -> DataFrame:
+    """The ``drop_id`` of every drop that :func:`publish_passing` need not read again."""
+    if OUTCOMES not in release.folders:
+        return empty_frame(release.store.spark, CSV_RECORDS_SCHEMA).select("drop_id")
+    return release.read(OUTCOMES).where(F.col("outcome") == "published").select("drop_id")
+
+
 def publication_report(release: Release) -> DataFrame:
     """Every drop's outcome, and how many of its rows readers can see."""
     rows = union_all(release.read(table.name).select("drop_id") for table in TABLES)
@@ -122,10 +130,10 @@ def publication_report(release: Release) -> DataFrame:
     )
 
 
-def _stage(records: DataFrame) -> DataFrame:
+def _stage(records: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Parse every data record once. Its text is kept only if it has faults."""
     text_if_faulty = F.when(F.isnotnull("faults"), F.col("csv_text"))
-    parsed = deliveries.inspect_records(records)
+    parsed = deliveries.inspect_records(records, headers)
     with overridden_settings(records.sparkSession, _STAGING_SETTINGS):
         return materialize(parsed.withColumn("csv_text", text_if_faulty), partition_by="table_name")
 
@@ -138,11 +146,11 @@ def _typed_tables(staged: DataFrame) -> Warehouse:
     return Warehouse(typed, DROP_SCOPE)
 
 
-def _refusals(records: DataFrame, staged: DataFrame, keys: DataFrame) -> DataFrame:
+def _refusals(headers: DataFrame, staged: DataFrame, keys: DataFrame) -> DataFrame:
     """Why drops cannot be loaded: one row per drop, table, column and ``reason``."""
     delivered = F.col("delivered")
     lacking = F.when(delivered, F.col("missing_columns")).otherwise(F.lit([WHOLE_RECORD]))
-    of_files = deliveries.refused_files(records).select(
+    of_files = deliveries.refused_files(headers).select(
         *FILE_KEY,
         F.explode(lacking).alias("column_name"),
         *named(reason=F.when(delivered, "missing_column").otherwise("missing_file"), occurrences=1),
@@ -179,10 +187,6 @@ def _outcomes(judged: DataFrame, loaded: DataFrame, failed: DataFrame) -> DataFr
     return judged.join(counts, "drop_id", "left").withColumn("outcome", outcome)
 
 
-def _published(release: Release) -> DataFrame:
-    return release.read(OUTCOMES).where(F.col("outcome") == "published")
-
-
 def _revise(draft: Draft, name: str, judged: DataFrame, findings: DataFrame) -> DataFrame:
     """Swap the judged drops' rows of a table for new findings, and return the whole table."""
     if name in draft.folders:

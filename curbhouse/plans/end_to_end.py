@@ -20,7 +20,7 @@ from curbhouse.errors import StageFailed
 from curbhouse.frames.basics import union_all
 from curbhouse.functions.records import named
 from curbhouse.plans import views
-from curbhouse.plans.export import export_csv
+from curbhouse.plans.export import export_csv, records_written
 from curbhouse.quality.checks import ANY_SIZE_SUITE, Suite, failures, run_checks
 from curbhouse.quality.profile import count_rows
 from curbhouse.sources.csv_files import read_csv_warehouse
@@ -51,7 +51,7 @@ def run(source: Warehouse, target: Store, as_of: date, suite: Suite = ANY_SIZE_S
     tables, audit = (target / WAREHOUSE).draft(), (target / AUDIT).draft()
 
     with _stage("export"):
-        export_csv(source, exports)
+        export = export_csv(source, exports)
 
     with _stage("load"):
         tables.replace_warehouse(read_csv_warehouse(spark, exports.root).distinct())
@@ -74,7 +74,7 @@ def run(source: Warehouse, target: Store, as_of: date, suite: Suite = ANY_SIZE_S
 
     is_failure = F.col("status") == "fail"
     amounts = {
-        "export": count_rows(source),
+        "export": records_written(export),
         "load": count_rows(loaded),
         "transform": audit.read(VIEW_COUNTS),
         "check": audit.read(CHECKS).groupBy("table_name").agg(F.count_if(is_failure)),

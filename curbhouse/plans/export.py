@@ -8,25 +8,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbhouse.functions.numbers import total
+from curbhouse.functions.records import constant
 from curbhouse.quality.profile import measure_columns
 from curbhouse.schema import TABLES, Field, Table
 from curbhouse.session import run_concurrently
-from curbhouse.sources.csv_files import read_csv_text, read_csv_warehouse, write_csv
+from curbhouse.sources.csv_files import WRITTEN, read_exported_text, write_csv
 from curbhouse.sources.store import Release, Store
 from curbhouse.warehouse import Warehouse
 
 
 def export_csv(warehouse: Warehouse, store: Store) -> Release:
     """Write every row of the seven tables, and let them replace any earlier export together."""
-    draft = store.draft()
+    draft, written = store.draft(), {}
+
+    def write(table: Table, path: str) -> None:
+        written[table.name] = write_csv(warehouse[table], table, path)
 
     def export(table: Table) -> None:
-        draft.replace_with(table.name, table.schema, partial(write_csv, warehouse[table], table))
+        draft.replace_with(table.name, table.schema, partial(write, table))
 
     run_concurrently(store.spark, export, TABLES)
+    draft.notes[WRITTEN] = written
     return draft.publish(format="csv")
 
 
+def records_written(export: Release) -> DataFrame:
+    """Each ``table_name`` with its ``row_count``, as counted while the files were written."""
+    counts = {name: written["records"] for name, written in export.notes[WRITTEN].items()}
+    entries = F.explode(constant(counts, "map<string, long>")).alias("table_name", "row_count")
+    return export.store.spark.range(1).select(entries)
+
+
+def exported_text(export: Release) -> Warehouse:
+    """The tables of an export as they read back, all text."""
+    return Warehouse(partial(read_exported_text, export))
+
+
 def measure_export(store: Store) -> DataFrame:
     """Read an export back, and count each column's records, empty fields and characters."""
 
@@ -38,4 +55,4 @@ def measure_export(store: Store) -> DataFrame:
             "total_chars": total(F.length(field.name)),
         }
 
-    return measure_columns(read_csv_warehouse(store.spark, store.root, read_csv_text), measures)
+    return measure_columns(exported_text(store.current()), measures)

@@ -227,8 +227,12 @@ CSV_RECORDS_SCHEMA = T.StructType(
     ]
 )
 
+# The names under which a source holds a later snapshot. Order headers are the same in both.
+NEXT_NAMES = {table: f"next_{table.name}" for table in TABLES if table != ORDERS}
+
 SOURCE_SCHEMAS = {
     **{table.name: table.schema for table in TABLES},
+    **{name: table.schema for table, name in NEXT_NAMES.items()},
     "order_feed": FEED_SCHEMA,
     "order_feed_lines": FEED_LINES_SCHEMA,
     "csv_records": CSV_RECORDS_SCHEMA,

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from typing import TypedDict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbhouse.errors import UnusableSource
-from curbhouse.functions.csv_text import has_unpaired_quote, typed_value
+from curbhouse.functions.csv_text import has_line_break, typed_value
+from curbhouse.functions.records import any_of, named
 from curbhouse.paths import SharedPath
 from curbhouse.schema import TABLES, Field, Kind, Table
+from curbhouse.scratch import materialize
 from curbhouse.session import run_concurrently
-from curbhouse.sources.deliveries import bind_records, table_columns
+from curbhouse.sources import deliveries
 from curbhouse.sources.record_files import read_table_files
-from curbhouse.sources.store import Store
+from curbhouse.sources.store import Release, Store
 from curbhouse.warehouse import Warehouse
 
 # RFC 4180: quotes are doubled, backslash and NUL are ordinary characters, and nothing is trimmed.
@@ -26,77 +28,93 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Spark cannot split a file with line breaks in its values. So exports keep their files small,
-# and larger ones from elsewhere are cut into records first.
+# Spark's own reader cannot split a file with line breaks in its values, so exported ones are small.
 MAX_RECORDS_PER_FILE = 2_000_000
-MAX_UNSPLIT_BYTES = 512 << 20
 
+# The note of an export's release that holds what was measured on writing each table.
+WRITTEN = "written"
 
-def write_csv(rows: DataFrame, table: Table, path: str) -> None:
+
+class Written(TypedDict):
+    """How many records a write produced, and how many of them span several lines."""
+
+    records: int
+    multiline_records: int
+
+
+def write_csv(rows: DataFrame, table: Table, path: str) -> Written:
     """Write a new folder of CSV files: declared column order, ISO dates, null as an empty field."""
-    rows.select(table.columns).write.options(
+    texts = [F.col(field.name) for field in table.fields if field.kind in (Kind.TEXT, Kind.TIME)]
+    multiline = F.count_if(any_of(map(has_line_break, texts)))
+    seen = Observation()
+    rows.select(table.columns).observe(
+        seen, *named(records=F.count("*"), multiline_records=multiline)
+    ).write.options(
         **_DIALECT, lineSep="\n", emptyValue="", maxRecordsPerFile=MAX_RECORDS_PER_FILE
     ).csv(path)
+    return Written(**seen.get)
+
+
+def read_exported_text(export: Release, table: Table) -> DataFrame:
+    """A table of a published export, all text, empty fields null.
+
+    These files are known to be well-formed and to have the declared header, so they are read once.
+    """
+    spans_lines = export.notes[WRITTEN][table.name]["multiline_records"] > 0
+    reader = export.store.spark.read.schema(", ".join(f"{name} string" for name in table.columns))
+    return reader.options(**_DIALECT, multiLine=spans_lines).csv(export.paths(table.name))
 
 
 def read_csv_text(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    """A CSV file or folder as the table's declared columns, all text, empty fields null.
+    """A CSV file or folder of any origin and size as the declared columns, all text.
 
-    Columns bind by exact header name, and extra ones are ignored. An absent column takes its
-    default if it has one. All files of a folder must have the same header.
+    Columns bind by exact header name, file by file, and extra ones are ignored. An absent column
+    takes its default if it has one. Empty fields are null. A malformed record fails the job.
     """
-    # Looking first costs far less than parsing, and tells how the files can be shared among tasks.
-    spans_lines, largest_file = (
-        spark.read.text(path)
-        .agg(F.bool_or(has_unpaired_quote(F.col("value"))), F.max("_metadata.file_size"))
-        .first()
-    )
-    text = spark.read.options(
-        **_DIALECT, multiLine=spans_lines, enforceSchema=False, unescapedQuoteHandling="RAISE_ERROR"
-    ).csv(path)
-    absent = [field for field in table.fields if field.name not in text.columns]
-    if missing := [field.name for field in absent if field.default is None]:
+    records = read_table_files(spark, table, path)
+    headers = materialize(deliveries.header_records(records))
+    refused = deliveries.refused_files(headers).where(F.col("table_name") == table.name).first()
+    if refused or headers.isEmpty():
+        missing = refused.missing_columns if refused else table.columns
         raise UnusableSource(f"{path} lacks the columns {', '.join(missing)}")
-    if spans_lines and largest_file > MAX_UNSPLIT_BYTES:
-        return _read_by_records(spark, table, path)
-    defaults = {field.name: F.lit(str(field.default)) for field in absent}
-    return text.withColumns(defaults).select(table.columns)
+
+    complaint = F.concat(F.lit(f"Malformed CSV in {path}, record "), "line_no")
+    is_readable = F.assert_true("well_formed", complaint).isNull()
+    bound = deliveries.bind_records(records, [table], headers)
+    return bound.where(is_readable).select(deliveries.table_columns(table))
 
 
 def read_csv(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    """A CSV file or folder as typed rows. An unreadable number or date fails the job."""
-    text = read_csv_text(spark, table, path)
-    return text.select(*(_typed_or_error(table, field).alias(field.name) for field in table.fields))
+    """:func:`read_csv_text` as typed rows. An unreadable number or date fails the job."""
+    return _typed(read_csv_text(spark, table, path), table)
+
 
+def read_csv_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The seven model tables from a published export, or from other CSV data in a folder.
 
-def locate_csv(spark: SparkSession, folder: str, table: Table) -> str:
-    """Find a table's CSV data in a published export, or under its name or alias in a folder."""
+    There, each table goes by its name or its alias, and all headers are checked right away.
+    """
     export = Store(spark, folder).latest()
+    if WRITTEN in export.notes:
+        return Warehouse(lambda table: _typed(read_exported_text(export, table), table))
+    frames = run_concurrently(
+        spark, lambda table: read_csv(spark, table, _locate(export, table)), TABLES
+    )
+    return Warehouse.of(dict(zip(TABLES, frames, strict=True)))
+
+
+def _locate(export: Release, table: Table) -> str:
     if export.number:
         return export.paths(table.name)[0]
+    spark, folder = export.store.spark, export.store.root
     for name in (table.name, f"{table.name}.csv", table.alias, f"{table.alias}.csv"):
         if SharedPath(spark, f"{folder}/{name}").exists():
             return f"{folder}/{name}"
     raise UnusableSource(f"{folder} holds no table {table.name}")
 
 
-def read_csv_warehouse(
-    spark: SparkSession,
-    folder: str,
-    read: Callable[[SparkSession, Table, str], DataFrame] = read_csv,
-) -> Warehouse:
-    """The seven model tables from a folder of CSV data. All headers are checked right away."""
-    frames = run_concurrently(
-        spark, lambda table: read(spark, table, locate_csv(spark, folder, table)), TABLES
-    )
-    return Warehouse.of(dict(zip(TABLES, frames, strict=True)))
-
-
-def _read_by_records(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    records = bind_records(read_table_files(spark, table, path), [table])
-    complaint = F.concat(F.lit(f"Unreadable record in {path}, on line "), "line_no")
-    is_readable = F.assert_true(F.col("well_formed") & F.col("loadable"), complaint).isNull()
-    return records.where(is_readable).select(table_columns(table))
+def _typed(text: DataFrame, table: Table) -> DataFrame:
+    return text.select(*(_typed_or_error(table, field).alias(field.name) for field in table.fields))
 
 
 def _typed_or_error(table: Table, field: Field) -> Column:

@@ -65,6 +65,20 @@ def data_records(records: DataFrame, tables: Sequence[Table] = TABLES) -> DataFr
     )
 
 
+def header_records(records: DataFrame) -> DataFrame:
+    """Each file's header record, with an empty one for a file that has none.
+
+    Once stored, these few rows can stand in for all records wherever only files and headers matter.
+    """
+    header = F.when(F.col("line_no") == HEADER_LINE, F.col("csv_text")).otherwise("")
+    return (
+        records.select(*FILE_KEY, *named(line_no=HEADER_LINE, csv_text=header))
+        .distinct()
+        .groupBy(*FILE_KEY, "line_no")
+        .agg(F.max("csv_text").alias("csv_text"))
+    )
+
+
 def expected_files(records: DataFrame) -> DataFrame:
     """The seven files that each drop should hold, and whether each was ``delivered``."""
     names, name = [table.name for table in TABLES], F.col("table_name")
@@ -108,12 +122,15 @@ def refused_files(records: DataFrame) -> DataFrame:
     )
 
 
-def bind_records(records: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
+def bind_records(
+    records: DataFrame, tables: Sequence[Table] = TABLES, stored_headers: DataFrame | None = None
+) -> DataFrame:
     """The data records, each with whether it is ``well_formed`` and with its text in slots.
 
     A slot is null if its field is empty or lacking; a column that the header omits takes its
     default instead, if it has one. ``positions`` tells where the header names each slot's column,
-    and ``loadable`` whether it names all that are needed.
+    and ``loadable`` whether it names all that are needed. Passing the :func:`header_records` as
+    ``stored_headers`` spares a second read of the records.
     """
     occupants, header = _occupants(tables), F.col("header")
 
@@ -131,7 +148,7 @@ def bind_records(records: DataFrame, tables: Sequence[Table] = TABLES) -> DataFr
         return F.when(position.isNull(), default).otherwise(written)
 
     positions = record(**{slot: last_position(slot) for slot in occupants})
-    layouts = headers(records, tables).select(
+    layouts = headers(records if stored_headers is None else stored_headers, tables).select(
         *FILE_KEY, *named(positions=positions, loadable=F.size(_missing_columns()) == 0)
     )
     return (
@@ -186,7 +203,7 @@ def lines_with_quantity_source(records: DataFrame) -> DataFrame:
     )
 
 
-def inspect_records(records: DataFrame) -> DataFrame:
+def inspect_records(records: DataFrame, stored_headers: DataFrame | None = None) -> DataFrame:
     """The data records with typed values in their slots, and ``faults``, null for a valid record.
 
     A fault has a ``column_name``, a ``reason``, and ``in_key``, true for a key column.
@@ -214,7 +231,7 @@ def inspect_records(records: DataFrame) -> DataFrame:
     )
     typed = {slot: F.col(f"{slot}_value") for slot in kinds}
     return (
-        bind_records(records)
+        bind_records(records, TABLES, stored_headers)
         .withColumns(values)
         .withColumns(reasons)
         .select(*records.columns, *named(**typed, faults=faults))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbhouse.errors import UnusableSource
 from curbhouse.paths import SharedPath
-from curbhouse.schema import SOURCE_SCHEMAS, TABLES
+from curbhouse.schema import NEXT_NAMES, SOURCE_SCHEMAS, TABLES
 from curbhouse.sources.csv_files import read_csv_warehouse
 from curbhouse.sources.record_files import read_drop_files
 from curbhouse.sources.store import Store
@@ -35,11 +35,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivered CSV records, from their Parquet table or else from the drops' own files."""
-    if has_table(spark, folder, "csv_records"):
-        return read_table(spark, folder, "csv_records")
-    return read_drop_files(spark, folder)
+def read_records(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
+    """The delivered CSV records, from their Parquet table or else from the drops' own files.
+
+    The drops whose ``drop_id`` is in ``skip`` are left out.
+    """
+    if not has_table(spark, folder, "csv_records"):
+        return read_drop_files(spark, folder, skip)
+    records = read_table(spark, folder, "csv_records")
+    return records if skip is None else records.join(skip, "drop_id", "left_anti")
 
 
 def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -50,3 +54,8 @@ def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     if release.number and release.notes.get("format") != "csv":
         return release.warehouse()
     return read_csv_warehouse(spark, folder)
+
+
+def read_next_snapshot(spark: SparkSession, folder: str) -> Warehouse:
+    """The later snapshot of the model tables, which lies beside them as ``next_<table>``."""
+    return Warehouse(lambda table: read_table(spark, folder, NEXT_NAMES.get(table, table.name)))

@@ -1,114 +1,157 @@
 """CSV files of any size as one row per record, the form that deliveries are read from.
 
 Spark's CSV reader either cannot see a line break inside quotes, or gives a whole file to one task.
-Here files are read as plain lines, which splits them among tasks. A line lies inside a quoted field
-if an odd number of quotes come before it in its file, and only such lines are joined up again.
+Here files are read as plain lines, which splits them among tasks. Each line is judged twice by
+itself: as the start of a record, and as the continuation of a quoted field. Only these verdicts are
+compared across splits, to find the lines that belong together.
+
+A record spans lines only if it is well-formed as a whole, and may then be of any size. A line whose
+quote is never properly closed is a malformed record of its own, and takes no other line with it.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbhouse.errors import UnusableSource
-from curbhouse.frames.basics import join_summary, union_all
-from curbhouse.frames.running import with_preceding
-from curbhouse.functions.csv_text import has_unpaired_quote, is_well_formed
-from curbhouse.functions.records import look_up, named, record
-from curbhouse.schema import TABLES, Table
+from curbhouse.frames.basics import empty_frame, union_all
+from curbhouse.frames.running import with_preceding, with_row_number
+from curbhouse.functions.csv_text import ends_open_record, leaves_field_open, opens_field
+from curbhouse.functions.records import constant, look_up, named
+from curbhouse.paths import SharedPath
+from curbhouse.schema import CSV_RECORDS_SCHEMA, TABLES, Table
 from curbhouse.scratch import materialize
 from curbhouse.sources.deliveries import FILE_KEY
 
-# A quote that stays open for longer than this is taken for a stray one.
-MAX_RECORD_BYTES = 16 << 20
+_SPLIT = [*FILE_KEY, "file_name", "split_start"]
+
+# Which lines of a file belong together is noted in 64-bit masks, one for each page of 2^6 lines.
+_PAGE = [*FILE_KEY, "page"]
+_PAGE_BITS = 6
 
 
-def read_drop_files(
-    spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES
-) -> DataFrame:
-    """The records of all files ``<folder>/<drop_id>/<table>.csv``, by table name or alias."""
-    try:
-        lines = spark.read.text(f"{folder}/[0-9]*", lineSep="\n", pathGlobFilter="*.csv")
-    except AnalysisException as error:
-        raise UnusableSource(f"{folder} holds no drops") from error
+def read_drop_files(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
+    """The records of all files ``<folder>/<drop_id>/<table>.csv``, by table name or alias.
+
+    The folders of the drops whose ``drop_id`` is in ``skip`` are not opened.
+    """
+    drops = [name for name in SharedPath(spark, folder).names() if name.isdecimal()]
+    if not drops:
+        raise UnusableSource(f"{folder} holds no drops")
+    if skip is not None:
+        listed = spark.range(1).select(F.explode(constant(drops, "array<string>")).alias("name"))
+        unread = listed.join(skip, F.col("name").try_cast("long") == skip["drop_id"], "left_anti")
+        drops = [row.name for row in unread.collect()]
+    if not drops:
+        return empty_frame(spark, CSV_RECORDS_SCHEMA)
+
+    folders = [f"{folder}/{name}" for name in drops]
+    text = spark.read.text(folders, lineSep="\n", pathGlobFilter="*.csv")
     names = {f"{name}.csv": table.name for table in TABLES for name in (table.name, table.alias)}
     drop_id = F.regexp_extract("_metadata.file_path", "/([0-9]+)/[^/]+$", 1).try_cast("long")
-    table_name = look_up("_metadata.file_name", names, "string")
-    return _as_records(_placed(lines, drop_id, table_name), max_record_bytes)
+    records = _as_records(text, drop_id, look_up("_metadata.file_name", names, "string"))
+    return records.withColumn("line_no", F.col("line_no").cast("int"))
 
 
 def read_table_files(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """The records of one table's file or folder of files. Each file counts as a drop."""
-    lines = spark.read.text(path, lineSep="\n")
-    file_id = F.xxhash64("_metadata.file_path")
-    return _as_records(_placed(lines, file_id, F.lit(table.name)), MAX_RECORD_BYTES)
+    text = spark.read.text(path, lineSep="\n")
+    return _as_records(text, F.xxhash64("_metadata.file_path"), F.lit(table.name))
 
 
-def _as_records(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Records, with ``line_no`` being the line on which each begins.
+def _as_records(text: DataFrame, drop_id: Column, table_name: Column) -> DataFrame:
+    """The records of the files that have both names, numbered within each file in ``line_no``."""
+    records = lines = _judged_lines(text, drop_id, table_name)
+    if not lines.where("opens").isEmpty():
+        files = materialize(lines.where("opens").select(FILE_KEY).distinct())
+        intricate = lines.join(files, FILE_KEY, "left_semi")
+        joined = materialize(_join_lines(intricate, _spans(intricate)))
+        records = union_all([lines.join(files, FILE_KEY, "left_anti"), joined])
+    without_line_end = F.regexp_replace("csv_text", r"\r\z", "")
+    return records.select(*FILE_KEY, "line_no", without_line_end.alias("csv_text"))
 
-    Lines that a stray quote seems to tie together are kept as records of their own, so that sound
-    lines after a broken one are not lost.
-    """
-    lines = materialize(_number_lines(lines))
-    tie = [*FILE_KEY, "opened_at"]
-    tied = lines.where(F.isnotnull("opened_at"))
-    sizes = tied.groupBy(tie).agg(F.sum(F.octet_length("csv_text") + 1).alias("size"))
-    tied, fits = join_summary(tied, sizes, tie), F.col("size") <= max_record_bytes
-    records = union_all(
-        [lines.where(F.isnull("opened_at")), tied.where(~fits), _join_lines(tied.where(fits), tie)]
-    )
-    text = _without_carriage_return(F.col("csv_text"))
-    return materialize(records.select(*FILE_KEY, "line_no", text.alias("csv_text")))
 
+def _judged_lines(text: DataFrame, drop_id: Column, table_name: Column) -> DataFrame:
+    """Numbered lines, with whether each ``opens`` a field, and ``stops`` or ``closes`` an open one.
 
-def _placed(lines: DataFrame, drop_id: Column, table_name: Column) -> DataFrame:
-    """The lines of the files that have both names, with a ``position`` that rises through each."""
-    position = record(
-        file=F.col("_metadata.file_name"),
-        split=F.col("_metadata.file_block_start"),
+    They are written down once, because a second read of the files might be split in another way.
+    """
+    line = F.col("value")
+    columns = named(
+        drop_id=drop_id,
+        table_name=table_name,
+        file_name=F.col("_metadata.file_name"),
+        split_start=F.col("_metadata.file_block_start"),
         row=F.monotonically_increasing_id(),
+        csv_text=line,
+        opens=opens_field(line),
+        stops=~leaves_field_open(line),
+        closes=ends_open_record(line),
     )
-    return lines.select(
-        *named(drop_id=drop_id, table_name=table_name, position=position, csv_text=F.col("value"))
-    ).dropna(subset=FILE_KEY)
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, and to the lines that an open quote touches, where it ``opened_at``."""
-    toggles = has_unpaired_quote(F.col("csv_text"))
-    toggles_at = F.when(toggles, F.col("position"))
-    counted = with_preceding(
-        lines,
-        FILE_KEY,
-        ["position"],
-        sums={"earlier_lines": F.lit(1), "earlier_toggles": toggles.cast("int")},
-        maxima={"last_toggle": toggles_at},
-    )
-    is_inside = F.col("earlier_toggles") % 2 == 1
-    return counted.select(
-        *FILE_KEY,
-        "csv_text",
-        *named(
-            line_no=(F.col("earlier_lines") + 1).cast("int"),
-            opened_at=F.when(is_inside, F.col("last_toggle")).otherwise(toggles_at),
-        ),
-    )
+    lines = materialize(text.select(*columns).dropna(subset=FILE_KEY))
 
+    so_far = Window.partitionBy(*FILE_KEY).orderBy("file_name", "split_start")
+    offset = F.sum(F.count("*")).over(so_far) - F.max("row")
+    offsets = materialize(lines.groupBy(_SPLIT).agg(offset.alias("offset")))
+    return lines.join(offsets, _SPLIT).withColumn("line_no", F.col("row") + F.col("offset"))
 
-def _join_lines(tied: DataFrame, tie: list[str]) -> DataFrame:
-    """One record from each run of tied lines, if that gives a well-formed one."""
-    lines = F.col("lines")
-    text = F.array_join(lines["csv_text"], "\n")
-    joined = F.array(record(line_no=lines[0]["line_no"], csv_text=text))
-    records = F.when(is_well_formed(_without_carriage_return(text)), joined).otherwise(lines)
-    return (
-        tied.groupBy(tie)
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "csv_text"))).alias("lines"))
-        .select(*FILE_KEY, F.inline(records))
-    )
 
+def _spans(lines: DataFrame) -> DataFrame:
+    """The ``first`` and the ``last`` line of each record that has several.
 
-def _without_carriage_return(text: Column) -> Column:
-    return F.regexp_replace(text, r"\r\z", "")
+    A line that opens a field would also stop one, so such a record runs between two neighbouring
+    stops. A line may be able to close one record as well as to open the next. It does the former,
+    so of a chain of overlapping candidates every other one is a record.
+    """
+    stops = lines.where("stops").select(*FILE_KEY, "line_no", "opens", "closes")
+    previous = {"before": F.struct("line_no", "opens")}
+    candidates = materialize(
+        with_preceding(stops, FILE_KEY, ["line_no"], maxima=previous)
+        .where(F.col("before.opens") & F.col("closes"))
+        .select(*FILE_KEY, *named(first=F.col("before.line_no"), last=F.col("line_no")))
+    )
+    ends = candidates.select(*FILE_KEY, *named(first=F.col("last"), overlaps=True))
+    marked = candidates.join(ends, [*FILE_KEY, "first"], "left")
+    if marked.where(F.col("overlaps")).isEmpty():
+        return candidates
+
+    head = F.when(F.isnull("overlaps"), F.col("first"))
+    chains = with_preceding(marked, FILE_KEY, ["first"], maxima={"head": head})
+    chains = chains.withColumn("head", F.coalesce(head, "head"))
+    return with_row_number(chains, [*FILE_KEY, "head"], ["first"], "link").where("link % 2 = 1")
+
+
+def _join_lines(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """Join the lines of each span, and number the records without the lines that continue one."""
+    line_no = F.col("line_no")
+    page = F.shiftright(line_no, _PAGE_BITS).alias("page")
+    place = (line_no % (1 << _PAGE_BITS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    marks = spans.withColumn("line_no", F.explode(F.sequence("first", "last"))).select(
+        *FILE_KEY, page, *named(tied=bit, continuing=F.when(line_no > F.col("first"), bit))
+    )
+    masks = (
+        union_all([lines.select(*FILE_KEY, page), marks])
+        .groupBy(_PAGE)
+        .agg(*(F.zeroifnull(F.bit_or(name)).alias(name) for name in ("tied", "continuing")))
+    )
+    sums = {"on_earlier_pages": F.bit_count("continuing")}
+    pages = materialize(with_preceding(masks, FILE_KEY, ["page"], sums=sums))
+
+    later_places = (1 << _PAGE_BITS) - 1 - place
+    up_to_here = F.bit_count(F.call_function("shiftleft", "continuing", later_places))
+    placed = (
+        lines.select("*", page)
+        .join(pages, _PAGE)
+        .select(
+            *FILE_KEY,
+            (line_no - F.col("on_earlier_pages") - up_to_here).alias("line_no"),
+            *named(line=F.struct("line_no", "csv_text"), is_tied=F.bit_get("tied", place) == 1),
+        )
+    )
+    text = F.array_join(F.sort_array(F.collect_list("line"))["csv_text"], "\n")
+    several = placed.where("is_tied").groupBy(*FILE_KEY, "line_no").agg(text.alias("csv_text"))
+    single = placed.where(~F.col("is_tied")).select(*FILE_KEY, "line_no", "line.csv_text")
+    return single.unionByName(several)

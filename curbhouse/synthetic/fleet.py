@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbhouse.frames.running import with_preceding
 from curbhouse.functions.draws import Draws
-from curbhouse.functions.records import constant, named
+from curbhouse.functions.records import constant, look_up, named
 from curbhouse.schema import MENU_ITEMS
-from curbhouse.synthetic.vocabulary import MENUS, PLACES, VEHICLES
+from curbhouse.synthetic.vocabulary import HOUSE_MENU, MENUS, PLACES, VEHICLES
 
-_MENUS_TYPE = "array<array<struct<menu_item_name: string, price: decimal(6,2), calories: int>>>"
+_MENU_TYPE = "array<struct<menu_item_name: string, price: decimal(6,2), calories: int>>"
 
 
 def starter_trucks(spark: SparkSession, count: int, seed: int) -> DataFrame:
     """Trucks with ids from 1, whose food types take turns. They have no owners yet."""
     draws = Draws(seed, "truck", "truck_id")
-    food_type = F.get(F.lit(list(MENUS)), _menu_number())
+    food_type = F.get(F.lit(list(MENUS)), ((F.col("truck_id") - 1) % len(MENUS)).cast("int"))
     place, vehicle = draws.choice("place", PLACES), draws.choice("kind", VEHICLES)
     name = F.concat_ws(" ", place, food_type, vehicle)
     no_owner = F.lit(None).cast("long")
@@ -29,17 +29,18 @@ def starter_trucks(spark: SparkSession, count: int, seed: int) -> DataFrame:
 
 
 def starter_menus(trucks: DataFrame) -> DataFrame:
-    """Give every truck one of the starter menus. Item ids run from 1 in the order of the trucks."""
-    fields = ("menu_item_name", "price", "calories")
-    menus = [[dict(zip(fields, dish, strict=True)) for dish in menu] for menu in MENUS.values()]
-    menu = F.get(constant(menus, _MENUS_TYPE), _menu_number())
+    """Give every truck the starter menu of its food type. Item ids run from 1, truck by truck."""
+
+    def dishes(menu: list[tuple]) -> list[dict]:
+        return [dict(zip(("menu_item_name", "price", "calories"), d, strict=True)) for d in menu]
+
+    menus = {food_type.lower(): dishes(menu) for food_type, menu in MENUS.items()}
+    house_menu = constant(dishes(HOUSE_MENU), _MENU_TYPE)
+    menu = F.coalesce(look_up(F.lower(F.trim("food_type")), menus, _MENU_TYPE), house_menu)
+    typed = trucks.select("truck_id", "food_type")
     return (
-        with_preceding(trucks.select("truck_id"), [], ["truck_id"], sums={"earlier": F.size(menu)})
+        with_preceding(typed, [], ["truck_id"], sums={"earlier": F.size(menu)})
         .select("*", F.posexplode(menu).alias("position", "dish"))
         .select("*", "dish.*", (F.col("earlier") + F.col("position") + 1).alias("menu_item_id"))
         .select(MENU_ITEMS.columns)
     )
-
-
-def _menu_number() -> Column:
-    return F.pmod(F.col("truck_id") - 1, F.lit(len(MENUS))).cast("int")

@@ -8,7 +8,7 @@ numbered once, so that picking one is drawing a number and looking it up.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import date
 from functools import cached_property
 
@@ -22,10 +22,11 @@ from curbhouse.functions.money import loyalty_points, to_cents
 from curbhouse.functions.numbers import total, whole_division
 from curbhouse.functions.records import named
 from curbhouse.functions.text import empty_as_null, loyalty_number
-from curbhouse.operators.staff import OWNER_ROLE, assign_owners
+from curbhouse.operators.staff import OWNER_ROLE
 from curbhouse.schema import CUSTOMERS, EMPLOYEES, LINES, LOTS, MENU_ITEMS, ORDERS, TRUCKS
 from curbhouse.scratch import materialize
 from curbhouse.synthetic import vocabulary
+from curbhouse.synthetic.fleet import starter_menus
 from curbhouse.warehouse import Warehouse
 
 
@@ -54,6 +55,9 @@ DEFAULT_SEED = 42
 
 _IDS_PER_PARTITION = 2_000_000
 
+# New ids do not follow greater ones than this, which may be at the very end of the range.
+_HIGHEST_ORDINARY_ID = 2**62
+
 
 @dataclass(frozen=True)
 class Volumes:
@@ -64,12 +68,24 @@ class Volumes:
     orders: float = 25
     lots: float = 23.75
 
+    @classmethod
+    def parse(cls, text: str) -> Volumes:
+        """Read text such as ``orders:5000,lots:200``. Tables that it omits keep their default."""
+        entries = dict(entry.split(":") for entry in text.split(","))
+        if unknown := entries.keys() - {field.name for field in fields(cls)}:
+            raise ValueError(f"no volume is called {', '.join(sorted(unknown))}")
+        return cls(**{name: float(rows) for name, rows in entries.items()})
+
+
+DEFAULT_VOLUMES = Volumes()
+
 
 class Generator:
     """The seven tables of a generated business.
 
     Of the given rows, items without a price or a known truck are left out, and missing names get a
-    placeholder, so that the result passes the quality gate.
+    placeholder, so that the result passes the quality gate. A truck that is left with nothing to
+    sell gets a starter menu.
     """
 
     def __init__(
@@ -77,13 +93,13 @@ class Generator:
         trucks: DataFrame,
         menu_items: DataFrame,
         as_of: date,
-        volumes: Volumes | None = None,
+        volumes: Volumes = DEFAULT_VOLUMES,
         seed: int = DEFAULT_SEED,
     ):
         self._given_trucks = _with_placeholders(trucks, "restaurant_name", "food_type")
         self._given_items = _with_placeholders(menu_items, "menu_item_name")
         self._as_of = as_of
-        self._volumes = volumes or Volumes()
+        self._volumes = volumes
         self._seed = seed
 
     def warehouse(self) -> Warehouse:
@@ -103,13 +119,20 @@ class Generator:
     @cached_property
     def trucks(self) -> DataFrame:
         """The given trucks, each with its generated owner."""
-        return assign_owners(self._given_trucks, self.employees)
+        first_of_team = F.col("truck_no") * self._team_size + 1
+        owners = self._numbered_trucks.select("truck_id", first_of_team.alias("owner_id"))
+        return self._given_trucks.drop("owner_id").join(owners, "truck_id")
 
     @cached_property
     def menu_items(self) -> DataFrame:
-        """The given items that can be sold."""
-        priced = self._given_items.where(F.isnotnull("price"))
-        return priced.join(self._given_trucks, "truck_id", "left_semi").select(MENU_ITEMS.columns)
+        """The given items that can be sold, and starter menus with ids that follow theirs."""
+        priced, item_id = self._given_items.where(F.isnotnull("price")), F.col("menu_item_id")
+        sellable = priced.join(self._given_trucks, "truck_id", "left_semi")
+        in_use = self._given_items.where(item_id.between(1, _HIGHEST_ORDINARY_ID))
+        last_id = in_use.agg(F.zeroifnull(F.max(item_id))).first()[0]
+        starters = starter_menus(self._given_trucks.join(priced, "truck_id", "left_anti"))
+        items = sellable.unionByName(starters.withColumn("menu_item_id", item_id + last_id))
+        return materialize(items.select(MENU_ITEMS.columns))
 
     @cached_property
     def employees(self) -> DataFrame:
@@ -117,8 +140,7 @@ class Generator:
 
         Those who are left over join a random truck as crew without a boss.
         """
-        truck_count = self._counts.trucks
-        team_size = max(int(self._volumes.employees), 1 + MANAGERS_PER_TRUCK)
+        truck_count, team_size = self._counts.trucks, self._team_size
         headcount = max(self._volume(self._volumes.employees), team_size * truck_count)
         draws, employee = self._draws("employee_id"), F.col("employee_id")
         is_left_over = employee > team_size * truck_count
@@ -151,7 +173,7 @@ class Generator:
 
     @cached_property
     def customers(self) -> DataFrame:
-        """Customers spread evenly over the trucks that have a menu; most are loyalty members."""
+        """Customers spread evenly over the trucks; most are loyalty members."""
         draws = self._draws("customer_id")
         is_member = draws.chance("member", ENROLLED_SHARE)
         columns = named(
@@ -194,7 +216,7 @@ class Generator:
             expiration_date=F.date_add(bought, draws.integer("life", *SHELF_LIFE_DAYS).cast("int")),
             item_no=_pick(draws, item_count),
         )
-        lots = self._ids("item_id", self._volume(self._volumes.lots) if item_count else 0)
+        lots = self._ids("item_id", self._volume(self._volumes.lots))
         return lots.select("*", *columns).join(self._numbered_items, "item_no").select(LOTS.columns)
 
     @cached_property
@@ -215,12 +237,13 @@ class Generator:
         nothing = F.array().cast("array<long>")
         positions = F.aggregate(F.sequence(menu_size - size, menu_size - 1), nothing, draw_another)
         quantity = Draws(self._seed, "line", "order_id", "position").integer("quantity", *QUANTITY)
-        return (
+        return materialize(
             self._with_home_truck(orders)
             .select("order_id", "customer_id", "first_item", F.explode(positions).alias("position"))
             .withColumn("item_no", F.col("first_item") + F.col("position"))
             .withColumn("quantity", quantity.cast("int"))
             .join(self._numbered_items, "item_no")
+            .select(*LINES.columns, "customer_id", "price")
         )
 
     @cached_property
@@ -231,29 +254,27 @@ class Generator:
 
     @cached_property
     def _numbered_trucks(self) -> DataFrame:
-        """The trucks, numbered from 0 among all and among sellers, with where each menu starts."""
-        sizes = self.menu_items.groupBy("truck_id").count()
-        trucks = self._given_trucks.join(sizes, "truck_id", "left").select(
-            "truck_id", F.zeroifnull("count").alias("menu_size")
-        )
-        size = F.col("menu_size")
-        sums = {"truck_no": F.lit(1), "seller_no": (size > 0).cast("int"), "first_item": size}
+        """The trucks, numbered from 0, with where each menu starts."""
+        trucks = self.menu_items.groupBy("truck_id").agg(F.count("*").alias("menu_size"))
+        sums = {"truck_no": F.lit(1), "first_item": F.col("menu_size")}
         return materialize(with_preceding(trucks, [], ["truck_id"], sums=sums))
 
     @cached_property
     def _counts(self) -> Row:
-        sellers = F.count_if(F.col("menu_size") > 0)
-        counts = named(trucks=F.count("*"), sellers=sellers, items=total("menu_size"))
+        counts = named(trucks=F.count("*"), items=total("menu_size"))
         return self._numbered_trucks.agg(*counts).first()
 
     @property
     def _customer_count(self) -> int:
-        return self._volume(self._volumes.customers) if self._counts.sellers else 0
+        return self._volume(self._volumes.customers)
+
+    @property
+    def _team_size(self) -> int:
+        return max(int(self._volumes.employees), 1 + MANAGERS_PER_TRUCK)
 
     def _with_home_truck(self, rows: DataFrame) -> DataFrame:
-        home = _pick(self._draws("customer_id"), self._counts.sellers)
-        sellers = self._numbered_trucks.where(F.col("menu_size") > 0)
-        return rows.withColumn("seller_no", home).join(sellers, "seller_no")
+        home = _pick(self._draws("customer_id"), self._counts.trucks)
+        return rows.withColumn("truck_no", home).join(self._numbered_trucks, "truck_no")
 
     def _volume(self, per_truck: float) -> int:
         return round(per_truck * self._counts.trucks)

@@ -1,4 +1,7 @@
-"""Test data, generated around the trucks and menus of a source folder and growing with them."""
+"""Test data, generated around the trucks and menus of a source folder and growing with them.
+
+With the same ``seed`` and ``volumes``, the seven single tables are one consistent data set.
+"""
 
 from __future__ import annotations
 
@@ -6,67 +9,86 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbhouse.defaults import AS_OF
 from curbhouse.plans import end_to_end
-from curbhouse.plans.export import export_csv
+from curbhouse.plans.export import export_csv, exported_text
 from curbhouse.quality.profile import count_rows
-from curbhouse.sources.csv_files import read_csv_text, read_csv_warehouse
 from curbhouse.sources.folders import read_warehouse
 from curbhouse.sources.store import Store
-from curbhouse.synthetic.fleet import starter_menus
-from curbhouse.synthetic.generator import DEFAULT_SEED, Generator
+from curbhouse.synthetic.generator import DEFAULT_SEED, DEFAULT_VOLUMES, Generator, Volumes
 
 
 def synthetic_dataset_build(
-    spark: SparkSession, source: str, target: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    seed: int = DEFAULT_SEED,
+    volumes: Volumes = DEFAULT_VOLUMES,
 ) -> DataFrame:
     """Write a whole generated data set as seven CSV folders, and count the records in each."""
-    store = Store.at(spark, target)
-    export_csv(_generator(spark, source, seed).warehouse(), store)
-    return count_rows(read_csv_warehouse(spark, store.root, read_csv_text))
+    generated = _generator(spark, source, seed, volumes).warehouse()
+    return count_rows(exported_text(export_csv(generated, Store.at(spark, target))))
 
 
 def generated_data_run(
-    spark: SparkSession, source: str, target: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    seed: int = DEFAULT_SEED,
+    volumes: Volumes = DEFAULT_VOLUMES,
 ) -> DataFrame:
     """Rehearse the nightly run on generated data, which should pass the gate and be published."""
-    generated = _generator(spark, source, seed).warehouse()
+    generated = _generator(spark, source, seed, volumes).warehouse()
     return end_to_end.run(generated, Store.at(spark, target), AS_OF).summary
 
 
-def gen_trucks(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def gen_trucks(
+    spark: SparkSession, source: str, seed: int = DEFAULT_SEED, volumes: Volumes = DEFAULT_VOLUMES
+) -> DataFrame:
     """The source's trucks as a generated data set has them: named, and with a generated owner."""
-    return _generator(spark, source, seed).trucks
+    return _generator(spark, source, seed, volumes).trucks
 
 
-def gen_menu_items(spark: SparkSession, source: str) -> DataFrame:
-    """A starter menu for every truck of the source, with consecutive item ids."""
-    return starter_menus(read_warehouse(spark, source).trucks)
+def gen_menu_items(
+    spark: SparkSession, source: str, seed: int = DEFAULT_SEED, volumes: Volumes = DEFAULT_VOLUMES
+) -> DataFrame:
+    """The source's sellable items, and a starter menu for each truck that has none."""
+    return _generator(spark, source, seed, volumes).menu_items
 
 
-def gen_employees(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def gen_employees(
+    spark: SparkSession, source: str, seed: int = DEFAULT_SEED, volumes: Volumes = DEFAULT_VOLUMES
+) -> DataFrame:
     """A generated team on three levels for every truck."""
-    return _generator(spark, source, seed).employees
+    return _generator(spark, source, seed, volumes).employees
 
 
-def gen_customers(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Generated customers for the trucks that have something to sell."""
-    return _generator(spark, source, seed).customers
+def gen_customers(
+    spark: SparkSession, source: str, seed: int = DEFAULT_SEED, volumes: Volumes = DEFAULT_VOLUMES
+) -> DataFrame:
+    """Generated customers, spread over the trucks."""
+    return _generator(spark, source, seed, volumes).customers
 
 
-def gen_orders(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def gen_orders(
+    spark: SparkSession, source: str, seed: int = DEFAULT_SEED, volumes: Volumes = DEFAULT_VOLUMES
+) -> DataFrame:
     """Generated orders of those customers, with points that follow from their lines."""
-    return _generator(spark, source, seed).orders
+    return _generator(spark, source, seed, volumes).orders
 
 
-def gen_order_lines(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The lines of the generated orders, drawn from the source's menus."""
-    return _generator(spark, source, seed).lines
+def gen_order_lines(
+    spark: SparkSession, source: str, seed: int = DEFAULT_SEED, volumes: Volumes = DEFAULT_VOLUMES
+) -> DataFrame:
+    """The lines of the generated orders, drawn from their home trucks' menus."""
+    return _generator(spark, source, seed, volumes).lines
 
 
-def gen_inventory(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Generated ingredient lots for the source's dishes."""
-    return _generator(spark, source, seed).lots
+def gen_inventory(
+    spark: SparkSession, source: str, seed: int = DEFAULT_SEED, volumes: Volumes = DEFAULT_VOLUMES
+) -> DataFrame:
+    """Generated ingredient lots for the dishes on those menus."""
+    return _generator(spark, source, seed, volumes).lots
 
 
-def _generator(spark: SparkSession, source: str, seed: int) -> Generator:
+def _generator(spark: SparkSession, source: str, seed: int, volumes: Volumes) -> Generator:
     given = read_warehouse(spark, source)
-    return Generator(given.trucks, given.menu_items, AS_OF, seed=seed)
+    return Generator(given.trucks, given.menu_items, AS_OF, volumes, seed)

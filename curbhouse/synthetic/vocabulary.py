@@ -75,7 +75,7 @@ MENUS = {
         ("Garlic Naan", "2.75", 290),
         ("Mango Lassi", "3.25", 250),
     ],
-    "Bakery": [
+    "Fried Dough": [
         ("Cardamom Doughnut", "2.75", 290),
         ("Raspberry Jam Doughnut", "2.75", 320),
         ("Pistachio Donut", "3.25", 360),
@@ -87,3 +87,12 @@ MENUS = {
         ("Hot Cocoa", "3.25", 240),
     ],
 }
+
+# What a truck of any other food type starts with.
+HOUSE_MENU = [
+    ("House Special", "9.50", 640),
+    ("Half Portion", "5.50", 330),
+    ("Side Salad", "3.75", 140),
+    ("Iced Tea", "2.50", 90),
+    ("Sparkling Water", "1.75", 0),
+]

@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from random import Random
 
 from curbhouse.defaults import DONUT_TRUCK, FLAGSHIP_TRUCK
-from curbhouse.schema import TABLES, Table
+from curbhouse.schema import NEXT_NAMES, TABLES, Table
 
 HUGE_ID = 2**63 - 1
 UNKNOWN_ID = 777_777_777_777
@@ -47,7 +47,23 @@ BORDERLINE = ["007", "-0", "2147483648", "9223372036854775808", "9999.99", "1000
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """All ten source tables."""
+    """All source tables."""
+    tables, others, random = _one_snapshot(seed), _one_snapshot(-seed - 99), Random(seed)
+    for table, next_name in NEXT_NAMES.items():
+        rows = dict.fromkeys(tables[table.name])
+        later = [_perhaps_changed(row, random.choice(others[table.name]), random) for row in rows]
+        later = random.sample(later, len(later) * 9 // 10) + [(UNKNOWN_ID, *later[0][1:])]
+        tables[next_name] = later + later[: len(tables[table.name]) - len(rows)]
+    return tables
+
+
+def _perhaps_changed(row: tuple, other: tuple, random: Random) -> tuple:
+    """In one of three rows, one cell other than the first is taken from another row."""
+    place = random.randrange(1, 3 * len(row))
+    return row[:place] + other[place : place + 1] + row[place + 1 :]
+
+
+def _one_snapshot(seed: int) -> dict[str, list[tuple]]:
     random = Random(seed)
     pick = random.choice
 

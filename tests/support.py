@@ -55,11 +55,12 @@ def warehouse_of(spark: SparkSession, **tables: Sequence[tuple]) -> Warehouse:
 
 
 def add_files(folder: Path, **tables: Sequence[tuple]) -> str:
-    """Add one file to each of the given tables of a source folder."""
+    """Add one file to each of the given tables, in order. No running stream sees half a file."""
     for name, rows in tables.items():
         table_folder = Path(table_path(str(folder), name))
         table_folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(SOURCE_SCHEMAS[name], rows), table_folder / f"{uuid4()}.parquet")
+        pq.write_table(arrow_table(SOURCE_SCHEMAS[name], rows), table_folder / ".arriving")
+        (table_folder / ".arriving").rename(table_folder / f"{uuid4()}.parquet")
     return str(folder)
 
 

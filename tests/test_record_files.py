@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from itertools import accumulate, count, groupby, takewhile
+from random import Random
+
 import pytest
 
 from curbhouse.errors import UnusableSource
+from curbhouse.schema import TABLES_BY_NAME
 from curbhouse.session import overridden_settings
+from curbhouse.sources.folders import read_records
 from curbhouse.sources.queries import csv_empty_as_null
 from curbhouse.sources.record_files import read_drop_files
 from tests.awkward import TEXTS, drop_records
@@ -26,23 +32,56 @@ def test_any_text_survives_files_that_are_split_among_tasks(spark, tmp_path):
     land(tmp_path, "7/truck_customers.csv", "\n".join(texts))
     source = land(tmp_path, "8/customer.csv", "\ufeff" + "\r\n".join(texts) + "\r\n")
     with overridden_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        rows = csv_empty_as_null(spark, source).drop("line_no")
+        rows = csv_empty_as_null(spark, source)
     written = [[str(cell) if cell not in (None, "") else None for cell in row] for row in customers]
-    assert_rows(rows, [(drop_id, *row) for drop_id in (7, 8) for row in written])
+    assert_rows(rows, [(drop, n, *row) for drop in (7, 8) for n, row in enumerate(written, 2)])
+
+
+def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path):
+    texts = ["head", '1,O"k', '2,"two\n9,made,up\n\nlines"', "3,fine", '4,"open', '5,"a\nb","c\nd"']
+    texts += ['6,"\n","\n"', '"\n"', '"\n"', '7,"never closed', "8,last"]
+    records = read_drop_files(spark, land(tmp_path, "1/trucks.csv", "\n".join(texts)))
+    assert_rows(records.select("line_no", "csv_text"), enumerate(texts, start=1))
+
+
+@pytest.mark.usefixtures("without_broadcast")
+def test_random_files_are_cut_as_a_reader_from_the_top_would_cut_them(spark, tmp_path):
+    field = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
+    well_formed, random, expected = re.compile(rf"{field}(?:,{field})*"), Random(1), []
+    for drop_id in range(3):
+        lines = ["".join(random.choices('"a,', k=random.randrange(4))) for _ in range(600)]
+        source = land(tmp_path, f"{drop_id}/trucks.csv", "".join(f"{line}\n" for line in lines))
+        for line_no in takewhile(lambda _: lines, count(1)):
+            texts = accumulate(lines, lambda head, line: f"{head}\n{line}")
+            text = next(filter(well_formed.fullmatch, texts), lines[0])
+            expected.append((drop_id, "trucks", line_no, text))
+            del lines[: text.count("\n") + 1]
+    with overridden_settings(spark, {"spark.sql.files.maxPartitionBytes": "600"}):
+        assert_rows(read_drop_files(spark, source), expected)
+
+
+def test_files_give_the_records_of_their_table(spark, data_root, tmp_path):
+    table = read_records(spark, str(data_root / "sf0.001"))
+    rows = sorted(row for row in table.collect() if row.table_name in TABLES_BY_NAME)
+    for (drop_id, name), records in groupby(rows, key=lambda row: row[:2]):
+        land(tmp_path, f"{drop_id}/{name}.csv", "".join(f"{row.csv_text}\r\n" for row in records))
+    assert_rows(read_records(spark, str(tmp_path)), rows)
 
 
-def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path):
-    lines = ["head", '1,"two', "", 'lines"', '2,in"side', "3,fine", '4,"open', '5,"again', "6,last"]
-    records = read_drop_files(spark, land(tmp_path, "1/trucks.csv", "\n".join(lines)))
-    expected = [(1, "head"), (2, '1,"two\n\nlines"'), *list(enumerate(lines, start=1))[4:]]
-    assert_rows(records.select("line_no", "csv_text"), expected)
+def test_a_record_of_17_mib_is_read_whole(spark, tmp_path):
+    name = f"9,{'x' * 1020},,\n" * 17 * 1024
+    texts = [text for *_, text in drop_records(0, {"truck_customers": [(2, name, "Ray", None, 1)]})]
+    source = land(tmp_path, "1/truck_customers.csv", "\n".join([*texts, "3,Bo,Ray,,1"]))
+    found = csv_empty_as_null(spark, source).selectExpr("line_no", "length(customer_fn)")
+    assert_rows(found, [(2, len(name)), (3, 2)])
 
 
-def test_lines_beyond_the_record_size_are_kept_apart(spark, tmp_path):
-    lines = ['1,"open', "x" * 100, 'shut"']
-    source = land(tmp_path, "1/trucks.csv", "\n".join(lines))
-    records = read_drop_files(spark, source, max_record_bytes=100)
-    assert_rows(records.select("line_no", "csv_text"), enumerate(lines, start=1))
+def test_skipped_drops_are_not_read(spark, tmp_path):
+    land(tmp_path, "1/trucks.csv", "old")
+    source = land(tmp_path, "02/trucks.csv", "new")
+    for last_skipped, expected in [(1, [(2, "trucks", 1, "new")]), (2, [])]:
+        skip = spark.range(last_skipped + 1).toDF("drop_id")
+        assert_rows(read_drop_files(spark, source, skip), expected)
 
 
 def test_other_files_and_folders_are_ignored(spark, tmp_path):

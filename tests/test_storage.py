@@ -11,14 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbhouse.errors import NothingPublished, PublishConflict, UnusableSource
-from curbhouse.plans.export import export_csv
+from curbhouse.plans.export import export_csv, records_written
 from curbhouse.schema import CUSTOMERS, LINES, MENU_ITEMS, TABLES
 from curbhouse.scratch import materialize, shared_folder
 from curbhouse.session import overridden_settings
-from curbhouse.sources.csv_files import read_csv, write_csv
+from curbhouse.sources.csv_files import read_csv
 from curbhouse.sources.folders import read_warehouse
 from curbhouse.sources.keyed import KeyedTable
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, warehouse_of
 
 
 def publish(store, **tables):
@@ -32,11 +32,6 @@ def csv_file(folder: Path, text: str, name: str = "table.csv") -> str:
     return str(folder / name)
 
 
-@pytest.fixture
-def every_file_is_huge(monkeypatch):
-    monkeypatch.setattr("curbhouse.sources.csv_files.MAX_UNSPLIT_BYTES", 0)
-
-
 def test_readers_see_a_draft_only_once_it_is_published(spark, store):
     with pytest.raises(NothingPublished):
         store.current()
@@ -128,15 +123,21 @@ def test_an_export_reads_back_unchanged_in_spark_and_in_python(spark, store, awk
         assert_rows(records, [["" if c is None else str(c) for c in row] for row in rows])
 
 
-@pytest.mark.parametrize(("line_breaks", "is_huge"), [("", False), ("\r\n", False), ("\r\n", True)])
-def test_every_short_text_survives_a_csv_round_trip(spark, tmp_path, request, line_breaks, is_huge):
-    if is_huge:
-        request.getfixturevalue("every_file_is_huge")
+@pytest.mark.parametrize("line_breaks", ["", "\r\n"])
+def test_every_short_text_survives_an_export_also_as_bare_files(spark, store, line_breaks):
     alphabet = 'a ,"\\#\t\x00\x1a\x85\u2028\ufeff' + line_breaks
     texts = ["".join(chars) for size in (1, 2, 3) for chars in product(alphabet, repeat=size)]
     rows = [(None, text, text, text, None) for text in texts]
-    write_csv(frame(spark, CUSTOMERS.name, rows), CUSTOMERS, str(tmp_path / "csv"))
-    assert_rows(read_csv(spark, CUSTOMERS, str(tmp_path / "csv")), rows)
+    export = export_csv(warehouse_of(spark, truck_customers=rows), store)
+    assert_rows(read_warehouse(spark, store.root).customers, rows)
+    assert_rows(read_csv(spark, CUSTOMERS, *export.paths(CUSTOMERS.name)), rows)
+    assert_rows(records_written(export).where("row_count > 0"), [(CUSTOMERS.name, len(rows))])
+
+
+def test_each_file_of_a_folder_binds_its_own_header_and_the_last_equal_name_counts(spark, tmp_path):
+    csv_file(tmp_path, "order_id,menu_item_id,quantity\n1,2,3\n", "first.csv")
+    csv_file(tmp_path, "quantity,order_id,menu_item_id,quantity\n0,4,5,6\n", "second.csv")
+    assert_rows(read_csv(spark, LINES, str(tmp_path)), [(1, 2, 3), (4, 5, 6)])
 
 
 def test_csv_columns_bind_by_name(spark, tmp_path):
@@ -148,7 +149,7 @@ def test_csv_columns_bind_by_name(spark, tmp_path):
     assert_rows(rows, [(1, 'say "hi", \\', " ", None, 7)])
 
 
-def test_a_csv_file_is_split_among_tasks_unless_a_value_spans_lines(spark, tmp_path):
+def test_a_csv_file_is_split_among_tasks(spark, tmp_path):
     text = "order_id,menu_item_id,quantity,note\n" + '1,2,3,"a, b"\n' * 2000
     with overridden_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         plain = read_csv(spark, LINES, csv_file(tmp_path, text, "plain.csv"))
@@ -176,11 +177,9 @@ def test_an_unreadable_csv_value_fails_the_read(spark, tmp_path):
         rows.collect()
 
 
-@pytest.mark.parametrize("is_huge", [False, True])
-def test_broken_quoting_fails_the_read(spark, tmp_path, request, is_huge):
-    if is_huge:
-        request.getfixturevalue("every_file_is_huge")
-    # This record is corrupted on purpose, for the test.
-    text = ",".join(CUSTOMERS.columns) + '\n1,"Bo"b",Ray,,1\n'
-    with pytest.raises(Exception, match="Unescaped quote|Unreadable record .* on line 2"):
+@pytest.mark.parametrize("name", ['"Bo"b"', 'Bo "B" Jr', '"Bo'])
+def test_broken_quoting_fails_the_read(spark, tmp_path, name):
+    # The last record is corrupted on purpose, for the test.
+    text = ",".join(CUSTOMERS.columns) + f'\n1,"two\nlines",Ray,,1\n2,{name},Ray,,1\n'
+    with pytest.raises(Exception, match="Malformed CSV in .*, record 3"):
         read_csv(spark, CUSTOMERS, csv_file(tmp_path, text)).collect()

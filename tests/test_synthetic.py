@@ -15,7 +15,8 @@ from curbhouse.sources.folders import read_warehouse
 from curbhouse.synthetic import queries
 from curbhouse.synthetic.fleet import starter_menus, starter_trucks
 from curbhouse.synthetic.generator import Generator, Volumes
-from tests.support import assert_rows
+from curbhouse.synthetic.vocabulary import HOUSE_MENU, MENUS
+from tests.support import assert_rows, source_folder
 
 
 def invented(spark, truck_count, **options):
@@ -50,6 +51,7 @@ def test_a_data_set_around_dirty_trucks_and_menus_is_consistent_as_read_back(spa
     assert_rows(KeyCensus(written).violations(), [])
     for query, table in [
         (queries.gen_trucks, written.trucks),
+        (queries.gen_menu_items, written.menu_items),
         (queries.gen_employees, written.employees),
         (queries.gen_customers, written.customers),
         (queries.gen_orders, written.orders),
@@ -59,6 +61,19 @@ def test_a_data_set_around_dirty_trucks_and_menus_is_consistent_as_read_back(spa
         assert_rows(query(spark, awkward), table)
 
 
+def test_a_truck_without_items_gets_the_starter_menu_of_its_food_type(spark, tmp_path):
+    trucks = [(1, "A", "Noodles", None), (2, "B", " fried dough", None), (3, "C", None, None)]
+    items = [(7, "Own Dish", "1.00", None, 1), (9, "Unpriced", None, None, 2)]
+    source = source_folder(tmp_path, trucks=trucks, menu_items=items)
+    menus = queries.gen_menu_items(spark, source).orderBy("menu_item_id").collect()
+    assert [row.menu_item_id for row in menus] == [7, *range(10, 24)]
+    assert [(row.truck_id, row.menu_item_name) for row in menus] == [
+        (1, "Own Dish"),
+        *((2, name) for name, *_ in MENUS["Fried Dough"]),
+        *((3, name) for name, *_ in HOUSE_MENU),
+    ]
+
+
 def test_a_rehearsal_around_dirty_trucks_and_menus_is_published_whole(spark, store, awkward):
     summary = queries.generated_data_run(spark, awkward, store.root).collect()
     assert len(summary) == 25 and all(row.published and row.status == "ok" for row in summary)
