@@ -6,15 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbhouse.frames.basics import empty_frame
+from curbhouse.frames.basics import union_all
 from curbhouse.functions.dates import is_time_of_day
 from curbhouse.operators.feed import is_voided
 from curbhouse.schema import FEED_SCHEMA
-from curbhouse.sources.store import Store
-from curbhouse.streaming.runner import Pace, start
+from curbhouse.sources.keyed import KeyedTable
+from curbhouse.sources.store import Draft, Release, Store
+from curbhouse.streaming.runner import Pace, first_arrivals, keep_current, settle
 
 LATE_AFTER_HOURS = 24
 
+_COLUMNS = ", ".join(
+    [f"{field.name} {field.dataType.simpleString()}" for field in FEED_SCHEMA]
+    + ["reject_reason string", "is_late boolean", "destination string"]
+)
+DESTINATIONS = {
+    "landed": KeyedTable("landed_messages", key=("message_id",), columns=_COLUMNS),
+    "quarantine": KeyedTable("quarantined_messages", key=("message_id",), columns=_COLUMNS),
+}
+
 
 def classify(messages: DataFrame) -> DataFrame:
     """Add ``reject_reason``, ``is_late`` and ``destination``. A cancellation only needs an id."""
@@ -31,17 +41,16 @@ def classify(messages: DataFrame) -> DataFrame:
 
 
 def ingest_feed(messages: DataFrame, store: Store, pace: Pace) -> StreamingQuery:
-    """Append each message once, to a folder per destination. Spark's file sink commits both."""
-    classified = classify(messages.dropDuplicates(["message_id"]))
-    writer = classified.writeStream.format("parquet").partitionBy("destination")
-    return start(writer.option("path", _messages_path(store)), store, pace)
+    """Add each message once to the table of its destination. Both are published together."""
 
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        new = settle(draft, "new_messages", classify(batch))
+        for destination, table in DESTINATIONS.items():
+            table.upsert(draft, new.where(F.col("destination") == destination))
 
-def ingested_messages(store: Store) -> DataFrame:
-    """The landed and the quarantined messages. Filter on ``destination`` to read only one kind."""
-    schema = classify(empty_frame(store.spark, FEED_SCHEMA)).schema
-    return store.spark.read.schema(schema).parquet(_messages_path(store))
+    return keep_current(first_arrivals(messages), store, apply, pace)
 
 
-def _messages_path(store: Store) -> str:
-    return f"{store.root}/messages"
+def ingested_messages(release: Release) -> DataFrame:
+    """The landed and the quarantined messages."""
+    return union_all(table.read(release) for table in DESTINATIONS.values())

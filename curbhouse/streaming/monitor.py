@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,8 @@ from curbhouse.quality.checks import status
 from curbhouse.schema import ORDERS
 from curbhouse.sources.keyed import KeyedTable
 from curbhouse.sources.store import Draft, Store
-from curbhouse.streaming.runner import Pace, keep_current, settle
+from curbhouse.streaming.runner import Pace, first_arrivals, keep_current, settle
+from curbhouse.warehouse import Warehouse
 
 FAULTS = ("duplicate_rows", "null_rows", "orphan_rows")
 
@@ -27,15 +30,18 @@ FEED_QUALITY = KeyedTable(
 
 
 def keep_feed_quality(
-    messages: DataFrame, customers: DataFrame, store: Store, pace: Pace
+    messages: DataFrame, open_warehouse: Callable[[], Warehouse], store: Store, pace: Pace
 ) -> StreamingQuery:
-    """Count each hour's faults. A failing hour is reported and never stops the stream."""
+    """Count each hour's faults. A failing hour is reported and never stops the stream.
+
+    A message is an orphan if its customer is unknown when it is counted.
+    """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         counts = settle(draft, "new_counts", _sum_by(batch, "received_hour", "customer_id"))
         orphans = (
             counts.where(F.isnotnull("customer_id"))
-            .join(customers, "customer_id", "left_anti")
+            .join(open_warehouse().customers, "customer_id", "left_anti")
             .select("received_hour", F.col("total_rows").alias("orphan_rows"))
         )
         earlier = FEED_QUALITY.read(draft, among(counts, "received_hour")).drop("status")
@@ -51,7 +57,7 @@ def keep_feed_quality(
         "customer_id",
         *named(total_rows=1, duplicate_rows=1, null_rows=is_incomplete.cast("int")),
     )
-    first_rows = received.dropDuplicates(["received_hour", "message_id"]).select(
+    first_rows = first_arrivals(received.select("received_hour", "message_id")).select(
         "received_hour", *named(duplicate_rows=-1)
     )
     return keep_current(union_all([every_row, first_rows]), store, apply, pace)

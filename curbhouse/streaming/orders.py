@@ -1,4 +1,4 @@
-"""Live tables about orders. Each is a streaming aggregate whose changed rows are upserted."""
+"""Live tables about orders. Each micro-batch is summed up and merged into the rows it touches."""
 
 from __future__ import annotations
 
@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbhouse.frames.basics import union_all
+from curbhouse.frames.basics import among, among_ids, union_all
 from curbhouse.functions.dates import hour_of_day, is_time_of_day
 from curbhouse.functions.numbers import total
 from curbhouse.functions.records import named
 from curbhouse.operators.feed import latest_per_order
 from curbhouse.sources.keyed import KeyedTable
-from curbhouse.sources.store import Store
-from curbhouse.streaming.runner import Pace, keep_current
+from curbhouse.sources.store import Draft, Release, Store
+from curbhouse.streaming.runner import Pace, first_arrivals, keep_current, settle
 
 CURRENT_ORDERS = KeyedTable(
     "current_orders",
     key=("order_id",),
-    columns="order_id long, message_id long, order_date date, order_time string,"
-    " order_type string, points int, customer_id long, is_voided boolean, versions long",
+    columns="order_id long, message_id long, order_date date, order_time string, order_type string,"
+    " points int, customer_id long, is_voided boolean, versions long, sent_at timestamp_ntz",
 )
 HOURLY_ORDERS = KeyedTable(
     "hourly_orders",
@@ -38,26 +38,42 @@ ORDER_MATCHES = KeyedTable(
 def timed_orders(orders: DataFrame) -> DataFrame:
     """The orders with a date and a valid time of day, each the first time that it arrives."""
     is_timed = F.isnotnull("order_date") & is_time_of_day(F.col("order_time"))
-    return orders.where(is_timed).dropDuplicates(["order_id"])
+    return first_arrivals(orders.where(is_timed))
 
 
 def keep_current_orders(messages: DataFrame, store: Store, pace: Pace) -> StreamingQuery:
     """Each order's newest version. A cancelled order stays, so no older message can revive it."""
-    winners = latest_per_order(
-        messages.dropDuplicates(["message_id"]), F.count("*").alias("versions")
-    )
-    return keep_current(winners, store, CURRENT_ORDERS.upsert, pace)
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        new = settle(draft, "new_versions", latest_per_order(batch, F.count("*").alias("versions")))
+        both = CURRENT_ORDERS.read(draft, among_ids(new, "order_id")).unionByName(new)
+        as_messages = both.withColumnRenamed("is_voided", "voided")
+        winners = latest_per_order(as_messages, F.sum("versions").alias("versions"))
+        CURRENT_ORDERS.upsert(draft, winners)
+
+    return keep_current(first_arrivals(messages), store, apply, pace)
+
+
+def current_orders(release: Release) -> DataFrame:
+    """The stored state of every order."""
+    return CURRENT_ORDERS.read(release).drop("sent_at")
 
 
 def keep_hourly_orders(orders: DataFrame, store: Store, pace: Pace) -> StreamingQuery:
     """Orders and points by order type and by the hour in which they were placed."""
-    hour = hour_of_day(F.col("order_time")).alias("order_hour")
-    hourly = (
-        timed_orders(orders)
-        .groupBy("order_date", hour, "order_type")
-        .agg(*named(order_count=F.count("*"), total_points=total("points")))
-    )
-    return keep_current(hourly, store, HOURLY_ORDERS.upsert, pace)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        sums = named(order_count=total("order_count"), total_points=total("total_points"))
+        return rows.groupBy(*HOURLY_ORDERS.key).agg(*sums)
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        hour = hour_of_day(F.col("order_time"))
+        counted = named(order_hour=hour, order_count=1, total_points=F.col("points"))
+        new = settle(draft, "new_hours", summed(batch.select("*", *counted)))
+        earlier = HOURLY_ORDERS.read(draft, among(new, "order_date"))
+        HOURLY_ORDERS.upsert(draft, summed(earlier.unionByName(new)))
+
+    return keep_current(timed_orders(orders), store, apply, pace)
 
 
 def keep_order_matches(
@@ -68,25 +84,31 @@ def keep_order_matches(
     An outer join of two streams needs a watermark and reports a missing half only once that has
     passed. Aggregating their union shows it at once, and corrects it whenever the half arrives.
     """
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        new = settle(draft, "new_halves", _matched(batch))
+        earlier = ORDER_MATCHES.read(draft, among_ids(new, "order_id"))
+        ORDER_MATCHES.upsert(draft, _matched(earlier.unionByName(new)))
+
+    as_header = named(match_status="no_lines")
+    as_line = named(match_status="no_header", line_count=1, units=F.col("quantity"))
     halves = [
-        orders.select("order_id", "order_date", "customer_id", F.lit(True).alias("is_header")),
-        lines.withColumn("is_header", F.lit(False)),
+        orders.select("order_id", "order_date", "customer_id", *as_header),
+        lines.select("order_id", "menu_item_id", *as_line),
     ]
-    has_header, line_count = F.bool_or("is_header"), F.count_if(~F.col("is_header"))
-    status = F.when(~has_header, "no_header").when(line_count == 0, "no_lines").otherwise("matched")
-    matches = (
-        union_all(halves)
-        .where(F.isnotnull("order_id"))
-        .dropDuplicates([*lines.columns, "is_header"])
-        .groupBy("order_id")
-        .agg(
-            *named(
-                match_status=status,
-                order_date=F.max("order_date"),
-                customer_id=F.max("customer_id"),
-                line_count=line_count,
-                units=total("quantity"),
-            )
+    arrivals = first_arrivals(union_all(halves).where(F.isnotnull("order_id")))
+    return keep_current(arrivals, store, apply, pace)
+
+
+def _matched(parts: DataFrame) -> DataFrame:
+    """Combine what is known of each order. It lacks a half only if all its parts do."""
+    lacking = [F.when(F.every(F.col("match_status") == s), s) for s in ("no_header", "no_lines")]
+    return parts.groupBy("order_id").agg(
+        *named(
+            match_status=F.coalesce(*lacking, F.lit("matched")),
+            order_date=F.max("order_date"),
+            customer_id=F.max("customer_id"),
+            line_count=total("line_count"),
+            units=total("units"),
         )
     )
-    return keep_current(matches, store, ORDER_MATCHES.upsert, pace)

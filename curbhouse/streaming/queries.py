@@ -2,11 +2,14 @@
 
 Each works off the files that have arrived since its last run on ``target``, stops, and returns
 its stored table. Without a target, it starts afresh in the scratch folder. With an ``interval``,
-such as ``"1 minute"``, it keeps looking for new files until it is stopped.
+such as ``"1 minute"``, it keeps looking for new files until it is stopped. ``state_partitions``
+sets, on the first run, into how many parts the state is cut; 0 stands for the session's setting.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curbhouse.sources.folders import read_table, read_warehouse
@@ -16,82 +19,124 @@ from curbhouse.streaming.runner import Pace, read_stream
 
 
 def stream_feed_ingest(
-    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Land new till messages, and show where each message has gone."""
-    store, pace = Store.at(spark, target), Pace.for_backlog(spark, source, "order_feed", interval)
+    store = Store.at(spark, target)
+    pace = Pace(interval, state_partitions).for_backlog(spark, source, "order_feed")
     ingest.ingest_feed(read_stream(spark, source, "order_feed"), store, pace).awaitTermination()
-    return ingest.ingested_messages(store).select(
+    return ingest.ingested_messages(store.latest()).select(
         "message_id", "order_id", "destination", "reject_reason", "is_late"
     )
 
 
 def stream_order_upsert(
-    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """The current state of every order in the till feed."""
-    store, pace = Store.at(spark, target), Pace.for_backlog(spark, source, "order_feed", interval)
+    store = Store.at(spark, target)
+    pace = Pace(interval, state_partitions).for_backlog(spark, source, "order_feed")
     messages = read_stream(spark, source, "order_feed")
     orders.keep_current_orders(messages, store, pace).awaitTermination()
-    return orders.CURRENT_ORDERS.read(store.latest())
+    return orders.current_orders(store.latest())
 
 
 def stream_hourly_orders(
-    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Orders and points per hour and order type, however late they were uploaded."""
-    store, pace = Store.at(spark, target), Pace.for_backlog(spark, source, "truck_orders", interval)
+    store = Store.at(spark, target)
+    pace = Pace(interval, state_partitions).for_backlog(spark, source, "truck_orders")
     headers = read_stream(spark, source, "truck_orders")
     orders.keep_hourly_orders(headers, store, pace).awaitTermination()
     return orders.HOURLY_ORDERS.read(store.latest())
 
 
 def stream_order_line_match(
-    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Which orders are complete, and which still wait for their header or their lines."""
-    store, pace = Store.at(spark, target), Pace.for_backlog(spark, source, "order_lines", interval)
+    store = Store.at(spark, target)
+    pace = Pace(interval, state_partitions).for_backlog(spark, source, "order_lines")
     headers, lines = (read_stream(spark, source, name) for name in ("truck_orders", "order_lines"))
     orders.keep_order_matches(headers, lines, store, pace).awaitTermination()
     return orders.ORDER_MATCHES.read(store.latest())
 
 
 def stream_revenue_by_truck(
-    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Each truck's revenue from the till feed, net of corrections and cancellations."""
-    store, pace = Store.at(spark, target), Pace.for_backlog(spark, source, "order_feed", interval)
+    store = Store.at(spark, target)
+    pace = Pace(interval, state_partitions).for_backlog(spark, source, "order_feed")
     messages = read_stream(spark, source, "order_feed")
-    lines, warehouse = read_table(spark, source, "order_feed_lines"), read_warehouse(spark, source)
-    sales.keep_truck_revenue(messages, lines, warehouse, store, pace).awaitTermination()
+    open_lines = partial(read_table, spark, source, "order_feed_lines")
+    open_warehouse = partial(read_warehouse, spark, source)
+    sales.keep_truck_revenue(messages, open_lines, open_warehouse, store, pace).awaitTermination()
     return sales.truck_revenue(store.latest())
 
 
 def stream_top_items(
-    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Each truck's three best-selling items so far."""
-    store, pace = Store.at(spark, target), Pace.for_backlog(spark, source, "order_lines", interval)
+    store = Store.at(spark, target)
+    pace = Pace(interval, state_partitions).for_backlog(spark, source, "order_lines")
     lines = read_stream(spark, source, "order_lines")
-    sales.keep_leaderboard(lines, read_warehouse(spark, source), store, pace).awaitTermination()
+    open_warehouse = partial(read_warehouse, spark, source)
+    sales.keep_leaderboard(lines, open_warehouse, store, pace).awaitTermination()
     return sales.LEADERBOARD.read(store.latest())
 
 
 def stream_customer_visits(
-    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Customers' visits: runs of orders with no more than half an hour between them."""
-    store, pace = Store.at(spark, target), Pace.for_backlog(spark, source, "truck_orders", interval)
+    store = Store.at(spark, target)
+    pace = Pace(interval, state_partitions).for_backlog(spark, source, "truck_orders")
     visits.keep_visits(read_stream(spark, source, "truck_orders"), store, pace).awaitTermination()
     return visits.customer_visits(store.latest())
 
 
 def stream_quality_monitor(
-    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """The health of the till feed, hour by hour."""
-    store, pace = Store.at(spark, target), Pace.for_backlog(spark, source, "order_feed", interval)
+    store = Store.at(spark, target)
+    pace = Pace(interval, state_partitions).for_backlog(spark, source, "order_feed")
     messages = read_stream(spark, source, "order_feed")
-    customers = read_warehouse(spark, source).customers
-    monitor.keep_feed_quality(messages, customers, store, pace).awaitTermination()
+    open_warehouse = partial(read_warehouse, spark, source)
+    monitor.keep_feed_quality(messages, open_warehouse, store, pace).awaitTermination()
     return monitor.FEED_QUALITY.read(store.latest())

@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbhouse.paths import SharedPath
 from curbhouse.schema import SOURCE_SCHEMAS
-from curbhouse.session import overridden_settings
+from curbhouse.session import overridden_settings, shuffle_partitions
 from curbhouse.sources.folders import table_path
 from curbhouse.sources.store import Draft, Store
 
@@ -32,20 +33,17 @@ class Pace:
     """How a stream runs.
 
     Without an ``interval``, such as ``"1 minute"``, it works off what has arrived and stops.
-    ``state_partitions`` is fixed by the first run; the default is the session's shuffle partitions.
+    ``state_partitions`` is fixed by the first run; 0 stands for the session's shuffle partitions.
     """
 
     interval: str | None = None
-    state_partitions: int | None = None
+    state_partitions: int = 0
 
-    @classmethod
-    def for_backlog(
-        cls, spark: SparkSession, folder: str, name: str, interval: str | None = None
-    ) -> Pace:
-        """One state partition per core, or more if the backlog in a source table calls for it."""
+    def for_backlog(self, spark: SparkSession, folder: str, name: str) -> Pace:
+        """Unless they were chosen, more partitions than the session's if a table calls for it."""
         backlog = SharedPath(spark, table_path(folder, name)).size()
-        needed = ceil(backlog / SOURCE_BYTES_PER_STATE_PARTITION)
-        return cls(interval, max(spark.sparkContext.defaultParallelism, needed))
+        needed = max(shuffle_partitions(spark), ceil(backlog / SOURCE_BYTES_PER_STATE_PARTITION))
+        return Pace(self.interval, self.state_partitions or needed)
 
 
 def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,6 +58,17 @@ def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     )
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch that first brings it.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregate merges copies before
+    the shuffle, and a row is new if it has been seen at the time of only one batch.
+    """
+    timed = rows.withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return timed.groupBy(rows.columns).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
+
+
 def start(writer: DataStreamWriter, store: Store, pace: Pace) -> StreamingQuery:
     """Start a stream whose checkpoint lies in its store, so that the two cannot drift apart."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

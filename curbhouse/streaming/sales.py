@@ -1,7 +1,13 @@
-"""Live sales figures. Customers, menus and trucks are static and are joined batch by batch."""
+"""Live sales figures.
+
+A frame keeps the list of files that it was opened with. So the tables that a stream is joined to
+are passed as functions, which open them anew for every micro-batch.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +18,7 @@ from curbhouse.operators import facts
 from curbhouse.operators.feed import latest_per_order, revenue_changes, sum_revenue, with_credit
 from curbhouse.sources.keyed import KeyedTable
 from curbhouse.sources.store import Draft, Release, Store
-from curbhouse.streaming.runner import Pace, keep_current, settle
+from curbhouse.streaming.runner import Pace, first_arrivals, keep_current, settle
 from curbhouse.warehouse import Warehouse
 
 ORDER_CREDITS = KeyedTable(
@@ -23,9 +29,7 @@ TRUCK_REVENUE = KeyedTable(
     key=("truck_id",),
     columns="truck_id long, restaurant_name string, order_count long, cents long",
 )
-ITEM_TOTALS = KeyedTable(
-    "item_totals", key=("menu_item_id",), columns="menu_item_id long, truck_id long, qty long"
-)
+ITEM_TOTALS = KeyedTable("item_totals", ("menu_item_id",), columns="menu_item_id long, qty long")
 LEADERBOARD = KeyedTable(
     "leaderboard",
     key=("truck_id", "place"),
@@ -34,14 +38,20 @@ LEADERBOARD = KeyedTable(
 
 
 def keep_truck_revenue(
-    messages: DataFrame, feed_lines: DataFrame, warehouse: Warehouse, store: Store, pace: Pace
+    messages: DataFrame,
+    open_feed_lines: Callable[[], DataFrame],
+    open_warehouse: Callable[[], Warehouse],
+    store: Store,
+    pace: Pace,
 ) -> StreamingQuery:
     """Revenue per home truck from each order's newest message.
 
-    What every order was credited with is stored, so a correction can take exactly that back.
+    What every order was credited with is stored, so a correction can take exactly that back. A
+    message's lines must have landed by the time that it does.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
+        feed_lines, warehouse = open_feed_lines(), open_warehouse()
         winners = settle(draft, "changed_orders", batch)
         withdrawn = ORDER_CREDITS.read(draft, among_ids(winners, "order_id"))
         added = settle(draft, "changed_credits", with_credit(winners, feed_lines, warehouse))
@@ -61,27 +71,32 @@ def truck_revenue(release: Release) -> DataFrame:
 
 
 def keep_leaderboard(
-    lines: DataFrame, warehouse: Warehouse, store: Store, pace: Pace, places: int = 3
+    lines: DataFrame,
+    open_warehouse: Callable[[], Warehouse],
+    store: Store,
+    pace: Pace,
+    places: int = 3,
 ) -> StreamingQuery:
     """Each truck's best-selling items.
 
-    Refunds can let any item overtake another, so all totals are stored, and the trucks that a
-    batch touches are ranked anew.
+    Refunds can let any item overtake another, and an item may be listed only after its first sale.
+    So the totals of all items are stored, and each batch ranks them by the menus of that moment.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        listed = warehouse.menu_items.select("menu_item_id", "truck_id")
-        changed = settle(draft, "changed_totals", batch).join(listed, "menu_item_id")
-        ITEM_TOTALS.upsert(draft, changed)
-        # If the filter left them partitioned by truck, each menu would be ranked in a single task.
-        menus = ITEM_TOTALS.read(draft, among(changed, "truck_id")).hint("rebalance")
+        new = settle(draft, "new_totals", _sum_by_item(batch.withColumnRenamed("quantity", "qty")))
+        earlier = ITEM_TOTALS.read(draft, among_ids(new, "menu_item_id"))
+        ITEM_TOTALS.upsert(draft, _sum_by_item(earlier.unionByName(new)))
+
+        warehouse = open_warehouse()
+        menus = ITEM_TOTALS.read(draft).join(warehouse.menu_items, "menu_item_id")
         leaders = top_per_group(menus, ["truck_id"], [F.desc("qty"), "menu_item_id"], places)
+        LEADERBOARD.clear(draft)
         LEADERBOARD.upsert(draft, facts.known_trucks_only(leaders, warehouse))
 
-    totals = (
-        lines.dropna(subset=["menu_item_id", "quantity"])
-        .dropDuplicates()
-        .groupBy("menu_item_id")
-        .agg(F.sum("quantity").alias("qty"))
-    )
-    return keep_current(totals, store, apply, pace)
+    arrivals = first_arrivals(lines.dropna(subset=["menu_item_id", "quantity"]))
+    return keep_current(arrivals, store, apply, pace)
+
+
+def _sum_by_item(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("menu_item_id").agg(F.sum("qty").alias("qty"))

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from curbhouse.catalog import plain_sql
+from curbhouse.session import overridden_settings
 from curbhouse.sources.store import Draft
-from curbhouse.streaming import queries, visits
-from curbhouse.streaming.runner import Pace, read_stream
+from curbhouse.streaming import monitor, queries, sales, visits
+from curbhouse.streaming.runner import Pace, first_arrivals, keep_current, read_stream
 from tests.awkward import awkward_tables
 from tests.support import add_files, assert_matches_sql, assert_rows, source_folder
 
@@ -30,6 +34,36 @@ def order_at(order_id, day, time):
     return order_id, day, time, "Window", 1, 7
 
 
+def message(message_id, customer_id=7):
+    order = order_at(message_id, "2026-01-01", "12:00:00")[:-1]
+    return message_id, "2026-01-01", "2026-01-01", None, *order, customer_id
+
+
+@pytest.fixture
+def one_sale(tmp_path):
+    return source_folder(
+        tmp_path,
+        trucks=[(1, "North", "Pies", None)],
+        truck_customers=[(7, "Bo", "Ray", None, 1)],
+        menu_items=[(1, "Pie", "2.00", None, 1)],
+        order_lines=[(1, 1, 3), (1, 2, 4)],
+        order_feed=[message(1)],
+        order_feed_lines=[(1, 1, 3)],
+    )
+
+
+@contextmanager
+def running(query, spark, source, store):
+    """Start a ready-made job with an interval, and yield a function that lets it catch up."""
+    with patch.object(StreamingQuery, "awaitTermination", StreamingQuery.processAllAvailable):
+        query(spark, source, store.root, interval="200 milliseconds", state_partitions=2)
+    (stream,) = spark.streams.active
+    try:
+        yield stream.processAllAvailable
+    finally:
+        stream.stop()
+
+
 @pytest.mark.parametrize("query", STREAMED_TABLES)
 def test_three_shuffled_deliveries_with_restarts_equal_one_batch(spark, tmp_path, store, query):
     tables = awkward_tables(seed=3)
@@ -106,3 +140,53 @@ def test_visits_are_found_again_in_every_year_of_a_scattered_batch(spark, tmp_pa
     add_files(tmp_path, truck_orders=[order_at(-y, f"{y + 1}-01-01", "00:10:00") for y in years])
     found = queries.stream_customer_visits(spark, source, store.root)
     assert_rows(found.select("order_count"), [(2,)] * len(years))
+
+
+def test_live_revenue_sees_new_lines_customers_and_items(spark, tmp_path, store, one_sale):
+    with running(queries.stream_revenue_by_truck, spark, one_sale, store) as catch_up:
+        assert_rows(sales.truck_revenue(store.current()), [(1, "North", 1, 6.0)])
+        add_files(
+            tmp_path,
+            truck_customers=[(8, "Al", "Day", None, 1)],
+            menu_items=[(2, "Tart", "5.00", None, 1)],
+            order_feed_lines=[(2, 2, 2)],
+            order_feed=[message(2, customer_id=8)],
+        )
+        catch_up()
+    assert_rows(sales.truck_revenue(store.current()), [(1, "North", 2, 16.0)])
+
+
+def test_the_live_monitor_knows_new_customers(spark, tmp_path, store, one_sale):
+    with running(queries.stream_quality_monitor, spark, one_sale, store) as catch_up:
+        messages = [message(2, customer_id=8), message(3, customer_id=9), message(1)]
+        add_files(tmp_path, truck_customers=[(8, "Al", "Day", None, 1)], order_feed=messages)
+        catch_up()
+    hours = monitor.FEED_QUALITY.read(store.current())
+    assert_rows(hours.select("total_rows", "duplicate_rows", "orphan_rows"), [(4, 1, 1)])
+
+
+def test_the_live_leaderboard_counts_sales_from_before_a_listing(spark, tmp_path, store, one_sale):
+    with running(queries.stream_top_items, spark, one_sale, store) as catch_up:
+        assert_rows(sales.LEADERBOARD.read(store.current()), [(1, 1, 1, 3)])
+        add_files(tmp_path, menu_items=[(2, "Tart", "5.00", None, 1)], order_lines=[(2, 2, 1)])
+        catch_up()
+    assert_rows(sales.LEADERBOARD.read(store.current()), [(1, 1, 2, 5), (1, 2, 1, 3)])
+
+
+@pytest.mark.parametrize(("chosen", "expected"), [(0, 11), (3, 3)])
+def test_state_partitions_default_to_the_sessions(spark, store, one_sale, chosen, expected):
+    with overridden_settings(spark, {"spark.sql.shuffle.partitions": "11"}):
+        queries.stream_feed_ingest(spark, one_sale, store.root, state_partitions=chosen)
+    assert sum(map(str.isdigit, store.path("checkpoint/state/0").names())) == expected
+
+
+def test_a_flood_of_one_row_is_merged_before_the_shuffle(spark, tmp_path, store):
+    source = source_folder(tmp_path, order_lines=[(1, 1, 1)] * 10_000)
+    arrivals = first_arrivals(read_stream(spark, source, "order_lines"))
+    stream = keep_current(arrivals, store, lambda draft, new: draft.replace("new", new), Pace())
+    stream.awaitTermination()
+    assert_rows(store.current().read("new"), [(1, 1, 1)])
+    node = stream._jsq.streamingQuery().lastExecution().executedPlan()
+    while not node.metrics().contains("shuffleRecordsWritten"):
+        node = node.children().head()
+    assert node.metrics().apply("shuffleRecordsWritten").value() == 1
