@@ -3,7 +3,7 @@
 One truck has too few orders to show a season, but the fleet has plenty. So the fleet is forecast
 first, from its recent level and how the same weeks developed in earlier years. Each truck then gets
 its recent share of that, spread over the week by its own pattern as far as it has one. Freak days,
-such as a festival or a bulk upload under one date, teach the model nothing.
+such as a festival or a bulk upload under one date, count no more than a usual day.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbhouse.functions.numbers import total
-from curbhouse.functions.records import named
+from curbhouse.functions.records import look_up, named
 from curbhouse.operators import facts
 from curbhouse.scratch import materialize
 from curbhouse.warehouse import Warehouse
@@ -23,12 +23,16 @@ from curbhouse.warehouse import Warehouse
 HORIZON_DAYS = 28
 # 52 weeks, so that a year back is the same weekday.
 YEAR_DAYS = 364
-HISTORY_DAYS = 5 * YEAR_DAYS
 SHARE_HALF_LIFE_DAYS = 60
 
 # A freak day exceeds this multiple of the median open day of its four weeks, plus the margin.
+# Among fewer open days, the freak day would be the median itself, so one order stands in for that.
 FREAK_FACTOR = 3
 FREAK_MARGIN_ORDERS = 20
+MIN_OPEN_DAYS = 3
+
+# Evidence is counted in whole thousandths of an order, which add up exactly in any order.
+_PARTS = 1000
 
 # How many orders of evidence it takes to move halfway from the general pattern to an observed one.
 WEEKDAY_PRIOR_ORDERS = 500
@@ -68,19 +72,20 @@ def demand_forecast(warehouse: Warehouse, cutoff: date) -> DataFrame:
 
 
 def _forecast(history: DataFrame, cutoff: date) -> DataFrame:
-    fleet_days, freak_ages = _fleet_orders_by_age(history)
+    fleet_days, freak_scales = _fleet_orders_by_age(history)
     fleet_week = float(7 * fleet_days[:HORIZON_DAYS].mean() * _seasonal_change(fleet_days))
 
     orders, age = F.col("orders"), F.col("age")
-    is_telling = (age < HISTORY_DAYS) & ~age.isin(freak_ages)
-    on_weekday = [is_telling & (F.weekday("order_date") == day) for day in range(7)]
-    # Whole-number weights add up exactly, in any order.
-    weight = F.ceil(1000 * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS))
+    scale = F.coalesce(look_up(age.cast("string"), freak_scales, "double"), F.lit(1.0))
+    parts = F.ceil(_PARTS * orders * scale)
+    # However old an order is, it keeps a little weight.
+    weight = 1 + F.floor(_PARTS * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS))
+    on_weekday = [total(F.when(F.weekday("order_date") == day, parts)) for day in range(7)]
     evidence = named(
-        orders=_orders_if(is_telling),
-        recent=_orders_if(age < HORIZON_DAYS),
-        weighted=total(F.when(is_telling, orders * weight)),
-        by_weekday=F.array(*map(_orders_if, on_weekday)),
+        orders=total(parts) / _PARTS,
+        recent=total(F.when(age < HORIZON_DAYS, orders)),
+        weighted=total(parts * weight),
+        by_weekday=F.array(*(count / _PARTS for count in on_weekday)),
     )
     fleet = history.agg(*evidence).first()
     fleet_pattern = F.lit([count / max(fleet.orders, 1) for count in fleet.by_weekday])
@@ -106,16 +111,20 @@ def _forecast(history: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _fleet_orders_by_age(history: DataFrame) -> tuple[np.ndarray, list[int]]:
-    """The fleet's orders on each past day, with freak days set to the median; and those days."""
-    recent = history.where(F.col("age") < HISTORY_DAYS)
-    orders = np.zeros(HISTORY_DAYS)
-    for age, count in recent.groupBy("age").agg(F.sum("orders")).collect():
-        orders[age] = count
+def _fleet_orders_by_age(history: DataFrame) -> tuple[np.ndarray, dict[str, float]]:
+    """The fleet's orders on each past day, with freak days scaled down; and those days' scales.
+
+    The days reach back in whole years to the oldest order, so the calendar bounds their number.
+    """
+    by_age = dict(history.groupBy("age").agg(F.sum("orders")).collect())
+    orders = np.zeros((max(by_age, default=0) // YEAR_DAYS + 1) * YEAR_DAYS)
+    orders[list(by_age)] = list(by_age.values())
     open_days = np.ma.masked_equal(orders.reshape(-1, HORIZON_DAYS), 0)
-    medians = np.ma.median(open_days, axis=1).filled(0).repeat(HORIZON_DAYS)
-    is_freak = orders > FREAK_FACTOR * medians + FREAK_MARGIN_ORDERS
-    return np.where(is_freak, medians, orders), np.flatnonzero(is_freak).tolist()
+    medians = np.ma.median(open_days, axis=1).filled(0)
+    usual = np.where(open_days.count(axis=1) < MIN_OPEN_DAYS, 1, medians).repeat(HORIZON_DAYS)
+    is_freak = orders > FREAK_FACTOR * usual + FREAK_MARGIN_ORDERS
+    scales = {str(age): usual[age] / orders[age] for age in np.flatnonzero(is_freak)}
+    return np.where(is_freak, usual, orders), scales
 
 
 def _seasonal_change(fleet_days: np.ndarray) -> float:
@@ -124,7 +133,3 @@ def _seasonal_change(fleet_days: np.ndarray) -> float:
     after, before = periods[:-1, -1], periods[1:, 0]
     was_open = (after > 0) & (before > 0)
     return (after @ was_open + SEASON_PRIOR_ORDERS) / (before @ was_open + SEASON_PRIOR_ORDERS)
-
-
-def _orders_if(condition: Column) -> Column:
-    return total(F.when(condition, F.col("orders")))

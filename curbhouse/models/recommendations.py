@@ -53,7 +53,8 @@ def _tried_items(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Who tried which known item, with the truck that lists it."""
     orders = warehouse.orders.where((F.col("order_date") <= cutoff) & F.isnotnull("customer_id"))
     return (
-        warehouse.lines.join(orders, "order_id")
+        facts.once_for_lookup(warehouse.lines, "order_id", "menu_item_id")
+        .join(facts.once_for_lookup(orders, "order_id", "customer_id"), "order_id")
         .select("customer_id", "menu_item_id")
         .distinct()
         .join(warehouse.menu_items.select("menu_item_id", "truck_id"), "menu_item_id")

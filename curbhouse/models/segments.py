@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from math import ceil
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -16,11 +17,7 @@ from curbhouse.operators.customers import customer_activity
 from curbhouse.scratch import materialize
 from curbhouse.warehouse import Warehouse
 
-# Grid steps per standard deviation. The fine grid is for customers who crowd into a few cells.
-_COARSE_GRID = 32
-_FINE_GRID = 10**PARAMETER_DECIMALS
-_MIN_CELLS_PER_SEGMENT = 20
-_CELL_PARTITIONS = 8
+_POINTS_PER_PARTITION = 500_000
 
 
 def customer_segments(
@@ -61,21 +58,17 @@ def _standardized(customers: DataFrame) -> list[Column]:
 def _fit_centers(
     customers: DataFrame, point: list[Column], segments: int, seed: int
 ) -> list[list[float]]:
-    """Cluster the counts on a grid, so that iterations cost the same for any number of customers.
+    """Cluster the distinct points, each weighted by its customers.
 
-    The cells are partitioned and sorted in a fixed way, which the seeded start depends on.
+    They are partitioned and sorted by their values alone, which the seeded start depends on.
     """
-    for steps in (_COARSE_GRID, _FINE_GRID):
-        cell = F.array(*(F.rint(axis * steps) / steps for axis in point))
-        cells = materialize(customers.groupBy(cell.alias("cell")).count())
-        if (size := cells.count()) >= _MIN_CELLS_PER_SEGMENT * segments:
-            break
-    if size <= segments:
-        return sorted(row.cell for row in cells.take(segments)) or [[0.0] * len(point)]
+    points = materialize(customers.groupBy(F.array(*point).alias("point")).count())
+    if (size := points.count()) <= segments:
+        return sorted(row.point for row in points.take(segments)) or [[0.0] * len(point)]
     training = (
-        cells.repartition(_CELL_PARTITIONS, "cell")
-        .sortWithinPartitions("cell")
-        .withColumn("features", array_to_vector(F.col("cell")))
+        points.repartition(ceil(size / _POINTS_PER_PARTITION), "point")
+        .sortWithinPartitions("point")
+        .withColumn("features", array_to_vector(F.col("point")))
     )
     model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=0.01).fit(training)
     return sorted(center.round(PARAMETER_DECIMALS).tolist() for center in model.clusterCenters())

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbhouse.frames.basics import join_summary, top_per_group, union_all
+from curbhouse.frames.basics import join_summary, union_all
+from curbhouse.frames.running import with_row_number
 from curbhouse.functions.records import named
 from curbhouse.functions.text import id_list
 from curbhouse.scratch import materialize
@@ -70,9 +71,9 @@ def frequent_item_sets(
     members, stem, found = baskets.of_frequent_items(threshold), [], []
     while True:
         added = f"stem_{len(stem)}"
-        occurrences = baskets.pairs(members, stem, threshold).select(
-            "order_id", *stem, F.col("item").alias(added), F.col("partner").alias("item")
-        )
+        renamed = F.col("item").alias(added), F.col("partner").alias("item")
+        pairs = baskets.pairs(members, stem, threshold)
+        occurrences = materialize(pairs.select("order_id", *stem, *renamed))
         stem = [*stem, added]
         items = [*stem, "item"]
         sets = materialize(occurrences.groupBy(items).count().where(F.col("count") >= threshold))
@@ -120,14 +121,14 @@ class _Baskets:
 
         ordinary = members.join(self._wide, "order_id", "left_anti")
         wide = members.join(self._wide, "order_id")
-        widest_first = [F.desc("size"), "order_id"]
-        widest = top_per_group(wide, [*stem, "item"], widest_first, threshold - 1)
-        held_back = materialize(widest.select(*basket, "item"))
-        wide = wide.drop("size")
-        proposers = wide.join(held_back, [*basket, "item"], "left_anti")
-        proposed = _pair_up(ordinary, ordinary, basket).unionByName(
-            self._pair_up_in_blocks(proposers, wide, basket)
+        ranked = materialize(
+            with_row_number(wide, [*stem, "item"], [F.desc("size"), "order_id"], "place")
         )
+        wide, is_widest = ranked.select(*basket, "item"), F.col("place") < threshold
+        held_back = ranked.where(is_widest).select(wide.columns)
+        proposers = ranked.where(~is_widest).select(wide.columns)
+        in_wide_baskets = self._pair_up_in_blocks(proposers, wide, basket)
+        proposed = materialize(_pair_up(ordinary, ordinary, basket).unionByName(in_wide_baskets))
         return proposed.unionByName(_search(proposed, held_back, wide, stem, threshold))
 
     def _pair_up_in_blocks(

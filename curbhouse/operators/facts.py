@@ -17,6 +17,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbhouse.frames.basics import among
 from curbhouse.functions.money import to_cents
 from curbhouse.functions.records import named
 from curbhouse.functions.text import equals_ignoring_case
@@ -73,9 +74,16 @@ def dated_orders(warehouse: Warehouse) -> DataFrame:
     return warehouse.orders.where(F.isnotnull("order_date"))
 
 
-def order_ids_between(warehouse: Warehouse, first: date | Column, last: date | Column) -> DataFrame:
-    """The distinct ids of the orders dated in a range, both ends included."""
-    return once_per_id(warehouse.orders.where(F.col("order_date").between(first, last)), "order_id")
+def ordered_between(
+    lines: DataFrame, warehouse: Warehouse, first: date | Column, last: date | Column
+) -> DataFrame:
+    """Those of ``lines`` whose order is dated in a range, both ends included.
+
+    Ids rise with time, so the range of those orders' ids lets the scan skip most other lines.
+    """
+    dated = warehouse.orders.where(F.col("order_date").between(first, last))
+    in_range = F.col("order_id").between(*dated.agg(F.min("order_id"), F.max("order_id")).first())
+    return lines.where(in_range).transform(among(dated, "order_id"))
 
 
 def priced_lines(lines: DataFrame, menu_items: DataFrame, *item_columns: str) -> DataFrame:

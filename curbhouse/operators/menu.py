@@ -47,9 +47,9 @@ def top_items_per_truck(popularity: DataFrame, count: int = 3) -> DataFrame:
 def unordered_items_in_month(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Items on no order in the whole calendar month of ``as_of``."""
     day = F.lit(as_of)
-    orders = facts.order_ids_between(warehouse, month_start(day), F.last_day(day))
-    ordered = join_summary(warehouse.lines, orders, "order_id", "left_semi").select("menu_item_id")
-    return warehouse.menu_items.join(ordered.distinct(), "menu_item_id", "left_anti").select(
+    lines = facts.ordered_between(warehouse.lines, warehouse, month_start(day), F.last_day(day))
+    ordered = lines.select("menu_item_id").distinct()
+    return warehouse.menu_items.join(ordered, "menu_item_id", "left_anti").select(
         "menu_item_id", "menu_item_name", "truck_id"
     )
 

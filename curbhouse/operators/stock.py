@@ -44,8 +44,7 @@ def expiring_stock_demand(warehouse: Warehouse, as_of: date) -> DataFrame:
     queue = with_row_number(lots, ["truck_id"], ["days_left", "item_id"], "use_order")
 
     first_day = as_of - timedelta(RECENT_SALES_DAYS - 1)
-    recent_orders = facts.order_ids_between(warehouse, first_day, as_of)
-    recent_lines = join_summary(warehouse.distinct_lines, recent_orders, "order_id", "left_semi")
+    recent_lines = facts.ordered_between(warehouse.distinct_lines, warehouse, first_day, as_of)
     sold = facts.units_by_item(recent_lines)
     demand = warehouse.menu_items.join(sold, "menu_item_id", "left").select(
         "menu_item_id", F.zeroifnull("units").alias("recent_units")

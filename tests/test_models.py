@@ -56,6 +56,19 @@ def test_the_forecast_beats_the_recent_mean(spark, data_root):
     assert error < 0.95 * ((days.baseline_orders - days.actual_orders) ** 2).sum()
 
 
+def test_a_truck_with_only_very_old_orders_gets_a_small_share(spark):
+    days = {1: FORECAST_CUTOFF, 2: date(1801, 1, 1)}
+    warehouse = warehouse_of(
+        spark,
+        trucks=[(n, "Van", "Pies", None) for n in days],
+        truck_customers=[(n, "Bo", "Ray", None, n) for n in days],
+        truck_orders=[(n, day, "12:00:00", None, 0, n) for n, day in days.items()],
+    )
+    forecast = demand_forecast(warehouse, FORECAST_CUTOFF)
+    totals = dict(forecast.groupBy("truck_id").sum("forecast_orders").collect())
+    assert 0 < totals[2] < totals[1] / 100
+
+
 @pytest.mark.parametrize("day", [date(2001, 1, 1), date(2024, 12, 16), date(2025, 11, 24)])
 def test_a_bulk_upload_under_one_date_does_not_sway_the_forecast(spark, sample, day):
     warehouse = read_warehouse(spark, sample)
