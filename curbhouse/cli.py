@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from curbhouse.catalog import Query, all_queries
 from curbhouse.errors import JobError
-from curbhouse.plans import drops, end_to_end, export, refresh, reports, views
+from curbhouse.plans import drops, end_to_end, export, history, refresh, reports, views
 from curbhouse.plans.queries import adhoc_sql
-from curbhouse.quality.checks import OPERATOR_ROW_RANGES, RowRanges, Suite, failures, run_checks
+from curbhouse.quality import checks
+from curbhouse.quality.checks import OPERATOR_ROW_RANGES, RowRanges, Suite
 from curbhouse.quality.differences import differences
 from curbhouse.schema import TABLES_BY_NAME
 from curbhouse.scratch import materialize
@@ -37,8 +38,28 @@ logger = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], bool]
 
+# The screen shows only the start of a long result. Faults are always listed or stored in full.
 SHOWN_ROWS = 50
 
+# The queries that judge data, and which of their rows mean that it did not pass.
+FAILING_ROWS = {
+    "dq_report": "status = 'fail'",
+    "dq_primary_keys": "status = 'fail'",
+    "dq_composite_key": "status = 'fail'",
+    "dq_foreign_keys": "status = 'fail'",
+    "dq_value_rules": "status = 'fail'",
+    "dq_consistency_rules": "status = 'fail'",
+    "dq_row_counts": "status = 'fail'",
+    "dq_null_rates": "status = 'fail'",
+    "dq_key_uniqueness": "status = 'fail'",
+    "csv_header_check": "status IN ('no_file', 'missing_columns')",
+    "end_to_end_run": "NOT published",
+    "generated_data_run": "NOT published",
+    "gated_drop_publish": "exit_code != 0",
+    "load_key_violations": "true",
+    "load_reconciliation": "true",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
@@ -86,15 +107,26 @@ def _load(spark: SparkSession, arguments: Arguments) -> bool:
     return True
 
 
+def _record_history(spark: SparkSession, arguments: Arguments) -> bool:
+    """Add the source's trucks, staff, customers and menus to their history, as of a day."""
+    store = Store(spark, arguments.target)
+    history.apply_load(read_warehouse(spark, arguments.source), arguments.as_of, store)
+    return _status(spark, arguments)
+
+
 def _check(spark: SparkSession, arguments: Arguments) -> bool:
     """Run every quality check and list the failures. Row ranges default to one operator's."""
     suite = _suite(arguments, {} if arguments.any_size else OPERATOR_ROW_RANGES)
-    report = materialize(run_checks(read_warehouse(spark, arguments.source), suite))
-    failed = failures(report).count()
-    if failed:
-        _show(failures(report).orderBy("table_name", "check_name", "column_name"))
-    print(f"{failed} of {report.count()} checks failed")
-    return not failed
+    warehouse = read_warehouse(spark, arguments.source)
+    report = materialize(checks.run_checks(warehouse, suite))
+    if arguments.output:
+        report.write.parquet(arguments.output)
+    subject = [*warehouse.scope, "table_name", "check_name", "column_name"]
+    failed = checks.explained(checks.failures(report), suite)
+    for *names, message in failed.select(*subject, "message").orderBy(subject).toLocalIterator():
+        print(*names, "-", message)
+    print(f"{failed.count()} of {report.count()} checks failed")
+    return failed.isEmpty()
 
 
 def _diff(spark: SparkSession, arguments: Arguments) -> bool:
@@ -107,8 +139,8 @@ def _diff(spark: SparkSession, arguments: Arguments) -> bool:
 
 def _publish_drops(spark: SparkSession, arguments: Arguments) -> bool:
     """Publish the delivered drops that load and pass the gate, and list those held back."""
-    records = read_records(spark, arguments.source)
     store = Store(spark, arguments.target)
+    records = read_records(spark, arguments.source, skip=drops.published_drops(store.latest()))
     release = drops.publish_passing(records, store, _suite(arguments, OPERATOR_ROW_RANGES))
     _enter_in_catalog(release, arguments)
     held_back = drops.publication_report(release).where(F.col("exit_code") != 0)
@@ -125,9 +157,20 @@ def _sql(spark: SparkSession, arguments: Arguments) -> bool:
 def _query(spark: SparkSession, arguments: Arguments) -> bool:
     """Run one of the ready-made queries and jobs by name."""
     query = all_queries()[arguments.name]
-    parameters = dict(_parameter(query, setting) for setting in arguments.set)
-    _deliver(query(spark, arguments.source, **parameters), arguments.output)
-    return True
+    accepted, parameters = inspect.signature(query).parameters, {}
+    if "as_of" in accepted:
+        parameters["as_of"] = arguments.as_of
+    if arguments.rows:
+        if "row_ranges" not in accepted:
+            raise JobError(f"{arguments.name} checks no row ranges")
+        parameters["row_ranges"] = _suite(arguments, accepted["row_ranges"].default).row_ranges
+    parameters |= dict(_parameter(query, setting) for setting in arguments.set)
+
+    result = query(spark, arguments.source, **parameters)
+    if failing := FAILING_ROWS.get(arguments.name):
+        result = materialize(result)
+    _deliver(result, arguments.output)
+    return not failing or result.where(failing).isEmpty()
 
 
 def _status(spark: SparkSession, arguments: Arguments) -> bool:
@@ -187,9 +230,9 @@ def _parameter(query: Query, setting: str) -> tuple[str, object]:
     defaults = {parameter.name: parameter.default for parameter in optional}
     if name not in defaults:
         raise JobError(f"{query.__name__} has no parameter {name}; it takes {list(defaults)}")
-    convert = {date: date.fromisoformat, int: int, float: float}.get(type(defaults[name]), str)
+    readers = {date: date.fromisoformat, int: int, float: float, Volumes: Volumes.parse}
     try:
-        return name, convert(text)
+        return name, readers.get(type(defaults[name]), str)(text)
     except ValueError as error:
         raise JobError(f"Cannot read {setting}: {error}") from error
 
@@ -215,6 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run, needs_source=False, needs_target=True)
     generate = add(_generate, needs_source=False, needs_target=True)
     load = add(_load, needs_source=True, needs_target=True)
+    record_history = add(_record_history, needs_source=True, needs_target=True)
     check = add(_check, needs_source=True)
     diff = add(_diff, needs_source=True)
     publish_drops = add(_publish_drops, needs_source=True, needs_target=True)
@@ -222,11 +266,11 @@ def _parser() -> argparse.ArgumentParser:
     query = add(_query, needs_source=True)
     add(_status, needs_source=None, needs_target=True)
 
-    for options in (run, generate, load, sql):
+    for options in (run, generate, load, record_history, sql, query):
         options.add_argument(
             "--as-of", type=date.fromisoformat, default=date.today(), help="default: today"
         )
-    for options in (run, check, publish_drops):
+    for options in (run, check, publish_drops, query):
         options.add_argument(
             "--rows", type=_row_range, action="append", default=[], metavar="TABLE=MIN:[MAX]"
         )
@@ -234,7 +278,7 @@ def _parser() -> argparse.ArgumentParser:
         _add_generator_options(options)
     for options in (run, load, publish_drops):
         options.add_argument("--database", help="also enter the tables and views in this database")
-    for options in (diff, sql, query):
+    for options in (check, diff, sql, query):
         options.add_argument("--output", help="write all rows to this new Parquet folder")
 
     check.add_argument("--any-size", action="store_true", help="only require a row in each table")

@@ -8,6 +8,9 @@ from datetime import date
 AS_OF = date(2025, 12, 15)
 REGULARS_SINCE = date(2023, 1, 1)
 
+SNAPSHOT_DATE = date(2025, 12, 31)
+NEXT_SNAPSHOT_DATE = date(2026, 1, 15)
+
 FLAGSHIP_TRUCK = "Varnok's Night Hatch"
 DONUT_TRUCK = "Ms. Ombrel's Dough Van"
 DONUT_PATTERN = "donut|doughnut"

@@ -16,12 +16,13 @@ from curbhouse.operators import (
     loyalty,
     menu,
     orders,
+    restatement,
     revenue,
     scorecard,
     staff,
     stock,
 )
-from curbhouse.sources.folders import read_warehouse
+from curbhouse.sources.folders import read_next_snapshot, read_warehouse
 
 
 def revenue_by_truck(spark: SparkSession, source: str) -> DataFrame:
@@ -49,6 +50,12 @@ def revenue_attribution_gap(spark: SparkSession, source: str) -> DataFrame:
     return revenue.revenue_attribution_gap(read_warehouse(spark, source))
 
 
+def revenue_restatement(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each truck's revenue a reload moves: by lines, by menus and by home trucks."""
+    earlier, later = read_warehouse(spark, source), read_next_snapshot(spark, source)
+    return restatement.revenue_restatement(earlier, later)
+
+
 def truck_scorecard(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """The key figures of every truck, side by side."""
     return scorecard.truck_scorecard(read_warehouse(spark, source), as_of)
@@ -219,9 +226,11 @@ def team_rollup(spark: SparkSession, source: str) -> DataFrame:
     return hierarchy.team_rollup(read_warehouse(spark, source))
 
 
-def inventory_expiring_30d(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def inventory_expiring_30d(
+    spark: SparkSession, source: str, as_of: date = AS_OF, days: int = stock.EXPIRY_WARNING_DAYS
+) -> DataFrame:
     """Lots per truck that expire within 30 days."""
-    return stock.expiring_within_days(read_warehouse(spark, source), as_of)
+    return stock.expiring_within_days(read_warehouse(spark, source), as_of, days)
 
 
 def inventory_expiring_next_month(

@@ -25,21 +25,24 @@ from curbhouse.warehouse import Warehouse
 APPLIED = "applied_messages"
 QUARANTINED = "quarantined_messages"
 
+_PARTED_TABLES = (ORDERS.name, LINES.name, APPLIED)
 _APPLIED_COLUMNS = "order_id long, sent_at timestamp_ntz, message_id long, origin string"
 
-# A load fills about INITIAL_PARTS ranges. Range numbers wrap at MAX_PARTS, which bounds the number
-# of parts however the ids are spread.
-INITIAL_PARTS = 128
-MAX_PARTS = 1024
+# A range holds at most MAX_IDS_PER_PART orders; a small load gets narrower ones, to fill PARTS.
+# Range numbers wrap around, so that widely scattered ids do not each get a part. They wrap at a
+# multiple of the parts that the orders need, and all parts are dealt anew when that is outgrown.
+PARTS = 128
 MIN_IDS_PER_PART = 100_000
+MAX_IDS_PER_PART = 10_000_000
+ROOM_TO_GROW = 8
 
 
 def store_orders(warehouse: Warehouse, store: Store, ids_per_part: int | None = None) -> Release:
     """Start over from the warehouse's orders and lines, repeated rows once."""
-    draft = store.draft()
-    draft.notes["ids_per_part"] = ids_per_part or max(
-        MIN_IDS_PER_PART, warehouse.orders.count() // INITIAL_PARTS
-    )
+    draft, orders = store.draft(), warehouse.orders.count()
+    suitable = min(max(orders // PARTS, MIN_IDS_PER_PART), MAX_IDS_PER_PART)
+    draft.notes.update(ids_per_part=ids_per_part or suitable, orders=0, wrap_at=0)
+    _make_room(draft, orders)
     _rewrite(draft, {table.name: warehouse[table].distinct() for table in (ORDERS, LINES)})
     draft.clear(APPLIED, StructType.fromDDL(_APPLIED_COLUMNS))
     draft.clear(QUARANTINED, FEED_SCHEMA)
@@ -51,8 +54,11 @@ def merge_feed(feed: Feed, store: Store) -> Release:
     draft = store.draft()
     offered = materialize(latest_per_order(feed.messages))
     changes = not_yet_applied(offered, draft.read(APPLIED, part_names(offered, _part(draft))))
-    touched = part_names(changes, _part(draft))
+    touched = set(part_names(changes, _part(draft)))
     if touched:
+        stored = draft.read(ORDERS.name, touched)
+        if _make_room(draft, changes.join(stored, "order_id", "left_anti").count()):
+            touched = {part for name in _PARTED_TABLES for part in draft.folders[name]}
         _rewrite(draft, _merged_parts(draft, touched, changes, feed.lines), touched)
 
     nameless = feed.messages.where(F.isnull("order_id")).distinct()
@@ -78,10 +84,10 @@ def merged_orders(release: Release) -> DataFrame:
 
 
 def _merged_parts(
-    draft: Draft, touched: list[str], changes: DataFrame, feed_lines: DataFrame
+    draft: Draft, touched: set[str], changes: DataFrame, feed_lines: DataFrame
 ) -> dict[str, DataFrame]:
     """The new content of the touched parts: what the changes leave, and what they bring."""
-    stored = {name: draft.read(name, touched) for name in (ORDERS.name, LINES.name, APPLIED)}
+    stored = {name: draft.read(name, touched) for name in _PARTED_TABLES}
     live = changes.where(~F.col("is_voided"))
     existing = stored[ORDERS.name].select("order_id", F.lit("updated").alias("first_origin"))
     versions = (
@@ -100,13 +106,23 @@ def _merged_parts(
     }
 
 
+def _make_room(draft: Draft, new_orders: int) -> bool:
+    """Note that orders are added, and tell whether all parts must be dealt anew to hold them."""
+    draft.notes["orders"] += new_orders
+    needed = draft.notes["orders"] // draft.notes["ids_per_part"] + 1
+    if needed <= draft.notes["wrap_at"]:
+        return False
+    draft.notes["wrap_at"] = ROOM_TO_GROW * needed + 1
+    return True
+
+
 def _part(draft: Draft) -> Column:
     id_range = whole_division(F.col("order_id"), draft.notes["ids_per_part"])
-    return F.coalesce(F.pmod(id_range, F.lit(MAX_PARTS)), F.lit(MAX_PARTS))
+    return F.coalesce(F.pmod(id_range, F.lit(draft.notes["wrap_at"])), F.lit(-1))
 
 
 def _rewrite(
-    draft: Draft, tables: Mapping[str, DataFrame], outdated: list[str] | None = None
+    draft: Draft, tables: Mapping[str, DataFrame], outdated: set[str] | None = None
 ) -> None:
     run_concurrently(
         draft.store.spark,

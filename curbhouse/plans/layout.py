@@ -1,7 +1,8 @@
 """Storing the three large tables so that common reads are cheap, as indexes would in a database.
 
-Orders and lots get a folder per month, so a date range opens only its own months. Orders and lines
-are bucketed alike by order id, so joining them needs no shuffle.
+All three get a folder per month, so a date range opens only its own months; a line is stored with
+the date of its order. Orders and lines are bucketed alike by order id, so joining them needs no
+shuffle.
 """
 
 from __future__ import annotations
@@ -9,19 +10,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from hashlib import sha256
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbhouse.frames.basics import union_all
+from curbhouse.frames.basics import join_summary, union_all
 from curbhouse.functions.dates import month_start
 from curbhouse.functions.numbers import total
 from curbhouse.functions.records import named
 from curbhouse.schema import LINES, LOTS, ORDERS, Table
-from curbhouse.session import run_concurrently
+from curbhouse.scratch import passing_table_name
+from curbhouse.session import overridden_settings, run_concurrently
 from curbhouse.sources.store import Release, Store
 from curbhouse.warehouse import Warehouse
 
@@ -31,18 +32,21 @@ MIN_LINES_PER_BUCKET = 250_000
 MAX_LINES_PER_BUCKET = 50_000_000
 MAX_BUCKETS = 100_000
 
+# Months are then found by listing folders, and not by asking the catalog for them later.
+_LIST_FOLDERS = {"spark.sql.hive.manageFilesourcePartitions": "false"}
+
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is stored: in folders by the month of a date, in buckets by a key, or both."""
+    """How a table is stored: in folders by the month of a date, and perhaps in buckets."""
 
-    month_of: str | None = None
+    month_of: str
     bucket_by: str | None = None
 
 
 LAYOUTS = {
     ORDERS: Layout(month_of="order_date", bucket_by="order_id"),
-    LINES: Layout(bucket_by="order_id"),
+    LINES: Layout(month_of="order_date", bucket_by="order_id"),
     LOTS: Layout(month_of="expiration_date"),
 }
 
@@ -54,8 +58,10 @@ def store_tables(warehouse: Warehouse, store: Store, buckets: int | None = None)
 
     def lay_out(table: Table) -> None:
         layout, rows = LAYOUTS[table], warehouse[table].distinct()
-        if layout.month_of:
-            rows = rows.withColumn(MONTH, month_start(F.col(layout.month_of)))
+        if table == LINES:
+            days = warehouse.orders.groupBy("order_id").agg(F.min("order_date").alias("order_date"))
+            rows = join_summary(rows, days, "order_id", "left")
+        rows = rows.withColumn(MONTH, month_start(F.col(layout.month_of)))
         if layout.bucket_by:
             write = partial(_write_bucketed, rows, layout, buckets)
             draft.replace_with(table.name, rows.schema, write)
@@ -67,25 +73,21 @@ def store_tables(warehouse: Warehouse, store: Store, buckets: int | None = None)
 
 
 def open_table(release: Release, table: Table) -> DataFrame:
-    """A stored table. Spark knows of buckets only through its catalog, so it is entered there."""
+    """A stored table. Spark learns of buckets only from its catalog, so it passes through that."""
     spark, layout = release.store.spark, LAYOUTS[table]
     if not layout.bucket_by:
         return release.read(table.name)
     (path,) = release.paths(table.name)
-    name = _catalog_name(path)
-    if not spark.catalog.tableExists(name):
-        columns = StructType.fromJson(release.schemas[table.name]).toDDL()
-        quoted_path = path.replace("\\", "\\\\").replace("'", "\\'")
+    columns = StructType.fromJson(release.schemas[table.name]).toDDL()
+    quoted_path = path.replace("\\", "\\\\").replace("'", "\\'")
+    with overridden_settings(spark, _LIST_FOLDERS), passing_table_name(spark) as name:
         spark.sql(f"""
-            CREATE TABLE {name} ({columns}) USING parquet
-            {f"PARTITIONED BY ({MONTH})" if layout.month_of else ""}
+            CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({MONTH})
             CLUSTERED BY ({layout.bucket_by}) SORTED BY ({layout.bucket_by})
             INTO {release.notes["buckets"]} BUCKETS
             LOCATION '{quoted_path}'
         """)
-        if layout.month_of:
-            spark.catalog.recoverPartitions(name)
-    return spark.table(name)
+        return spark.table(name)
 
 
 def laid_out(warehouse: Warehouse, release: Release) -> Warehouse:
@@ -94,7 +96,7 @@ def laid_out(warehouse: Warehouse, release: Release) -> Warehouse:
 
 
 def read_range(release: Release, table: Table, first_day: date, last_day: date) -> DataFrame:
-    """The orders or lots of a date range, both ends included, reading no other months."""
+    """The rows of a date range, both ends included, reading no other months."""
     return open_table(release, table).where(
         F.col(MONTH).between(first_day.replace(day=1), last_day)
         & F.col(LAYOUTS[table].month_of).between(first_day, last_day)
@@ -103,19 +105,14 @@ def read_range(release: Release, table: Table, first_day: date, last_day: date)
 
 def daily_activity(release: Release, first_day: date, last_day: date) -> DataFrame:
     """Orders, their lines and expiring lots for each day of a range on which there are any."""
-    line_counts = open_table(release, LINES).groupBy("order_id").agg(F.count("*").alias("lines"))
-    orders = (
-        read_range(release, ORDERS, first_day, last_day)
-        .join(line_counts, "order_id", "left")
-        .select("lines", *named(calendar_day=F.col("order_date"), orders=1))
-    )
-    lots = read_range(release, LOTS, first_day, last_day).select(
-        *named(calendar_day=F.col("expiration_date"), lots=1)
-    )
-    counts = named(
-        order_count=total("orders"), line_count=total("lines"), lots_expiring=total("lots")
+    counted = {"order_count": ORDERS, "line_count": LINES, "lots_expiring": LOTS}
+    rows = union_all(
+        read_range(release, table, first_day, last_day).select(
+            *named(calendar_day=F.col(LAYOUTS[table].month_of), **{name: 1})
+        )
+        for name, table in counted.items()
     )
-    return union_all([orders, lots]).groupBy("calendar_day").agg(*counts)
+    return rows.groupBy("calendar_day").agg(*(total(name).alias(name) for name in counted))
 
 
 def _bucket_count(lines: DataFrame) -> int:
@@ -127,16 +124,8 @@ def _bucket_count(lines: DataFrame) -> int:
 
 def _write_bucketed(rows: DataFrame, layout: Layout, buckets: int, path: str) -> None:
     """Gather each month's bucket for one file; rebalancing still splits a hot one among tasks."""
-    folders = [MONTH] if layout.month_of else []
-    (
-        rows.withColumn("bucket", F.pmod(F.hash(layout.bucket_by), F.lit(buckets)))
-        .hint("rebalance", *folders, "bucket")
-        .drop("bucket")
-        .write.bucketBy(buckets, layout.bucket_by)
-        .sortBy(layout.bucket_by)
-        .saveAsTable(_catalog_name(path), "parquet", partitionBy=folders or None, path=path)
-    )
-
-
-def _catalog_name(path: str) -> str:
-    return f"curbhouse_{sha256(path.encode()).hexdigest()[:24]}"
+    bucket = F.pmod(F.hash(layout.bucket_by), F.lit(buckets))
+    gathered = rows.withColumn("bucket", bucket).hint("rebalance", MONTH, "bucket").drop("bucket")
+    writer = gathered.write.bucketBy(buckets, layout.bucket_by).sortBy(layout.bucket_by)
+    with passing_table_name(rows.sparkSession) as name:
+        writer.saveAsTable(name, "parquet", partitionBy=MONTH, path=path)

@@ -31,6 +31,9 @@ from curbhouse.warehouse import Warehouse
 
 MONTHLY_REVENUE = "monthly_revenue"
 
+# The same table as it was built, before any feed.
+BUILT_REVENUE = "built_revenue"
+
 # The message that each order from the feed stands at, and what it contributes.
 FED_ORDERS = KeyedTable(
     "fed_orders",
@@ -46,6 +49,7 @@ def build(warehouse: Warehouse, store: Store) -> Release:
     """Compute all months from the warehouse, forgetting any feed applied before."""
     draft = store.draft()
     draft.replace_parts(MONTHLY_REVENUE, monthly_revenue(warehouse), F.col("order_month"))
+    draft.replace(BUILT_REVENUE, draft.read(MONTHLY_REVENUE))
     FED_ORDERS.clear(draft)
     return draft.publish()
 
@@ -72,19 +76,19 @@ def apply_feed(warehouse: Warehouse, feed: Feed, store: Store) -> Release:
     return draft.publish()
 
 
-def compare(before: Release, after: Release) -> DataFrame:
-    """Orders and revenue of every truck and month in two releases; 0 where one has no sale."""
+def effect_of_feed(release: Release) -> DataFrame:
+    """Orders and revenue of every truck and month as built and now; 0 where there is no sale."""
 
-    def side(release: Release, label: str) -> DataFrame:
+    def side(table: str, label: str) -> DataFrame:
         figures = {
             f"orders_{label}": F.col("order_count"),
             f"revenue_{label}": from_cents(F.col("cents")),
         }
-        return release.read(MONTHLY_REVENUE).select(*_TRUCK_MONTH, *named(**figures))
+        return release.read(table).select(*_TRUCK_MONTH, *named(**figures))
 
     return (
-        side(before, "before")
-        .join(side(after, "after"), _TRUCK_MONTH, "full")
+        side(BUILT_REVENUE, "before")
+        .join(side(MONTHLY_REVENUE, "after"), _TRUCK_MONTH, "full")
         .fillna(0)
         .select(*_TRUCK_MONTH, "orders_before", "orders_after", "revenue_before", "revenue_after")
     )

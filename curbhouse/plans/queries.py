@@ -11,7 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbhouse.defaults import AS_OF, SPRING_FIRST_DAY, SPRING_LAST_DAY
+from curbhouse.defaults import (
+    AS_OF,
+    NEXT_SNAPSHOT_DATE,
+    SNAPSHOT_DATE,
+    SPRING_FIRST_DAY,
+    SPRING_LAST_DAY,
+)
 from curbhouse.operators.facts import without_repeats
 from curbhouse.operators.feed import Feed
 from curbhouse.plans import (
@@ -20,6 +26,7 @@ from curbhouse.plans import (
     export,
     extract,
     feed_merge,
+    history,
     layout,
     mart,
     monthly_revenue,
@@ -28,9 +35,10 @@ from curbhouse.plans import (
     reports,
     views,
 )
+from curbhouse.quality.checks import ANY_SIZE_SUITE, RowRanges, Suite
 from curbhouse.quality.differences import differences
 from curbhouse.scratch import materialize
-from curbhouse.sources.folders import read_records, read_table, read_warehouse
+from curbhouse.sources.folders import read_next_snapshot, read_records, read_table, read_warehouse
 from curbhouse.sources.store import Store
 
 ORDER_TYPES_BY_TRUCK_SQL = """
@@ -96,9 +104,9 @@ def gated_drop_publish(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Publish the delivered drops that load and pass the gate, and report on every drop."""
-    records = read_records(spark, source)
-    release = drops.publish_passing(records, Store.at(spark, target), as_of=as_of)
-    return drops.publication_report(release)
+    store = Store.at(spark, target)
+    records = read_records(spark, source, skip=drops.published_drops(store.latest()))
+    return drops.publication_report(drops.publish_passing(records, store, as_of=as_of))
 
 
 def views_register(
@@ -106,7 +114,7 @@ def views_register(
 ) -> DataFrame:
     """Define the views, then load their tables, and show each view before and after the load."""
     store = Store.at(spark, target)
-    refresh.create_tables(store)
+    refresh.attach_empty_tables(store)
     views.define_views(spark, as_of)
     rows_before = F.col("row_count").alias("rows_before")
     before = materialize(views.describe_views(spark).select("view_name", rows_before))
@@ -156,10 +164,15 @@ def expiring_ranking(spark: SparkSession, source: str, as_of: date = AS_OF) -> D
 
 
 def analysis_reports(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = AS_OF,
+    row_ranges: RowRanges = ANY_SIZE_SUITE.row_ranges,
 ) -> DataFrame:
     """Recheck the warehouse, write the five regular reports, and rank their rows."""
-    release = reports.write_reports(read_warehouse(spark, source), Store.at(spark, target), as_of)
+    warehouse, store = read_warehouse(spark, source), Store.at(spark, target)
+    release = reports.write_reports(warehouse, store, as_of, Suite(row_ranges))
     return reports.ranked_overview(release)
 
 
@@ -194,11 +207,24 @@ def revenue_incremental_refresh(
 ) -> DataFrame:
     """Apply the till feed to stored monthly revenue, built first if need be; show both states."""
     warehouse, store = read_warehouse(spark, source), Store.at(spark, target)
-    before = store.latest()
-    if not before.number:
-        before = monthly_revenue.build(warehouse, store)
-    after = monthly_revenue.apply_feed(warehouse, _read_feed(spark, source), store)
-    return monthly_revenue.compare(before, after)
+    if not store.latest().number:
+        monthly_revenue.build(warehouse, store)
+    release = monthly_revenue.apply_feed(warehouse, _read_feed(spark, source), store)
+    return monthly_revenue.effect_of_feed(release)
+
+
+def dimension_history(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    load_date: date = SNAPSHOT_DATE,
+    next_load_date: date = NEXT_SNAPSHOT_DATE,
+) -> DataFrame:
+    """Record both snapshots of trucks, staff, customers and menus, and list every version."""
+    store = Store.at(spark, target)
+    history.apply_load(read_warehouse(spark, source), load_date, store)
+    release = history.apply_load(read_next_snapshot(spark, source), next_load_date, store)
+    return history.all_versions(release)
 
 
 def quarantine_cascade(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -11,36 +11,42 @@ from curbhouse.plans import views
 from curbhouse.quality.keys import KeyCensus
 from curbhouse.quality.profile import count_rows, measure_tables
 from curbhouse.schema import TABLES, Table
-from curbhouse.scratch import materialize
-from curbhouse.sources.store import Draft, Release, Store
+from curbhouse.sources.store import Release, Store
 from curbhouse.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Below its target, an enforced load keeps a store with all violations of its last attempt.
+AUDIT = "audit"
+KEY_VIOLATIONS = "key_violations"
 
-def create_tables(store: Store) -> Release:
-    """Publish and attach the seven tables, empty where the store does not have them yet."""
+
+def attach_empty_tables(store: Store) -> None:
+    """Attach the seven tables as a load begins them. What is published stays as it is."""
     draft = store.draft()
     for table in TABLES:
-        if table.name not in draft.folders:
-            draft.clear(table.name, table.schema)
-    return _publish_and_attach(draft)
+        draft.clear(table.name, table.schema)
+    views.attach_tables(draft.warehouse())
 
 
 def full_refresh(snapshot: Warehouse, store: Store) -> Release:
     """Replace and attach all seven tables. Repeated rows are stored once; all else stays."""
     draft = store.draft()
     draft.replace_warehouse(snapshot.distinct())
-    return _publish_and_attach(draft)
+    release = draft.publish()
+    views.attach_tables(release.warehouse())
+    return release
 
 
 def refresh_with_key_enforcement(snapshot: Warehouse, store: Store) -> DataFrame:
-    """Refresh only if every primary and foreign key holds. Returns the violations."""
-    violations = materialize(KeyCensus(snapshot).violations())
+    """Refresh only if every primary and foreign key holds. Stores and returns the violations."""
+    audit = (store / AUDIT).draft()
+    audit.replace(KEY_VIOLATIONS, KeyCensus(snapshot).violations())
+    violations = audit.publish().read(KEY_VIOLATIONS)
     if violations.isEmpty():
         full_refresh(snapshot, store)
     else:
-        logger.warning("Load refused because of key violations; %s is unchanged", store.root)
+        logger.warning("Load refused; all key violations are in %s", *audit.paths(KEY_VIOLATIONS))
     return violations
 
 
@@ -54,9 +60,3 @@ def refresh_report(snapshot: Warehouse, release: Release) -> DataFrame:
 
     stored = measure_tables(release.warehouse(), measures)
     return count_rows(snapshot, "source_rows").join(stored, "table_name")
-
-
-def _publish_and_attach(draft: Draft) -> Release:
-    release = draft.publish()
-    views.attach_tables(release.warehouse())
-    return release

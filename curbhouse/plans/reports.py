@@ -15,7 +15,7 @@ from curbhouse.operators.facts import without_repeats
 from curbhouse.operators.loyalty import loyalty_enrollment
 from curbhouse.operators.menu import top_items_per_truck
 from curbhouse.plans import views
-from curbhouse.quality.checks import OPERATOR_SUITE, Suite, failures, run_checks
+from curbhouse.quality.checks import ANY_SIZE_SUITE, Suite, failures, run_checks
 from curbhouse.sources.store import Release, Store
 from curbhouse.warehouse import Warehouse
 
@@ -35,7 +35,7 @@ def expiring_ranking(expiring: DataFrame) -> DataFrame:
 
 
 def write_reports(
-    warehouse: Warehouse, store: Store, as_of: date, suite: Suite = OPERATOR_SUITE
+    warehouse: Warehouse, store: Store, as_of: date, suite: Suite = ANY_SIZE_SUITE
 ) -> Release:
     """Publish the check results and the five reports. Failed checks are noted but stop nothing."""
     spark, draft = store.spark, store.draft()

@@ -84,6 +84,25 @@ def failures(report: DataFrame) -> DataFrame:
     return report.where(F.col("status") == "fail")
 
 
+def explained(failed: DataFrame, suite: Suite) -> DataFrame:
+    """Add a ``message`` that tells a person what each failed check has found."""
+    check, rows, violations = F.col("check_name"), F.col("total_rows"), F.col("violations")
+    ranges = {
+        name: f"at least {fewest}" if most is None else f"{fewest} to {most}"
+        for name, (fewest, most) in suite.row_ranges.items()
+    }
+    faults = {
+        "not_null": "are null",
+        "foreign_key": "name no known parent",
+        "primary_key": "lack a key of their own",
+    }
+    expected = F.coalesce(look_up("table_name", ranges, "string"), F.lit("at least 1"))
+    fault = look_up(check, faults, "string")
+    of_table = F.format_string("%d rows, expected %s", rows, expected)
+    of_rows = F.format_string("%d of %d rows %s", violations, rows, fault)
+    return failed.withColumn("message", F.when(check == "row_count", of_table).otherwise(of_rows))
+
+
 def status(failed: Column, skipped: Column | bool = False) -> Column:
     """The verdict on one check."""
     return F.when(F.lit(skipped), "skipped").when(failed, "fail").otherwise("pass")

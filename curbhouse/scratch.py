@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,19 +39,26 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 def materialize_in_buckets(frame: DataFrame, key: str) -> DataFrame:
-    """:func:`materialize` for bulky rows that are then grouped by ``key`` without a shuffle.
-
-    Spark writes buckets only through its catalog. The entry is dropped again at once, which leaves
-    the files and the frame that reads them intact.
-    """
+    """:func:`materialize` for bulky rows that are then grouped by ``key`` without a shuffle."""
     spark = frame.sparkSession
-    name = f"curbhouse_scratch_{uuid4().hex}"
     most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     writer = frame.write.bucketBy(min(shuffle_partitions(spark), most_buckets), key)
-    writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"), compression="zstd")
-    written = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")
-    return written
+    with passing_table_name(spark) as name:
+        writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"), compression="zstd")
+        return spark.table(name)
+
+
+@contextmanager
+def passing_table_name(spark: SparkSession) -> Iterator[str]:
+    """A new catalog name for a table with a path of its own, as Spark needs one for buckets.
+
+    The entry is dropped afterwards. Its files stay, and so do frames that were opened on it.
+    """
+    name = f"curbhouse_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def shared_folder(spark: SparkSession) -> str:

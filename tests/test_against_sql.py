@@ -1,11 +1,14 @@
 """Every query that plain SQL can state is held to that statement, and plans no slow step.
 
+Every job gives the same rows when it runs a second time on the same target.
+
 On tables this small, nearly all time goes into planning, which uses one core. So the cases run side
 by side, each in a session of its own, and a test only waits for its case.
 """
 
 from __future__ import annotations
 
+import inspect
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import patch
@@ -14,12 +17,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from curbhouse.catalog import all_queries, plain_sql
-from tests.support import assert_matches_sql, source_folder
+from curbhouse.scratch import scratch_path
+from tests.support import assert_matches_sql, assert_rows, source_folder
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
+JOBS = [name for name, query in QUERIES.items() if "target" in inspect.signature(query).parameters]
 CASES = [(data, name) for data in ("awkward", "sample") for name in STATED]
-CASES += [("empty", name) for name in QUERIES]
+CASES += [("empty", name) for name in QUERIES] + [("rerun", name) for name in JOBS]
 CONCURRENT_CASES = 6
 
 # Joins of all rows with all, and rows that pass through Python.
@@ -36,6 +41,12 @@ def check_rows(result, source, name):
         assert not any(numbers)
 
 
+def check_rerun(spark, source, name):
+    target = scratch_path(spark, "target")
+    first = QUERIES[name](spark, source, target).collect()
+    assert_rows(QUERIES[name](spark, source, target), first)
+
+
 def check_plans(frames):
     for frame in frames:
         plan = frame._jdf.queryExecution().sparkPlan().toString()
@@ -67,6 +78,8 @@ def running(request, spark, sources, written):
 
     def run(data, name):
         session = spark.newSession()
+        if data == "rerun":
+            return check_rerun(session, sources["awkward"], name)
         result = QUERIES[name](session, sources[data])
         check_rows(result, sources[data], name)
         frames = written.pop(session, [])

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import csv
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from curbhouse.catalog import all_queries
-from curbhouse.cli import main
-from curbhouse.schema import TABLES
+from curbhouse.cli import FAILING_ROWS, main
+from curbhouse.plans import history, refresh
+from curbhouse.schema import TABLES, TRUCKS
 from tests.awkward import drop_records, sound_tables
 from tests.support import add_files, assert_rows, source_folder
 
@@ -46,7 +48,8 @@ def test_the_check_passes_fails_or_finds_no_warehouse(sound, tmp_path, capsys):
     assert main(["check", "--source", sound]) == 0
     too_narrow = ["--rows", "trucks=1:3", "--rows", "employees=1:2"]
     assert main(["check", "--source", sound, *too_narrow]) == 1
-    assert "2 of 37 checks failed" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "2 of 37 checks failed" in printed and "4 rows, expected 1 to 3" in printed
     assert main(["check", "--source", str(tmp_path / "nowhere")]) == 1
     assert main(["check", "--source", add_files(tmp_path / "partial", trucks=[])]) == 1
 
@@ -108,3 +111,42 @@ def test_a_named_query_takes_typed_parameters(spark, sound, tmp_path):
         assert_rows(spark.read.parquet(output).select("expiring_item_count"), expected)
     assert main([*command, "--set", "as_of=soon"]) == 1
     assert main([*command, "--set", "colour=red"]) == 1
+
+
+def test_a_named_query_answers_for_today_unless_given_a_day(spark, tmp_path):
+    lots = [(1, "Flour", None, date.today(), 1, 1), (2, "Salt", None, "2020-01-20", 2, 1)]
+    source = source_folder(tmp_path, **sound_tables() | {"inventory_lots": lots})
+    earlier = ["--as-of", "2020-01-01"]
+    for options, trucks in [([], [(1,)]), (earlier, [(2,)]), ([*earlier, "--set", "days=5"], [])]:
+        output = str(tmp_path / f"output{len(options)}")
+        command = ["query", "inventory_expiring_30d", "--source", source, "--output", output]
+        assert main(command + options) == 0
+        assert_rows(spark.read.parquet(output).select("truck_id"), trucks)
+
+
+def test_a_named_check_exits_with_1_if_the_data_does_not_pass(sound):
+    assert FAILING_ROWS.keys() <= all_queries().keys()
+    assert main(["query", "dq_report", "--source", sound]) == 0
+    assert main(["query", "dq_report", "--source", sound, "--rows", "trucks=5:"]) == 1
+    assert main(["query", "load_key_violations", "--source", sound]) == 0
+
+
+def test_the_named_generator_takes_volumes(sound, capsys):
+    command = ["query", "synthetic_dataset_build", "--source", sound, "--set"]
+    assert main([*command, "volumes=orders:1234,lots:1"]) == 0
+    assert "4936" in capsys.readouterr().out
+    assert main([*command, "volumes=colours:3"]) == 1
+
+
+def test_a_refused_load_and_a_failed_check_store_all_their_faults(spark, store, tmp_path):
+    orphans = [(1000 + n, 1, 1) for n in range(120)]
+    source = source_folder(tmp_path, **sound_tables() | {"order_lines": orphans})
+    assert main(["load", "--source", source, "--target", store.root]) == 1
+    assert (store / refresh.AUDIT).current().read(refresh.KEY_VIOLATIONS).count() == 120
+    assert main(["check", "--source", source, "--output", str(tmp_path / "report")]) == 1
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 37
+
+
+def test_recording_the_history_of_a_source(store, sound):
+    assert main(["record-history", "--source", sound, "--target", store.root]) == 0
+    assert_rows(history.read_as_of(store.current(), TRUCKS, date.max), sound_tables()["trucks"])

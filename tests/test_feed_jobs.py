@@ -73,13 +73,25 @@ def test_a_merge_rewrites_only_touched_parts(store, three_months, january_order_
         assert len(set(before.paths(table.name)) & set(after.paths(table.name))) == 2
 
 
+def test_parts_stay_small_while_the_orders_multiply(spark, store, three_months):
+    feed_merge.store_orders(three_months, store, ids_per_part=10)
+    state = ("2026-01-01", "12:00:00", None, 0, 1)
+    messages = [(n, "2026-01-01", "2026-01-01", None, n, *state) for n in range(25, 325)]
+    feed = Feed(frame(spark, "order_feed", messages), frame(spark, "order_feed_lines", []))
+    release = feed_merge.merge_feed(feed, store)
+    sizes = release.read(ORDERS.name).groupBy(F.regexp_extract(F.input_file_name(), r"part=\d+", 0))
+    assert_rows(sizes.count().agg(F.sum("count"), F.max("count")), [(302, 10)])
+    assert_rows(release.read(LINES.name), [(10, 1, 1), (20, 1, 1)])
+    assert feed_merge.merge_feed(feed, store).folders == release.folders
+
+
 def test_refreshing_revenue_in_pieces(spark, store, awkward, pieces):
     source = read_warehouse(spark, awkward)
-    built = monthly_revenue.build(source, store)
+    monthly_revenue.build(source, store)
     *_, applied, replayed = [monthly_revenue.apply_feed(source, piece, store) for piece in pieces]
     assert replayed.paths(MONTHLY_REVENUE) == applied.paths(MONTHLY_REVENUE)
     statement = plain_sql(queries.revenue_incremental_refresh)
-    assert_matches_sql(monthly_revenue.compare(built, replayed), awkward, statement)
+    assert_matches_sql(monthly_revenue.effect_of_feed(replayed), awkward, statement)
 
 
 def test_a_refresh_drops_emptied_months_and_leaves_untouched_ones(

@@ -26,8 +26,9 @@ from curbhouse.plans import (
     reports,
     views,
 )
+from curbhouse.plans import queries as jobs
 from curbhouse.quality.checks import ANY_SIZE_SUITE, failures, run_checks
-from curbhouse.schema import EMPLOYEES, GATED_FOREIGN_KEYS, LINES, LOTS, ORDERS, TABLES
+from curbhouse.schema import EMPLOYEES, GATED_FOREIGN_KEYS, LINES, LOTS, TABLES
 from curbhouse.sources import queries as reads
 from curbhouse.sources.folders import read_table, read_warehouse
 from tests.awkward import awkward_tables, drop_records, sound_tables
@@ -92,7 +93,7 @@ def test_key_violations_refuse_a_load(spark, store, sound):
 
 
 def test_views_show_a_later_load_and_agree_with_the_operators(spark, store, awkward):
-    refresh.create_tables(store)
+    refresh.attach_empty_tables(store)
     views.define_views(spark)
     views.define_views(spark, AS_OF)
     refresh.full_refresh(read_warehouse(spark, awkward), store)
@@ -114,7 +115,7 @@ def test_tables_answer_to_their_aliases(spark, sound):
 def test_catalog_views_answer_in_another_session_and_follow_the_release(spark, store, sound):
     elsewhere = spark.newSession()
     question = "SELECT sum(order_count), (SELECT count(*) FROM fleet.`order`) FROM fleet."
-    views.enter_in_catalog(refresh.create_tables(store), "fleet")
+    views.enter_in_catalog(refresh.full_refresh(warehouse_of(spark), store), "fleet")
     assert_rows(elsewhere.sql(question + views.REVENUE), [(None, 0)])
     views.enter_in_catalog(refresh.full_refresh(sound, store), "fleet")
     assert_rows(elsewhere.sql(question + views.REVENUE), [(90, 90)])
@@ -128,6 +129,14 @@ def test_reports_say_so_when_nobody_out_earns_their_boss(store, sound, caplog):
     assert "All quality checks passed" in caplog.text and "No pay anomalies" in caplog.text
 
 
+def test_reports_accept_a_warehouse_of_any_size_unless_given_ranges(spark, tmp_path, store):
+    source = source_folder(tmp_path, **with_rows(trucks=[(5, "Fifth", "Pies", None)]))
+    jobs.analysis_reports(spark, source, store.root)
+    assert store.current().notes["failed_checks"] == 0
+    jobs.analysis_reports(spark, source, store.root, row_ranges={"trucks": (4, 4)})
+    assert store.current().notes["failed_checks"] == 1
+
+
 def test_every_delivered_record_is_either_stored_or_rejected(spark, store, awkward):
     records = read_table(spark, awkward, "csv_records")
     release = drops.conform(records, store)
@@ -197,21 +206,16 @@ def test_publishing_drops_resumes_without_doubling_and_takes_mended_ones(spark,
 def test_the_layout_skips_other_months_and_joins_without_a_shuffle(spark, store, awkward):
     source, days = read_warehouse(spark, awkward), (date(2025, 3, 10), date(2025, 4, 20))
     release = layout.store_tables(source, store, buckets=3)
-    activity = layout.daily_activity(release, *days).collect()
-
-    # A later session starts with an empty catalog.
-    for entry in spark.sql("SHOW TABLES LIKE 'curbhouse_*'").collect():
-        spark.sql(f"DROP TABLE {entry.tableName}")
+    stored = layout.laid_out(source, release)
+    assert spark.sql("SHOW TABLES LIKE 'curbhouse_*'").isEmpty()
     for table in layout.LAYOUTS:
-        stored = layout.open_table(store.current(), table).select(table.columns)
-        assert_rows(stored, source[table].distinct())
-    assert_rows(layout.daily_activity(release, *days), activity)
-
-    plan = final_plan(layout.daily_activity(release, *days))
-    assert "SortMergeJoin" in plan and "Exchange hashpartitioning(order_id" not in plan
-    for table in (ORDERS, LOTS):
-        plan = final_plan(layout.read_range(release, table, *days))
-        assert ">= 2025-03-01" in plan.partition("PartitionFilters")[2].partition("]")[0]
+        assert_rows(stored[table], source[table].distinct())
+
+    plan = final_plan(stored.orders.join(stored.lines, "order_id"))
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    plan = final_plan(layout.daily_activity(release, *days)).partition("Initial Plan")[0]
+    filters = [scan.partition("]")[0] for scan in plan.split("PartitionFilters")[1:]]
+    assert len(filters) == 3 and all(">= 2025-03-01" in months for months in filters)
 
 
 def test_the_mart_can_be_read_by_month(store, sound):
