@@ -4,16 +4,27 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from random import Random
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from curbhouse.catalog import all_queries, plain_sql
 from curbhouse.frames.basics import among_ids
-from curbhouse.operators import orders, revenue
+from curbhouse.models.recommendations import item_recommendations
+from curbhouse.operators import baskets, orders, revenue
 from curbhouse.plans import extract, layout, refresh
+from curbhouse.schema import NEXT_NAMES
 from curbhouse.session import overridden_settings
 from curbhouse.sources.folders import read_warehouse
-from tests.support import add_files, assert_matches_sql, final_plan, frame
+from tests.support import (
+    add_files,
+    assert_matches_sql,
+    assert_rows,
+    final_plan,
+    frame,
+    warehouse_of,
+)
 
 QUERIES = all_queries()
 ROWS, FILES, PARTITIONS = 12_000, 8, 16
@@ -59,6 +70,7 @@ def skewed(tmp_path_factory):
         "csv_records": [(n, "order_lines", 1, "order_id,menu_item_id") for n in ids]
         + [(link(), "order_lines", n + 1, f"{n},1") for n in range(1, 4 * ROWS)],
     }
+    tables |= {name: tables[table.name][1:] for table, name in NEXT_NAMES.items()}
     folder = tmp_path_factory.mktemp("skewed")
     for file in range(FILES):
         add_files(folder, **{name: rows[file::FILES] for name, rows in tables.items()})
@@ -86,8 +98,40 @@ def overloaded_shuffles(result):
         for index in range(node.children().size()):
             yield from search(node.children().apply(index), splits)
 
-    result.collect()
-    return list(search(result._jdf.queryExecution().executedPlan().executedPlan(), False))
+    return list(search(executed_plan(result), False))
+
+
+def executed_plan(result):
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    plan = execution.executedPlan()
+    return plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+
+
+def all_steps(run):
+    """Every frame that a query writes on its way, and its result."""
+    frames, begin_write = [], DataFrameWriter.__init__
+
+    def remember(writer, frame):
+        frames.append(frame)
+        begin_write(writer, frame)
+
+    with patch.object(DataFrameWriter, "__init__", remember):
+        result = run()
+    return [*frames, result]
+
+
+def overloaded_steps(run):
+    return [shuffle for step in all_steps(run) for shuffle in overloaded_shuffles(step)]
+
+
+def most_rows(node):
+    """The most rows that any operator of an executed plan has put out."""
+    if node.nodeName().endswith("QueryStage"):
+        return most_rows(node.plan())
+    rows, children = node.metrics().get("numOutputRows"), node.children()
+    below = (most_rows(children.apply(index)) for index in range(children.size()))
+    return max([rows.get().value() if rows.isDefined() else 0, *below])
 
 
 @pytest.mark.usefixtures("large_cluster")
@@ -104,19 +148,28 @@ def test_a_naive_plan_is_recognized_as_overloaded(spark, skewed):
         "adhoc_sql",
         "approx_customer_reach",
         "daily_stock_on_hand",
+        "dimension_history",
         "dq_consistency_rules",
         "dq_key_uniqueness",
         "dq_report",
         "expiring_stock_demand",
+        "frequent_item_sets",
+        "item_pair_affinity",
+        "item_recommendations",
+        "layout_pruned_read",
         "loyalty_points_ledger",
         "menu_revenue_classes",
         "monthly_revenue_trend",
         "most_regular_per_truck",
         "non_loyalty_orders",
+        "order_feed_merge",
         "paid_more_than_boss",
         "payroll_by_role",
+        "reporting_chains",
         "revenue_attribution_gap",
         "revenue_by_truck",
+        "revenue_incremental_refresh",
+        "revenue_restatement",
         "revenue_subtotals",
         "sold_without_fresh_stock",
         "top_items_per_truck",
@@ -125,7 +178,7 @@ def test_a_naive_plan_is_recognized_as_overloaded(spark, skewed):
     ],
 )
 def test_no_task_gets_a_whole_hot_key(spark, skewed, name):
-    assert overloaded_shuffles(QUERIES[name](spark, skewed)) == []
+    assert overloaded_steps(lambda: QUERIES[name](spark, skewed)) == []
 
 
 @pytest.mark.usefixtures("large_cluster")
@@ -141,6 +194,27 @@ def test_no_task_of_a_job_gets_a_whole_hot_key(spark, skewed):
     assert overloaded_shuffles(extract.sample_customers(warehouse, 1.0, seed=0).lines) == []
 
 
+@pytest.mark.usefixtures("large_cluster")
+def test_an_item_in_all_wide_baskets_stays_split_at_a_high_threshold(spark):
+    items = [(n, "Pie", "1.00", None, 1) for n in range(40)]
+    lines = [(n, item, 1) for n in range(45_000) for item in (0, n % 39 + 1)]
+    warehouse = warehouse_of(spark, menu_items=items, order_lines=lines)
+    assert overloaded_steps(lambda: baskets.item_pair_affinity(warehouse, 1100, 1)) == []
+
+
+def test_copies_of_an_order_and_of_its_line_are_not_multiplied(spark):
+    warehouse = warehouse_of(
+        spark,
+        truck_customers=[(1, "Bo", "Ray", None, 1)],
+        menu_items=[(n, "Pie", "1.00", None, 1) for n in (1, 2)],
+        truck_orders=[(1, "2025-01-01", "12:00:00", None, 0, 1)] * 10_000,
+        order_lines=[(1, 1, 1)] * 10_000,
+    )
+    steps = all_steps(lambda: item_recommendations(warehouse, date(2025, 6, 30)))
+    assert max(most_rows(executed_plan(step)) for step in steps) <= 10_000
+    assert_rows(steps[-1], [(1, 1, 2)])
+
+
 @pytest.mark.parametrize("name", ["loyalty_points_ledger", "customer_identity_groups"])
 def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, awkward, name):
     result = QUERIES[name](spark, awkward)
@@ -157,6 +231,8 @@ def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, awkward, n
     [
         ("inventory_expiring_30d", "LessThanOrEqual(expiration_date,2026-01-14)"),
         ("unordered_items_in_month", "GreaterThanOrEqual(order_date,2025-12-01)"),
+        ("unordered_items_in_month", "GreaterThanOrEqual(order_id,"),
+        ("expiring_stock_demand", "GreaterThanOrEqual(order_id,"),
         ("dq_report", "Or(IsNull(order_date),IsNull(order_time))"),
     ],
 )
