@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from curbhouse.errors import JobError
 from curbhouse.frames.basics import median_per_group
@@ -36,9 +37,8 @@ MAX_CENTROIDS = 1024
 
 _CLUSTERING_PASSES = 8
 _VECTORS = "lang string, draw long, ngrams array<int>, weights array<float>"
-_VERDICT = "lang_pred string, score double, rejected boolean, size_class int"
-_VERDICT_TYPE = pa.struct(
-    {"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_(), "size_class": pa.int32()}
+_VERDICT = pa.struct(
+    {"lang_pred": "string", "score": "double", "rejected": "bool", "size_class": "int32"}
 )
 
 
@@ -56,7 +56,7 @@ class LanguageModel:
     radii: dict[str, dict[int, float]] = field(default_factory=dict)
 
     def judge(self, texts: pa.Array) -> pa.Array:
-        return pa.array(list(map(self._judge_one, as_strings(texts))), _VERDICT_TYPE)
+        return pa.array(list(map(self._judge_one, as_strings(texts))), _VERDICT)
 
     def _judge_one(self, text: str) -> tuple[str, float, bool, int]:
         ngrams, counts = _ngram_counts(text)
@@ -115,7 +115,8 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     that has learned no language calls every text ``und``, and rejects none that has a letter.
     """
     verdict = _verdict(documents, model)
-    return documents.withColumns({name: verdict[name] for name in ("lang_pred", "score", "rejected")})
+    added = {name: verdict[name] for name in ("lang_pred", "score", "rejected")}
+    return documents.withColumns(added)
 
 
 def in_known_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -124,7 +125,8 @@ def in_known_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _verdict(documents: DataFrame, model: LanguageModel) -> Column:
-    judge = text_function(documents.sparkSession, model, LanguageModel.judge, _VERDICT)
+    verdict_type = from_arrow_type(_VERDICT).simpleString()
+    judge = text_function(documents.sparkSession, model, LanguageModel.judge, verdict_type)
     return judge("text").alias("verdict")
 
 

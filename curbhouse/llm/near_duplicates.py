@@ -23,6 +23,7 @@ from curbhouse.llm.buckets import SLICE_LOAD, classes_of_buckets
 from curbhouse.llm.messages import Keys
 from curbhouse.llm.shingles import Postings
 from curbhouse.llm.weighted_minhash import band_keys, signature
+from curbhouse.llm.workers import text_or_empty
 from curbhouse.scratch import materialize
 from curbhouse.session import overridden_settings
 
@@ -60,7 +61,10 @@ class MinHashSettings:
     slice_load: int = SLICE_LOAD
 
 
-def duplicate_classes(documents: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
+DEFAULTS = MinHashSettings()
+
+
+def duplicate_classes(documents: DataFrame, settings: MinHashSettings = DEFAULTS) -> DataFrame:
     """``doc_id`` and ``class_id`` for every row, the smallest id among its exact and near copies.
 
     Case and white space do not matter, so null, empty and blank texts form one class. A text with
@@ -68,10 +72,11 @@ def duplicate_classes(documents: DataFrame, settings: MinHashSettings = MinHashS
     Repeated rows and null ids are kept; a class without any id has a null ``class_id``.
     """
     classes = _classes_by_digest(documents, settings).select("digest", "class_id")
-    return documents.select("doc_id", _digest().alias("digest")).join(classes, "digest").drop("digest")
+    digests = documents.select("doc_id", _digest().alias("digest"))
+    return digests.join(classes, "digest").drop("digest")
 
 
-def without_duplicates(documents: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
+def without_duplicates(documents: DataFrame, settings: MinHashSettings = DEFAULTS) -> DataFrame:
     """Exactly one unchanged row of each of the :func:`duplicate_classes`, with its smallest id."""
     classes = _classes_by_digest(documents, settings).where("is_first")
     kept = classes.select(F.struct(F.col("class_id").alias("doc_id"), "digest").alias("key"))
@@ -82,9 +87,9 @@ def without_duplicates(documents: DataFrame, settings: MinHashSettings = MinHash
 
 
 def _classes_by_digest(documents: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Each distinct text's ``digest`` and ``class_id``, and whether it ``is_first`` in its class."""
+    """Each distinct text's ``digest`` and ``class_id``, and whether it ``is_first`` there."""
     distinct_texts = (
-        documents.groupBy(F.ifnull("text", F.lit("")).alias("text"))
+        documents.groupBy(text_or_empty())
         .agg(F.min("doc_id").alias("doc_id"))
         .select("*", *named(digest=_digest(), text_id=F.monotonically_increasing_id()))
     )
@@ -133,4 +138,4 @@ def _sketches(blocks: Blocks, settings: MinHashSettings) -> DataFrame:
 
 
 def _digest() -> Column:
-    return F.unhex(F.sha2(F.ifnull("text", F.lit("")), 256))
+    return F.unhex(F.sha2(text_or_empty(), 256))

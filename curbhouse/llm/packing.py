@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbhouse.functions.numbers import whole_division
 from curbhouse.functions.records import named, record
 from curbhouse.llm.arrays import string_array
 from curbhouse.llm.word_tokenizer import WordTokenizer
-from curbhouse.llm.workers import ship_library, slices, text_sizes
+from curbhouse.llm.workers import ship_library, slices, text_or_empty, text_sizes
 from curbhouse.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
@@ -51,16 +52,17 @@ def pack(
 
     # One row per partition, which bounds both this window and the broadcast.
     totals = tokenized.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
-    through = F.sum("total").over(Window.partitionBy(F.col("part") < 0).orderBy("part"))
+    through = F.sum("total").over(Window.orderBy("part"))
     bases = totals.select("part", (through - F.col("total")).alias("base"))
 
     first = F.col("base") + F.col("within_part")
-    end = first + F.shiftright(F.length("tokens"), 2)
-    size = F.lit(sequence_length).cast("long")
-    sequences = F.sequence(F.call_function("div", first, size), F.call_function("div", end - 1, size))
-    sequence_first = F.col("sequence_id") * size
+    # Measuring the ids here makes Spark fetch them once per document, and not for every piece.
+    end = first + whole_division(F.length("tokens"), ID_BYTES)
+    sequences = F.sequence(*(whole_division(place, sequence_length) for place in (first, end - 1)))
+    sequence_first = F.col("sequence_id") * sequence_length
     piece_first = F.greatest(first, sequence_first)
-    start, length = piece_first - first, F.least(end, sequence_first + size) - piece_first
+    piece_end = F.least(end, sequence_first + sequence_length)
+    start, length = piece_first - first, piece_end - piece_first
     return (
         tokenized.join(F.broadcast(bases), "part")
         .withColumn("sequence_id", F.explode_outer(sequences))
@@ -89,7 +91,9 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     )
 
 
-def assemble(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
+def assemble(
+    pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0
+) -> DataFrame:
     """One row per sequence: its padded ``tokens``, and its ``boundaries`` for attention masks."""
     boundary = F.struct("offset", "length", "doc_id", "start")
     in_order = F.sort_array(F.collect_list(record(boundary=boundary, tokens=F.col("tokens"))))
@@ -112,7 +116,7 @@ def _tokenize_in_partitions(documents: DataFrame, tokenizer_path: str, end_id: i
         part, passed = TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in map(batch.__getitem__, slices(text_sizes(batch["text"]))):
-                ids = tokenizer.value.encode(rows["text"].fill_null(""))
+                ids = tokenizer.value.encode(rows["text"])
                 sizes = ids.value_lengths().to_numpy().astype(np.int64) + 1
                 stream = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id)
                 yield pa.record_batch(
@@ -126,6 +130,6 @@ def _tokenize_in_partitions(documents: DataFrame, tokenizer_path: str, end_id: i
                 )
                 passed += sizes.sum()
 
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", text_or_empty())
     added = StructType.fromDDL("tokens binary, doc_tokens long, part long, within_part long")
     return texts.mapInArrow(tokenize, StructType([texts.schema["doc_id"], *added]).toNullable())

@@ -24,9 +24,7 @@ PATTERNS = {
         rf"""|(?=[PpSsTtAa]){_CREDENTIAL_LABEL}(?:(?<=[="'])|(?=\S{{0,30}}\d))"""
         r"""[^\s"',;&]{5,}[^\s"',;&.)]"""
     ),
-    "card": (
-        r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}"
-    ),
+    "card": r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
     "ssn": r"(?!000|666|9)\d{3}-\d\d-\d{4}",
     "ipv4": rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
@@ -147,9 +145,10 @@ def _kind_of_name(word: Column) -> Column:
 
 def _person() -> str:
     """The look-ahead spares most words the long lists."""
-    given = _any(n for kind, names in NAMES.items() if kind.endswith("given") for n in names.split())
+    given = _any(name for kind in NAMES if kind.endswith("given") for name in NAMES[kind].split())
     titled = rf"(?:{_any(TITLES.split())}\.? ){{1,3}}{_NAME}(?: {_NAME})?"
-    return rf"(?=[\p{{L}}-]{{2,12}}+\.? \p{{Lu}})(?:{titled}|(?:{given} ){{1,3}}(?:\p{{Lu}}\. )?{_NAME})"
+    untitled = rf"(?:{given} ){{1,3}}(?:\p{{Lu}}\. )?{_NAME}"
+    return rf"(?=[\p{{L}}-]{{2,12}}+\.? \p{{Lu}})(?:{titled}|{untitled})"
 
 
 def _any(patterns: Iterable[str]) -> str:

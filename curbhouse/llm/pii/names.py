@@ -13,8 +13,10 @@ NAMES = {
     "Latin/family": """
         Becker Bernard Brown Clark Davis Dubois Durand Fernández Fischer García Gómez Hoffmann Jones
         Khan Lambert López Meyer Miller Moreau Nguyen Patel Pérez Rossi Schmidt Taylor Weber""",
-    "Cyrillic/female given": "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    "Cyrillic/male given": "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
+    "Cyrillic/female given": """
+        Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна""",
+    "Cyrillic/male given": """
+        Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей""",
     "Cyrillic/female family": "Волкова Иванова Козлова Кузнецова Морозова Петрова Попова Соколова",
     "Cyrillic/family": "Волков Иванов Козлов Кузнецов Морозов Петров Попов Соколов",
     "Greek/female given": "Άννα Βασιλική Δήμητρα Ελένη Κατερίνα Μαρία Σοφία",

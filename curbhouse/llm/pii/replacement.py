@@ -12,7 +12,9 @@ from curbhouse.llm.pii.surrogates import assign_surrogates
 from curbhouse.scratch import materialize
 
 
-def replace_personal_data(documents: DataFrame, key: str, report_as: str | None = None) -> DataFrame:
+def replace_personal_data(
+    documents: DataFrame, key: str, report_as: str | None = None
+) -> DataFrame:
     """The same rows and columns, with a surrogate for each mention of personal data in ``text``.
 
     Found are e-mail addresses, phone, card, account and social security numbers, IP addresses,

@@ -58,7 +58,7 @@ def hmac(key: str, message: Column) -> Column:
 
 
 def _claim(waiting: DataFrame, taken: DataFrame, key: str, pass_no: int) -> DataFrame:
-    """Each waiting entity with the first of its candidates that is free and that it wins, if any."""
+    """Each waiting entity with the first free candidate that it wins, if there is one."""
     draws = F.sequence(F.lit(1), F.lit(_DRAWS_PER_RETRY if pass_no else 1))
     seed = hmac(key, F.concat_ws("\n", "kind", "entity", F.lit(pass_no), "draw"))
     won = (
@@ -115,7 +115,8 @@ def _card(number: Column, seed: Column) -> Column:
     """The first digit, which names the network, stays. The check digit is right."""
     middle = _scrambled(F.substring(number, 2, F.length(number) - 2), seed)
     unchecked = F.concat(F.substring(number, 1, 1), middle)
-    return F.concat(unchecked, F.pmod(-luhn_sum(F.concat(unchecked, F.lit("0"))), 10).cast("string"))
+    check = F.pmod(-luhn_sum(F.concat(unchecked, F.lit("0"))), 10)
+    return F.concat(unchecked, check.cast("string"))
 
 
 def _iban(iban: Column, seed: Column) -> Column:

@@ -34,7 +34,7 @@ from curbhouse.sources.store import Store
 def nearest_embeddings(
     spark: SparkSession, source: str, k: int = 5, query_every: int = 50
 ) -> DataFrame:
-    """For each embedding whose id divides by ``query_every``, the ``k`` others that score highest."""
+    """For each embedding whose id divides by ``query_every``, the ``k`` best-scoring others."""
     vectors = top_k.quantize(read_embeddings(spark, source))
     return top_k.top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
@@ -94,7 +94,8 @@ def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
     """The fingerprint of every document, the same in whichever order its paragraphs stand."""
-    return fingerprints.with_fingerprints(read_documents(spark, source)).select("doc_id", "fingerprint")
+    fingerprinted = fingerprints.with_fingerprints(read_documents(spark, source))
+    return fingerprinted.select("doc_id", "fingerprint")
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:

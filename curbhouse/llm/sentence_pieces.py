@@ -12,14 +12,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from curbhouse.llm.blocks import BlockSizes, store_in_blocks
 from curbhouse.llm.messages import Keys
 from curbhouse.llm.piece_model import PieceModel
 from curbhouse.llm.words import Words
-from curbhouse.llm.workers import ship_library
+from curbhouse.llm.workers import ship_library, text_or_empty
 
 
 def encode(documents: DataFrame, model_path: str, sizes: BlockSizes = BlockSizes()) -> DataFrame:
@@ -40,7 +39,7 @@ def encode(documents: DataFrame, model_path: str, sizes: BlockSizes = BlockSizes
     def join_by_position(rows: pa.RecordBatch, chunks: Words, ids: pa.Array) -> pa.Table:
         return pa.table({"doc_id": rows["doc_id"], "ids": chunks.spell_out(ids)})
 
-    texts = documents.select("doc_id", F.ifnull("text", F.lit("")).alias("text"))
+    texts = documents.select("doc_id", text_or_empty())
     blocks = store_in_blocks(texts, sizes, lambda texts: model.value.normalize(texts))
     schema = StructType([texts.schema["doc_id"]]).add("ids", ArrayType(IntegerType()))
     return blocks.look_up(parse, segment, join_by_position, schema.toNullable())

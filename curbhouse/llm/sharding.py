@@ -61,8 +61,8 @@ def with_shards(
     Every row is kept. Rows with equal keys stay together, and null is a key like any other. With
     the default key, a large source or a large group of copies spreads over all shards.
     """
-    owners = lookup_table(shards, table_size)
-    table = rows.sparkSession.createDataFrame(pa.table({"slot": range(table_size), "shard": owners}))
+    owners = {"shard": lookup_table(shards, table_size), "slot": range(table_size)}
+    table = rows.sparkSession.createDataFrame(pa.table(owners))
     slotted = rows.withColumn("slot", F.pmod(F.xxhash64(*key), F.lit(table_size))).drop("shard")
     placed = slotted.join(F.broadcast(table), slotted["slot"] == table["slot"], "left")
     return placed.drop(table["slot"])

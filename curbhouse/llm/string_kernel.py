@@ -97,7 +97,7 @@ def _unit_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _linear_machine(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Minimize the squared norm plus the squared hinge losses times their costs, by Newton steps."""
+    """Minimize the squared norm plus the weighted squared hinge losses, by Newton steps."""
 
     def objective(weights: np.ndarray) -> float:
         return weights @ weights + costs @ np.maximum(1 - signs * (features @ weights), 0) ** 2

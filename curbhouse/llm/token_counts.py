@@ -61,9 +61,10 @@ class Vocabulary:
     """
 
     def __init__(self, model: PieceModel):
-        scores = {entry.piece: entry.score for entry in model.spec.pieces if entry.type == entry.NORMAL}
+        entries = model.spec.pieces
+        scores = {entry.piece: entry.score for entry in entries if entry.type == entry.NORMAL}
         unknown_score = min(scores.values()) - UNKNOWN_PENALTY
-        for entry in model.spec.pieces:
+        for entry in entries:
             if entry.type == entry.USER_DEFINED:
                 scores[entry.piece] = USER_PIECE_SCORE_PER_BYTE * (len(entry.piece.encode()) - 1)
         pieces = sorted(scores, key=len)

@@ -180,7 +180,7 @@ def _witnesses(sample: DataFrame, vocabulary: DataFrame) -> dict[str, float]:
 
 
 def _disguises(insults: dict[str, float]) -> dict[str, float]:
-    """Each insult with a foreign character at each inner place, so that the margin allows for it."""
+    """Each insult with a foreign character at each inner place, for the margin to allow for."""
     return {
         f"{word[:place]}*{word[place:]}": min(texts / 8, 2)
         for word, texts in insults.items()

@@ -22,7 +22,7 @@ _SPACED_OUT_PROBE = " One  two,\tthree\r\n4 5\v'll\f(six) "
 
 @dataclass
 class WordTokenizer:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never cut or padded."""
+    """The ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never cut or padded."""
 
     definition: str
 

@@ -35,7 +35,7 @@ class Words:
 
     @classmethod
     def split(cls, texts: pa.Array) -> Words:
-        """Split at any white space. Arrow looks past the end of a text that is not trimmed first."""
+        """Split at any white space. Arrow would look past the end of an untrimmed text."""
         return cls.of(pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts)))
 
     @property
@@ -44,7 +44,7 @@ class Words:
         return np.diff(self.offsets)
 
     def spell_out(self, lists: pa.ListArray) -> pa.ListArray:
-        """Given a list for each distinct word, join them for each text in the order of its words."""
+        """Given a list for each distinct word, join those of each text in order."""
         by_position = lists.take(self.codes)
         return pa.ListArray.from_arrays(by_position.offsets.take(self.offsets), by_position.values)
 

@@ -47,7 +47,7 @@ def text_function(
     model: Model,
     apply: Callable[[Model, pa.Array], pa.Array],
     data_type: str,
-) -> Callable[[Column | str], Column]:
+) -> Callable[[str], Column]:
     """A column function that applies a broadcast model to slices of texts, null read as empty.
 
     A slice holds texts of similar length. A worker keeps the model, and whatever it has cached,
@@ -58,18 +58,22 @@ def text_function(
 
     @F.arrow_udf(data_type)
     def on_texts(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        by_size = np.argsort(text_sizes(texts), kind="stable")
-        parts = slices(text_sizes(texts)[by_size])
+        sizes = text_sizes(texts)
+        by_size = np.argsort(sizes, kind="stable")
+        parts = slices(sizes[by_size])
         results = [apply(shared.value, texts.take(by_size[part])) for part in parts]
         return pa.concat_arrays(results).take(np.argsort(by_size))
 
-    return on_texts
+    return lambda texts: on_texts(text_or_empty(texts))
+
+
+def text_or_empty(column: str = "text") -> Column:
+    return F.ifnull(F.col(column).cast("string"), F.lit("")).alias(column)
 
 
 def text_sizes(texts: pa.Array) -> np.ndarray:
     """The bytes of each text, plus a few so that even empty rows fill a slice in the end."""
-    return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
+    return pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW
 
 
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:

@@ -3,9 +3,9 @@ from __future__ import annotations
 from collections import Counter
 from math import log
 from random import Random
+from statistics import mean
 
 import pytest
-from pyspark.sql import functions as F
 
 from curbhouse.errors import JobError
 from curbhouse.llm.inputs import read_documents
@@ -33,7 +33,7 @@ def test_held_out_documents_get_their_language_and_are_kept(spark, data_root):
     judged = predicted_languages(spark, source).join(read_documents(spark, source), "doc_id")
     held_out = judged.where("held_out").collect()
     assert len(held_out) > 200
-    assert sum(row.lang == row.lang_pred and not row.rejected for row in held_out) > 0.98 * len(held_out)
+    assert mean(row.lang == row.lang_pred and not row.rejected for row in held_out) > 0.98
 
 
 def test_each_script_has_its_centroid_and_a_foreign_text_is_rejected(spark, model):
@@ -74,6 +74,6 @@ def test_without_training_rows_only_letterless_texts_are_rejected(spark, no_docu
 
 
 def test_more_languages_than_can_be_broadcast_are_refused(spark):
-    rows = spark.range(300).select(F.col("id").cast("string").alias("lang"), F.lit("a").alias("text"))
+    rows = spark.range(300).selectExpr("string(id) AS lang", "'a' AS text")
     with pytest.raises(JobError, match="centroids"):
         fit_language_model(rows)

@@ -69,8 +69,8 @@ def test_no_link_is_lost_in_a_crowded_bucket_whose_pivot_matches_nothing(spark):
     ]
     columns = "text_id long, size int, own_share double, shingles binary, weights binary"
     ship_library(spark)
-    found = classes_of_buckets(frame(spark, f"{columns}, buckets array<long>", sketches), 0.79, 9000)
-    classes = dict(found.collect())
+    stored = frame(spark, f"{columns}, buckets array<long>", sketches)
+    classes = dict(classes_of_buckets(stored, 0.79, slice_load=9000).collect())
     smallest = {classes[n]: n for n in sorted(classes, reverse=True)}
     expected = classes_by_brute_force(dict(enumerate(map(Counter, sets))), 0.79)
     assert 20 < len(set(expected.values())) < 70

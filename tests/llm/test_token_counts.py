@@ -19,7 +19,8 @@ def library_counts(model_path, texts):
     """What SentencePiece's own unigram encoder makes of the vocabulary in a model file."""
     spec = ModelProto.FromString(Path(model_path).read_bytes())
     spec.trainer_spec.model_type = TrainerSpec.UNIGRAM
-    return list(map(len, SentencePieceProcessor(model_proto=spec.SerializeToString()).encode(texts)))
+    library = SentencePieceProcessor(model_proto=spec.SerializeToString())
+    return list(map(len, library.encode(texts)))
 
 
 def test_odd_documents_are_counted_like_the_library(odd_documents, piece_model):
@@ -38,7 +39,7 @@ def test_ties_and_unknown_characters_follow_the_library(tmp_path, byte_fallback,
     scores = {piece: -scale * (len(piece) + random.randint(0, 1)) for piece in pieces}
     model = unigram_model(tmp_path, scores, byte_fallback, user_pieces=["<x>", "ab<", "aabba"])
     alphabet, weights = [*"abé 日🍩", "<x>"], [9, 9, 4, 2, 1, 1, 1]
-    texts = ["".join(random.choices(alphabet, weights, k=random.randrange(400))) for _ in range(200)]
+    texts = ["".join(random.choices(alphabet, weights, k=size)) for size in range(0, 400, 2)]
 
     counter, expected = UnigramCounter(PieceModel.load(model)), library_counts(model, texts)
     assert counter.count(pa.array(texts)).to_pylist() == expected

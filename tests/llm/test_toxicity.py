@@ -52,15 +52,16 @@ def test_the_kernel_equals_its_definition():
 
 def test_held_out_documents_are_told_apart(spark, data_root):
     source = str(data_root / "sf0.1")
-    scored = toxicity_scores(spark, source).where("held_out").join(read_labels(spark, source), "doc_id")
-    outcomes = Counter((row.toxic, row.predicted) for row in scored.collect())
+    scored = toxicity_scores(spark, source).join(read_labels(spark, source), "doc_id")
+    outcomes = Counter((row.toxic, row.predicted) for row in scored.where("held_out").collect())
     assert outcomes[1, 1] > 0.9 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 0] > 0.98 * (outcomes[0, 0] + outcomes[0, 1])
 
 
 @pytest.mark.parametrize(
     "disguise",
-    ["BLOCKHEAD!", "b.l.o.c.k.h.e.a.d", "d i m w i t", "dim*wit", "blockxhead", "nincmpoop", "buffooon"],
+    ["BLOCKHEAD!", "b.l.o.c.k.h.e.a.d", "d i m w i t", "dim*wit"]
+    + ["blockxhead", "nincmpoop", "buffooon"],
 )
 def test_a_disguised_insult_is_found_even_in_a_long_harmless_text(model, disguise):
     harmless = prose(Random(10), 5000)
