@@ -28,7 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts stay. So does everything if the labels lack toxic or clean examples.
     """
-    return toxicity.without_toxic(docs, toxicity.fit_toxicity_model(docs, read_labels(spark, sf_dir)))
+    model = toxicity.fit_toxicity_model(docs, read_labels(spark, sf_dir))
+    return toxicity.without_toxic(docs, model)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
