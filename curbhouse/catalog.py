@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +17,13 @@ AREAS = ("operators", "sources", "quality", "plans", "streaming", "models", "syn
 def all_queries() -> dict[str, Query]:
     """The public functions of every area's ``queries`` module, by name."""
     modules = [import_module(f"curbhouse.{area}.queries") for area in AREAS]
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, by name."""
     return {
         name: member
-        for module in modules
         for name, member in inspect.getmembers(module, inspect.isfunction)
         if member.__module__ == module.__name__ and not name.startswith("_")
     }
