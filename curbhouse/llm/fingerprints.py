@@ -30,8 +30,8 @@ _DIGEST_BYTES = FULL_LANES * LANE.itemsize + SIGN_LANES // 8
 _PARAGRAPHS_AT_ONCE = 4096
 
 
-def with_fingerprints(rows: DataFrame, texts: Mapping[str, Column | str] | None = None) -> DataFrame:
-    """Add a binary fingerprint under each name of ``texts``; by default ``fingerprint`` of ``text``.
+def with_fingerprints(rows: DataFrame, texts: Mapping[str, str] | None = None) -> DataFrame:
+    """Add the binary ``fingerprint`` of ``text``, or under each name that of the given column.
 
     A null text, an empty one and one of only line breaks all have the fingerprint of zeros. Texts
     of any length count whole, and every row is kept.
@@ -49,12 +49,14 @@ def with_revision(
     deleted: Column | str,
     inserted: Column | str,
 ) -> DataFrame:
-    """Add the fingerprint after the paragraphs of one text are deleted and another's inserted.
+    """Follow a fingerprint as the paragraphs of one text are deleted and another's inserted.
 
-    A null stands for no paragraphs, in any of the three.
+    The new column is a struct of the new ``fingerprint`` and its ``likeness`` to the old one. A
+    null stands for no paragraphs, in any of the three.
     """
     ship_library(rows.sparkSession)
-    return rows.withColumn(name, F.arrow_udf(_revised, "binary")(fingerprint, deleted, inserted))
+    revise = F.arrow_udf(_revisions, "fingerprint binary, likeness double")
+    return rows.withColumn(name, revise(fingerprint, deleted, inserted))
 
 
 def with_likeness(rows: DataFrame, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -72,8 +74,9 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
     return _as_binary(_sums(texts))
 
 
-def _revised(fingerprints: pa.Array, deleted: pa.Array, inserted: pa.Array) -> pa.Array:
-    return _as_binary(_as_lanes(fingerprints) - _sums(deleted) + _sums(inserted))
+def _revisions(old: pa.Array, deleted: pa.Array, inserted: pa.Array) -> pa.Array:
+    new = _as_binary(_as_lanes(old) - _sums(deleted) + _sums(inserted))
+    return pa.StructArray.from_arrays([new, _likeness(old, new)], ["fingerprint", "likeness"])
 
 
 def _likeness(first: pa.Array, second: pa.Array) -> pa.Array:

@@ -44,7 +44,8 @@ def test_a_revision_needs_only_the_paragraphs_that_change(spark):
     ]
     rows = frame(spark, "old binary, deleted string, inserted string, wanted binary", edits)
     revised = with_revision(rows, "new", "old", "deleted", "inserted").collect()
-    assert [row.new for row in revised] == [row.wanted for row in revised]
+    assert [row.new.fingerprint for row in revised] == [row.wanted for row in revised]
+    assert [row.new.likeness for row in revised] == pytest.approx([0.71, 0, 0], abs=0.15)
 
 
 def test_likeness_follows_the_share_of_common_paragraphs(spark):
