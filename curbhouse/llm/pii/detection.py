@@ -14,6 +14,7 @@ _BEGIN, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _CREDENTIAL_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']?(?: ?= ?|: ?)["']?"""
+_IN_VALUE = r"""[^\s"',;&]"""
 _NAME = r"\p{Lu}(?:['’]\p{Lu}|\p{Ll}{1,2}\p{Lu})?\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
 
 # What each kind of data looks like. Where two match, the earlier one counts.
@@ -21,8 +22,8 @@ PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
     "secret": (
         r"AKIA[A-Z0-9]{16}|(?:gh[pousr]_|sk-)[A-Za-z0-9]{20,}"
-        rf"""|(?=[PpSsTtAa]){_CREDENTIAL_LABEL}(?:(?<=[="'])|(?=\S{{0,30}}\d))"""
-        r"""[^\s"',;&]{5,}[^\s"',;&.)]"""
+        rf"""|(?=[PpSsTtAa]){_CREDENTIAL_LABEL}(?:(?<=[="'])|(?={_IN_VALUE}{{0,30}}\d))"""
+        rf"{_IN_VALUE}{{6,}}(?<![.)])"
     ),
     "card": r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
@@ -30,7 +31,7 @@ PATTERNS = {
     "ipv4": rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "ipv6": (
         rf"(?=[0-9A-Fa-f]{{4}}:)(?:(?:{_HEXTET}:){{7}}{_HEXTET}"
-        rf"|(?=[A-Fa-f:]*\d)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})"
+        rf"|(?=[A-Fa-f:]{{0,38}}\d)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})"
     ),
     "phone": (
         r"(?=[\d+(])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
