@@ -7,6 +7,10 @@ A pair only matters while its texts are in different classes, so most are never
 2. Where the other members of a bucket still fall into several classes, the bucket is cut into
    slices of bounded size. A task takes two slices, compares only texts of different classes, and
    reports just enough links to join those. The bucket's largest class never meets itself.
+
+Let ``r`` be the weight of a text's own shingles over that of the ones it shares with any other. Two
+texts are at most ``1 / (1 + r + r')`` alike. So texts are graded by ``r``, and those whose grades
+add up to too much never meet. That spares comparing a crowd of variants that all fall just short.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 
 from curbhouse.frames.basics import join_summary
 from curbhouse.frames.components import connected_components
-from curbhouse.functions.records import named
+from curbhouse.functions.records import named, record
 from curbhouse.llm.arrays import offsets_of
 from curbhouse.llm.weighted_minhash import similarity
 from curbhouse.scratch import materialize
@@ -29,6 +33,9 @@ from curbhouse.scratch import materialize
 SLICE_LOAD = 300_000
 _LEAST_LOAD = 1000
 
+# Two texts can match only if their grades add up to at most this.
+_GRADES = 16
+
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 
@@ -39,28 +46,39 @@ def classes_of_buckets(sketches: DataFrame, threshold: float, slice_load: int) -
     its ``buckets``. The frame is read several times, so it should be stored.
     """
     vectors = sketches.select("text_id", "shingles", "weights")
-    followers = materialize(_followers(sketches))
+    followers = materialize(_followers(sketches, threshold))
     around_pivots = connected_components(_pivot_links(followers, vectors, threshold))
     alone = sketches.select("text_id", F.col("text_id").alias("component"))
     classes = materialize(_merged(alone, around_pivots))
 
-    tiles = _tiles(followers.join(classes, "text_id"), vectors, slice_load)
+    unsettled = materialize(_unsettled(followers.join(classes, "text_id"), slice_load))
+    tiles = _tiles(unsettled, vectors, slice_load)
     links = tiles.groupBy("bucket", "first_slice", "second_slice").applyInArrow(
         lambda tile: _spanning_links(tile, threshold), "a long, b long"
     )
     return _merged(classes, connected_components(links))
 
 
-def _followers(sketches: DataFrame) -> DataFrame:
-    """The members of each bucket other than its ``pivot``, the one with least of its own."""
-    load = F.greatest("size", F.lit(_LEAST_LOAD)).alias("load")
-    members = sketches.select("text_id", "own_share", load, F.explode("buckets").alias("bucket"))
-    pivot = F.min(F.struct("own_share", "text_id"))["text_id"]
+def _followers(sketches: DataFrame, threshold: float) -> DataFrame:
+    """The members of each bucket that may match its ``pivot``, the one with least of its own.
+
+    The others cannot match any member.
+    """
+    own_over_shared = F.col("own_share") / (1 - F.col("own_share"))
+    grade = F.floor(_GRADES * own_over_shared / (1 / threshold - 1))
+    members = sketches.select(
+        "text_id",
+        "own_share",
+        *named(grade=grade, load=F.greatest("size", F.lit(_LEAST_LOAD))),
+        F.explode("buckets").alias("bucket"),
+    )
+    pivot = F.min(F.struct("own_share", "text_id", "grade"))
     pivots = members.groupBy("bucket").agg(*named(pivot=pivot, members=F.count("*")))
     return (
         join_summary(members, pivots.where(F.col("members") > 1), "bucket")
-        .where(F.col("text_id") != F.col("pivot"))
-        .select("bucket", "pivot", "text_id", "load")
+        .where(F.col("text_id") != F.col("pivot.text_id"))
+        .where(F.col("grade") + F.col("pivot.grade") <= _GRADES)
+        .select("bucket", F.col("pivot.text_id").alias("pivot"), "text_id", "grade", "load")
     )
 
 
@@ -79,46 +97,57 @@ def _pivot_links(followers: DataFrame, vectors: DataFrame, threshold: float) ->
     )
 
 
-def _tiles(members: DataFrame, vectors: DataFrame, slice_load: int) -> DataFrame:
-    """Each member of an unsettled bucket, once for every pair of slices that it takes part in.
+def _unsettled(members: DataFrame, slice_load: int) -> DataFrame:
+    """The members of the buckets with several classes, each with the ``kind`` of its slice.
 
-    The smaller classes share the first ``mixed_slices`` slices, and the largest has the others.
-    Buckets with the very same members, which different bands often make, are taken once.
+    Buckets with the very same members, which different bands often make, are taken once. Those that
+    fit in one slice are not divided by grade.
     """
     by_class = members.groupBy("bucket", "component").agg(
-        *named(load=F.sum("load"), texts=F.count("*"), roster=F.bit_xor(F.xxhash64("text_id")))
+        *named(load=F.sum("load"), roster=F.bit_xor(F.xxhash64("text_id")))
+    )
+    largest = F.max(F.struct("load", "component"))
+    buckets = (
+        by_class.groupBy("bucket")
+        .agg(*named(total=F.sum("load"), roster=F.bit_xor("roster"), largest=largest))
+        .where(F.col("total") > F.col("largest.load"))
+        .groupBy("roster", "total", "largest")
+        .agg(F.min("bucket").alias("bucket"))
     )
-    by_bucket = by_class.groupBy("bucket").agg(
-        *named(load=F.sum("load"), texts=F.sum("texts"), roster=F.bit_xor("roster")),
-        F.max(F.struct("load", "texts", "component")).alias("largest"),
+    kind = record(
+        grade=F.when(F.col("total") > slice_load, F.col("grade")).otherwise(0),
+        in_largest=F.col("component") == F.col("largest.component"),
     )
-    load, texts, largest = F.col("load"), F.col("texts"), F.col("largest")
+    placed = join_summary(members, buckets, "bucket")
+    return placed.select("bucket", "text_id", "component", "load", kind.alias("kind"))
 
-    def slices_for(load: Column, texts: Column) -> Column:
-        return F.least(F.ceil(load / slice_load), texts)
 
-    unsettled = (
-        by_bucket.where(texts > largest["texts"])
-        .dropDuplicates(["roster"])
-        .select(
-            "bucket",
-            largest["component"].alias("largest"),
-            slices_for(load - largest["load"], texts - largest["texts"]).alias("mixed_slices"),
-            slices_for(largest["load"], largest["texts"]).alias("pure_slices"),
-        )
+def _tiles(members: DataFrame, vectors: DataFrame, slice_load: int) -> DataFrame:
+    """Each member with its vector, once for every pair of slices that it takes part in."""
+    slice_count = F.least(F.ceil(F.sum("load") / slice_load), F.count("*"))
+    layouts = (
+        members.groupBy("bucket", "kind")
+        .agg(slice_count.alias("slices"))
+        .groupBy("bucket")
+        .agg(F.map_from_entries(F.collect_list(F.struct("kind", "slices"))).alias("layout"))
     )
-    mixed, pure, draw = F.col("mixed_slices"), F.col("pure_slices"), F.xxhash64("text_id")
-    is_pure = F.col("component") == largest
-    own = F.when(is_pure, mixed + F.pmod(draw, pure)).otherwise(F.pmod(draw, mixed))
-    partners = F.sequence(F.lit(0), F.when(is_pure, mixed).otherwise(mixed + pure) - 1)
+    kind, other_kind = F.col("kind"), F.col("other_kind")
+
+    def slice_id(kind: Column, number: Column) -> Column:
+        return 2 * (number * (_GRADES + 1) + kind["grade"]) + kind["in_largest"].cast("int")
+
+    own = slice_id(kind, F.pmod(F.xxhash64("text_id"), F.col("layout")[kind]))
+    other = slice_id(other_kind, F.col("other_number"))
     return (
-        join_summary(members, unsettled, "bucket")
+        join_summary(members, layouts, "bucket")
         .join(vectors, "text_id")
-        .withColumn("partner", F.explode(partners))
+        .select("*", F.explode("layout").alias("other_kind", "other_slices"))
+        .where(kind["grade"] + other_kind["grade"] <= _GRADES)
+        .where(~(kind["in_largest"] & other_kind["in_largest"]))
+        .withColumn("other_number", F.explode(F.sequence(F.lit(0), F.col("other_slices") - 1)))
         .select(
             "bucket",
-            *named(first_slice=F.least(own, "partner"), second_slice=F.greatest(own, "partner")),
-            own.alias("slice"),
+            *named(first_slice=F.least(own, other), second_slice=F.greatest(own, other), slice=own),
             "component",
             "shingles",
             "weights",

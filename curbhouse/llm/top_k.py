@@ -8,12 +8,12 @@ k-th result. The best k of each block are then merged.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import cache
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from curbhouse.frames.basics import top_per_group
@@ -22,6 +22,8 @@ from curbhouse.llm.workers import ship_library
 CANDIDATES_PER_BLOCK = 4096
 QUERIES_PER_BLOCK = 4096
 
+# Whole numbers are multiplied in the fastest type that is sure to hold every sum exactly.
+_EXACT_BELOW = {np.float32: 2**24, np.int64: 2**62}
 _LONG = np.iinfo(np.int64)
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
@@ -65,7 +67,7 @@ def top_k(
         if query_rows.num_rows and candidate_rows.num_rows:
             lists = SortedLists(candidate_rows["vec_id"].to_numpy(), _matrix(candidate_rows))
             for query_id, query in zip(query_rows["vec_id"].to_pylist(), _matrix(query_rows)):
-                ids, scores, _ = lists.best(query, k, [query_id] if exclude_own_id else [])
+                ids, scores, _ = lists.best(query, k, query_id if exclude_own_id else None)
                 hits += [(query_id, *hit) for hit in zip(ids.tolist(), scores.tolist())]
         return pa.table(list(np.array(hits, np.int64).reshape(-1, 3).T), schema=_HITS)
 
@@ -75,7 +77,7 @@ def top_k(
     def every_block(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    def in_cells(rows: DataFrame, row: Column, column: Column):
+    def in_cells(rows: DataFrame, row: Column, column: Column) -> GroupedData:
         return rows.select("*", row.alias("row"), column.alias("column")).groupBy("row", "column")
 
     hits = (
@@ -91,22 +93,24 @@ class SortedLists:
     """A block of vectors, with a list of them for each dimension in falling and in rising order."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self._ids, self._vectors = ids, vectors
+        self._ids = ids
+        self._vectors_as = cache(vectors.astype)
         self._magnitudes = np.abs(vectors.astype(float)).max(axis=0)
-        rising = np.argsort(vectors.T, axis=1).astype(np.int32)
+        rising = np.argsort(vectors.T, axis=1)
         self._lists = np.stack([rising[:, ::-1], rising])
 
     def best(
-        self, query: np.ndarray, k: int, excluded: Sequence[int] = ()
+        self, query: np.ndarray, k: int, excluded: int | None = None
     ) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the best ``k`` vectors, and how many had to be scored."""
-        size, width = self._vectors.shape
-        query = np.pad(query[:width], (0, max(width - len(query), 0)))
-        if np.abs(query.astype(float)) @ self._magnitudes >= 2**62:
-            query = query.astype(object)
+        _, width, size = self._lists.shape
+        query = np.append(query, np.zeros(width, np.int64))[:width]
+        largest_score = np.abs(query.astype(float)) @ self._magnitudes
+        kind = next((kind for kind, limit in _EXACT_BELOW.items() if largest_score < limit), object)
+        vectors, query = self._vectors_as(kind), query.astype(kind)
         dimensions = np.flatnonzero(query)
         directions = (query[dimensions] < 0).astype(int)
-        unseen = ~np.isin(self._ids, excluded)
+        unseen = self._ids != excluded
         ids, scores, scored, depth = self._ids[:0], np.empty(0, np.int64), 0, 0
 
         while unseen.any():
@@ -118,14 +122,16 @@ class SortedLists:
             new = np.flatnonzero(is_met & unseen)
             unseen[new], scored, depth = False, scored + len(new), deeper
 
-            ids = np.append(ids, self._ids[new])
-            scores = np.append(scores, _as_long(self._vectors[new] @ query))
+            new_scores = _as_long(vectors.take(new, axis=0) @ query)
+            contends = new_scores >= (scores[-1] if len(ids) == k else _LONG.min)
+            ids = np.concatenate([ids, self._ids[new[contends]]])
+            scores = np.concatenate([scores, new_scores[contends]])
             leaders = np.lexsort((ids, ~scores))[:k]
             ids, scores = ids[leaders], scores[leaders]
 
             # An unseen vector that only equals the k-th score could still win by its id.
-            threshold = _as_long(self._vectors[met[:, -1], dimensions][None] @ query[dimensions])
-            if len(ids) == k and scores[-1] > threshold[0]:
+            (threshold,) = _as_long(vectors[met[:, -1], dimensions][None] @ query[dimensions])
+            if len(ids) == k and scores[-1] > threshold:
                 break
         return ids, scores, scored
 
@@ -146,5 +152,5 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 def _as_long(values: np.ndarray) -> np.ndarray:
     if values.dtype == object:
-        return np.clip(values, _LONG.min, _LONG.max).astype(np.int64)
-    return values
+        values = np.clip(values, _LONG.min, _LONG.max)
+    return values.astype(np.int64)

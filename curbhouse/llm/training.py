@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from curbhouse.frames.basics import top_per_group
 
-# Up to this many rows per group, Spark applies a limit in every map task before it shuffles.
-_ROWS_PER_STRATUM = 1000
+# A sample is drawn in many small strata, so that many tasks share even a dominant label.
+_ROWS_PER_STRATUM = 5
 
 
 def fold(folds: int) -> Column:
@@ -19,8 +19,8 @@ def fold(folds: int) -> Column:
 def sample_per_label(rows: DataFrame, label: str, key: str, size: int) -> DataFrame:
     """At most ``size`` distinct values of ``key`` for each ``label``.
 
-    The keys with the smallest hashes are taken, so the choice does not depend on the order of the
-    rows. With a bounded number of labels, the result can be broadcast to pick out the texts.
+    The keys are chosen by their hashes, so the choice does not depend on the order of the rows.
+    With a bounded number of labels, the result can be broadcast to pick out the texts.
     """
     strata = -(-size // _ROWS_PER_STRATUM)
     draw = F.xxhash64(key)

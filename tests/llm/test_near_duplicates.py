@@ -4,12 +4,13 @@ from collections import Counter
 from itertools import combinations
 from math import log
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from curbhouse.llm import buckets
 from curbhouse.llm.blocks import BlockSizes
-from curbhouse.llm.buckets import classes_of_buckets
 from curbhouse.llm.near_duplicates import MinHashSettings, duplicate_classes, without_duplicates
 from curbhouse.llm.weighted_minhash import signature, similarity
 from curbhouse.llm.workers import ship_library
@@ -62,21 +63,40 @@ def test_classes_equal_brute_force_across_blocks_relays_and_slices(spark):
 @pytest.mark.usefixtures("without_broadcast")
 def test_no_link_is_lost_in_a_crowded_bucket_whose_pivot_matches_nothing(spark):
     random = Random(3)
-    sets = [range(100, 110), *(sorted(random.sample(range(15), 9)) for _ in range(90))]
-    sketches = [
-        (n, len(s), float(n), np.uint64(s).tobytes(), np.ones(len(s), np.float32).tobytes(), [7, 8])
-        for n, s in enumerate(sets)
-    ]
+    sets = [range(100, 110)]
+    for n in range(1, 121):
+        own = range(1000 * n, 1000 * n + random.choice([0, 0, 1, 2, 3]))
+        sets.append([*sorted(random.sample(range(15), 12)), *own])
+
+    def sketch(n, shingles):
+        vector = np.uint64(shingles).tobytes(), np.ones(len(shingles), np.float32).tobytes()
+        return n, len(shingles), np.mean(np.array(shingles) >= 1000), *vector, [7, 8]
+
+    sketches = [sketch(n, shingles) for n, shingles in enumerate(sets)]
     columns = "text_id long, size int, own_share double, shingles binary, weights binary"
     ship_library(spark)
     stored = frame(spark, f"{columns}, buckets array<long>", sketches)
-    classes = dict(classes_of_buckets(stored, 0.79, slice_load=9000).collect())
+    classes = dict(buckets.classes_of_buckets(stored, 0.79, slice_load=9000).collect())
     smallest = {classes[n]: n for n in sorted(classes, reverse=True)}
     expected = classes_by_brute_force(dict(enumerate(map(Counter, sets))), 0.79)
-    assert 20 < len(set(expected.values())) < 70
+    assert 20 < len(set(expected.values())) < 90
     assert {n: smallest[component] for n, component in classes.items()} == expected
 
 
+def test_a_crowd_of_variants_is_settled_without_comparing_them_with_each_other(spark):
+    random = Random(4)
+    matching, falling_short = prose(random, 400), prose(random, 150)
+    texts = [edited(random, matching, 1) for _ in range(300)]
+    texts += [f"{falling_short} {n} {prose(random, 6, 'south')}" for n in range(300)]
+    texts += [prose(random, 20) for _ in range(300)]
+    one_text_per_slice = MinHashSettings(slice_load=1000)
+    with patch.object(buckets, "_tiles", wraps=buckets._tiles) as tiles:
+        found = duplicate_classes(documents(spark, enumerate(texts)), one_text_per_slice).collect()
+    sizes = Counter(row.class_id for row in found)
+    assert sizes[0] == 300 and len(sizes) == 601
+    assert buckets._tiles(*tiles.call_args.args).count() < len(texts)
+
+
 @pytest.mark.parametrize("size", [5, 1000])
 def test_samples_agree_as_often_as_the_weights_are_similar(size):
     random = np.random.default_rng(size)

@@ -47,6 +47,15 @@ def test_only_chunks_and_their_ids_are_shuffled(spark, piece_model):
     assert plan.partition("Initial Plan")[0].count("Exchange") == 2
 
 
+def test_the_ids_survive_the_loss_of_all_shuffled_messages(spark, piece_model):
+    rows = [(n, prose(Random(n), 50)) for n in range(30)]
+    encoded = encode(documents(spark, rows), piece_model, BlockSizes(3000))
+    before = encoded.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(encoded.collect()) == sorted(before) and len(before) == 30
+
+
 def test_null_ids_decode_to_nothing_and_other_columns_stay(spark, piece_model):
     ids = SentencePieceProcessor(model_file=piece_model).encode("hello")
     rows = frame(spark, "n int, ids array<long>", [(1, None), (2, [None, *ids]), (3, [1, 2])])

@@ -6,7 +6,7 @@ from random import Random
 import duckdb
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
@@ -41,9 +41,12 @@ def test_blocks_ties_and_a_third_of_copies_do_not_change_the_result(spark):
     assert_rows(found, brute_force(rows[::7], rows, 5))
 
 
+@pytest.mark.parametrize("offset", [0, 2300, 10**9, 17 * 10**8])
+@settings(deadline=None)
 @given(arrays(np.int64, (25, 3), elements=st.integers(-3, 3)), st.integers(1, 30))
-def test_the_threshold_never_stops_too_early(vectors, k):
-    ids, scores, _ = SortedLists(np.arange(25), vectors).best(vectors[0], k, excluded=[0])
+def test_scores_are_exact_and_the_threshold_never_stops_too_early(offset, spread, k):
+    vectors = offset + spread
+    ids, scores, _ = SortedLists(np.arange(25), vectors).best(vectors[0], k, excluded=0)
     rows = list(enumerate(vectors.tolist()))
     assert list(zip(ids, scores)) == [hit[2:] for hit in brute_force(rows[:1], rows, k)]
 

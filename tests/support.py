@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -15,7 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -24,6 +25,7 @@ from curbhouse.schema import SOURCE_SCHEMAS
 from curbhouse.sources.folders import table_path
 from curbhouse.sources.store import Draft
 
+_CONCURRENT_CASES = 6
 _FROM_TEXT = {
     T.DateType: date.fromisoformat,
     T.TimestampNTZType: datetime.fromisoformat,
@@ -115,3 +117,33 @@ def stopping_before_publication() -> Iterator[None]:
     with patch.object(Draft, "publish", side_effect=InterruptedError):
         with pytest.raises(InterruptedError):
             yield
+
+
+@contextmanager
+def recording_writes() -> Iterator[dict[SparkSession, list[DataFrame]]]:
+    """The frames that each session writes, which includes its intermediate results."""
+    frames, begin_write = defaultdict(list), DataFrameWriter.__init__
+
+    def remember(writer: DataFrameWriter, written: DataFrame) -> None:
+        frames[written.sparkSession].append(written)
+        begin_write(writer, written)
+
+    with patch.object(DataFrameWriter, "__init__", remember):
+        yield frames
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[object, Future]]:
+    """Run ``check`` on each selected ``case`` of the module, each in a session of its own.
+
+    On small tables nearly all time goes into planning, which uses one core. So the cases run
+    together, and a test only waits for its own.
+    """
+    spark = request.getfixturevalue("spark")
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params["case"] for test in tests if "case" in test.fixturenames]
+    pool = ThreadPoolExecutor(_CONCURRENT_CASES)
+    try:
+        yield {case: pool.submit(check, spark.newSession(), case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -1,31 +1,29 @@
 """Every query that plain SQL can state is held to that statement, and plans no slow step.
 
 Every job gives the same rows when it runs a second time on the same target.
-
-On tables this small, nearly all time goes into planning, which uses one core. So the cases run side
-by side, each in a session of its own, and a test only waits for its case.
 """
 
 from __future__ import annotations
 
 import inspect
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
-from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from curbhouse.catalog import all_queries, plain_sql
 from curbhouse.scratch import scratch_path
-from tests.support import assert_matches_sql, assert_rows, source_folder
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    recording_writes,
+    side_by_side,
+    source_folder,
+)
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
 JOBS = [name for name, query in QUERIES.items() if "target" in inspect.signature(query).parameters]
 CASES = [(data, name) for data in ("awkward", "sample") for name in STATED]
 CASES += [("empty", name) for name in QUERIES] + [("rerun", name) for name in JOBS]
-CONCURRENT_CASES = 6
 
 # Joins of all rows with all, and rows that pass through Python.
 SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
@@ -60,37 +58,20 @@ def sources(awkward, data_root, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def written():
-    """The frames that each session has written, which includes its intermediate results."""
-    frames, begin_write = defaultdict(list), DataFrameWriter.__init__
-
-    def remember(writer, frame):
-        frames[frame.sparkSession].append(frame)
-        begin_write(writer, frame)
-
-    with patch.object(DataFrameWriter, "__init__", remember):
-        yield frames
-
-
-@pytest.fixture(scope="module")
-def running(request, spark, sources, written):
-    """A future for each of the cases that were selected."""
-
-    def run(data, name):
-        session = spark.newSession()
+def running(request, sources):
+    def check(session, case):
+        data, name = case
         if data == "rerun":
-            return check_rerun(session, sources["awkward"], name)
-        result = QUERIES[name](session, sources[data])
-        check_rows(result, sources[data], name)
+            check_rerun(session, sources["awkward"], name)
+        else:
+            result = QUERIES[name](session, sources[data])
+            check_rows(result, sources[data], name)
         frames = written.pop(session, [])
         if data == "sample":
             check_plans([*frames, result])
 
-    selected = [item for item in request.session.items if item.module is request.module]
-    cases = [item.callspec.params["case"] for item in selected]
-    pool = ThreadPoolExecutor(CONCURRENT_CASES)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with recording_writes() as written, side_by_side(request, check) as cases:
+        yield cases
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from random import Random
-from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from curbhouse.catalog import all_queries, plain_sql
 from curbhouse.frames.basics import among_ids
@@ -23,6 +21,8 @@ from tests.support import (
     assert_rows,
     final_plan,
     frame,
+    recording_writes,
+    side_by_side,
     warehouse_of,
 )
 
@@ -110,19 +110,9 @@ def executed_plan(result):
 
 def all_steps(run):
     """Every frame that a query writes on its way, and its result."""
-    frames, begin_write = [], DataFrameWriter.__init__
-
-    def remember(writer, frame):
-        frames.append(frame)
-        begin_write(writer, frame)
-
-    with patch.object(DataFrameWriter, "__init__", remember):
+    with recording_writes() as written:
         result = run()
-    return [*frames, result]
-
-
-def overloaded_steps(run):
-    return [shuffle for step in all_steps(run) for shuffle in overloaded_shuffles(step)]
+    return [*written[result.sparkSession], result]
 
 
 def most_rows(node):
@@ -141,9 +131,21 @@ def test_a_naive_plan_is_recognized_as_overloaded(spark, skewed):
     assert overloaded_shuffles(joined.distinct())
 
 
-@pytest.mark.usefixtures("large_cluster")
+@pytest.fixture(scope="module")
+def overloads(request, skewed):
+    """The overloaded shuffles in all steps of each query."""
+
+    def inspect(session, name):
+        with overridden_settings(session, LARGE_CLUSTER):
+            result = QUERIES[name](session, skewed)
+            return sum(map(overloaded_shuffles, [*written.pop(session, []), result]), [])
+
+    with recording_writes() as written, side_by_side(request, inspect) as cases:
+        yield cases
+
+
 @pytest.mark.parametrize(
-    "name",
+    "case",
     [
         "adhoc_sql",
         "approx_customer_reach",
@@ -177,8 +179,8 @@ def test_a_naive_plan_is_recognized_as_overloaded(spark, skewed):
         "unordered_items_in_month",
     ],
 )
-def test_no_task_gets_a_whole_hot_key(spark, skewed, name):
-    assert overloaded_steps(lambda: QUERIES[name](spark, skewed)) == []
+def test_no_task_gets_a_whole_hot_key(overloads, case):
+    assert overloads[case].result() == []
 
 
 @pytest.mark.usefixtures("large_cluster")
@@ -199,7 +201,8 @@ def test_an_item_in_all_wide_baskets_stays_split_at_a_high_threshold(spark):
     items = [(n, "Pie", "1.00", None, 1) for n in range(40)]
     lines = [(n, item, 1) for n in range(45_000) for item in (0, n % 39 + 1)]
     warehouse = warehouse_of(spark, menu_items=items, order_lines=lines)
-    assert overloaded_steps(lambda: baskets.item_pair_affinity(warehouse, 1100, 1)) == []
+    steps = all_steps(lambda: baskets.item_pair_affinity(warehouse, 1100, ordinary_items=1))
+    assert not any(map(overloaded_shuffles, steps))
 
 
 def test_copies_of_an_order_and_of_its_line_are_not_multiplied(spark):

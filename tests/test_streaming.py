@@ -16,7 +16,7 @@ from curbhouse.sources.store import Draft
 from curbhouse.streaming import monitor, queries, sales, visits
 from curbhouse.streaming.runner import Pace, first_arrivals, keep_current, read_stream
 from tests.awkward import awkward_tables
-from tests.support import add_files, assert_matches_sql, assert_rows, source_folder
+from tests.support import add_files, assert_matches_sql, assert_rows, side_by_side, source_folder
 
 STREAMED_TABLES = {
     queries.stream_feed_ingest: ["order_feed"],
@@ -64,17 +64,6 @@ def running(query, spark, source, store):
         stream.stop()
 
 
-@pytest.mark.parametrize("query", STREAMED_TABLES)
-def test_three_shuffled_deliveries_with_restarts_equal_one_batch(spark, tmp_path, store, query):
-    tables = awkward_tables(seed=3)
-    streamed = {name: tables.pop(name) for name in STREAMED_TABLES[query]}
-    source = source_folder(tmp_path, **tables)
-    for delivery in range(3):
-        add_files(tmp_path, **{name: rows[delivery::3] for name, rows in streamed.items()})
-        result = query(spark, source, store.root)
-    assert_matches_sql(result, source, plain_sql(query))
-
-
 @pytest.mark.parametrize("published_first", [False, True])
 def test_a_stop_around_publication_neither_loses_nor_doubles_a_batch(
     spark, tmp_path, store, monkeypatch, published_first
@@ -190,3 +179,25 @@ def test_a_flood_of_one_row_is_merged_before_the_shuffle(spark, tmp_path, store)
     while not node.metrics().contains("shuffleRecordsWritten"):
         node = node.children().head()
     assert node.metrics().apply("shuffleRecordsWritten").value() == 1
+
+
+@pytest.fixture(scope="module")
+def deliveries(request, tmp_path_factory):
+    root, all_tables = tmp_path_factory.mktemp("deliveries"), awkward_tables(seed=3)
+
+    def check(session, query):
+        tables, folder = dict(all_tables), root / query.__name__
+        streamed = {name: tables.pop(name) for name in STREAMED_TABLES[query]}
+        source = source_folder(folder, **tables)
+        for delivery in range(3):
+            add_files(folder, **{name: rows[delivery::3] for name, rows in streamed.items()})
+            result = query(session, source, str(folder / "store"))
+        assert_matches_sql(result, source, plain_sql(query))
+
+    with side_by_side(request, check) as cases:
+        yield cases
+
+
+@pytest.mark.parametrize("case", STREAMED_TABLES)
+def test_three_shuffled_deliveries_with_restarts_equal_one_batch(deliveries, case):
+    deliveries[case].result()
