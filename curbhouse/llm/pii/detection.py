@@ -13,11 +13,12 @@ from curbhouse.llm.pii.names import ALPHABETS, FEMALE_ENDINGS, NAMES, TITLES
 _BEGIN, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
+_FOUR_YEARS = r"(?:(?:19|20)\d\d[ -]){3}(?:19|20)\d\d"
 _CREDENTIAL_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']?(?: ?= ?|: ?)["']?"""
 _IN_VALUE = r"""[^\s"',;&]"""
 _NAME = r"\p{Lu}(?:['’]\p{Lu}|\p{Ll}{1,2}\p{Lu})?\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
 
-# What each kind of data looks like. Where two match, the earlier one counts.
+# What each kind of data looks like. Where two match, the earlier one counts if its check holds.
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
     "secret": (
@@ -26,6 +27,7 @@ PATTERNS = {
         rf"{_IN_VALUE}{{6,}}(?<![.)])"
     ),
     "card": r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}",
+    "card_like": rf"(?=\d)(?<!\d[.,])(?!{_FOUR_YEARS})\d{{4}}(?:\d{{12}}|(?:[ -]\d{{4}}){{3}})",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
     "ssn": r"(?!000|666|9)\d{3}-\d\d-\d{4}",
     "ipv4": rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
@@ -46,7 +48,7 @@ _PREFIXES = {
 }
 
 # Kinds whose spaces, dashes and brackets are layout, and no part of the entity.
-LAID_OUT_KINDS = ("card", "iban", "ssn", "phone")
+LAID_OUT_KINDS = ("card", "card_like", "iban", "ssn", "phone")
 
 
 def may_hold_personal_data(text: Column) -> Column:
@@ -69,16 +71,25 @@ def mention_pattern(text: Column) -> Column:
     return F.concat(F.lit(f"{_BEGIN}(?:"), choices, F.lit(f"){_END}"))
 
 
-def kind_of(mention: Column) -> Column:
-    """A key of ``PATTERNS`` or of ``NAMES``; null for a number whose check digits are wrong."""
-    is_sound = {
-        "card": luhn_sum(F.regexp_replace(mention, r"\D", "")) % 10 == 0,
-        "iban": iban_remainder(F.replace(mention, F.lit(" "))) == 1,
+def kind_of(mention: Column, card_likes: bool) -> Column:
+    """A key of ``PATTERNS`` or of ``NAMES``; null for a number whose check digits are wrong.
+
+    With ``card_likes``, sixteen digits that are no valid card number have a kind too.
+    """
+
+    def looks_like(name: str) -> Column:
+        return mention.rlike(f"^(?:{PATTERNS[name]})$")
+
+    card_like = F.when(F.lit(card_likes) & looks_like("card_like"), "card_like")
+    passes_luhn = luhn_sum(F.regexp_replace(mention, r"\D", "")) % 10 == 0
+    checked = {
+        "card": F.when(passes_luhn, "card").otherwise(card_like),
+        "card_like": card_like,
+        "iban": F.when(iban_remainder(F.replace(mention, F.lit(" "))) == 1, "iban"),
     }
     kind = _kind_of_name(mention)
-    for name, pattern in reversed(PATTERNS.items()):
-        if_sound = F.when(is_sound.get(name, F.lit(True)), name)
-        kind = F.when(mention.rlike(f"^(?:{pattern})$"), if_sound).otherwise(kind)
+    for name in reversed(PATTERNS):
+        kind = F.when(looks_like(name), checked.get(name, name)).otherwise(kind)
     return kind
 
 

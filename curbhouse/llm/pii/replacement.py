@@ -13,7 +13,7 @@ from curbhouse.scratch import materialize
 
 
 def replace_personal_data(
-    documents: DataFrame, key: str, report_as: str | None = None
+    documents: DataFrame, key: str, report_as: str | None = None, card_likes: bool = False
 ) -> DataFrame:
     """The same rows and columns, with a surrogate for each mention of personal data in ``text``.
 
@@ -23,6 +23,9 @@ def replace_personal_data(
     surrogate, and different entities get different ones. Without the secret ``key``, a surrogate
     cannot be matched to a guess; note that the key is part of the query plan and so of event logs.
 
+    Numbers count if their check digits are right. ``card_likes`` adds any sixteen digits laid out
+    like a card, as a mistyped number still gives its owner away. Their surrogates fail the check.
+
     A text without mentions is unchanged, and null stays null. Texts of any length are read whole,
     and repeated rows stay. ``report_as`` names a column to add for the kinds that were replaced.
     """
@@ -40,7 +43,7 @@ def replace_personal_data(
             detection.mention_pattern(F.col("text")).alias("pattern"),
         )
     )
-    mentions = materialize(_mentions(suspects))
+    mentions = materialize(_mentions(suspects, card_likes))
     surrogates = assign_surrogates(mentions.where(F.col("kind").isNotNull()), key)
 
     new = record(place=F.col("place"), kind=F.col("kind"), text=_written_like_the_mention())
@@ -62,13 +65,13 @@ def replace_personal_data(
     return clean.unionByName(replaced).select(*columns, *report)
 
 
-def _mentions(suspects: DataFrame) -> DataFrame:
+def _mentions(suspects: DataFrame, card_likes: bool) -> DataFrame:
     """Each mention with its ``place`` in its row, cut into a kept ``prefix`` and its ``body``."""
     found = F.regexp_extract_all("row.text", F.col("pattern"), F.lit(0))
     kind, mention = F.col("kind"), F.col("mention")
     return (
         suspects.select("row_id", F.posexplode(found).alias("place", "mention"))
-        .withColumn("kind", detection.kind_of(mention))
+        .withColumn("kind", detection.kind_of(mention, card_likes))
         .withColumn("prefix", detection.kept_prefix(kind, mention))
         .withColumn("body", F.substr(mention, F.length("prefix") + 1))
         .withColumn("entity", detection.entity_of(kind, F.col("body")))

@@ -75,9 +75,10 @@ def _claim(waiting: DataFrame, taken: DataFrame, key: str, pass_no: int) -> Data
 
 
 def _namespace() -> Column:
-    """All kinds of names compete for the same words."""
+    """All kinds of names compete for the same words, and both kinds of cards for their numbers."""
     kind = F.col("kind")
-    return F.when(kind.isin(*NAMES), "name").otherwise(kind).alias("namespace")
+    shared = F.when(kind.isin(*NAMES), "name").when(kind == "card_like", "card")
+    return shared.otherwise(kind).alias("namespace")
 
 
 def _candidate(key: str, extra: int) -> Column:
@@ -92,6 +93,7 @@ def _candidate(key: str, extra: int) -> Column:
         .when(entity == F.lower(entity), as_hexadecimal)
         .otherwise(F.upper(as_hexadecimal)),
         "card": _card(longer, seed),
+        "card_like": _card(longer, seed, check_error=1),
         "iban": _iban(longer, seed),
         "ssn": _redrawn(longer, seed, lambda _: F.lit("12345678")),
         "ipv4": _ipv4(entity, seed, same_widths=not extra),
@@ -111,11 +113,11 @@ def _email(address: Column, seed: Column, key: str, extra: int) -> Column:
     )
 
 
-def _card(number: Column, seed: Column) -> Column:
-    """The first digit, which names the network, stays. The check digit is right."""
+def _card(number: Column, seed: Column, check_error: int = 0) -> Column:
+    """The first digit, which names the network, stays. The last is off by ``check_error``."""
     middle = _scrambled(F.substring(number, 2, F.length(number) - 2), seed)
     unchecked = F.concat(F.substring(number, 1, 1), middle)
-    check = F.pmod(-luhn_sum(F.concat(unchecked, F.lit("0"))), 10)
+    check = F.pmod(check_error - luhn_sum(F.concat(unchecked, F.lit("0"))), 10)
     return F.concat(unchecked, check.cast("string"))
 
 

@@ -109,5 +109,6 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, source: str, key: str | None = None) -> DataFrame:
     """Every text with surrogates for its personal data, and the kinds that were replaced."""
     documents = read_documents(spark, source).select("doc_id", "text")
-    replaced = pii.replace_personal_data(documents, key or surrogate_key(spark), report_as="kinds")
+    key = key or surrogate_key(spark)
+    replaced = pii.replace_personal_data(documents, key, report_as="kinds", card_likes=True)
     return replaced.withColumn("n_replaced", F.size("kinds"))
