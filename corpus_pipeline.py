@@ -47,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with surrogates in its text and ``n_chars`` as the new text's length."""
-    replaced = pii.replace_personal_data(docs, surrogate_key(spark))
+    replaced = pii.replace_personal_data(docs, surrogate_key(spark), card_likes=True)
     return replaced.withColumn("n_chars", F.length("text").cast("long"))
 
 
