@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from codecs import charmap_decode
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -19,6 +21,18 @@ _IDS = pa.list_(pa.int32())
 _WORDS_PER_CALL = 128
 _SPACED_OUT_PROBE = " One  two,\tthree\r\n4 5\v'll\f(six) "
 
+# Letters that no neighbour changes in normalizing or lower-casing, and marks that may follow them.
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿŒœЀ-џ", ".,;:!?"
+_PLAIN_PROBE = [
+    word
+    for letter in re.findall(f"[{_LETTERS}]", "".join(map(chr, range(0x500))))
+    for word in (letter, f"{letter}nd.", f"The{letter}{letter}ING{_MARKS}")
+]
+
+# A byte-level vocabulary spells the visible bytes as in Latin-1, and the others from 256 upwards.
+_UNSEEN = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_LETTERS = "".join(chr(256 + _UNSEEN.index(b) if b in _UNSEEN else b) for b in range(256))
+
 
 @dataclass
 class WordTokenizer:
@@ -41,6 +55,22 @@ class WordTokenizer:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        if not self._lower_cases_plain_words:
+            return self._encode_any(words)
+        is_plain = np.asarray(pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$"))
+        ids = self._encode_any(words.filter(~is_plain)), self._encode_plain(words.filter(is_plain))
+        return pa.concat_arrays(ids).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Straight to the model: the steps before it take three quarters of the library's time."""
+        spaced = pc.replace_substring_regex(pc.utf8_lower(words), f"[{_MARKS}]+", r" \0")
+        parts = Words.of(pc.ascii_split_whitespace(spaced))
+        tokenize = self._tokenizer.model.tokenize
+        spelled = map(_spelled_in_bytes, as_strings(parts.distinct))
+        ids = ([token.id for token in tokenize(part)] for part in spelled)
+        return parts.spell_out(pa.array(ids, _IDS))
+
+    def _encode_any(self, words: pa.Array) -> pa.ListArray:
         """A call has a high fixed cost, so words share one and are told apart by their offsets."""
         strings = as_strings(words)
         word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
@@ -66,6 +96,19 @@ class WordTokenizer:
         by_word = chain.from_iterable(map(self._ids, _SPACED_OUT_PROBE.split()))
         return self._ids(_SPACED_OUT_PROBE) == list(by_word)
 
+    @cached_property
+    def _lower_cases_plain_words(self) -> bool:
+        """Whether that, and cutting off their marks, is all that happens before the model."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(re.fullmatch(f"[{_LETTERS}{_MARKS}]+", token.content) for token in added):
+            return False
+        direct = self._encode_plain(pa.array(_PLAIN_PROBE)).to_pylist()
+        return direct == list(map(self._ids, _PLAIN_PROBE))
+
     @cached_property
     def _ids_of_words(self) -> WordMemo:
         return WordMemo(self._encode_words)
+
+
+def _spelled_in_bytes(text: str) -> str:
+    return charmap_decode(text.encode(), "strict", _BYTE_LETTERS)[0]

@@ -35,6 +35,24 @@ def test_remembered_words_give_the_librarys_ids(tokenizers, texts):
     assert ours.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+def test_words_of_any_letters_and_marks_give_the_librarys_ids(tokenizers):
+    (ours, library), random = tokenizers, Random(8)
+    alphabets = [list(map(chr, range(33, end))) for end in (0x80, 0x180, 0x500)] + ["aEßÿŒЖё.!"]
+    texts = [
+        "".join(random.choices(alphabet, k=random.randint(1, 5))) + random.choice(["", ".", "?!"])
+        for alphabet in alphabets * 2000
+    ]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ours.encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_an_added_token_is_found_inside_a_plain_word(word_tokenizer):
+    library = Tokenizer.from_file(word_tokenizer)
+    library.add_tokens(["zork"])
+    (found,) = WordTokenizer(library.to_str()).encode(pa.array(["Unzorked."])).to_pylist()
+    assert found == library.encode("Unzorked.").ids and library.token_to_id("zork") in found
+
+
 @pytest.mark.parametrize("size", [7, 2048])
 def test_the_pieces_of_odd_documents_fill_the_sequences_and_give_back_every_id(
     odd_documents, word_tokenizer, size
