@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from hashlib import sha256
 
 import pytest
@@ -57,6 +58,16 @@ def test_every_text_reaches_a_shard(spark, source, texts):
     assert_rows(placed, [(doc_id, len(text.encode())) for doc_id, text in texts.items()])
 
 
+def test_no_address_or_card_number_survives_and_other_texts_stay(spark, source, texts):
+    rows = queries.pseudonymized_documents(spark, source, key="test key").collect()
+    replaced = {row.doc_id: row.text or "" for row in rows}
+    find = re.compile(r"\b\d{16}\b|\S+@\S+|\b\d+(?:\.\d+){3}\b").findall
+    before, after = (find(" ".join(corpus.values())) for corpus in (texts, replaced))
+    assert len(before) == len(after) > 0 and not set(before) & set(after)
+    plain = [doc_id for doc_id, text in texts.items() if not re.search(r"[\d@]|AKIA", text)]
+    assert plain and all(replaced[doc_id] == texts[doc_id] for doc_id in plain)
+
+
 def test_the_command_line_writes_a_jobs_result(spark, source, texts, tmp_path):
     main(["document_fingerprints", "--source", source, "--output", str(tmp_path / "result")])
     expected = [(doc_id, by_hand(text)) for doc_id, text in texts.items()]
