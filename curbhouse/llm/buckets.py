@@ -43,7 +43,9 @@ def classes_of_buckets(sketches: DataFrame, threshold: float, slice_load: int) -
     """The ``component`` of each sketched ``text_id``, which is one of its class's text ids.
 
     A sketch has the ``size``, ``shingles``, ``weights`` and ``own_share`` of a text's vector, and
-    its ``buckets``. The frame is read several times, so it should be stored.
+    its ``buckets``. ``weights`` may hold several weightings, one after the other, and a match by
+    any of them is a link; ``own_share`` is then the least of theirs. The frame is read several
+    times, so it should be stored.
     """
     vectors = sketches.select("text_id", "shingles", "weights")
     followers = materialize(_followers(sketches, threshold))
@@ -161,10 +163,10 @@ def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
     in_first = int((tile["slice"].to_numpy() == tile["first_slice"][0].as_py()).sum())
     second_from = int((tile["slice"].to_numpy() < tile["second_slice"][0].as_py()).sum())
     shingles, weights = _vectors(tile)
-    bounds = offsets_of(list(map(len, weights)))
+    bounds = offsets_of(list(map(len, shingles)))
     distinct, numbers = np.unique(np.concatenate(shingles), return_inverse=True)
-    weights = np.concatenate(weights).astype(float)
-    totals = np.add.reduceat(weights, bounds[:-1])
+    weights = np.concatenate(weights, axis=1).astype(float)
+    totals = np.add.reduceat(weights, bounds[:-1], axis=1)
 
     classes, links = tile["component"].to_numpy().copy(), []
     spread_out = np.zeros(len(distinct))
@@ -174,11 +176,13 @@ def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
         if not is_apart.any():
             continue
         own, theirs = slice(bounds[text], bounds[text + 1]), slice(bounds[others.start], None)
-        spread_out[numbers[own]] = weights[own]
-        smaller = np.minimum(spread_out[numbers[theirs]], weights[theirs])
-        spread_out[numbers[own]] = 0
-        overlaps = np.add.reduceat(smaller, bounds[others] - theirs.start)
-        is_similar = overlaps >= threshold * (totals[text] + totals[others] - overlaps)
+        is_similar = np.zeros_like(is_apart)
+        for weighting, total in zip(weights, totals):
+            spread_out[numbers[own]] = weighting[own]
+            smaller = np.minimum(spread_out[numbers[theirs]], weighting[theirs])
+            spread_out[numbers[own]] = 0
+            overlaps = np.add.reduceat(smaller, bounds[others] - theirs.start)
+            is_similar |= overlaps >= threshold * (total[text] + total[others] - overlaps)
         for other_class in np.unique(classes[others][is_apart & is_similar]):
             links.append({"a": classes[text], "b": other_class})
             classes[classes == other_class] = classes[text]
@@ -191,7 +195,8 @@ def _vectors(
     def arrays(column: str, kind: type) -> list[np.ndarray]:
         return [np.frombuffer(value.as_buffer(), kind) for value in rows[prefix + column]]
 
-    return arrays("shingles", np.uint64), arrays("weights", np.float32)
+    shingles, weights = arrays("shingles", np.uint64), arrays("weights", np.float32)
+    return shingles, [flat.reshape(-1, len(own)) for own, flat in zip(shingles, weights)]
 
 
 def _merged(classes: DataFrame, merges: DataFrame) -> DataFrame:

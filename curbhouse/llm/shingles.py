@@ -18,8 +18,9 @@ from curbhouse.llm.words import Words
 class Vector:
     """The weighted shingles of text number ``text``, sorted by hash.
 
-    Shingles that no other text has are merged into one, which changes no weighted Jaccard
-    similarity. ``own_share`` is their part of the weight.
+    ``weights`` has a row for each weighting: TF-IDF, and the counts alone. Shingles that no other
+    text has are merged into one, which changes no weighted Jaccard similarity. ``own_share`` is
+    their part of the counts. As they are the rarest, their part by TF-IDF is no smaller.
     """
 
     text: int
@@ -69,16 +70,16 @@ class Postings:
         corpus's ``text_count`` texts, ``frequencies`` hold each of the block's distinct shingles.
         """
         frequencies = frequencies[np.cumsum(changes(self.shingles)) - 1]
-        weights = self.counts * (1 + np.log((1 + text_count) / (1 + frequencies)))
-        is_own = frequencies == 1
-        own_weights = np.bincount(self.texts, weights * is_own)
-        own_shares = own_weights / np.bincount(self.texts, weights)
+        counts, is_own = self.counts.astype(float), frequencies == 1
+        own_counts = np.bincount(self.texts, counts * is_own)
+        own_shares = own_counts / np.bincount(self.texts, counts)
 
         kept = np.flatnonzero((1 - own_shares >= least_shared)[self.texts])
         kept = kept[np.argsort(self.texts[kept], kind="stable")]
         for entries in np.split(kept, np.flatnonzero(changes(self.texts[kept])))[1:]:
             text, own = self.texts[entries[0]], entries[is_own[entries]]
-            weights[own[:1]] = own_weights[text]
+            counts[own[:1]] = own_counts[text]
             entries = np.setdiff1d(entries, own[1:], assume_unique=True)
-            merged = weights[entries].astype(np.float32)
-            yield Vector(text, self.shingles[entries], merged, own_shares[text])
+            rarity = 1 + np.log((1 + text_count) / (1 + frequencies[entries]))
+            weights = np.float32([counts[entries] * rarity, counts[entries]])
+            yield Vector(text, self.shingles[entries], weights, own_shares[text])

@@ -14,21 +14,24 @@ _SHINGLES_AT_ONCE = 256
 
 
 def signature(shingles: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    """``size`` independent samples, each the hash of a shingle and of a level of its weight."""
-    samples, everyone = np.zeros(size, np.uint64), np.arange(size)
-    least = np.full(size, np.inf, np.float32)
+    """``size`` independent samples, each the hash of a shingle and of a level of its weight.
+
+    Several rows of ``weights`` give as many rows of samples.
+    """
+    samples = np.zeros((*weights.shape[:-1], 1, size), np.uint64)
+    least = np.full(samples.shape, np.inf, np.float32)
     for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
         some = slice(first, first + _SHINGLES_AT_ONCE)
         r, c, beta = _variates(shingles[some], size)
-        levels = np.floor(np.log(weights[some])[:, None] / r + beta)
+        levels = np.floor(np.log(weights[..., some, None]) / r + beta)
         log_a = np.log(c) - r * (levels - beta + 1)
 
-        winners = log_a.argmin(axis=0)
-        level = levels[winners, everyone].astype(np.int64).view(np.uint64)
-        is_better = log_a[winners, everyone] < least
-        samples[is_better] = mix(shingles[some][winners] + level)[is_better]
-        least = np.minimum(least, log_a[winners, everyone])
-    return samples
+        winners = log_a.argmin(axis=-2, keepdims=True)
+        level = np.take_along_axis(levels, winners, -2).astype(np.int64).view(np.uint64)
+        lowest = np.take_along_axis(log_a, winners, -2)
+        samples = np.where(lowest < least, mix(shingles[some][winners] + level), samples)
+        least = np.minimum(least, lowest)
+    return samples.squeeze(-2)
 
 
 def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
@@ -42,11 +45,14 @@ def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
 def similarity(
     shingles: np.ndarray, weights: np.ndarray, other_shingles: np.ndarray, other_weights: np.ndarray
 ) -> float:
-    """The sum of the smaller weights over that of the greater. Shingles are sorted and distinct."""
+    """The sum of the smaller weights over that of the greater. Shingles are sorted and distinct.
+
+    Of several rows of weights, the one that makes the two most alike counts.
+    """
     places = np.searchsorted(other_shingles, shingles).clip(max=len(other_shingles) - 1)
     is_common = other_shingles[places] == shingles
-    overlap = np.minimum(weights, other_weights[places])[is_common].sum(dtype=float)
-    return overlap / (weights.sum(dtype=float) + other_weights.sum(dtype=float) - overlap)
+    overlap = (np.minimum(weights, other_weights.take(places, -1)) * is_common).sum(-1, float)
+    return (overlap / (weights.sum(-1, float) + other_weights.sum(-1, float) - overlap)).max()
 
 
 def _variates(shingles: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

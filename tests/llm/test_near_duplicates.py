@@ -25,9 +25,9 @@ def edited(random, text, edits):
     return " ".join(words)
 
 
-def classes_by_brute_force(vectors, threshold=0.8):
+def classes_by_brute_force(vectors, threshold=0.8, classes=None):
     """The smallest key of each key's class, from the weighted Jaccard similarity of all pairs."""
-    classes = {key: key for key in vectors}
+    classes = classes or {key: key for key in vectors}
     for a, b in combinations(vectors, 2):
         if (vectors[a] & vectors[b]).total() >= threshold * (vectors[a] | vectors[b]).total():
             low, high = sorted((classes[a], classes[b]))
@@ -35,11 +35,13 @@ def classes_by_brute_force(vectors, threshold=0.8):
     return classes
 
 
-def tf_idf(texts):
-    def shingles(words):
-        return Counter(tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1)))
+def shingle_counts(text):
+    words = text.lower().split()
+    return Counter(tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1)))
+
 
-    counts = {text: shingles(text.lower().split()) for text in texts}
+def tf_idf(texts):
+    counts = {text: shingle_counts(text) for text in texts}
     holders = Counter(shingle for found in counts.values() for shingle in found)
     idf = {shingle: 1 + log((1 + len(counts)) / (1 + n)) for shingle, n in holders.items()}
     return [Counter({s: n * idf[s] for s, n in counts[text].items()}) for text in texts]
@@ -55,7 +57,8 @@ def test_classes_equal_brute_force_across_blocks_relays_and_slices(spark):
     texts += [texts[0]] * 40 + [texts[1].upper().replace(" ", "\n "), "ha " * 50, "ha " * 45]
 
     settings = MinHashSettings(block_sizes=BlockSizes(8000, fan_out=4), slice_load=2000)
-    expected = classes_by_brute_force(dict(enumerate(tf_idf(texts))))
+    by_counts = classes_by_brute_force(dict(enumerate(map(shingle_counts, texts))))
+    expected = classes_by_brute_force(dict(enumerate(tf_idf(texts))), classes=by_counts)
     assert 30 < len(set(expected.values())) < len(set(texts)) - 20
     assert_rows(duplicate_classes(documents(spark, enumerate(texts)), settings), expected.items())
 
@@ -93,7 +96,23 @@ def test_a_crowd_of_variants_is_settled_without_comparing_them_with_each_other(s
     with patch.object(buckets, "_tiles", wraps=buckets._tiles) as tiles:
         found = duplicate_classes(documents(spark, enumerate(texts)), one_text_per_slice).collect()
     sizes = Counter(row.class_id for row in found)
-    assert sizes[0] == 300 and len(sizes) == 601
+    assert sizes[0] == 300 and sizes[300] == 300 and len(sizes) == 302
+    assert buckets._tiles(*tiles.call_args.args).count() < len(texts)
+
+
+def test_near_copies_are_found_however_many_there_are(spark):
+    random = Random(5)
+    original, template, footer = prose(random, 100), prose(random, 100), prose(random, 30)
+    texts = [original, *(edited(random, original, 2) for _ in range(199))]
+    texts += [f"{template} {n} {prose(random, 14, 'south')}" for n in range(200)]
+    texts += [f"{prose(random, 30)} {footer}" for _ in range(200)]
+    article = prose(random, 100)
+    texts += [article, f"{article} {footer}"]
+    one_text_per_slice = MinHashSettings(slice_load=1000)
+    with patch.object(buckets, "_tiles", wraps=buckets._tiles) as tiles:
+        found = duplicate_classes(documents(spark, enumerate(texts)), one_text_per_slice)
+    merged = dict.fromkeys(range(200), 0) | {601: 600}
+    assert_rows(found, [(n, merged.get(n, n)) for n in range(len(texts))])
     assert buckets._tiles(*tiles.call_args.args).count() < len(texts)
 
 
