@@ -10,6 +10,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import fields
 from datetime import date
 
@@ -28,6 +29,7 @@ from curbhouse.schema import TABLES_BY_NAME
 from curbhouse.scratch import materialize
 from curbhouse.session import build_session
 from curbhouse.sources.folders import read_records, read_warehouse
+from curbhouse.sources.sizing import sized_tasks
 from curbhouse.sources.store import Release, Store
 from curbhouse.synthetic.fleet import starter_menus, starter_trucks
 from curbhouse.synthetic.generator import DEFAULT_SEED, Generator, Volumes
@@ -79,7 +81,8 @@ def _run(spark: SparkSession, arguments: Arguments) -> bool:
         read_warehouse(spark, arguments.source) if arguments.source else _invent(spark, arguments)
     )
     target = Store(spark, arguments.target)
-    outcome = end_to_end.run(source, target, arguments.as_of, _suite(arguments, {}))
+    with sized_tasks(spark, arguments.source) if arguments.source else nullcontext():
+        outcome = end_to_end.run(source, target, arguments.as_of, _suite(arguments, {}))
     _show(outcome.summary)
     if outcome.published:
         _enter_in_catalog((target / end_to_end.WAREHOUSE).current(), arguments)
