@@ -23,6 +23,7 @@ from curbhouse.operators import (
     stock,
 )
 from curbhouse.sources.folders import read_next_snapshot, read_warehouse
+from curbhouse.sources.sizing import sized_session
 
 
 def revenue_by_truck(spark: SparkSession, source: str) -> DataFrame:
@@ -52,7 +53,8 @@ def revenue_attribution_gap(spark: SparkSession, source: str) -> DataFrame:
 
 def revenue_restatement(spark: SparkSession, source: str) -> DataFrame:
     """How much of each truck's revenue a reload moves: by lines, by menus and by home trucks."""
-    earlier, later = read_warehouse(spark, source), read_next_snapshot(spark, source)
+    session = sized_session(spark, source)
+    earlier, later = read_warehouse(session, source), read_next_snapshot(session, source)
     return restatement.revenue_restatement(earlier, later)
 
 

@@ -33,6 +33,19 @@ def sized_tasks(spark: SparkSession, source: str) -> AbstractContextManager[None
     return overridden_settings(spark, task_settings(spark, source))
 
 
+def sized_session(spark: SparkSession, source: str) -> SparkSession:
+    """A session whose frames have :func:`sized_tasks` whenever they are run.
+
+    For a large source this is a copy of the given one, with its settings, views and functions.
+    """
+    if not (settings := task_settings(spark, source)):
+        return spark
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def task_settings(spark: SparkSession, source: str) -> dict[str, str]:
     """The settings that bound what one task reads; none if the whole source is within the bound."""
 
