@@ -23,7 +23,7 @@ from curbhouse.operators import (
     stock,
 )
 from curbhouse.sources.folders import read_next_snapshot, read_warehouse
-from curbhouse.sources.sizing import sized_session
+from curbhouse.sources.sizing import read_sized, sized_session
 
 
 def revenue_by_truck(spark: SparkSession, source: str) -> DataFrame:
@@ -80,7 +80,7 @@ def peak_hours(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """What a small, a typical and a very large order of each type is worth."""
-    return orders.order_value_quantiles(read_warehouse(spark, source))
+    return orders.order_value_quantiles(read_sized(spark, source))
 
 
 def menu_popularity(spark: SparkSession, source: str) -> DataFrame:

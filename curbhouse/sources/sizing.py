@@ -18,8 +18,9 @@ from pyspark.sql import SparkSession
 from curbhouse.paths import SharedPath
 from curbhouse.schema import TABLES
 from curbhouse.session import overridden_settings, shuffle_partitions
-from curbhouse.sources.folders import table_path
+from curbhouse.sources.folders import read_warehouse, table_path
 from curbhouse.sources.store import Store
+from curbhouse.warehouse import Warehouse
 
 TASK_BYTES_SETTING = "spark.curbhouse.taskBytes"
 DEFAULT_TASK_BYTES = "16m"
@@ -46,6 +47,11 @@ def sized_session(spark: SparkSession, source: str) -> SparkSession:
     return session
 
 
+def read_sized(spark: SparkSession, source: str) -> Warehouse:
+    """The model tables of ``source``, opened in its :func:`sized_session`."""
+    return read_warehouse(sized_session(spark, source), source)
+
+
 def task_settings(spark: SparkSession, source: str) -> dict[str, str]:
     """The settings that bound what one task reads; none if the whole source is within the bound."""
 

@@ -22,6 +22,7 @@ OUTGROWN_SESSION = {
 SIZED = [
     "end_to_end_run",
     "revenue_restatement",
+    "approx_order_value_quantiles",
 ]
 
 
