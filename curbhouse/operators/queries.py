@@ -43,7 +43,7 @@ def unusual_revenue_weeks(spark: SparkSession, source: str) -> DataFrame:
 
 def revenue_subtotals(spark: SparkSession, source: str) -> DataFrame:
     """The revenue cube over food type, order type and year."""
-    return revenue.revenue_subtotals(read_warehouse(spark, source))
+    return revenue.revenue_subtotals(read_sized(spark, source))
 
 
 def revenue_attribution_gap(spark: SparkSession, source: str) -> DataFrame:
