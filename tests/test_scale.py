@@ -196,6 +196,13 @@ def test_no_task_of_a_job_gets_a_whole_hot_key(spark, skewed):
     assert overloaded_shuffles(extract.sample_customers(warehouse, 1.0, seed=0).lines) == []
 
 
+@pytest.mark.usefixtures("without_broadcast")
+def test_lines_do_not_carry_their_orders_columns_through_the_join_to_items(spark, awkward):
+    plan = final_plan(orders.order_details(read_warehouse(spark, awkward)))
+    last_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "[order_id" in last_join
+
+
 @pytest.mark.usefixtures("large_cluster")
 def test_an_item_in_all_wide_baskets_stays_split_at_a_high_threshold(spark):
     items = [(n, "Pie", "1.00", None, 1) for n in range(40)]

@@ -24,6 +24,7 @@ SIZED = [
     "revenue_restatement",
     "approx_order_value_quantiles",
     "revenue_subtotals",
+    "order_detail_mart",
 ]
 
 
