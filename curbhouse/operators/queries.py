@@ -65,7 +65,7 @@ def truck_scorecard(spark: SparkSession, source: str, as_of: date = AS_OF) -> Da
 
 def order_points(spark: SparkSession, source: str) -> DataFrame:
     """The points that each order earns at current prices, against those the till gave."""
-    return orders.order_points(read_warehouse(spark, source))
+    return orders.order_points(read_sized(spark, source))
 
 
 def top_points_order(spark: SparkSession, source: str) -> DataFrame:

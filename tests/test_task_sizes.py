@@ -25,6 +25,7 @@ SIZED = [
     "approx_order_value_quantiles",
     "revenue_subtotals",
     "order_detail_mart",
+    "order_points",
 ]
 
 
