@@ -39,7 +39,7 @@ from curbhouse.quality.checks import ANY_SIZE_SUITE, RowRanges, Suite
 from curbhouse.quality.differences import differences
 from curbhouse.scratch import materialize
 from curbhouse.sources.folders import read_next_snapshot, read_records, read_table, read_warehouse
-from curbhouse.sources.sizing import sized_tasks
+from curbhouse.sources.sizing import sized_session, sized_tasks
 from curbhouse.sources.store import Store
 
 ORDER_TYPES_BY_TRUCK_SQL = """
@@ -131,8 +131,10 @@ def adhoc_sql(
     spark: SparkSession, source: str, text: str = ORDER_TYPES_BY_TRUCK_SQL, as_of: date = AS_OF
 ) -> DataFrame:
     """Answer any SQL query over the tables and views; by default, order types by truck."""
-    views.expose(without_repeats(read_warehouse(spark, source)), as_of)
-    return spark.sql(text)
+    sized = sized_session(spark, source)
+    for session in {spark, sized}:
+        views.expose(without_repeats(read_warehouse(session, source)), as_of)
+    return sized.sql(text)
 
 
 def vw_top_menu_items_by_truck(spark: SparkSession, source: str) -> DataFrame:

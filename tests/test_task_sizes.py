@@ -26,6 +26,7 @@ SIZED = [
     "revenue_subtotals",
     "order_detail_mart",
     "order_points",
+    "adhoc_sql",
 ]
 
 
