@@ -27,6 +27,7 @@ SIZED = [
     "order_detail_mart",
     "order_points",
     "adhoc_sql",
+    "analysis_reports",
 ]
 
 
