@@ -28,6 +28,7 @@ SIZED = [
     "order_points",
     "adhoc_sql",
     "analysis_reports",
+    "vw_revenue_by_truck",
 ]
 
 
