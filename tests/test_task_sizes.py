@@ -29,6 +29,7 @@ SIZED = [
     "adhoc_sql",
     "analysis_reports",
     "vw_revenue_by_truck",
+    "revenue_ranking",
 ]
 
 
