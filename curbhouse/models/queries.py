@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbhouse.defaults import AS_OF, FORECAST_CUTOFF, RECOMMENDATION_CUTOFF, RETURN_CUTOFF
 from curbhouse.models import demand, recommendations, returns, salaries, segments
 from curbhouse.sources.folders import read_warehouse
+from curbhouse.sources.sizing import read_sized
 
 
 def demand_forecast(spark: SparkSession, source: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
@@ -18,7 +19,7 @@ def demand_forecast(spark: SparkSession, source: str, cutoff: date = FORECAST_CU
 
 def customer_segments(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Five kinds of customer, from one-time visitors to regulars."""
-    return segments.customer_segments(read_warehouse(spark, source), as_of)
+    return segments.customer_segments(read_sized(spark, source), as_of)
 
 
 def customer_return_model(

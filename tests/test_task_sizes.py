@@ -30,6 +30,7 @@ SIZED = [
     "analysis_reports",
     "vw_revenue_by_truck",
     "revenue_ranking",
+    "customer_segments",
 ]
 
 
