@@ -164,7 +164,7 @@ def pattern_only_orders(
 
 def customer_value(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """How recently, how often and how much each customer buys, ranked by spend."""
-    return customers.customer_value(read_warehouse(spark, source), as_of)
+    return customers.customer_value(read_sized(spark, source), as_of)
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:

@@ -31,6 +31,7 @@ SIZED = [
     "vw_revenue_by_truck",
     "revenue_ranking",
     "customer_segments",
+    "customer_value",
 ]
 
 
