@@ -60,7 +60,7 @@ def revenue_restatement(spark: SparkSession, source: str) -> DataFrame:
 
 def truck_scorecard(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """The key figures of every truck, side by side."""
-    return scorecard.truck_scorecard(read_warehouse(spark, source), as_of)
+    return scorecard.truck_scorecard(read_sized(spark, source), as_of)
 
 
 def order_points(spark: SparkSession, source: str) -> DataFrame:

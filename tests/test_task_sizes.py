@@ -32,6 +32,7 @@ SIZED = [
     "revenue_ranking",
     "customer_segments",
     "customer_value",
+    "truck_scorecard",
 ]
 
 
