@@ -28,7 +28,7 @@ from curbhouse.sources.sizing import read_sized, sized_session
 
 def revenue_by_truck(spark: SparkSession, source: str) -> DataFrame:
     """Orders and revenue per truck, credited to the customer's home truck."""
-    return revenue.revenue_by_truck(read_warehouse(spark, source))
+    return revenue.revenue_by_truck(read_sized(spark, source))
 
 
 def monthly_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
@@ -48,7 +48,7 @@ def revenue_subtotals(spark: SparkSession, source: str) -> DataFrame:
 
 def revenue_attribution_gap(spark: SparkSession, source: str) -> DataFrame:
     """How much each truck gains or loses when revenue follows customers instead of items."""
-    return revenue.revenue_attribution_gap(read_warehouse(spark, source))
+    return revenue.revenue_attribution_gap(read_sized(spark, source))
 
 
 def revenue_restatement(spark: SparkSession, source: str) -> DataFrame:
@@ -85,13 +85,13 @@ def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def menu_popularity(spark: SparkSession, source: str) -> DataFrame:
     """Every truck's items by quantity sold, most first."""
-    popularity = menu.menu_popularity(read_warehouse(spark, source))
+    popularity = menu.menu_popularity(read_sized(spark, source))
     return popularity.orderBy("truck_id", F.desc("total_quantity_ordered"), "menu_item_id")
 
 
 def top_items_per_truck(spark: SparkSession, source: str, count: int = 3) -> DataFrame:
     """The best-selling items under each truck name."""
-    return menu.top_items_per_truck(menu.menu_popularity(read_warehouse(spark, source)), count)
+    return menu.top_items_per_truck(menu.menu_popularity(read_sized(spark, source)), count)
 
 
 def unordered_items_in_month(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
@@ -111,12 +111,12 @@ def truck_menus(spark: SparkSession, source: str) -> DataFrame:
 
 def menu_revenue_classes(spark: SparkSession, source: str) -> DataFrame:
     """An ABC analysis of every menu."""
-    return menu.menu_revenue_classes(read_warehouse(spark, source))
+    return menu.menu_revenue_classes(read_sized(spark, source))
 
 
 def approx_best_sellers(spark: SparkSession, source: str) -> DataFrame:
     """The items on at least one in a thousand of all order lines."""
-    return menu.best_sellers(read_warehouse(spark, source))
+    return menu.best_sellers(read_sized(spark, source))
 
 
 def approx_customer_reach(spark: SparkSession, source: str) -> DataFrame:
@@ -245,7 +245,7 @@ def inventory_expiring_next_month(
 
 def expiring_stock_demand(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Which lots each truck should use first, and whether their dish is selling."""
-    return stock.expiring_stock_demand(read_warehouse(spark, source), as_of)
+    return stock.expiring_stock_demand(read_sized(spark, source), as_of)
 
 
 def daily_stock_on_hand(spark: SparkSession, source: str, year: int = AS_OF.year) -> DataFrame:
@@ -256,4 +256,4 @@ def daily_stock_on_hand(spark: SparkSession, source: str, year: int = AS_OF.year
 
 def sold_without_fresh_stock(spark: SparkSession, source: str) -> DataFrame:
     """A food-safety audit: dishes sold while none of their lots was within its dates."""
-    return stock.sold_without_fresh_stock(read_warehouse(spark, source))
+    return stock.sold_without_fresh_stock(read_sized(spark, source))

@@ -33,6 +33,7 @@ SIZED = [
     "customer_segments",
     "customer_value",
     "truck_scorecard",
+    "revenue_by_truck",
 ]
 
 
