@@ -33,7 +33,7 @@ def revenue_by_truck(spark: SparkSession, source: str) -> DataFrame:
 
 def monthly_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
     """Is each truck growing? Its months against the previous month and the previous year."""
-    return revenue.monthly_revenue_trend(read_warehouse(spark, source))
+    return revenue.monthly_revenue_trend(read_sized(spark, source))
 
 
 def unusual_revenue_weeks(spark: SparkSession, source: str) -> DataFrame:
