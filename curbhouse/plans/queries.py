@@ -212,7 +212,8 @@ def revenue_incremental_refresh(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Apply the till feed to stored monthly revenue, built first if need be; show both states."""
-    warehouse, store = read_warehouse(spark, source), Store.at(spark, target)
+    session = sized_session(spark, source)
+    warehouse, store = read_warehouse(session, source), Store.at(session, target)
     if not store.latest().number:
         monthly_revenue.build(warehouse, store)
     release = monthly_revenue.apply_feed(warehouse, _read_feed(spark, source), store)
