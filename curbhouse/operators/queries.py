@@ -38,7 +38,7 @@ def monthly_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
 
 def unusual_revenue_weeks(spark: SparkSession, source: str) -> DataFrame:
     """Weeks so far from a truck's usual revenue that someone should look."""
-    return revenue.unusual_revenue_weeks(read_warehouse(spark, source))
+    return revenue.unusual_revenue_weeks(read_sized(spark, source))
 
 
 def revenue_subtotals(spark: SparkSession, source: str) -> DataFrame:

@@ -36,6 +36,7 @@ SIZED = [
     "revenue_by_truck",
     "monthly_revenue_trend",
     "revenue_incremental_refresh",
+    "unusual_revenue_weeks",
 ]
 
 
