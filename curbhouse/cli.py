@@ -29,7 +29,7 @@ from curbhouse.schema import TABLES_BY_NAME
 from curbhouse.scratch import materialize
 from curbhouse.session import build_session
 from curbhouse.sources.folders import read_records, read_warehouse
-from curbhouse.sources.sizing import sized_tasks
+from curbhouse.sources.sizing import read_sized, sized_tasks
 from curbhouse.sources.store import Release, Store
 from curbhouse.synthetic.fleet import starter_menus, starter_trucks
 from curbhouse.synthetic.generator import DEFAULT_SEED, Generator, Volumes
@@ -120,7 +120,7 @@ def _record_history(spark: SparkSession, arguments: Arguments) -> bool:
 def _check(spark: SparkSession, arguments: Arguments) -> bool:
     """Run every quality check and list the failures. Row ranges default to one operator's."""
     suite = _suite(arguments, {} if arguments.any_size else OPERATOR_ROW_RANGES)
-    warehouse = read_warehouse(spark, arguments.source)
+    warehouse = read_sized(spark, arguments.source)
     report = materialize(checks.run_checks(warehouse, suite))
     if arguments.output:
         report.write.parquet(arguments.output)

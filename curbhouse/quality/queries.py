@@ -9,13 +9,14 @@ from curbhouse.quality import checks, deliveries, keys, profile, rules
 from curbhouse.quality.checks import OPERATOR_ROW_RANGES, RowRanges, Suite
 from curbhouse.schema import TABLES
 from curbhouse.sources.folders import read_records, read_warehouse
+from curbhouse.sources.sizing import read_sized
 
 
 def dq_report(
     spark: SparkSession, source: str, row_ranges: RowRanges = OPERATOR_ROW_RANGES
 ) -> DataFrame:
     """All 37 checks of the quality gate, on the tables as they are."""
-    return checks.run_checks(read_warehouse(spark, source), Suite(row_ranges))
+    return checks.run_checks(read_sized(spark, source), Suite(row_ranges))
 
 
 def dq_primary_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -30,7 +31,7 @@ def dq_composite_key(spark: SparkSession, source: str) -> DataFrame:
 
 def dq_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """How well every foreign key holds, seen from the child and from the parent."""
-    return keys.foreign_key_report(read_warehouse(spark, source))
+    return keys.foreign_key_report(read_sized(spark, source))
 
 
 def dq_value_rules(spark: SparkSession, source: str) -> DataFrame:
@@ -72,5 +73,5 @@ def dq_key_uniqueness(spark: SparkSession, source: str) -> DataFrame:
 
 def _key_checks(spark: SparkSession, source: str, key_columns: int) -> DataFrame:
     tables = [table for table in TABLES if len(table.key) == key_columns]
-    report = checks.run_checks(read_warehouse(spark, source), Suite(tables=tables, foreign_keys=()))
+    report = checks.run_checks(read_sized(spark, source), Suite(tables=tables, foreign_keys=()))
     return report.where(F.col("check_name") == "primary_key")

@@ -37,6 +37,7 @@ SIZED = [
     "monthly_revenue_trend",
     "revenue_incremental_refresh",
     "unusual_revenue_weeks",
+    "dq_report",
 ]
 
 
