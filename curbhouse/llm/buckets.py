@@ -4,9 +4,12 @@ A pair only matters while its texts are in different classes, so most are never
 
 1. Each bucket's members are compared with one pivot, its most typical text. This is linear, and
    joins a group of near copies of any size.
-2. Where the other members of a bucket still fall into several classes, the bucket is cut into
-   slices of bounded size. A task takes two slices, compares only texts of different classes, and
-   reports just enough links to join those. The bucket's largest class never meets itself.
+2. Large buckets whose other members still fall into several classes are pooled by their largest
+   class, so that such a crowd is settled once and not once per band. It is dealt into small buckets
+   of the texts that have an edit in common and could match because of it (``crowds.py``).
+3. Each bucket that is left with several classes is cut into slices of bounded size, mostly just
+   one. A task takes two slices, compares only texts of different classes, and reports just enough
+   links to join those. The bucket's largest class never meets itself.
 
 Let ``r`` be the weight of a text's own shingles over that of the ones it shares with any other. Two
 texts are at most ``1 / (1 + r + r')`` alike. So texts are graded by ``r``, and those whose grades
@@ -26,7 +29,8 @@ from curbhouse.frames.basics import join_summary
 from curbhouse.frames.components import connected_components
 from curbhouse.functions.records import named, record
 from curbhouse.llm.arrays import offsets_of
-from curbhouse.llm.weighted_minhash import similarity
+from curbhouse.llm.crowds import split_crowds
+from curbhouse.llm.weighted_minhash import similarity, unpack_vectors
 from curbhouse.scratch import materialize
 
 # A slice holds about this many shingles, where each text counts for at least a thousand.
@@ -54,11 +58,7 @@ def classes_of_buckets(sketches: DataFrame, threshold: float, slice_load: int) -
     classes = materialize(_merged(alone, around_pivots))
 
     unsettled = materialize(_unsettled(followers.join(classes, "text_id"), slice_load))
-    tiles = _tiles(unsettled, vectors, slice_load)
-    links = tiles.groupBy("bucket", "first_slice", "second_slice").applyInArrow(
-        lambda tile: _spanning_links(tile, threshold), "a long, b long"
-    )
-    return _merged(classes, connected_components(links))
+    return _merged(classes, connected_components(_links(unsettled, vectors, threshold, slice_load)))
 
 
 def _followers(sketches: DataFrame, threshold: float) -> DataFrame:
@@ -87,7 +87,7 @@ def _followers(sketches: DataFrame, threshold: float) -> DataFrame:
 def _pivot_links(followers: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in batches:
-            similarities = map(similarity, *_vectors(pairs), *_vectors(pairs, "pivot_"))
+            similarities = map(similarity, *unpack_vectors(pairs), *unpack_vectors(pairs, "pivot_"))
             is_link = np.fromiter(similarities, float) >= threshold
             yield pa.record_batch([pairs["pivot"], pairs["text_id"]], _LINKS).filter(is_link)
 
@@ -103,10 +103,10 @@ def _unsettled(members: DataFrame, slice_load: int) -> DataFrame:
     """The members of the buckets with several classes, each with the ``kind`` of its slice.
 
     Buckets with the very same members, which different bands often make, are taken once. Those that
-    fit in one slice are not divided by grade.
+    fit in one slice are not divided by grade. The others have their largest class as ``crowd``.
     """
     by_class = members.groupBy("bucket", "component").agg(
-        *named(load=F.sum("load"), roster=F.bit_xor(F.xxhash64("text_id")))
+        *named(load=F.sum("load"), roster=F.bit_xor(F.xxhash64("text_id", "grade")))
     )
     largest = F.max(F.struct("load", "component"))
     buckets = (
@@ -116,12 +116,30 @@ def _unsettled(members: DataFrame, slice_load: int) -> DataFrame:
         .groupBy("roster", "total", "largest")
         .agg(F.min("bucket").alias("bucket"))
     )
+    is_large = F.col("total") > slice_load
     kind = record(
-        grade=F.when(F.col("total") > slice_load, F.col("grade")).otherwise(0),
+        grade=F.when(is_large, F.col("grade")).otherwise(0),
         in_largest=F.col("component") == F.col("largest.component"),
     )
+    crowd = F.when(is_large, F.col("largest.component"))
     placed = join_summary(members, buckets, "bucket")
-    return placed.select("bucket", "text_id", "component", "load", kind.alias("kind"))
+    return placed.select("bucket", "text_id", "component", "load", *named(kind=kind, crowd=crowd))
+
+
+def _links(members: DataFrame, vectors: DataFrame, threshold: float, slice_load: int) -> DataFrame:
+    """Links that join the classes of all similar pairs in the unsettled buckets."""
+
+    def compared(placed: DataFrame) -> DataFrame:
+        tiles = _tiles(placed, vectors, slice_load).groupBy("bucket", "first_slice", "second_slice")
+        return tiles.applyInArrow(lambda tile: _spanning_links(tile, threshold), "a long, b long")
+
+    crowded = members.where(F.isnotnull("crowd")).select("crowd", "text_id", "component", "load")
+    if crowded.isEmpty():
+        return compared(members)
+    to_centres, by_edit = split_crowds(materialize(crowded.distinct()), vectors, threshold)
+    graded = by_edit.withColumn("grade", F.when(F.col("distant"), _GRADES).otherwise(0))
+    refined = materialize(_unsettled(materialize(graded), slice_load))
+    return to_centres.union(compared(members.where(F.isnull("crowd")).unionByName(refined)))
 
 
 def _tiles(members: DataFrame, vectors: DataFrame, slice_load: int) -> DataFrame:
@@ -162,7 +180,7 @@ def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("slice")
     in_first = int((tile["slice"].to_numpy() == tile["first_slice"][0].as_py()).sum())
     second_from = int((tile["slice"].to_numpy() < tile["second_slice"][0].as_py()).sum())
-    shingles, weights = _vectors(tile)
+    shingles, weights = unpack_vectors(tile)
     bounds = offsets_of(list(map(len, shingles)))
     distinct, numbers = np.unique(np.concatenate(shingles), return_inverse=True)
     weights = np.concatenate(weights, axis=1).astype(float)
@@ -189,16 +207,6 @@ def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.Table.from_pylist(links, _LINKS)
 
 
-def _vectors(
-    rows: pa.Table | pa.RecordBatch, prefix: str = ""
-) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    def arrays(column: str, kind: type) -> list[np.ndarray]:
-        return [np.frombuffer(value.as_buffer(), kind) for value in rows[prefix + column]]
-
-    shingles, weights = arrays("shingles", np.uint64), arrays("weights", np.float32)
-    return shingles, [flat.reshape(-1, len(own)) for own, flat in zip(shingles, weights)]
-
-
 def _merged(classes: DataFrame, merges: DataFrame) -> DataFrame:
     """Move the texts of every class that was merged into another."""
     moves = merges.select(*named(component=F.col("node"), merged=F.col("component")))

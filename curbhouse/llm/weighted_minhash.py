@@ -7,6 +7,7 @@ The sampling is that of Ioffe, "Improved consistent sampling, weighted minhash a
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from curbhouse.llm.arrays import mix
 
@@ -55,6 +56,18 @@ def similarity(
     return (overlap / (weights.sum(-1, float) + other_weights.sum(-1, float) - overlap)).max()
 
 
+def unpack_vectors(
+    rows: pa.Table | pa.RecordBatch, prefix: str = ""
+) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Each row's shingles and its rows of weights, from the two binary columns of those names."""
+
+    def arrays(column: str, kind: type) -> list[np.ndarray]:
+        return [np.frombuffer(value.as_buffer(), kind) for value in rows[prefix + column]]
+
+    shingles, weights = arrays("shingles", np.uint64), arrays("weights", np.float32)
+    return shingles, [flat.reshape(-1, len(own)) for own, flat in zip(shingles, weights)]
+
+
 def _variates(shingles: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Two Gamma(2, 1) draws and a uniform one per shingle and sample, fixed by the shingle."""
     seeds = mix(np.arange(1, (5 * size + 1) // 2 + 1, dtype=np.uint64))

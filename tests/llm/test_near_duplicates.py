@@ -116,6 +116,51 @@ def test_near_copies_are_found_however_many_there_are(spark):
     assert buckets._tiles(*tiles.call_args.args).count() < len(texts)
 
 
+def test_the_work_on_a_crowd_with_stragglers_grows_no_faster_than_the_crowd(spark):
+    def tile_rows(count):
+        random = Random(6)
+        original = prose(random, 150)
+        texts = [original, *(edited(random, original, 1 + n % 4) for n in range(count))]
+        ten_texts_per_slice = MinHashSettings(slice_load=10_000)
+        with patch.object(buckets, "_tiles", wraps=buckets._tiles) as tiles:
+            found = duplicate_classes(documents(spark, enumerate(texts)), ten_texts_per_slice)
+        assert count / 10 < len({row.class_id for row in found.collect()}) < count / 4
+        return buckets._tiles(*tiles.call_args.args).count()
+
+    few, many = tile_rows(200), tile_rows(800)
+    assert many < 5 * few and many < 800 * MinHashSettings().bands
+
+
+@pytest.mark.usefixtures("without_broadcast")
+def test_stragglers_that_only_match_through_shared_edits_are_linked(spark):
+    random = np.random.default_rng(7)
+    rarities = random.uniform(1, 4, 90)
+    counts = np.tile(np.arange(90) < 40, (250, 1)).astype(int)
+    for n, row in enumerate(counts):
+        if n > 150:
+            row[:] = counts[random.integers(n)]
+        places = random.choice(90, random.integers(2, 14), replace=False)
+        row[places] = random.integers(0, 3, len(places))
+    weightings = np.float32([counts * rarities, counts])
+
+    def sketch(n):
+        shingles = np.flatnonzero(counts[n])
+        vector = np.uint64(shingles).tobytes(), weightings[:, n, shingles].tobytes()
+        return n, len(shingles), 0.0, *vector, [7]
+
+    columns = "text_id long, size int, own_share double, shingles binary, weights binary"
+    ship_library(spark)
+    stored = frame(spark, f"{columns}, buckets array<long>", list(map(sketch, range(len(counts)))))
+    classes = dict(buckets.classes_of_buckets(stored, 0.79, slice_load=9000).collect())
+    smallest = {classes[n]: n for n in sorted(classes, reverse=True)}
+    expected = None
+    for weights in weightings.tolist():
+        vectors = {n: +Counter(dict(enumerate(row))) for n, row in enumerate(weights)}
+        expected = classes_by_brute_force(vectors, 0.79, expected)
+    assert 10 < len(set(expected.values())) < 150
+    assert {n: smallest[component] for n, component in classes.items()} == expected
+
+
 @pytest.mark.parametrize("size", [5, 1000])
 def test_samples_agree_as_often_as_the_weights_are_similar(size):
     random = np.random.default_rng(size)
