@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from curbhouse.errors import StageFailed
@@ -23,9 +23,10 @@ from curbhouse.plans import views
 from curbhouse.plans.export import export_csv, records_written
 from curbhouse.quality.checks import ANY_SIZE_SUITE, Suite, failures, run_checks
 from curbhouse.quality.profile import count_rows
+from curbhouse.schema import TABLES, Table
 from curbhouse.sources.csv_files import read_csv_warehouse
-from curbhouse.sources.store import Store
-from curbhouse.warehouse import Warehouse
+from curbhouse.sources.store import Draft, Store
+from curbhouse.warehouse import Counts, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -54,8 +55,7 @@ def run(source: Warehouse, target: Store, as_of: date, suite: Suite = ANY_SIZE_S
         export = export_csv(source, exports)
 
     with _stage("load"):
-        tables.replace_warehouse(read_csv_warehouse(spark, exports.root).distinct())
-        loaded = tables.warehouse()
+        loaded = _store_and_count(read_csv_warehouse(spark, exports.root).distinct(), tables)
 
     with _stage("transform"):
         views.expose(loaded, as_of, CANDIDATE_PREFIX)
@@ -92,6 +92,25 @@ def _stage(name: str) -> Iterator[None]:
     logger.info("Stage %s took %.1f s", name, time.monotonic() - started)
 
 
+def _store_and_count(rows: Warehouse, draft: Draft) -> Warehouse:
+    """Store the tables, and count on the way what the gate and the summary would read them for."""
+    seen = {table: Observation() for table in TABLES}
+
+    def observed(table: Table) -> DataFrame:
+        nulls = {name: F.count_if(F.isnull(name)) for name in table.required_columns}
+        return rows[table].observe(seen[table], *named(rows=F.count("*"), **nulls))
+
+    def counts(table: Table) -> Counts:
+        found = seen[table].get
+        return Counts(found["rows"], {name: found[name] for name in table.required_columns})
+
+    draft.replace_warehouse(Warehouse(observed, rows.scope, rows.is_distinct))
+    stored = draft.warehouse()
+    return Warehouse(
+        stored.__getitem__, stored.scope, stored.is_distinct, {t: counts(t) for t in TABLES}
+    )
+
+
 def _summary(amounts: dict[str, DataFrame], published: bool) -> DataFrame:
     rows = union_all(
         counts.toDF("object_name", "amount").select(F.lit(stage).alias("stage"), "*")

@@ -1,7 +1,8 @@
 """The quality gate: row counts, required columns, foreign keys and primary keys.
 
-Every check runs, whatever the others find. Row counts and keys come from one key census. Nulls are
-sought by a filter, so Parquet's statistics spare reading a column that has none.
+Every check runs, whatever the others find. Row counts and keys come from one key census. Nulls that
+were not counted on writing are sought by a filter, so Parquet's statistics spare reading a column
+that has none.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbhouse.frames.basics import union_all
-from curbhouse.functions.records import any_null, look_up, named
+from curbhouse.functions.records import any_null, constant, look_up, named
 from curbhouse.quality.keys import KeyCensus, is_primary_key
 from curbhouse.schema import GATED_FOREIGN_KEYS, TABLES, ForeignKey, Table
 from curbhouse.warehouse import Warehouse
@@ -142,6 +143,15 @@ def _one_row_per_check(keys: DataFrame, suite: Suite) -> DataFrame:
 
 def _count_nulls(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     """The ``nulls`` of those required columns that have any."""
+    if warehouse.counts and not warehouse.scope:
+        known = [
+            {"table_name": table.name, "column_name": name, "nulls": nulls}
+            for table in tables
+            for name, nulls in warehouse.counts[table].nulls.items()
+            if nulls
+        ]
+        kind = "array<struct<table_name: string, column_name: string, nulls: long>>"
+        return warehouse.spark.range(1, numPartitions=1).select(F.inline(constant(known, kind)))
 
     def null_cells(table: Table) -> DataFrame:
         names = F.array(*(F.when(F.isnull(name), name) for name in table.required_columns))

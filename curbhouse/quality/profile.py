@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbhouse.frames.basics import union_all
-from curbhouse.functions.records import as_rows, named, record
+from curbhouse.functions.records import as_rows, constant, named, record
 from curbhouse.schema import TABLES, Field, Kind, Table
 from curbhouse.warehouse import Warehouse
 
@@ -42,6 +42,10 @@ def measure_columns(
 
 def count_rows(warehouse: Warehouse, name: str = "row_count") -> DataFrame:
     """The number of rows in each table."""
+    if warehouse.counts:
+        rows = {table.name: warehouse.counts[table].rows for table in TABLES}
+        entries = F.explode(constant(rows, "map<string, long>")).alias("table_name", name)
+        return warehouse.spark.range(1, numPartitions=1).select(entries)
     return measure_tables(warehouse, lambda _: {name: F.count("*")})
 
 

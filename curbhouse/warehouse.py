@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,13 @@ from curbhouse.errors import JobError
 from curbhouse.schema import Table
 
 
+class Counts(NamedTuple):
+    """How many ``rows`` a table has, and how many ``nulls`` each of its required columns."""
+
+    rows: int
+    nulls: Mapping[str, int]
+
+
 class Warehouse:
     """One DataFrame per model table, each opened on first use.
 
@@ -22,6 +30,9 @@ class Warehouse:
 
     ``is_distinct`` vouches that no table has a row twice. Loads publish this with their tables, so
     that repeats are removed once and not again by every query.
+
+    ``counts`` are those that a job took as it wrote these very tables, so that it need not read
+    them again to count. They hold for whole tables, and do not carry over to changed ones.
     """
 
     def __init__(
@@ -29,10 +40,12 @@ class Warehouse:
         open_table: Callable[[Table], DataFrame],
         scope: Sequence[str] = (),
         is_distinct: bool = False,
+        counts: Mapping[Table, Counts] | None = None,
     ):
         self._open_table = cache(open_table)
         self.scope = tuple(scope)
         self.is_distinct = is_distinct
+        self.counts = counts
 
     @classmethod
     def of(cls, frames: Mapping[Table, DataFrame]) -> Warehouse:

@@ -37,6 +37,7 @@ from tests.support import (
     assert_rows,
     final_plan,
     frame,
+    recording_writes,
     source_folder,
     stopping_before_publication,
     warehouse_of,
@@ -73,6 +74,30 @@ def test_a_run_stops_at_the_first_stage_that_fails(store, sound):
     assert not any((store / name).latest().number for name in ("export", "warehouse", "audit"))
 
 
+def test_a_run_reads_no_stored_table_just_to_count_its_rows_or_nulls(spark, store, sound):
+    with recording_writes() as written:
+        outcome = end_to_end.run(sound, store, AS_OF)
+    (report,) = (rows for rows in written[spark] if "check_name" in rows.columns)
+    assert report._jdf.queryExecution().sparkPlan().toString().count("FileScan") == len(TABLES)
+    assert not [path for path in outcome.summary.inputFiles() if "/warehouse/" in path]
+
+
+def test_counts_taken_on_writing_equal_those_of_the_stored_tables(spark, tmp_path, store):
+    source = source_folder(
+        tmp_path,
+        trucks=[(1, "", None, None), (2, "North", "Pies", None)],
+        truck_customers=[(7, None, "Ray", None, 1), (7, "", "Ray", None, 1), (7, "Bo", "", "", 1)],
+        order_lines=[(None, None, None)] * 3 + [(1, 1, None), (1, 1, 2), (1, 1, 2)],
+    )
+    outcome = end_to_end.run(read_warehouse(spark, source), store, AS_OF)
+    stored = read_warehouse(spark, (store / "export").root).distinct()
+    report = (store / "audit").current().read(end_to_end.CHECKS)
+    assert_rows(report, run_checks(stored, ANY_SIZE_SUITE))
+    assert failures(report).where("check_name = 'not_null'").count() == 7
+    loaded = outcome.summary.where("stage = 'load'").select("object_name", "amount")
+    assert_rows(loaded, [(table.name, stored[table].count()) for table in TABLES])
+
+
 def test_a_refresh_replaces_everything_or_nothing(spark, store, sound, awkward):
     snapshot = read_warehouse(spark, awkward)
     refresh.full_refresh(sound, store)
