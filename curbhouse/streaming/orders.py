Hold less in each task of stream_order_line_match

Symptom: stream_order_line_match kept so much in each task that a large backlog spills to disk.
Evidence: On 0.06 GB, 9,468,362 headers and lines were grouped under one seven-column key, first in the scan and then in the state, and one task held 503 MB. A state partition could take up to 1 GB of source files.
Fix: Only lines enter the state, by their own three columns, since a repeated header changes nothing. Splits and partitions follow the backlog at 8 MB each, with smaller state write buffers. The state has a new form, so a stream with an older checkpoint needs a new target.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1872 -> 1443 s, shuffle 3.08 -> 2.37 GB, spill 0.93 -> 0.00 GB, read 1.27 -> 1.22 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 671 -> 201 MB; at 6 GB of input CPU 10605 -> 7574 s, shuffle 18.36 -> 14.32 GB, spill 7.44 -> 0.00 GB, read 7.77 -> 7.35 GB, longest task 49 -> 32 s, peak JVM execution memory of a task 1812 -> 1007 MB; with hot keys, at 1 GB of input CPU 1665 -> 1346 s, shuffle 2.78 -> 2.14 GB, spill 0.83 -> 0.00 GB, read 1.26 -> 1.22 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 671 -> 176 MB.

@@ -83,6 +83,8 @@ def keep_order_matches(
 
     An outer join of two streams needs a watermark and reports a missing half only once that has
     passed. Aggregating their union shows it at once, and corrects it whenever the half arrives.
+
+    Only lines are remembered in the state, as a header that comes again changes nothing.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
@@ -92,12 +94,13 @@ def keep_order_matches(
 
     as_header = named(match_status="no_lines")
     as_line = named(match_status="no_header", line_count=1, units=F.col("quantity"))
+    has_id = F.isnotnull("order_id")
+    new_lines = first_arrivals(lines.select("order_id", "menu_item_id", "quantity").where(has_id))
     halves = [
-        orders.select("order_id", "order_date", "customer_id", *as_header),
-        lines.select("order_id", "menu_item_id", *as_line),
+        orders.where(has_id).select("order_id", "order_date", "customer_id", *as_header),
+        new_lines.select("order_id", *as_line),
     ]
-    arrivals = first_arrivals(union_all(halves).where(F.isnotnull("order_id")))
-    return keep_current(arrivals, store, apply, pace)
+    return keep_current(union_all(halves), store, apply, pace)
 
 
 def _matched(parts: DataFrame) -> DataFrame:

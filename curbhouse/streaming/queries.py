@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbhouse.sources.folders import read_table, read_warehouse
 from curbhouse.sources.store import Store
 from curbhouse.streaming import ingest, monitor, orders, sales, visits
-from curbhouse.streaming.runner import Pace, read_stream
+from curbhouse.streaming.runner import Pace, read_stream, small_tasks
 
 
 def stream_feed_ingest(
@@ -73,9 +73,10 @@ def stream_order_line_match(
 ) -> DataFrame:
     """Which orders are complete, and which still wait for their header or their lines."""
     store = Store.at(spark, target)
-    pace = Pace(interval, state_partitions).for_backlog(spark, source, "order_lines")
     headers, lines = (read_stream(spark, source, name) for name in ("truck_orders", "order_lines"))
-    orders.keep_order_matches(headers, lines, store, pace).awaitTermination()
+    with small_tasks(spark, source, "truck_orders", "order_lines"):
+        pace = Pace(interval, state_partitions).for_backlog(spark, source, "order_lines")
+        orders.keep_order_matches(headers, lines, store, pace).awaitTermination()
     return orders.ORDER_MATCHES.read(store.latest())
 
 

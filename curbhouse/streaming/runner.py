@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from math import ceil
 
@@ -27,6 +28,10 @@ STATE_STORE_SETTINGS = {
 SOURCE_BYTES_PER_STATE_PARTITION = 1 << 30
 SOURCE_BYTES_PER_CORE_AND_BATCH = 256 << 20
 
+# Some two million order lines, which take 200 to 300 MB in a hash table.
+SOURCE_BYTES_PER_TASK = 8 << 20
+SMALL_WRITE_BUFFER_MB = 8
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -58,6 +63,29 @@ def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     )
 
 
+def small_tasks(spark: SparkSession, folder: str, *names: str) -> AbstractContextManager[None]:
+    """Bound what one task holds while a stream of these tables runs within a block.
+
+    Micro-batches are not planned adaptively, so the largest one that the tables can bring sets the
+    number of partitions. Settings that already make smaller tasks are respected.
+    """
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    bounds = {
+        "spark.sql.files.maxPartitionBytes": SOURCE_BYTES_PER_TASK,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SOURCE_BYTES_PER_TASK,
+    }
+    settings = {name: min(most, in_bytes(spark.conf.get(name))) for name, most in bounds.items()}
+    paths = [SharedPath(spark, table_path(folder, name)) for name in names]
+    backlog = max(path.size() if path.exists() else 0 for path in paths)
+    batch = min(backlog, SOURCE_BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism)
+    partitions = ceil(batch / SOURCE_BYTES_PER_TASK)
+    settings["spark.sql.shuffle.partitions"] = max(partitions, shuffle_partitions(spark))
+    # Each state partition keeps a write buffer on its executor, so more of them need smaller ones.
+    write_buffer = "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB"
+    settings[write_buffer] = spark.conf.get(write_buffer, str(SMALL_WRITE_BUFFER_MB))
+    return overridden_settings(spark, {name: str(value) for name, value in settings.items()})
+
+
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the micro-batch that first brings it.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from unittest.mock import patch
 
 import pytest
@@ -11,9 +11,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from curbhouse.catalog import plain_sql
+from curbhouse.paths import SharedPath
 from curbhouse.session import overridden_settings
+from curbhouse.sources.folders import table_path
 from curbhouse.sources.store import Draft
-from curbhouse.streaming import monitor, queries, sales, visits
+from curbhouse.streaming import monitor, queries, runner, sales, visits
 from curbhouse.streaming.runner import Pace, first_arrivals, keep_current, read_stream
 from tests.awkward import awkward_tables
 from tests.support import add_files, assert_matches_sql, assert_rows, side_by_side, source_folder
@@ -181,6 +183,56 @@ def test_a_flood_of_one_row_is_merged_before_the_shuffle(spark, tmp_path, store)
     assert node.metrics().apply("shuffleRecordsWritten").value() == 1
 
 
+def test_the_match_keeps_only_bare_lines_in_its_state(spark, tmp_path, store):
+    headers = [order_at(order_id, "2026-01-01", "12:00:00") for order_id in (1, 2)]
+    source = source_folder(tmp_path, truck_orders=headers, order_lines=[(1, 1, 3), (None, 1, 3)])
+    queries.stream_order_line_match(spark, source, store.root, state_partitions=2)
+    state = spark.read.format("statestore").load(f"{store.root}/checkpoint")
+    assert_rows(state.select("key.*"), [(1, 1, 3)])
+
+
+def test_repeated_and_incomplete_halves_match_across_restarts(spark, tmp_path, store):
+    day = "2026-01-01"
+    headers = [order_at(order_id, day, "12:00:00") for order_id in (1, 2, None)]
+    headers += [(4, None, None, None, None, None)]
+    lines = [(1, 1, 3), (1, 1, -1), (1, None, None), (3, None, None), (None, 1, 1)]
+    source = source_folder(tmp_path, truck_orders=headers * 2, order_lines=lines * 2)
+    queries.stream_order_line_match(spark, source, store.root, state_partitions=2)
+    add_files(tmp_path, truck_orders=headers, order_lines=[*lines, (4, 1, None)])
+    queries.stream_order_line_match(spark, source, store.root)
+    add_files(tmp_path, truck_orders=headers)
+    assert_rows(
+        queries.stream_order_line_match(spark, source, store.root),
+        [
+            (1, "matched", date.fromisoformat(day), 7, 3, 2),
+            (2, "no_lines", date.fromisoformat(day), 7, 0, 0),
+            (3, "no_header", None, None, 1, 0),
+            (4, "matched", None, None, 1, 0),
+        ],
+    )
+
+
+def test_the_match_starts_before_any_header_has_landed(spark, tmp_path, store):
+    source = add_files(tmp_path, order_lines=[(1, 1, 3)])
+    result = queries.stream_order_line_match(spark, source, store.root, state_partitions=2)
+    assert_rows(result, [(1, "no_header", None, None, 1, 3)])
+
+
+@pytest.mark.parametrize(("chosen", "expected"), [(0, 5), (2, 2)])
+def test_the_match_cuts_a_large_backlog_into_more_tasks(
+    spark, tmp_path, store, monkeypatch, chosen, expected
+):
+    source = source_folder(tmp_path, order_lines=[(n, n % 7, 1) for n in range(2_000)])
+    backlog = SharedPath(spark, table_path(source, "order_lines")).size()
+    monkeypatch.setattr(runner, "SOURCE_BYTES_PER_TASK", backlog // 5 + 1)
+    with overridden_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        before = spark.conf.getAll
+        result = queries.stream_order_line_match(spark, source, store.root, state_partitions=chosen)
+        assert spark.conf.getAll == before
+    assert_matches_sql(result, source, plain_sql(queries.stream_order_line_match))
+    assert sum(map(str.isdigit, store.path("checkpoint/state/0").names())) == expected
+
+
 @pytest.fixture(scope="module")
 def deliveries(request, tmp_path_factory):
     root, all_tables = tmp_path_factory.mktemp("deliveries"), awkward_tables(seed=3)
